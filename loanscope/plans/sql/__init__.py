@@ -1,7 +1,7 @@
 """What the jobs return, stated as plain DuckDB SQL over the input tables. Tests compare each job with its statement.
 
-The statements favour the obvious over the efficient. A first line ``-- with: a, b`` names queries from ``shared`` that
-the statement reads as common table expressions.
+The statements favour the obvious over the efficient. They draw on the folder ``shared`` in two ways: a first line
+``-- with: a, b`` makes those files common table expressions, and ``{name}`` stands for the text of that file.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ import re
 from importlib import resources
 
 _FOLDER = resources.files(__name__)
-_USES = re.compile(r"-- with: (.*)")
 
 
 def names() -> list[str]:
@@ -20,19 +19,21 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """The complete SQL for the job ``name``."""
-    body = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-    shared = _shared_queries(body)
-    if not shared:
-        return body
-    definitions = ",\n".join(f"{alias} AS (\n{query})" for alias, query in shared.items())
-    return f"WITH {definitions}\nSELECT * FROM (\n{body})"
+    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    if tables := _common_tables(text):
+        definitions = ",\n".join(f"{alias} AS (\n{query})" for alias, query in tables.items())
+        text = f"WITH {definitions}\nSELECT * FROM (\n{text})"
+    return re.sub(r"\{(\w+)\}", lambda found: _shared(found[1]), text)
 
 
-def _shared_queries(body: str) -> dict[str, str]:
-    """The shared queries that ``body`` needs, each after those that it needs itself."""
+def _shared(name: str) -> str:
+    return (_FOLDER / "shared" / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def _common_tables(text: str) -> dict[str, str]:
+    """The shared queries that ``text`` reads, each after those that it reads itself."""
     found = {}
-    uses = _USES.match(body)
+    uses = re.match(r"-- with: (.*)", text)
     for alias in uses[1].split(", ") if uses else ():
-        query = (_FOLDER / "shared" / f"{alias}.sql").read_text(encoding="utf-8")
-        found |= _shared_queries(query) | {alias: query}
+        found |= _common_tables(_shared(alias)) | {alias: _shared(alias)}
     return found

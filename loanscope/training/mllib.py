@@ -1,12 +1,12 @@
-"""The feature preparation as a Spark ML stage, so that any Spark ML classifier can be tuned and saved with it."""
+"""The feature preparation as a Spark ML stage, so that any Spark ML predictor can be tuned and saved with it."""
 
 from __future__ import annotations
 
 import json
 from dataclasses import asdict
 
-from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
-from pyspark.ml.classification import ProbabilisticClassifier
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Predictor
+from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol
@@ -45,12 +45,16 @@ class FeaturePreparer(Estimator, HasFeaturesCol, DefaultParamsReadable, DefaultP
         return model
 
 
-def with_preparation(classifier: ProbabilisticClassifier) -> Pipeline:
-    """An estimator for raw labelled applicants: preparation, then ``classifier``."""
-    return Pipeline(stages=[FeaturePreparer(), classifier.copy().setFeaturesCol("features").setLabelCol(LABEL)])
+def with_preparation(predictor: Predictor) -> Pipeline:
+    """An estimator for raw labelled applicants: preparation, then a classifier or a regressor on the label."""
+    return Pipeline(stages=[FeaturePreparer(), predictor.copy().setFeaturesCol("features").setLabelCol(LABEL)])
 
 
 def score_with(fitted: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``proba`` to raw rows; it is 0 if the classifier never saw a defaulter."""
-    probabilities = vector_to_array(fitted.stages[-1].getProbabilityCol())
-    return fitted.transform(rows).select(*rows.columns, F.zeroifnull(F.get(probabilities, 1)).alias("proba"))
+    """Add ``proba`` to raw rows: a classifier's probability of default, or a regressor's prediction."""
+    predictor = fitted.stages[-1]
+    proba = F.col(predictor.getPredictionCol())
+    if isinstance(predictor, ProbabilisticClassificationModel):
+        # A classifier that never saw a defaulter has one class only.
+        proba = F.zeroifnull(F.get(vector_to_array(predictor.getProbabilityCol()), 1))
+    return fitted.transform(rows).select(*rows.columns, proba.alias("proba"))
