@@ -3,28 +3,54 @@
 from __future__ import annotations
 
 import argparse
-import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from loanscope import plans
+from loanscope.plans import (
+    deployment,
+    evaluation,
+    explanation,
+    exploration,
+    ingestion,
+    monitoring,
+    policy,
+    preparation,
+    resampling,
+    selection,
+    serving,
+    training,
+)
 from loanscope.session import build_session
 from loanscope.sources.outputs import OutputFolder
 from loanscope.streaming import jobs as streaming_jobs
 from loanscope.streaming.sinks import Pace
 
+JOB_MODULES = (
+    ingestion,
+    exploration,
+    preparation,
+    resampling,
+    training,
+    selection,
+    evaluation,
+    policy,
+    explanation,
+    deployment,
+    serving,
+    monitoring,
+    streaming_jobs,
+)
+
 _TREE_COUNTS = ("n_trees", "n_forest_trees", "n_boosted_trees")
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules that take a session and a data folder."""
-    modules = [f"{plans.__name__}.{found.name}" for found in pkgutil.iter_modules(plans.__path__)]
     return {
         name: function
-        for module in (*map(importlib.import_module, modules), streaming_jobs)
+        for module in JOB_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(name, function)
     }
@@ -46,9 +72,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _is_job(name: str, function: Callable) -> bool:
-    signature = inspect.signature(function)
-    takes_tables = list(signature.parameters)[:2] == ["spark", "data_dir"]
-    return takes_tables and signature.return_annotation == "DataFrame" and not name.startswith("_")
+    return not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 
 
 def _parser() -> argparse.ArgumentParser:

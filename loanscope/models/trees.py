@@ -10,7 +10,8 @@ import numpy as np
 
 LEAF = -1
 
-_TREES_AT_ONCE = 10
+# Pairs of a tree and a row whose working arrays fit in a core's cache.
+_ROUTED_AT_ONCE = 60_000
 _CODE_BITS = 8
 _WIDE_LEVEL = 16
 
@@ -74,26 +75,33 @@ class Trees:
     def add_leaf_values(self, matrix: np.ndarray, totals: np.ndarray) -> np.ndarray:
         """``totals`` plus the leaf values of each row, added tree by tree so that batching never changes a sum."""
         totals = totals.copy()
-        for first in range(0, len(self), _TREES_AT_ONCE):
-            for values in self.subset(slice(first, first + _TREES_AT_ONCE)).look_up(matrix, self.value):
-                totals += values
+        for values in self.look_up(matrix, self.value):
+            totals += values
         return totals
 
-    def look_up(self, matrix: np.ndarray, by_node: np.ndarray) -> np.ndarray:
-        """For each tree and row, the entry of ``by_node`` at the leaf that the row reaches."""
+    def look_up(self, matrix: np.ndarray, by_node: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree in turn, the entries of ``by_node`` at the leaves that the rows reach."""
+        step = _ROUTED_AT_ONCE // (matrix.shape[1] + 1) + 1
+        for first in range(0, len(self), step):
+            yield from self.subset(slice(first, first + step))._look_up_together(matrix, by_node)
+
+    def _look_up_together(self, matrix: np.ndarray, by_node: np.ndarray) -> np.ndarray:
         stops, places = self._sweep_top(matrix)
-        if (self.feature[stops[stops >= 0]] == LEAF).all():
+        levels = [nodes for nodes, _ in replace(self, roots=stops[stops >= 0]).levels()]
+        if len(levels) == 1:
             return by_node[stops].take(places, mode="wrap")
 
-        n_rows = matrix.shape[1]
-        nodes = stops.take(places.ravel(), mode="wrap")
-        moving = np.flatnonzero(self.feature.take(nodes, mode="wrap") != LEAF)
-        while len(moving):
-            here = nodes[moving]
-            goes_yes = matrix[self.feature[here], moving % n_rows] < self.cut[here]
-            nodes[moving] = reached = np.where(goes_yes, self.yes[here], self.no[here])
-            moving = moving[self.feature[reached] != LEAF]
-        return by_node.take(nodes, mode="wrap").reshape(places.shape)
+        # Below, each row is followed. A node has two entries, for no and yes, and a leaf leads to itself.
+        nodes = np.sort(np.concatenate(levels))
+        is_leaf = self.feature[nodes] == LEAF
+        onward = 2 * np.searchsorted(nodes, np.where(is_leaf, nodes, [self.no[nodes], self.yes[nodes]]).T.ravel())
+        lines = (self.feature[nodes].clip(0) * np.intp(matrix.shape[1])).repeat(2)
+        cuts, rows, values = self.cut[nodes].repeat(2), np.arange(matrix.shape[1]), matrix.ravel()
+        at = (2 * np.searchsorted(nodes, stops)).take(places, mode="wrap")
+        for _ in levels[1:]:
+            at += values.take(lines.take(at, mode="wrap") + rows, mode="wrap") < cuts.take(at, mode="wrap")
+            at = onward.take(at, mode="wrap")
+        return by_node[nodes].repeat(2).take(at, mode="wrap")
 
     def _sweep_top(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Route rows through the narrow upper levels: the nodes where that stops, and each row's place among them.
@@ -115,11 +123,12 @@ class Trees:
         reached = codes[:, None] if swept else np.zeros((len(self), matrix.shape[1]), np.uint8)
         for splits, inner, codes in reversed(swept):
             if_yes, if_no = reached[: len(splits)], reached[len(splits) :]
-            chosen = (matrix[self.feature[splits]] < self.cut[splits, None]).view(np.uint8)
+            reached = chosen = (matrix[self.feature[splits]] < self.cut[splits, None]).view(np.uint8)
             chosen *= if_yes - if_no
             chosen += if_no
-            reached = np.empty((len(inner), matrix.shape[1]), np.uint8)
-            reached[inner], reached[~inner] = chosen, codes[~inner, None]
+            if not inner.all():
+                reached = np.empty((len(inner), matrix.shape[1]), np.uint8)
+                reached[inner], reached[~inner] = chosen, codes[~inner, None]
         return stops.ravel(), reached + (np.arange(len(self))[:, None] << _CODE_BITS)
 
 

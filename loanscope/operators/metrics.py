@@ -25,8 +25,9 @@ def grid_step(steps: int) -> Column:
 
 
 def class_counts() -> list[Column]:
-    """The aggregates ``defaulters`` and ``payers``."""
-    return [F.expr(f"count_if({LABEL} = 1) AS defaulters"), F.expr(f"count_if({LABEL} = 0) AS payers")]
+    """The aggregates ``payers`` and ``defaulters``."""
+    # As a difference, payers need both counts, so branches of a plan that use only them still share one shuffle.
+    return [F.expr(f"count(*) - count_if({LABEL} = 1) AS payers"), F.expr(f"count_if({LABEL} = 1) AS defaulters")]
 
 
 def confusion(scores: DataFrame, keys: Sequence[str], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loanscope.functions.arithmetic import double_sql
 from loanscope.functions.features import STATED_INCOME_SQL, Preparation, capped_sql
 from loanscope.operators.quantiles import medians, percentiles, value_table
-from loanscope.schema import DELAYS, DERIVED_FEATURES, FEATURES, INCOME, INPUTS, LABEL, require_columns
-from loanscope.session import concurrently
+from loanscope.schema import CLIENT, DELAYS, DERIVED_FEATURES, FEATURES, INCOME, INPUTS, LABEL, require_columns
+from loanscope.session import checkpointed, concurrently
 from loanscope.sources.tables import small_table
 
 HEAVY_TAILED_INPUTS = ("renda_mensal", "idade", "dependentes", "linhas_credito_abertas", "financiamentos_imobiliarios")
@@ -79,6 +79,24 @@ def fill_nulls(prepared: DataFrame, preparation: Preparation) -> DataFrame:
     return prepared.withColumns({**filled, "n_imputed": F.expr(imputed)})
 
 
+def as_points(train: DataFrame, preparation: Preparation) -> DataFrame:
+    """Train rows as client id, label and the array ``features``, with each null replaced by its feature's median.
+
+    The rows are checkpointed, which also reveals the few features that have nulls; only those need a median.
+    """
+    places = range(len(FEATURES))
+    nulls = Observation()
+    vectors = require_raw(train).select(CLIENT, LABEL, preparation.vector().alias("features"))
+    points = checkpointed(vectors.observe(nulls, *(F.expr(f"count_if(features[{i}] IS NULL) AS `{i}`") for i in places)))
+    incomplete = {place: f"features[{place}]" for place, count in nulls.get.items() if count}
+    if not incomplete:
+        return points
+    # A feature without any value is the same in every row, whatever constant fills it.
+    fills = medians(value_table(points, incomplete))
+    filled = (f"coalesce(features[{i}], {double_sql(fills.get(str(i), 0))})" for i in places)
+    return points.withColumn("features", F.expr(f"array({', '.join(filled)})"))
+
+
 def parameter_values(preparation: Preparation) -> tuple:
     """A preparation as the values of ``PARAMETER_SCHEMA``."""
     caps = preparation.delay_cap, preparation.income_cap

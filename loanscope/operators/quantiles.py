@@ -61,11 +61,20 @@ class _Search:
     position: int
 
 
-def value_cells(values: DataFrame) -> dict[Hashable, Cells]:
-    """One pass that outlines each series in cells about one percent wide. Row order and partitions do not affect it."""
+def logarithmic_cell(cells_per_doubling: int) -> Column:
+    """An integer that never falls as ``value`` rises."""
     # The offset keeps the logarithm of even the smallest double positive, so that the sign orders the cells.
-    cell = F.expr(f"if(value = 0, 0, signum(value) * floor((log2(abs(value)) + 1100) * {CELLS_PER_DOUBLING}))")
-    return _count_cells(values.where("value IS NOT NULL"), "series", cell)
+    return F.expr(f"int(if(value = 0, 0, signum(value) * (log2(abs(value)) + 1100) * {cells_per_doubling}))")
+
+
+def finer_cell(n_cells: int) -> Column:
+    """Divides the ``size`` values from ``low`` to ``high`` into equal spans, or into single values if they are few."""
+    return F.expr(f"if(size <= {n_cells}, value, floor((value - low) / (high - low) * {n_cells}))")
+
+
+def value_cells(values: DataFrame) -> dict[Hashable, Cells]:
+    """One pass that outlines each series in cells about one percent wide, whatever the order of the rows."""
+    return _count_cells(values.where("value IS NOT NULL"), "series", logarithmic_cell(CELLS_PER_DOUBLING))
 
 
 def order_statistics(
@@ -77,7 +86,7 @@ def order_statistics(
     """
     cells = value_cells(values) if cells is None else cells
     searches = {series: [outline.locate(p) for p in positions(outline.total)] for series, outline in cells.items()}
-    while ranges := {(series, s.low, s.high, s.count) for series in searches for s in searches[series] if s.low < s.high}:
+    while ranges := {(name, s.low, s.high, s.count) for name in searches for s in searches[name] if s.low < s.high}:
         inner = _look_into(values, list(ranges))
         for series, wanted in searches.items():
             searches[series] = [inner[series, s.low].locate(s.position) if s.low < s.high else s for s in wanted]
@@ -121,9 +130,8 @@ def _look_into(values: DataFrame, ranges: list[tuple]) -> dict[tuple[Hashable, f
     schema = f"range_id int, series {dict(values.dtypes)['series']}, low double, high double, size bigint"
     wanted = small_table(values.sparkSession, [(i, *found) for i, found in enumerate(ranges)], schema)
     inside = values.join(F.broadcast(wanted), "series").where("value >= low AND value <= high")
-    finer = f"floor((value - low) / (high - low) * {CELLS_PER_REFINEMENT})"
-    cell = F.expr(f"if(size <= {CELLS_PER_REFINEMENT}, value, {finer})")
-    return {ranges[i][:2]: cells for i, cells in _count_cells(inside, "range_id", cell).items()}
+    counted = _count_cells(inside, "range_id", finer_cell(CELLS_PER_REFINEMENT))
+    return {ranges[i][:2]: cells for i, cells in counted.items()}
 
 
 def _count_cells(values: DataFrame, key: str, cell: Column) -> dict[Hashable, Cells]:

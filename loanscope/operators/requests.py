@@ -38,7 +38,7 @@ def input_changes(requests: DataFrame) -> DataFrame:
     submissions = known.selectExpr(CLIENT, REQUEST, "usuario", "unix_micros(submitted_at) AS micros", *INPUTS)
     hot_clients = hot_keys(submissions, CLIENT)
     is_hot = F.col(CLIENT).isin(hot_clients)
-    sequences = submissions.where(~is_hot).withColumns({RANGE: F.lit(0.0), "is_carried": F.lit(False)})
+    sequences = submissions.where(~is_hot).withColumns({RANGE: F.lit(0), "is_carried": F.lit(False)})
     if hot_clients:
         sequences = sequences.unionByName(_in_periods(submissions.where(is_hot)))
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +29,13 @@ def with_range(rows: DataFrame, column: str, bounds: Sequence[float] | None = No
     The bounds come from the data, so ranges stay balanced when values crowd together. They affect only how the work is
     divided, never a result.
     """
+    # Python workers load this module too, and importing Spark ML would add a second to the start of each.
+    from pyspark.ml.feature import Bucketizer
+
     splits = [-math.inf, *(bounds or range_bounds(rows, column)), math.inf]
-    return Bucketizer(splits=splits, inputCol=column, outputCol=RANGE).transform(rows)
+    ranged = Bucketizer(splits=splits, inputCol=column, outputCol=RANGE).transform(rows)
+    # A key that cannot be null needs no filter before a join, which lets both sides of one share a shuffle.
+    return ranged.withColumn(RANGE, F.expr(f"coalesce(int({RANGE}), 0)"))
 
 
 def running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from loanscope.functions.segments import age_band, has_code
 from loanscope.operators import distributions, profiling, segments
 from loanscope.operators.quantiles import value_table
-from loanscope.schema import DELAYS, INCOME, INPUTS, LABEL
+from loanscope.schema import CLIENT, DELAYS, INCOME, INPUTS, LABEL, REQUEST
 from loanscope.session import cached, concurrently
 from loanscope.sources.outputs import OutputFolder
-from loanscope.sources.tables import read_input_fields, read_table
+from loanscope.sources.tables import read_input_fields, read_table, spread
 
 PLOTTED_COLUMNS = ("idade", "uso_limite_rotativo", "razao_divida", *DELAYS)
 INVESTIGATED_CODE = 98
@@ -133,11 +133,11 @@ def delay_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles and distinct counts of every input of the history and the requests, in one pass each."""
 
-    def profile(table: str) -> DataFrame:
-        sketched = distributions.sketched_profile(read_table(spark, data_dir, table, spread=True), INPUTS)
+    def profile(table: str, key: str) -> DataFrame:
+        sketched = distributions.sketched_profile(spread(read_table(spark, data_dir, table), key), INPUTS)
         return sketched.select(F.lit(table).alias("table_name"), "*")
 
-    return profile("applicants").unionByName(profile("credit_requests"))
+    return profile("applicants", CLIENT).unionByName(profile("credit_requests", REQUEST))
 
 
 def age_band_risk(spark: SparkSession, data_dir: str) -> DataFrame:

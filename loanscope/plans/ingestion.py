@@ -11,12 +11,12 @@ from loanscope.session import cached, concurrently
 from loanscope.sources.deliveries import ACCEPTED, accepted_rows, parse_deliveries, rejected_lines
 from loanscope.sources.keyed_table import KeyedTable
 from loanscope.sources.outputs import OutputFolder
-from loanscope.sources.tables import read_table
+from loanscope.sources.tables import read_table, spread
 
 
 def ingest_lines(lines: DataFrame, folder: OutputFolder) -> tuple[DataFrame, DataFrame]:
     """Parse delivered lines once, and write and return the tables ``accepted`` and ``quarantine``."""
-    with cached(parse_deliveries(lines)) as parsed:
+    with cached(parse_deliveries(spread(lines, "line_id"))) as parsed:
         accepted, quarantine = concurrently(
             folder.spark,
             lambda: folder.write_table("accepted", accepted_rows(parsed)),
@@ -30,7 +30,7 @@ def ingest_applicant_csv(spark: SparkSession, data_dir: str, output: str | None
 
     Returns every data line with its status and, where that is 'ok', its values.
     """
-    lines = read_table(spark, data_dir, "applicant_lines", spread=True)
+    lines = read_table(spark, data_dir, "applicant_lines")
     accepted, quarantine = ingest_lines(lines, OutputFolder(spark, output))
     everything = accepted.withColumn("status", F.lit(ACCEPTED)).unionByName(quarantine, allowMissingColumns=True)
     return everything.select("line_id", "file_name", "status", *APPLICANT_TYPES)
@@ -46,7 +46,7 @@ def applicants_upsert(spark: SparkSession, data_dir: str, output: str | None = N
     table = KeyedTable(folder, "history", [CLIENT])
     (accepted, _), _ = concurrently(
         spark,
-        lambda: ingest_lines(read_table(spark, data_dir, "applicant_lines", spread=True), folder),
+        lambda: ingest_lines(read_table(spark, data_dir, "applicant_lines"), folder),
         lambda: history.start_history(table, applicants),
     )
     history.merge_deliveries(table, accepted)

@@ -6,29 +6,45 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from loanscope.models.risk_model import RiskModel
 from loanscope.models.store import load_production_model
+from loanscope.operators.preparation import as_points, fit_preparation
 from loanscope.operators.split import Split, find_split
+from loanscope.schema import CLIENT
 from loanscope.session import checkpointed, concurrently
-from loanscope.sources.tables import read_input_fields, read_table
+from loanscope.sources.tables import read_input_fields, read_table, spread
 
 
-def split_applicants(spark: SparkSession, data_dir: str, spread: bool = False) -> tuple[DataFrame, Split]:
+def split_applicants(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Split]:
     """The labelled history and its train/holdout split."""
-    applicants = read_table(spark, data_dir, "applicants", spread)
+    applicants = read_table(spark, data_dir, "applicants")
     return applicants, find_split(applicants)
 
 
+def checkpointed_train(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The train rows, checkpointed for many passes, and all applicants with their set."""
+    applicants, split = split_applicants(spark, data_dir)
+    applicants = spread(applicants, CLIENT)
+    return checkpointed(split.train(applicants)), split.assign(applicants)
+
+
 def folded_train_and_holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The train rows with their folds, checkpointed for the passes of training, and the holdout, not yet read."""
-    applicants, split = split_applicants(spark, data_dir, spread=True)
-    return checkpointed(split.train_with_folds(applicants)), split.holdout(applicants)
+    """The train rows with their folds, checkpointed for many passes, and the holdout, not yet read."""
+    applicants, split = split_applicants(spark, data_dir)
+    return checkpointed(spread(split.train_with_folds(applicants), CLIENT)), spread(split.holdout(applicants), CLIENT)
+
+
+def train_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The train rows with their features prepared and filled."""
+    applicants, split = split_applicants(spark, data_dir)
+    train = split.train(applicants)
+    return as_points(spread(train, CLIENT), fit_preparation(train))
 
 
 def applicants_and_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Split, RiskModel]:
     """The labelled history, its split and the production model."""
     (applicants, split), model = concurrently(
-        spark, lambda: split_applicants(spark, data_dir, spread=True), lambda: load_production_model(spark, data_dir)
+        spark, lambda: split_applicants(spark, data_dir), lambda: load_production_model(spark, data_dir)
     )
-    return applicants, split, model
+    return spread(applicants, CLIENT), split, model
 
 
 def requests_and_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Row], RiskModel]:

@@ -11,11 +11,11 @@ from loanscope.operators.outcomes import merge_reports, with_outcomes
 from loanscope.operators.preparation import with_stated_income
 from loanscope.operators.requests import input_changes, valid_requests
 from loanscope.plans.inputs import requests_and_model
-from loanscope.schema import INPUTS, REQUEST
+from loanscope.schema import CLIENT, INPUTS, REQUEST
 from loanscope.session import checkpointed, concurrently
 from loanscope.sources.keyed_table import KeyedTable
 from loanscope.sources.outputs import OutputFolder
-from loanscope.sources.tables import read_input_fields, read_table
+from loanscope.sources.tables import read_input_fields, read_table, spread
 
 
 def input_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def feature_stability_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_stability_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which deciles of the production score gain or lose requests each month, and the resulting stability index."""
     requests, fields, model = requests_and_model(spark, data_dir)
-    baseline = score_baseline(read_table(spark, data_dir, "applicants", spread=True), model)
+    baseline = score_baseline(read_table(spark, data_dir, "applicants"), model)
     months = monitoring.monthly_stability(decide_requests(valid_requests(requests, fields), model), baseline)
     return months.selectExpr("month_id", "inline(bins)", "psi").where(f"bin != {monitoring.NULL_BIN}")
 
@@ -60,7 +60,8 @@ def performance_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_baseline(applicants: DataFrame, model: RiskModel) -> monitoring.Baseline:
     """The deciles of the model's scores on the labelled history."""
-    return monitoring.fit_baseline(checkpointed(score(applicants, model).select("proba")), ["proba"])
+    scores = score(spread(applicants, CLIENT), model).select("proba")
+    return monitoring.fit_baseline(checkpointed(scores), ["proba"])
 
 
 def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,25 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscope.operators.undersampling import as_points, edited_neighbours, near_miss
-from loanscope.plans.inputs import split_applicants
-
-
-def _train_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    applicants, split = split_applicants(spark, data_dir, spread=True)
-    return as_points(split.train(applicants))
+from loanscope.operators.undersampling import edited_neighbours, near_miss
+from loanscope.plans.inputs import train_points
 
 
 def near_miss_undersample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance the train set: all defaulters, and at most as many payers from among their nearest neighbours."""
-    return near_miss(_train_points(spark, data_dir))
+    return near_miss(train_points(spark, data_dir))
 
 
 def edited_neighbours_undersample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the train set: mark each payer that has a defaulter among its five nearest neighbours as not kept."""
-    return edited_neighbours(_train_points(spark, data_dir))
+    return edited_neighbours(train_points(spark, data_dir))
 
 
 def approx_edited_neighbours(spark: SparkSession, data_dir: str, slack: float = 0.5) -> DataFrame:
     """The same cleaning with neighbours up to 1 + ``slack`` times too far, so that fewer rows change partition."""
-    return edited_neighbours(_train_points(spark, data_dir), slack=slack)
+    return edited_neighbours(train_points(spark, data_dir), slack=slack)

@@ -17,12 +17,12 @@ from loanscope.plans.inputs import requests_and_model
 from loanscope.schema import CLIENT, MODEL, REQUEST
 from loanscope.session import concurrently
 from loanscope.sources.outputs import OutputFolder
-from loanscope.sources.tables import read_input_fields, read_table
+from loanscope.sources.tables import read_input_fields, read_table, spread
 
 
 def score_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every applicant's probability, class at 0.5 and decision under every stored model."""
-    applicants = read_table(spark, data_dir, "applicants", spread=True)
+    applicants = spread(read_table(spark, data_dir, "applicants"), CLIENT)
     return score_with_each(applicants, load_stored_models(spark, data_dir).values(), [CLIENT]).select(
         CLIENT,
         MODEL,

@@ -49,7 +49,7 @@ def read_delivery_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_deliveries(lines: DataFrame) -> DataFrame:
-    """Give every non-blank line after its file's header a ``status`` and, if that is 'ok', the twelve typed values.
+    """Give every non-blank line after its file's header a ``status``, and its typed values or else its raw text.
 
     The status is the first of these that applies: 'missing_column' (the header lacks an applicant column),
     'field_count' (the line and the header differ in length), 'bad_value', 'ok'. Ranges are not checked here.
@@ -60,9 +60,8 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
         .where(f"line_id > header_id AND btrim(line_text, {_PADDING}) != ''")
         .selectExpr("line_id", "file_name", "line_text", "width", "places", "split(line_text, ',') AS fields")
     )
-    line = ["line_id", "file_name", "line_text"]
     texts = records.selectExpr(
-        *line,
+        *("line_id", "file_name", "line_text"),
         "CASE WHEN array_contains(places, -1) THEN 'missing_column'"
         "     WHEN size(fields) != width THEN 'field_count' END AS shape_problem",
         *(f"btrim(get(fields, places[{i}]), {_PADDING}) AS {name}_text" for i, name in enumerate(APPLICANT_TYPES)),
@@ -71,7 +70,9 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
     readable = " AND ".join(_is_readable(name) for name in APPLICANT_TYPES)
     judged = typed.selectExpr("*", f"coalesce(shape_problem, if({readable}, '{ACCEPTED}', 'bad_value')) AS status")
     return judged.selectExpr(
-        *line, "status", *(f"if(status = '{ACCEPTED}', {name}, NULL) AS {name}" for name in APPLICANT_TYPES)
+        *("line_id", "file_name", "status"),
+        f"if(status = '{ACCEPTED}', NULL, line_text) AS line_text",
+        *(f"if(status = '{ACCEPTED}', {name}, NULL) AS {name}" for name in APPLICANT_TYPES),
     )
 
 

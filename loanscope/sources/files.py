@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,10 @@ class Location:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> Location:
+        return cls(spark, unquote(uri))
+
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 

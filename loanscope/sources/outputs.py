@@ -10,14 +10,17 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from typing import TYPE_CHECKING
 
-from pyspark.ml.util import MLWritable
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from loanscope.session import concurrently, new_work_folder
 from loanscope.sources.files import Location
 from loanscope.sources.tables import computed
 
+if TYPE_CHECKING:
+    from pyspark.ml.util import MLWritable
+
 _FINISHED = "_SUCCESS"
 _VERSION_NAME = re.compile(r"v(\d{6,})(-[a-z]+)?")
 

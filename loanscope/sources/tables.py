@@ -14,24 +14,26 @@ from loanscope.session import task_slots
 from loanscope.sources.files import Location
 
 MAX_SMALL_ROWS = 2_000_000
-SMALL_TABLE_BYTES = 256 << 20
+SMALL_TABLE_BYTES = 64 << 20
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
     return Location(spark, data_dir) / f"{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read an input table and check that it has its declared columns. Extra columns are kept.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table and check that it has its declared columns. Extra columns are kept."""
+    return require_columns(spark.read.parquet(table_location(spark, data_dir, name).path), TABLE_TYPES[name], name)
 
-    A small Parquet table has too few row groups to keep every core busy. Jobs that do costly work per row pass
-    ``spread``, which deals such a table out by its first declared column; a large table is never shuffled for this.
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows of a small table out over all cores before costly work per row; it has too few row groups for that.
+
+    Rows of a large table are returned as they are.
     """
-    location = table_location(spark, data_dir, name)
-    rows = require_columns(spark.read.parquet(location.path), TABLE_TYPES[name], name)
-    if spread and location.size() <= SMALL_TABLE_BYTES:
-        return rows.repartition(task_slots(spark), next(iter(TABLE_TYPES[name])))
-    return rows
+    spark, files = rows.sparkSession, rows.inputFiles()
+    is_small = len(files) < task_slots(spark) and sum(Location.of_uri(spark, f).size() for f in files) <= SMALL_TABLE_BYTES
+    return rows.repartition(task_slots(spark), key) if is_small else rows
 
 
 def read_input_fields(spark: SparkSession, data_dir: str) -> list[Row]:

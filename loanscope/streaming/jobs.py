@@ -76,7 +76,7 @@ def stream_score_stability(
     folder = OutputFolder(spark, output)
     requests, fields, model = _open(spark, data_dir, pace)
     if not folder.has("baseline"):
-        fitted = score_baseline(read_table(spark, data_dir, "applicants", spread=True), model)
+        fitted = score_baseline(read_table(spark, data_dir, "applicants"), model)
         schema = "cuts map<string, array<double>>, shares map<string, array<double>>"
         folder.write_table("baseline", small_table(spark, [(fitted.cuts, fitted.shares)], schema))
     baseline = Baseline(*folder.read_table("baseline").first())

@@ -26,10 +26,13 @@ BALANCED_PER_TREE = "balanced_subs"
 _MIN_GAIN = 1e-9
 _TREES_PER_LEARNER = 19
 _MAX_NODES_PER_PASS = 8192
-_CELLS_AT_ONCE = 65_536
+_ONE_ROW = 2.0**26
 
-# How often a bootstrap draws a row, Poisson with mean 1, for each value of a uniform 16-bit number.
-_DRAWS = np.searchsorted(np.cumsum([2**16 / (math.e * math.factorial(k)) for k in range(8)]), np.arange(2**16)).astype(np.uint8)
+# How often a bootstrap draws a row, Poisson with mean 1, for each of the equally likely lots.
+_LOT_BITS = 12
+_POISSON_CDF = np.cumsum([1 / (math.e * math.factorial(k)) for k in range(8)])
+_DRAWS = np.searchsorted(_POISSON_CDF, (np.arange(2**_LOT_BITS) + 0.5) / 2**_LOT_BITS).astype(float)
+_FIRST_DRAWING_LOT = int(np.searchsorted(_DRAWS, 1))
 
 
 @dataclass(frozen=True)
@@ -79,33 +82,41 @@ class ClassQuestion:
         return N_SUMS, *self.features.shape, self.n_bins
 
     def count(self, block: Block, margins: np.ndarray | None) -> np.ndarray:
-        histograms = np.zeros(self.shape)
-        slot_of_node = np.full(len(self.trees.feature), -1)
-        slot_of_node[self.asked] = np.arange(len(self.asked))
+        histograms = np.empty(self.shape)
+        slot_of_node = np.full(len(self.trees.feature), -1, np.int32)
+        slot_of_node[self.asked] = np.arange(len(self.asked)) - np.searchsorted(self.asked_trees, self.asked_trees)
+        # A row's class and bin in one number.
+        cells = block.bins + block.labels * np.uint16(self.n_bins)
         involved = np.unique(self.asked_trees)
-        step = max(_CELLS_AT_ONCE // len(block), 1)
-        for trees in np.split(involved, range(step, len(involved), step)):
-            nodes = slice(*np.searchsorted(self.asked_trees, [trees[0], trees[-1] + 1]))
-            slots = self.trees.subset(trees).look_up(block.bins, slot_of_node)
-            draws = (slots >= 0).view(np.uint8)
-            if self.tree_seeds is not None:
-                draws *= _DRAWS.take(block.lots(self.tree_seeds[trees]) >> np.uint32(16), mode="wrap")
-            counted = np.flatnonzero(draws)
-            self._count_rows(
-                block, counted % len(block), slots.ravel()[counted] - nodes.start, draws.ravel()[counted], self.features[nodes], histograms[:, nodes]
-            )
+        for tree, slots in zip(involved, self.trees.subset(involved).look_up(block.bins, slot_of_node), strict=True):
+            nodes = slice(*np.searchsorted(self.asked_trees, [tree, tree + 1]))
+            rows, draws = self._drawn(block, tree, slots >= 0)
+            histograms[:, nodes] = self._count_tree(cells, rows, slots.take(rows, mode="wrap"), draws, self.features[nodes])
         return histograms
 
-    def _count_rows(
-        self, block: Block, rows: np.ndarray, slots: np.ndarray, draws: np.ndarray, features: np.ndarray, out: np.ndarray
-    ) -> None:
-        n_cells = len(features) * self.n_bins
-        starts = slots * self.n_bins + block.labels[rows] * np.intp(n_cells)
-        draws = draws.astype(float)
-        for place, feature in enumerate(features.T.astype(np.intp)):
-            cells = starts + block.bins.take((feature * len(block)).take(slots, mode="wrap") + rows, mode="wrap")
-            out[:ROWS, :, place] = np.bincount(cells, draws, 2 * n_cells).reshape(2, -1, self.n_bins)
-            out[ROWS, :, place] = np.bincount(cells, None, 2 * n_cells).reshape(2, -1, self.n_bins).sum(axis=0)
+    def _drawn(self, block: Block, tree: int, is_asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows in asked nodes that the tree's sample holds, and how often it holds each."""
+        if self.tree_seeds is None:
+            rows = np.flatnonzero(is_asked)
+            return rows, np.ones(len(rows))
+        lots = block.lots(self.tree_seeds[tree]) >> np.uint32(32 - _LOT_BITS)
+        rows = np.flatnonzero(is_asked & (lots >= _FIRST_DRAWING_LOT))
+        return rows, _DRAWS.take(lots.take(rows, mode="wrap"), mode="wrap")
+
+    def _count_tree(
+        self, cells: np.ndarray, rows: np.ndarray, slots: np.ndarray, draws: np.ndarray, features: np.ndarray
+    ) -> list[np.ndarray]:
+        slots = slots.astype(np.intp)
+        starts = slots * (2 * self.n_bins)
+        # Each row's draws also carry a one in a higher place, so that the same addition counts the distinct rows.
+        amounts = draws + _ONE_ROW
+        marked = np.empty((*features.shape, 2, self.n_bins))
+        for place, lines in enumerate(features.T * np.intp(cells.shape[1])):
+            own = starts + cells.take(lines.take(slots, mode="wrap") + rows, mode="wrap")
+            marked[:, place] = np.bincount(own, amounts, marked[:, place].size).reshape(-1, 2, self.n_bins)
+        distinct = np.floor(marked / _ONE_ROW)
+        marked -= distinct * _ONE_ROW
+        return [marked[:, :, 0], marked[:, :, 1], distinct[:, :, 0] + distinct[:, :, 1]]
 
     def choose(self, histograms: np.ndarray) -> np.ndarray:
         nodes = np.arange(len(self.asked))

@@ -73,10 +73,9 @@ class Block:
     def __len__(self) -> int:
         return len(self.labels)
 
-    def lots(self, tree_seeds: np.ndarray) -> np.ndarray:
-        """For each tree and row a uniform 32-bit number that depends only on the tree's seed and the client id."""
-        seeds = tree_seeds[:, None]
-        mixed = (self.keys ^ seeds) * (seeds | np.uint32(1))
+    def lots(self, tree_seed: np.uint32) -> np.ndarray:
+        """For each row a uniform 32-bit number that depends only on the tree's seed and the client id."""
+        mixed = (self.keys ^ tree_seed) * (tree_seed | np.uint32(1))
         return (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x9E3779B1)
 
     def as_batch(self) -> pa.RecordBatch:
@@ -121,7 +120,7 @@ def pack_blocks(
     return (
         feature_rows(rows, samples)
         .selectExpr("sample", f"pmod(hash({CLIENT}), {layout.n_blocks}) AS block", f"xxhash64({CLIENT}) AS key", LABEL, "features")
-        .repartition(max(layout.n_blocks, layout.n_lanes), "sample", "block")
+        .repartition(layout.n_shards * layout.n_lanes, "sample", "block")
         .groupBy("sample", "block")
         .applyInArrow(pack, BLOCK_SCHEMA)
         .withColumn("lane", F.expr(f"explode(CASE sample {lanes_of_sample} END)"))

@@ -1,22 +1,29 @@
-"""A Gini tree that tries every cut between neighbouring values, as DataFrame aggregations: one job per level.
+"""A Gini tree whose splits are the best of all cuts between neighbouring values, found without sorting any rows.
 
-It costs more than the binned trees, but its rules are the provably best ones, which is what an audit asks for.
+For each level Spark counts both classes by node, feature and cell of values. That gives the exact gain of every cut
+between cells. Gain is convex in the class counts, so a cut inside a cell gains at most as much as sending only the
+cell's defaulters, or only its payers, to the left. The few cells that could still hold the best cut are counted again
+in finer cells, until none is left.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanscope.functions.arithmetic import double_sql
 from loanscope.operators.metrics import class_counts
-from loanscope.operators.running import RANGE, range_bounds, running_sums, with_range
+from loanscope.operators.quantiles import finer_cell, logarithmic_cell
 from loanscope.schema import FEATURES, LABEL
-from loanscope.sources.tables import small_table
+from loanscope.sources.tables import collect_small, small_table
 
 GAIN_TOLERANCE = 1e-12
+CELLS_PER_DOUBLING = 8
+CELLS_PER_PASS = 500_000
 
 
 @dataclass
@@ -38,8 +45,7 @@ def tree_rules(points: DataFrame, max_depth: int = 7, min_leaf_rows: int = 50) -
 
     Among splits whose gains tie, the earlier feature and then the lower cut wins.
     """
-    nodes = {1: _Node(*points.agg(*class_counts()).first())}
-    bounds = range_bounds(points.selectExpr("explode(features) AS value"), "value")
+    nodes = {1: _Node(**points.agg(*class_counts()).first().asDict())}
     for depth in range(max_depth):
         splittable = [
             number
@@ -48,10 +54,10 @@ def tree_rules(points: DataFrame, max_depth: int = 7, min_leaf_rows: int = 50) -
         ]
         if not splittable:
             break
-        placed = points.withColumn("node", F.expr(_leaf_sql(nodes))).where(F.col("node").isin(splittable))
-        for split in _best_splits(placed, bounds, min_leaf_rows):
+        placed = points.selectExpr(LABEL, "features", f"{_leaf_sql(nodes)} AS node")
+        for split in _best_splits(placed.where(f"node IN ({', '.join(map(str, splittable))})"), min_leaf_rows):
             node = nodes[split.node]
-            node.feature, node.last_left = split.feature, split.value
+            node.feature, node.last_left = split.feature, split.high
             nodes[2 * split.node] = _Node(split.left_defaulters, split.left_payers)
             nodes[2 * split.node + 1] = _Node(node.defaulters - split.left_defaulters, node.payers - split.left_payers)
 
@@ -66,37 +72,57 @@ def tree_rules(points: DataFrame, max_depth: int = 7, min_leaf_rows: int = 50) -
     return small_table(points.sparkSession, rules, schema).selectExpr("*", "try_divide(n_defaulters, n_rows) AS proba")
 
 
-def _best_splits(placed: DataFrame, bounds: list[float], min_leaf_rows: int) -> list[Row]:
-    """The winning split of each node that has one."""
-    keys = ["node", "feature"]
+def _best_splits(placed: DataFrame, min_leaf_rows: int) -> list[tuple]:
+    """For each node that has a split, the cell after which the best one cuts."""
     values = placed.selectExpr("node", LABEL, "posexplode(features) AS (feature, value)")
-    counts = with_range(values.groupBy(*keys, "value").agg(*class_counts()), "value", bounds)
-    sides = running_sums(counts, keys, ["value"], ["defaulters", "payers"]).selectExpr(
-        "*",
-        "defaulters_before + defaulters AS left_defaulters",
-        "payers_before + payers AS left_payers",
-        "defaulters_total - defaulters_before - defaulters AS right_defaulters",
-        "payers_total - payers_before - payers AS right_payers",
+    values = values.withColumn("cell", logarithmic_cell(CELLS_PER_DOUBLING))
+    cells = _with_gains(_count_classes(values.selectExpr("*", "0 AS part")), min_leaf_rows)
+    while cells.is_doubtful.any():
+        finer = _look_into(values, cells[cells.is_doubtful])
+        cells = _with_gains(pd.concat([cells.loc[~cells.is_doubtful, finer.columns], finer]), min_leaf_rows)
+    winners = cells[(cells.best > GAIN_TOLERANCE) & (cells.gain >= cells.best - GAIN_TOLERANCE)]
+    return list(winners.drop_duplicates("node").itertuples())
+
+
+def _count_classes(values: DataFrame) -> pd.DataFrame:
+    counts = values.groupBy("node", "feature", "cell", "part").agg(
+        F.expr("min(value) AS low"), F.expr("max(value) AS high"), *class_counts()
     )
+    return collect_small(counts.drop("part")).to_pandas()
 
-    def weighted_gini(defaulters: str, payers: str) -> str:
-        return f"try_divide(2D * {defaulters} * {payers}, {defaulters} + {payers})"
 
-    gain = (
-        f"({weighted_gini('defaulters_total', 'payers_total')} - {weighted_gini('left_defaulters', 'left_payers')}"
-        f" - {weighted_gini('right_defaulters', 'right_payers')}) / (defaulters_total + payers_total)"
+def _look_into(values: DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
+    wanted = small_table(
+        values.sparkSession,
+        zip(cells.node, cells.feature, cells.cell, cells.low, cells.high, cells.defaulters + cells.payers, strict=True),
+        "node int, feature int, cell int, low double, high double, size bigint",
     )
-    contenders = (
-        sides.where(f"least(left_defaulters + left_payers, right_defaulters + right_payers) >= {min_leaf_rows}")
-        .selectExpr(*keys, RANGE, "value", "left_defaulters", "left_payers", f"{gain} AS gain")
-        .where(F.col("gain") > GAIN_TOLERANCE)
-    )
-    # Only the best cuts of each range travel on to meet those of the rest of their node.
-    for rivals in (Window.partitionBy(*keys, RANGE), Window.partitionBy("node")):
-        ties_best = F.col("gain") >= F.max("gain").over(rivals) - GAIN_TOLERANCE
-        contenders = contenders.withColumn("ties_best", ties_best).where("ties_best")
-    winner = F.min(F.struct("feature", "value", "left_defaulters", "left_payers")).alias("winner")
-    return contenders.groupBy("node").agg(winner).select("node", "winner.*").collect()
+    inside = values.join(F.broadcast(wanted), ["node", "feature", "cell"]).where("value >= low AND value <= high")
+    return _count_classes(inside.withColumn("part", F.struct("low", finer_cell(max(CELLS_PER_PASS // len(cells), 2)))))
+
+
+def _with_gains(cells: pd.DataFrame, min_leaf_rows: int) -> pd.DataFrame:
+    """Order the cells and add the ``gain`` of cutting after each, its node's ``best``, and whether it ``is_doubtful``."""
+    cells = cells.sort_values(["node", "feature", "low"], ignore_index=True)
+    classes = cells.groupby(["node", "feature"])[["defaulters", "payers"]]
+    own = cells[["defaulters", "payers"]].to_numpy()
+    left, total = classes.cumsum().to_numpy(), classes.transform("sum").to_numpy()
+    n_left, n_total = left.sum(axis=1), total.sum(axis=1)
+
+    def impurity(counts: np.ndarray) -> np.ndarray:
+        return 2.0 * counts[:, 0] * counts[:, 1] / counts.sum(axis=1).clip(1) / n_total
+
+    def gain(sent_left: np.ndarray) -> np.ndarray:
+        return impurity(total) - impurity(sent_left) - impurity(total - sent_left)
+
+    cells[["left_defaulters", "left_payers"]] = left
+    cells["gain"] = np.where(np.minimum(n_left, n_total - n_left) >= min_leaf_rows, gain(left), -np.inf)
+    cells["best"] = cells.groupby("node").gain.transform("max")
+
+    bound = np.max([gain(left - own * held_back) for held_back in ([0, 0], [0, 1], [1, 0], [1, 1])], axis=0)
+    has_room = (n_left > min_leaf_rows) & (n_total - n_left + own.sum(axis=1) > min_leaf_rows)
+    cells["is_doubtful"] = (cells.low < cells.high) & has_room & (bound >= cells.best - 2 * GAIN_TOLERANCE)
+    return cells
 
 
 def _lowest_values(points: DataFrame, nodes: dict[int, _Node]) -> dict[int, list[float]]:

@@ -13,7 +13,7 @@ def test_each_kind_of_broken_line_gets_its_status(spark):
     texts = [HEADER, *BROKEN_LINES, "", " \r"]
     lines = [{"line_id": i, "file_name": "a.csv", "line_text": text} for i, text in enumerate(texts)]
     parsed = parse_deliveries(frame(spark, "applicant_lines", lines))
-    assert dict(parsed.select("line_text", "status").collect()) == BROKEN_LINES
+    assert {texts[row.line_id]: row.status for row in parsed.collect()} == BROKEN_LINES
 
 
 def test_a_rerun_writes_no_line_twice_and_the_quarantine_keeps_raw_text(spark, awkward_dir, tmp_path):

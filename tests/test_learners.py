@@ -21,7 +21,7 @@ from loanscope.training.fitting import Fit, fit_models
 from tests import brute_force
 from tests.tables import applicant, frame
 
-TEXTBOOK = Boosting(n_trees=4, max_depth=3, learning_rate=0.3, feature_share=1, l1=2.0, l2=3.0, cohort_size=None)
+TEXTBOOK = Boosting(n_trees=4, max_depth=3, learning_rate=0.3, feature_share=1, l1=2.0, l2=3.0, cohort_step=None)
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +55,7 @@ def test_sequential_boosting_equals_the_textbook(coarse_rows, limits):
 
 
 def test_overlapping_trees_stay_close_to_the_textbook(coarse_rows):
-    settings = replace(TEXTBOOK, n_trees=150, learning_rate=0.03, min_leaf_mass=25, cohort_size=BOOSTED.cohort_size)
+    settings = replace(TEXTBOOK, n_trees=150, learning_rate=0.03, min_leaf_mass=25, cohort_step=BOOSTED.cohort_step)
     x, y, found = as_arrays(coarse_rows, *fit_models(coarse_rows, [Fit("boosted", settings)]))
     expected = brute_force.boosted_margins(x, y, settings, positive_weight(int((y == 0).sum()), int(y.sum())))
     assert np.abs(1 / (1 + np.exp(-found)) - 1 / (1 + np.exp(-expected))).mean() < 0.02
