@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from loanscope.functions.decisions import is_refused, needs_review
 from loanscope.schema import DELAYS, FEATURES, REQUEST
 
+N_FACTORS = 3
+
 # Each feature in a client's words.
 FACTOR_WORDING = {
     "idade": "your age",
@@ -35,36 +37,29 @@ STAND_INS = {
 }
 
 
-def factor_sentences() -> Column:
-    """A sentence for each of an assessed request's ``reasons``; null where they are withheld."""
-    return F.transform("reasons", _sentence)
-
-
-def notice_text(factors: Column) -> Column:
-    """The full notice for an assessed request, given its factor sentences; null without them."""
-    verdict = F.when(is_refused(), "was not approved").otherwise("was approved")
-    numbered = F.transform(factors, lambda sentence, i: F.concat((i + 1).cast("string"), F.lit(". "), sentence))
+def notice_text() -> Column:
+    """The notice for a request assessed with at least ``N_FACTORS`` reasons; null where those are withheld."""
+    verdict = F.when(is_refused(), " was not approved.").otherwise(" was approved.")
     lines = F.concat_ws(
         "\n",
-        F.concat(F.lit("Your credit request "), F.col(REQUEST).cast("string"), F.lit(" "), verdict, F.lit(".")),
+        F.concat(F.lit("Your credit request "), F.col(REQUEST).cast("string"), verdict),
         F.when(needs_review(), "The result was close, so an analyst will check it before it is final."),
         F.lit("These factors weighed most:"),
-        numbered,
+        *map(_factor_sentence, range(N_FACTORS)),
         F.lit("This decision was automated. You may ask for a person to look at it again."),
     )
-    return F.when(factors.isNotNull(), lines)
+    return F.when(F.col("is_consistent"), lines)
 
 
-def _sentence(reason: Column) -> Column:
-    feature = reason["feature"]
-    wording = F.map_from_arrays(F.lit(list(FACTOR_WORDING)), F.lit(list(FACTOR_WORDING.values())))[feature]
-    remarks = (
-        F.when((F.col("features")[FEATURES.index(flag)] == 1) & feature.isin(*affected), f"({remark})")
+def _factor_sentence(number: int) -> Column:
+    place = f"by_influence[{number}]"
+    effect = f"""CASE WHEN contributions[{place}] > 0 THEN 'Counted against you'
+                      WHEN contributions[{place}] < 0 THEN 'Counted in your favour'
+                      ELSE 'Made no difference' END"""
+    wordings = ", ".join(f"'{FACTOR_WORDING[name]}'" for name in FEATURES)
+    remarks = " ".join(
+        f"WHEN features[{FEATURES.index(flag)}] = 1"
+        f" AND {place} IN ({', '.join(str(FEATURES.index(name)) for name in affected)}) THEN ' ({remark})'"
         for flag, (affected, remark) in STAND_INS.items()
     )
-    effect = (
-        F.when(reason["direction"] == "up", "Counted against you:")
-        .when(reason["direction"] == "down", "Counted in your favour:")
-        .otherwise("Made no difference:")
-    )
-    return F.concat(F.concat_ws(" ", effect, wording, *remarks), F.lit("."))
+    return F.expr(f"concat('{number + 1}. ', {effect}, ': ', array({wordings})[{place}], CASE {remarks} ELSE '' END, '.')")

@@ -18,6 +18,9 @@ WHISKER_REACH = 1.5
 
 _KERNEL_REACH = 9
 _CELLS_PER_BANDWIDTH = 64
+_QUANTILE_SKETCH_SIZE = 10_000
+_DISTINCT_SKETCH_BITS = 15
+_SKETCH_GROUPS = 512
 
 
 def frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -63,18 +66,36 @@ def column_profile(distinct_values: DataFrame, units: Mapping[str, str | None])
 
 
 def sketched_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Percentiles (rank error 0.02%) and distinct counts (standard error 0.6%) from one pass with mergeable sketches."""
-    pcts = ", ".join(map(str, PROFILE_PERCENTILES))
-    every_column = small_table(rows.sparkSession, [(column,) for column in columns], "series string")
-    values = value_table(rows, columns).unionByName(every_column, allowMissingColumns=True)
-    sketches = values.groupBy("series").agg(
-        F.expr("count(value) AS n_values"),
-        F.percentile_approx("value", [pct / 100 for pct in PROFILE_PERCENTILES], 5000).alias("estimates"),
-        F.expr("hll_sketch_estimate(hll_sketch_agg(if(value IS NULL, NULL, xxhash64(value)), 15)) AS distinct_estimate"),
+    """Percentiles (rank error about 0.03%) and distinct counts (standard error 0.6%) from one pass with sketches.
+
+    The tasks' sketches are merged in two steps, so that no task has to merge them all.
+    """
+    sketches = ", ".join(
+        f"""struct(
+            '{name}' AS column_name,
+            count({name}) AS n,
+            kll_sketch_agg_double(double({name}), {_QUANTILE_SKETCH_SIZE}) AS quantiles,
+            hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), {_DISTINCT_SKETCH_BITS}) AS distincts)"""
+        for name in columns
+    )
+    partial = rows.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(F.expr(f"array({sketches}) AS sketches"))
+    every_column = small_table(rows.sparkSession, [(name, 0) for name in columns], "column_name string, n bigint")
+    merged = (
+        partial.selectExpr("inline(sketches)")
+        .unionByName(every_column, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            F.expr("sum(n) AS n_values"),
+            F.expr(f"kll_merge_agg_double(quantiles, {_QUANTILE_SKETCH_SIZE}) AS quantiles"),
+            F.expr("hll_sketch_estimate(hll_union_agg(distincts, true)) AS distinct_estimate"),
+        )
     )
-    return sketches.selectExpr("*", f"posexplode(array({pcts})) AS (place, pct)").selectExpr(
-        "series AS column_name", "pct", "n_values", "estimates[place] AS estimate", "distinct_estimate"
+    estimates = ", ".join(
+        f"{pct}, if(n_values > 0, kll_sketch_get_quantile_double(quantiles, {pct / 100}D), NULL)"
+        for pct in PROFILE_PERCENTILES
     )
+    stacked = merged.selectExpr("*", f"stack({len(PROFILE_PERCENTILES)}, {estimates}) AS (pct, estimate)")
+    return stacked.select("column_name", "pct", "n_values", "estimate", "distinct_estimate")
 
 
 def histograms(values: DataFrame, n_bins: int = 40) -> DataFrame:

@@ -10,17 +10,27 @@ from pyspark.sql import functions as F
 
 from loanscope.operators.quantiles import order_statistics, value_table
 from loanscope.session import task_slots
+from loanscope.sources.tables import collect_small
 
 RANGE = "range_id"
+RANGES_PER_PARTITION = 8
+MAX_RANGES = 50_000
+
+_DRAWS_PER_RANGE = 24
 
 
 def range_bounds(rows: DataFrame, column: str) -> list[float]:
-    """Values that divide ``column`` into ranges of about equal size, two for each shuffle partition."""
+    """Values that divide ``column`` into ranges of about equal size, several for each shuffle partition.
+
+    Like those of a range partitioner, they are read off a sample of bounded size.
+    """
     spark = rows.sparkSession
-    n_ranges = 2 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_slots(spark))
-    fractions = [i / n_ranges for i in range(1, n_ranges)]
-    bounds = rows.agg(F.percentile_approx(F.col(column).cast("double"), fractions, 4 * n_ranges)).first()[0]
-    return sorted(set(bounds or [0.0]))
+    n_partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_slots(spark))
+    n_ranges = min(RANGES_PER_PARTITION * n_partitions, MAX_RANGES)
+    values = rows.selectExpr(f"double({column}) AS value").where("value IS NOT NULL")
+    fraction = min(n_ranges * _DRAWS_PER_RANGE / max(values.count(), 1), 1.0)
+    drawn = sorted(collect_small(values.sample(fraction, seed=0))["value"].to_pylist())
+    return sorted(set(drawn[:: len(drawn) // n_ranges + 1])) or [0.0]
 
 
 def with_range(rows: DataFrame, column: str, bounds: Sequence[float] | None = None) -> DataFrame:
@@ -80,6 +90,7 @@ def take_largest(rows: DataFrame, n: int, value: str, tie_breaker: str) -> DataF
     tied = rows.where(F.col(value) == cutoff)
     n_above, n_tied = rows.agg(F.count_if(F.col(value) > cutoff), F.count_if(F.col(value) == cutoff)).first()
     if n_above + n_tied > n:
-        ranked = running_sums(with_range(tied, tie_breaker).selectExpr("*", "1L AS tie"), [value], [tie_breaker], ["tie"])
+        ranged = with_range(tied, tie_breaker).selectExpr("*", "1L AS tie")
+        ranked = running_sums(ranged, [value], [tie_breaker], ["tie"])
         tied = ranked.where(F.col("tie_before") < n - n_above).select(*rows.columns)
     return above.unionByName(tied)

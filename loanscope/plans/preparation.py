@@ -14,7 +14,7 @@ from loanscope.plans.inputs import split_applicants
 from loanscope.schema import CLIENT, FEATURES, HOLDOUT, INCOME, LABEL, REQUEST, SPLIT, TRAIN
 from loanscope.session import checkpointed, concurrently
 from loanscope.sources.outputs import OutputFolder
-from loanscope.sources.tables import read_table, small_table
+from loanscope.sources.tables import read_table, small_table, spread
 
 ALL_FOLDS = -1
 
@@ -37,9 +37,9 @@ def prepare_training_data(spark: SparkSession, data_dir: str, output: str | None
     Writes the table ``prepared``, each set as CSV, the ``parameters`` for later runs, and a report on the split.
     """
     folder = OutputFolder(spark, output)
-    applicants, split = split_applicants(spark, data_dir, spread=True)
+    applicants, split = split_applicants(spark, data_dir)
     learned = preparation.fit_preparation(split.train(applicants))
-    features = preparation.prepare(split.assign(applicants), learned, [CLIENT, SPLIT, LABEL])
+    features = preparation.prepare(split.assign(spread(applicants, CLIENT)), learned, [CLIENT, SPLIT, LABEL])
     prepared = folder.write_table("prepared", features, partition_by=[SPLIT])
     concurrently(
         spark,

@@ -9,7 +9,6 @@ from loanscope.functions import notices
 from loanscope.functions.decisions import DEFAULT_THRESHOLD, decision, is_borderline, needs_review
 from loanscope.functions.validation import is_valid
 from loanscope.models.explanations import assess
-from loanscope.models.risk_model import RiskModel
 from loanscope.models.scoring import decide_requests, score_with_each
 from loanscope.models.store import load_stored_models
 from loanscope.operators.requests import distinct_requests, invalid_requests, valid_requests
@@ -19,6 +18,8 @@ from loanscope.session import concurrently
 from loanscope.sources.outputs import OutputFolder
 from loanscope.sources.tables import read_input_fields, read_table, spread
 
+_ASSESSMENT = (MODEL, "model_fingerprint", "proba", "threshold", "decision", "is_consistent", "reasons")
+
 
 def score_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every applicant's probability, class at 0.5 and decision under every stored model."""
@@ -71,13 +72,14 @@ def manual_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 def assess_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate, score, decide and explain every request; returns the five main reasons of each decision.
 
-    Writes the ``decisions`` as an audit trail and the invalid requests as ``quarantine``.
+    Writes the ``decisions`` with their reasons, and the invalid requests as ``quarantine``.
     """
     folder = OutputFolder(spark, output)
     requests, fields, model = requests_and_model(spark, data_dir)
+    assessed = assess(valid_requests(requests, fields), model).select(REQUEST, CLIENT, *_ASSESSMENT)
     decisions, _ = concurrently(
         spark,
-        lambda: folder.write_table("decisions", _audit_records(valid_requests(requests, fields), model)),
+        lambda: folder.write_table("decisions", assessed),
         lambda: folder.write_table("quarantine", invalid_requests(requests, fields)),
     )
     return decisions.select(REQUEST, "proba", "decision", F.inline("reasons")).select(
@@ -88,7 +90,8 @@ def assess_requests(spark: SparkSession, data_dir: str, output: str | None = Non
 def decision_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per decision with all that is needed to retrace it: who, when, inputs, features, model and reasons."""
     requests, fields, model = requests_and_model(spark, data_dir)
-    return _audit_records(valid_requests(requests, fields), model)
+    assessed = assess(valid_requests(requests, fields), model)
+    return assessed.select(REQUEST, CLIENT, "usuario", "submitted_at", "raw_inputs", "features", *_ASSESSMENT)
 
 
 def customer_decision_notices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -97,20 +100,11 @@ def customer_decision_notices(spark: SparkSession, data_dir: str, output: str |
     Where the explanation fails its consistency check, the notice ``is_withheld`` for an analyst to take over.
     """
     requests, fields, model = requests_and_model(spark, data_dir)
-    assessed = assess(valid_requests(requests, fields), model, n_reasons=3)
-    written = assessed.withColumn("factors", notices.factor_sentences()).select(
+    written = assess(valid_requests(requests, fields), model, notices.N_FACTORS).select(
         *(REQUEST, CLIENT, "submitted_at", "decision"),
         needs_review().alias("needs_review"),
         (~F.col("is_consistent")).alias("is_withheld"),
         F.col("reasons.feature").alias("main_features"),
-        notices.notice_text(F.col("factors")).alias("notice"),
+        notices.notice_text().alias("notice"),
     )
     return OutputFolder(spark, output).write_table("notices", written)
-
-
-def _audit_records(valid: DataFrame, model: RiskModel) -> DataFrame:
-    return assess(valid, model).select(
-        *(REQUEST, CLIENT, "usuario", "submitted_at", "raw_inputs", "features", MODEL, "model_fingerprint", "proba"),
-        F.lit(model.threshold).alias("threshold"),
-        *("decision", "is_consistent", "reasons"),
-    )
