@@ -62,4 +62,5 @@ def _factor_sentence(number: int) -> Column:
         f" AND {place} IN ({', '.join(str(FEATURES.index(name)) for name in affected)}) THEN ' ({remark})'"
         for flag, (affected, remark) in STAND_INS.items()
     )
-    return F.expr(f"concat('{number + 1}. ', {effect}, ': ', array({wordings})[{place}], CASE {remarks} ELSE '' END, '.')")
+    wording = f"array({wordings})[{place}]"
+    return F.expr(f"concat('{number + 1}. ', {effect}, ': ', {wording}, CASE {remarks} ELSE '' END, '.')")

@@ -48,7 +48,11 @@ CARD_TYPES = {
 
 
 def export_bundle(
-    bundle: OutputFolder, model: RiskModel, applicants: DataFrame, scored_holdout: DataFrame, top_features: Sequence[str]
+    bundle: OutputFolder,
+    model: RiskModel,
+    applicants: DataFrame,
+    scored_holdout: DataFrame,
+    top_features: Sequence[str],
 ) -> DataFrame:
     """Write the bundle and return its card as read back.
 

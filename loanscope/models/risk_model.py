@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 
@@ -15,7 +14,7 @@ LOGIT = "logit"
 MEAN = "mean"
 
 # Models are sent whole to every executor, at about 35 bytes a node.
-MAX_NODES = 30_000_000
+MAX_NODES = 40_000_000
 
 
 @dataclass(frozen=True)
@@ -41,11 +40,6 @@ class RiskModel:
     def feature_names(self) -> list[str]:
         return list(self.preparation.feature_sql())
 
-    @cached_property
-    def binned(self) -> tuple[list[np.ndarray], Trees]:
-        """The form in which tasks evaluate the trees; each worker derives it once."""
-        return self.trees.on_bins(len(self.feature_names))
-
     def margin(self, leaf_sums: np.ndarray | float) -> np.ndarray | float:
         return self.base_margin + leaf_sums if self.link == LOGIT else leaf_sums / len(self.trees)
 

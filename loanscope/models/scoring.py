@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from loanscope.functions.decisions import decision
 from loanscope.functions.vectors import as_matrix, as_vectors
 from loanscope.models.risk_model import LOGIT, RiskModel, require_sendable
-from loanscope.models.trees import to_bins
 from loanscope.operators.preparation import require_raw, with_stated_income
 from loanscope.schema import INCOME, MODEL
 from loanscope.session import ship_library
@@ -32,12 +31,8 @@ def margins(spark: SparkSession, models: Sequence[RiskModel]) -> Column:
 
     @F.arrow_udf("array<double>")
     def tree_margins(vectors: pa.Array) -> pa.Array:
-        matrix = as_matrix(vectors, width)
-        found = []
-        for model in shared.value:
-            cuts, trees = model.binned
-            found.append(model.margin(trees.add_leaf_values(to_bins(matrix, cuts), np.zeros(len(vectors)))))
-        return as_vectors(np.stack(found))
+        matrix, nothing = as_matrix(vectors, width), np.zeros(len(vectors))
+        return as_vectors(np.stack([own.margin(own.trees.add_leaf_values(matrix, nothing)) for own in shared.value]))
 
     # The function is deterministic. Saying otherwise stops the optimiser from running it again inside filters.
     return tree_margins.asNondeterministic()(models[0].preparation.vector())
@@ -53,7 +48,7 @@ def score(rows: DataFrame, model: RiskModel, name: str = "proba") -> DataFrame:
 
 
 def score_with_each(rows: DataFrame, models: Iterable[RiskModel], kept: Sequence[str]) -> DataFrame:
-    """One row for each row and model, with the ``kept`` columns, ``modelo``, ``threshold`` and ``proba``, in one scan."""
+    """One row for each row and model, in one scan: the ``kept`` columns, ``modelo``, ``threshold`` and ``proba``."""
     by_preparation = defaultdict(list)
     for model in models:
         by_preparation[model.preparation].append(model)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import islice
 
@@ -10,15 +10,16 @@ import numpy as np
 
 LEAF = -1
 
-# Pairs of a tree and a row whose working arrays fit in a core's cache.
-_ROUTED_AT_ONCE = 60_000
-_CODE_BITS = 8
-_WIDE_LEVEL = 16
+# Pairs of a tree and a row whose working arrays stay in a core's cache.
+_SWEPT_AT_ONCE = 400_000
+# Beyond these limits, following single rows is cheaper than dividing sets of all rows.
+_SWEPT_LEVELS = 12
+_WIDEST_SWEPT_LEVEL = 128
 
 
 @dataclass(frozen=True, eq=False)
 class Trees:
-    """One array entry per node. A row goes to ``yes`` if its ``feature`` is below ``cut``, else, also if NaN, to ``no``.
+    """One array entry per node. A row goes to ``yes`` if its ``feature`` is below ``cut``, else, or if NaN, to ``no``.
 
     ``cover`` is the training weight that reached a node and ``gain`` the loss that its split saved; routing needs
     neither. A *matrix* of rows has one line per feature and one column per row.
@@ -46,13 +47,13 @@ class Trees:
         return replace(self, roots=self.roots[trees])
 
     def levels(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each depth, its nodes and their trees: first the ``yes`` children of the level above, then the ``no``."""
+        """For each depth, its nodes and their trees, tree by tree and each ``yes`` child before its ``no``."""
         nodes, trees = self.roots, np.arange(len(self))
         while len(nodes):
             yield nodes, trees
             inner = self.feature[nodes] != LEAF
-            nodes = np.concatenate([self.yes[nodes[inner]], self.no[nodes[inner]]])
-            trees = np.concatenate([trees[inner]] * 2)
+            nodes = np.column_stack([self.yes[nodes[inner]], self.no[nodes[inner]]]).ravel()
+            trees = trees[inner].repeat(2)
 
     def truncated(self, depth: int | None) -> Trees:
         """The same trees with the nodes at ``depth`` as leaves."""
@@ -63,15 +64,6 @@ class Trees:
             feature[nodes] = LEAF
         return replace(self, feature=feature)
 
-    def on_bins(self, n_features: int) -> tuple[list[np.ndarray], Trees]:
-        """Each feature's distinct cuts, and these trees for a matrix that ``to_bins`` has made with them."""
-        cuts = [np.unique(self.cut[self.feature == feature]) for feature in range(n_features)]
-        places = np.zeros(len(self.cut), _bin_type(cuts))
-        for feature, own in enumerate(cuts):
-            nodes = self.feature == feature
-            places[nodes] = np.searchsorted(own, self.cut[nodes], side="right")
-        return cuts, replace(self, cut=places)
-
     def add_leaf_values(self, matrix: np.ndarray, totals: np.ndarray) -> np.ndarray:
         """``totals`` plus the leaf values of each row, added tree by tree so that batching never changes a sum."""
         totals = totals.copy()
@@ -81,64 +73,78 @@ class Trees:
 
     def look_up(self, matrix: np.ndarray, by_node: np.ndarray) -> Iterator[np.ndarray]:
         """For each tree in turn, the entries of ``by_node`` at the leaves that the rows reach."""
-        step = _ROUTED_AT_ONCE // (matrix.shape[1] + 1) + 1
+        step = _SWEPT_AT_ONCE // max(matrix.shape[1], 2**_SWEPT_LEVELS) + 1
         for first in range(0, len(self), step):
-            yield from self.subset(slice(first, first + step))._look_up_together(matrix, by_node)
-
-    def _look_up_together(self, matrix: np.ndarray, by_node: np.ndarray) -> np.ndarray:
-        stops, places = self._sweep_top(matrix)
-        levels = [nodes for nodes, _ in replace(self, roots=stops[stops >= 0]).levels()]
-        if len(levels) == 1:
-            return by_node[stops].take(places, mode="wrap")
-
-        # Below, each row is followed. A node has two entries, for no and yes, and a leaf leads to itself.
-        nodes = np.sort(np.concatenate(levels))
-        is_leaf = self.feature[nodes] == LEAF
-        onward = 2 * np.searchsorted(nodes, np.where(is_leaf, nodes, [self.no[nodes], self.yes[nodes]]).T.ravel())
-        lines = (self.feature[nodes].clip(0) * np.intp(matrix.shape[1])).repeat(2)
-        cuts, rows, values = self.cut[nodes].repeat(2), np.arange(matrix.shape[1]), matrix.ravel()
-        at = (2 * np.searchsorted(nodes, stops)).take(places, mode="wrap")
-        for _ in levels[1:]:
-            at += values.take(lines.take(at, mode="wrap") + rows, mode="wrap") < cuts.take(at, mode="wrap")
-            at = onward.take(at, mode="wrap")
-        return by_node[nodes].repeat(2).take(at, mode="wrap")
-
-    def _sweep_top(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Route rows through the narrow upper levels: the nodes where that stops, and each row's place among them.
-
-        While a level has few nodes, testing all of them on all rows with byte arithmetic is several times faster than
-        following each row. Bit d of a row's code says that it went to ``no`` at depth d.
+            stops, codes = self.subset(slice(first, first + step))._sweep(matrix)
+            is_deeper = (self.feature[stops] != LEAF).any(axis=1)
+            for own_stops, entries, own_codes, goes_on in zip(stops, by_node[stops], codes, is_deeper, strict=True):
+                if goes_on:
+                    yield by_node[self.follow(matrix, own_stops[own_codes])]
+                else:
+                    yield entries.take(own_codes, mode="wrap")
+
+    def _sweep(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Route all rows through the upper levels. Gives, per tree, the node for each code and the code of each row.
+
+        The rows in a node are a set of bits, so that a split divides 64 rows with one operation. The binary digits of a
+        row's code are its answers from the root down, 1 for ``no``.
         """
-        stops = np.full((len(self), 1 << _CODE_BITS), -1)
-        codes = np.zeros(len(self), np.uint8)
-        swept = []
-        for depth, (nodes, trees) in enumerate(self.levels()):
-            stops[trees, codes] = nodes
-            inner = self.feature[nodes] != LEAF
-            if depth == _CODE_BITS or not 0 < inner.sum() <= _WIDE_LEVEL * len(self):
+        levels = []
+        for nodes, trees in islice(self.levels(), _SWEPT_LEVELS):
+            inner = np.flatnonzero(self.feature[nodes] != LEAF)
+            if not 0 < len(inner) <= _WIDEST_SWEPT_LEVEL * len(self):
                 break
-            swept.append((nodes[inner], inner, codes))
-            codes = np.concatenate([codes[inner], codes[inner] | np.uint8(1 << depth)])
-
-        reached = codes[:, None] if swept else np.zeros((len(self), matrix.shape[1]), np.uint8)
-        for splits, inner, codes in reversed(swept):
-            if_yes, if_no = reached[: len(splits)], reached[len(splits) :]
-            reached = chosen = (matrix[self.feature[splits]] < self.cut[splits, None]).view(np.uint8)
-            chosen *= if_yes - if_no
-            chosen += if_no
-            if not inner.all():
-                reached = np.empty((len(inner), matrix.shape[1]), np.uint8)
-                reached[inner], reached[~inner] = chosen, codes[~inner, None]
-        return stops.ravel(), reached + (np.arange(len(self))[:, None] << _CODE_BITS)
-
-
-def to_bins(matrix: np.ndarray, cuts: Sequence[np.ndarray]) -> np.ndarray:
-    """Replace each value by the number of its feature's cuts that it reaches; NaN reaches all."""
-    bins = np.empty(matrix.shape, _bin_type(cuts))
-    for feature, own in enumerate(cuts):
-        bins[feature] = np.searchsorted(own, matrix[feature], side="right")
-    return bins
-
-
-def _bin_type(cuts: Sequence[np.ndarray]) -> np.dtype:
-    return np.min_scalar_type(max(map(len, cuts)))
+            levels.append((inner, nodes[inner], trees[inner]))
+
+        n_rows = matrix.shape[1]
+        stops = self.roots[:, None]
+        codes = np.zeros((len(self), n_rows), np.min_scalar_type(2 ** len(levels) - 1))
+        members = _bit_sets(np.ones((1, n_rows), bool)).repeat(len(self), axis=0)
+        tests = self._passing_rows(matrix, [splits for _, splits, _ in levels])
+        for (inner, _, trees), passing in zip(levels, tests, strict=False):
+            parents = members[inner]
+            children = np.empty((len(inner), 2, members.shape[1]), np.uint64)
+            np.bitwise_and(parents, passing, out=children[:, 0])
+            np.bitwise_xor(parents, children[:, 0], out=children[:, 1])
+            members = children.reshape(-1, members.shape[1])
+
+            firsts = np.flatnonzero(np.diff(trees, prepend=-1))
+            went_no = np.zeros((len(self), members.shape[1]), np.uint64)
+            went_no[trees[firsts]] = np.bitwise_or.reduceat(children[:, 1], firsts)
+            codes += codes
+            codes += np.unpackbits(went_no.view(np.uint8), axis=1, count=n_rows)
+            onward = np.where(self.feature[stops] == LEAF, stops, [self.yes[stops], self.no[stops]])
+            stops = np.moveaxis(onward, 0, -1).reshape(len(self), -1)
+        return stops, codes
+
+    def _passing_rows(self, matrix: np.ndarray, splits_by_level: list[np.ndarray]) -> Iterator[np.ndarray]:
+        """For each level, the rows that pass each of its splits. Equal splits, in any tree, are tested once."""
+        splits = np.concatenate(splits_by_level)
+        features, cuts = self.feature[splits], self.cut[splits]
+        tests, places = [], np.empty(len(splits), np.intp)
+        for feature in np.unique(features):
+            is_own = features == feature
+            distinct = np.unique(cuts[is_own])
+            places[is_own] = sum(map(len, tests)) + np.searchsorted(distinct, cuts[is_own])
+            tests.append(_bit_sets(matrix[feature] < distinct[:, None]))
+        passing = np.concatenate(tests)
+        for level in np.split(places, np.cumsum([len(level) for level in splits_by_level[:-1]], dtype=int)):
+            yield passing[level]
+
+    def follow(self, matrix: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Move each row from its node down to a leaf."""
+        rows = np.flatnonzero(self.feature[nodes] != LEAF)
+        while len(rows):
+            here = nodes[rows]
+            goes_yes = matrix[self.feature[here], rows] < self.cut[here]
+            nodes[rows] = reached = np.where(goes_yes, self.yes[here], self.no[here])
+            rows = rows[self.feature[reached] != LEAF]
+        return nodes
+
+
+def _bit_sets(flags: np.ndarray) -> np.ndarray:
+    """Each line of ``flags`` packed into 64-bit words."""
+    words = np.zeros((len(flags), flags.shape[1] // 64 + 1), np.uint64)
+    packed = np.packbits(flags, axis=1)
+    words.view(np.uint8)[:, : packed.shape[1]] = packed
+    return words

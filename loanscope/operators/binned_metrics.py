@@ -55,16 +55,16 @@ def _bound_each_bin(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
             "recall": F.try_divide("defaulters", F.sum("defaulters").over(group)),
         }
     )
-    unordered_payers = "if(low < high, payers, 0)"
+    tied_payers = "if(low = high, payers, 0)"
     # Precision is lowest at a bin's first defaulter if all its payers come before, and highest at its last if none do.
     fewest_caught = "(tp + if(low < high, 1, defaulters))"
     most_caught = "(tp + defaulters)"
     return placed.selectExpr(
         "*",
-        f"recall * try_divide(all_payers - fp - (payers + {unordered_payers}) / 2, all_payers) AS auc_least",
-        f"recall * try_divide(all_payers - fp - (payers - {unordered_payers}) / 2, all_payers) AS auc_most",
+        f"recall * try_divide(all_payers - fp - payers + {tied_payers} / 2, all_payers) AS auc_least",
+        f"recall * try_divide(all_payers - fp - {tied_payers} / 2, all_payers) AS auc_most",
         f"coalesce(recall * try_divide({fewest_caught}, {fewest_caught} + fp + payers), 0) AS precision_least",
-        f"coalesce(recall * try_divide({most_caught}, {most_caught} + fp + payers - {unordered_payers}), 0) AS precision_most",
+        f"coalesce(recall * try_divide({most_caught}, {most_caught} + fp + {tied_payers}), 0) AS precision_most",
     )
 
 

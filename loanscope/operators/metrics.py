@@ -46,11 +46,12 @@ def score_metrics(scores: DataFrame, keys: Sequence[str], bounds: Sequence[float
     ordered = running_sums(levels, keys, ["proba"], ["defaulters", "payers"])
 
     caught = "(defaulters_total - defaulters_before)"
-    refused = f"({caught} + payers_total - payers_before)"
+    precision = f"({caught} / ({caught} + payers_total - payers_before))"
+    outscored = "(payers_before + payers / 2)"
     is_high = f"proba >= {DEFAULT_THRESHOLD}D"
     return ordered.groupBy(*keys).agg(
-        F.expr("try_divide(sum(defaulters * (payers_before + payers / 2)), double(sum(defaulters)) * sum(payers)) AS auc"),
-        F.expr(f"coalesce(try_divide(sum(defaulters * ({caught} / {refused})), sum(defaulters)), 0) AS average_precision"),
+        F.expr(f"try_divide(sum(defaulters * {outscored}), double(sum(defaulters)) * sum(payers)) AS auc"),
+        F.expr(f"coalesce(try_divide(sum(defaulters * {precision}), sum(defaulters)), 0) AS average_precision"),
         F.expr("sum(defaulters * pow(1 - proba, 2) + payers * pow(proba, 2)) / sum(defaulters + payers) AS brier"),
         F.expr("count(*) AS n_scores"),
         F.expr(f"sum(if({is_high}, defaulters, 0)) AS tp"),

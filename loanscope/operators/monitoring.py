@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loanscope.functions.arithmetic import cuts_below, double_sql, percent
 from loanscope.functions.calendar import utc_month
-from loanscope.functions.decisions import REFUSE, confusion_counts, confusion_figures, meets_goal
+from loanscope.functions.decisions import confusion_counts, confusion_figures, is_refused, meets_goal
 from loanscope.functions.features import STATED_INCOME_SQL
 from loanscope.functions.segments import UNKNOWN, age_band, state_code
 from loanscope.operators.metrics import score_metrics
@@ -57,7 +57,8 @@ def monthly_stability(requests: DataFrame, baseline: Baseline) -> DataFrame:
         shares[i] AS expected_share,
         ({actual} - {expected}) * ln({actual} / {expected}) AS psi_term))"""
     return (
-        counts.selectExpr("*", "reduce(counts, 0L, (total, n) -> total + n) AS n_requests", f"CASE column_name {shares} END AS shares")
+        counts.selectExpr("*", "reduce(counts, 0L, (total, n) -> total + n) AS n_requests")
+        .selectExpr("*", f"CASE column_name {shares} END AS shares")
         .selectExpr("month_id", "column_name", "n_requests", f"{bins} AS bins")
         .selectExpr("*", "reduce(bins.psi_term, 0D, (total, term) -> total + term) AS psi")
     )
@@ -65,7 +66,8 @@ def monthly_stability(requests: DataFrame, baseline: Baseline) -> DataFrame:
 
 def _count_bins(rows: DataFrame, cuts: Mapping[str, Sequence[float]], *groups: Column) -> DataFrame:
     """For each group and column, the array ``counts`` of rows in each of ``BINS``."""
-    binned = rows.select(*groups, *(F.coalesce(cuts_below(name, cuts[name]), F.lit(NULL_BIN)).alias(name) for name in cuts))
+    bins = (F.coalesce(cuts_below(name, own), F.lit(NULL_BIN)).alias(name) for name, own in cuts.items())
+    binned = rows.select(*groups, *bins)
     keys = binned.columns[: len(groups)]
     counts = ", ".join(f"count_if(bin = {number})" for number in BINS)
     stacked = binned.unpivot(keys, list(cuts), "column_name", "bin")
@@ -80,7 +82,7 @@ def monthly_fairness(decided: DataFrame) -> DataFrame:
             age_band().alias("age"),
             state_code().alias("uf"),
             F.expr(f"{STATED_INCOME_SQL} AS stated_income"),
-            F.expr(f"decision = '{REFUSE}' AS is_refused"),
+            is_refused().alias("is_refused"),
             LABEL,
         )
     )
@@ -92,7 +94,11 @@ def monthly_fairness(decided: DataFrame) -> DataFrame:
         .selectExpr("*", f"coalesce(string({decile}), '{UNKNOWN}') AS income")
         .unpivot(["month_id", "is_refused", LABEL], ["age", "income", "uf"], "dimension", "segment")
         .groupBy("month_id", "dimension", "segment")
-        .agg(F.expr("count(*) AS n_requests"), F.expr("count_if(is_refused) AS n_refused"), *confusion_counts("is_refused"))
+        .agg(
+            F.expr("count(*) AS n_requests"),
+            F.expr("count_if(is_refused) AS n_refused"),
+            *confusion_counts("is_refused"),
+        )
     )
     return counts.select(
         *("month_id", "dimension", "segment", "n_requests", "n_refused"),
@@ -104,7 +110,7 @@ def monthly_fairness(decided: DataFrame) -> DataFrame:
 def monthly_performance(decided: DataFrame) -> DataFrame:
     """AUC, Brier score, cost and savings for each month of submission, over the decided requests with an outcome."""
     requests = checkpointed(
-        decided.select(utc_month("submitted_at").alias("month_id"), "proba", F.expr(f"decision = '{REFUSE}' AS is_refused"), LABEL)
+        decided.select(utc_month("submitted_at").alias("month_id"), "proba", is_refused().alias("is_refused"), LABEL)
     )
     counts = requests.groupBy("month_id").agg(
         F.expr("count(*) AS n_requests"), F.count(LABEL).alias("n_labelled"), *confusion_counts("is_refused")

@@ -15,7 +15,10 @@ def winning_report() -> list[Column]:
     """The aggregates ``reported_at`` and label of the latest labelled report; on a tie a default wins."""
     # One integer orders the reports, which keeps the aggregation a hash aggregation with a fixed-size state.
     latest = f"max(2 * unix_micros(reported_at) + {LABEL})"
-    return [F.expr(f"timestamp_micros(shiftright({latest}, 1)) AS reported_at"), F.expr(f"int({latest} & 1) AS {LABEL}")]
+    return [
+        F.expr(f"timestamp_micros(shiftright({latest}, 1)) AS reported_at"),
+        F.expr(f"int({latest} & 1) AS {LABEL}"),
+    ]
 
 
 def settled_outcomes(reports: DataFrame) -> DataFrame:

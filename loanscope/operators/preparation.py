@@ -87,7 +87,8 @@ def as_points(train: DataFrame, preparation: Preparation) -> DataFrame:
     places = range(len(FEATURES))
     nulls = Observation()
     vectors = require_raw(train).select(CLIENT, LABEL, preparation.vector().alias("features"))
-    points = checkpointed(vectors.observe(nulls, *(F.expr(f"count_if(features[{i}] IS NULL) AS `{i}`") for i in places)))
+    null_counts = (F.expr(f"count_if(features[{i}] IS NULL) AS `{i}`") for i in places)
+    points = checkpointed(vectors.observe(nulls, *null_counts))
     incomplete = {place: f"features[{place}]" for place, count in nulls.get.items() if count}
     if not incomplete:
         return points
@@ -145,7 +146,9 @@ def feature_summary(prepared: DataFrame) -> DataFrame:
 
 def fit_scalers(prepared_train: DataFrame) -> dict[str, dict[str, tuple[float | None, float | None]]]:
     """Centre and spread of each feature: 'standard' has mean and deviation, 'robust' median and interquartile range."""
-    moments = prepared_train.selectExpr(*(f"struct(avg({c}), if(min({c}) = max({c}), 0, stddev_pop({c})))" for c in FEATURES))
+    moments = prepared_train.selectExpr(
+        *(f"struct(avg({name}), if(min({name}) = max({name}), 0, stddev_pop({name})))" for name in FEATURES)
+    )
     standard, quartiles = concurrently(
         prepared_train.sparkSession,
         moments.first,
@@ -159,7 +162,7 @@ def fit_scalers(prepared_train: DataFrame) -> dict[str, dict[str, tuple[float |
 
 
 def scale(prepared: DataFrame, scalers: Mapping[str, Mapping[str, tuple]]) -> DataFrame:
-    """One row for each input row and ``scaler``, with features as (value - centre) / spread. A spread of 0 counts as 1."""
+    """One row for each row and ``scaler``, with features as (value - centre) / spread. A spread of 0 counts as 1."""
     variants = []
     for scaler, learned in scalers.items():
         scaled = (

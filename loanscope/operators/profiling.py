@@ -47,7 +47,8 @@ def class_balance(applicants: DataFrame) -> DataFrame:
     counts = applicants.selectExpr(f"count_if({LABEL} = 0) AS payers", f"count_if({LABEL} = 1) AS defaulters")
     classes = counts.selectExpr(
         "*",
-        f"stack(2, 0, payers, payers >= defaulters, 1, defaulters, defaulters > payers) AS ({LABEL}, n_rows, is_majority)",
+        "stack(2, 0, payers, payers >= defaulters, 1, defaulters, defaulters > payers)"
+        f" AS ({LABEL}, n_rows, is_majority)",
     )
     return classes.where("n_rows > 0").select(
         LABEL,

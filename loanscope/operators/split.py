@@ -103,7 +103,7 @@ def find_split(applicants: DataFrame, holdout_share: float = HOLDOUT_SHARE, seed
                 del ranks[label]
             else:
                 length = _DRAW_LENGTH if size <= 16**_DIGITS_PER_PASS else len(prefix) + _DIGITS_PER_PASS
-                longer.append(f"WHEN {LABEL} = {label} AND startswith(draw, '{prefix}') THEN substring(draw, 1, {length})")
+                longer.append(f"WHEN {LABEL} = {label} AND startswith(draw, '{prefix}') THEN left(draw, {length})")
         if longer:
             counts = _count_prefixes(draws, f"CASE {' '.join(longer)} END")
     return Split({label: Stratum(sizes[label], n_holdout[label], last_draws[label]) for label in sizes}, seed)

@@ -4,7 +4,8 @@ WITH ranked AS (
         (rank() OVER by_delay + count(*) OVER by_delay) / 2 AS delay_rank,
         (rank() OVER by_label + count(*) OVER by_label) / 2 AS label_rank
     FROM applicant_values
-    WHERE column_name LIKE 'atrasos%' AND cliente_id IN (SELECT cliente_id FROM applicants WHERE COLUMNS('atrasos') < 90)
+    WHERE column_name LIKE 'atrasos%'
+        AND cliente_id IN (SELECT cliente_id FROM applicants WHERE COLUMNS('atrasos') < 90)
     WINDOW by_delay AS (PARTITION BY column_name ORDER BY v), by_label AS (PARTITION BY column_name ORDER BY defaulted)
 )
 SELECT *,

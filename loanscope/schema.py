@@ -92,7 +92,9 @@ TABLE_TYPES = {
     "model_trees": {
         "tree_id": "bigint",
         MODEL: "string",
-        "nodes": "array<struct<feature string, cut double, yes_node int, no_node int, leaf_value double, cover double>>",
+        "nodes": (
+            "array<struct<feature string, cut double, yes_node int, no_node int, leaf_value double, cover double>>"
+        ),
     },
 }
 

@@ -40,7 +40,7 @@ def read_delivery_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     files = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("file_name"), "length")
-    starts = files.select("file_name", (F.sum("length").over(Window.orderBy("file_name")) - files.length).alias("start"))
+    starts = files.selectExpr("file_name", "sum(length) OVER (ORDER BY file_name) - length AS start")
     in_split = Window.partitionBy("file_name", "split_start").orderBy("read_order")
     placed = lines.withColumn("place", F.col("split_start") + F.row_number().over(in_split))
     return join_lookup(placed, starts, "file_name", spread_by="place").selectExpr(
@@ -86,7 +86,9 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def _file_layouts(lines: DataFrame) -> DataFrame:
     """Per file: the id of its header, its number of fields, and the place of each applicant column or -1."""
-    headers = lines.groupBy("file_name").agg(F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header"))
+    headers = lines.groupBy("file_name").agg(
+        F.expr("min(line_id) AS header_id"), F.expr("min_by(line_text, line_id) AS header")
+    )
     named = headers.selectExpr("*", f"transform(split(header, ','), name -> btrim(name, {_PADDING})) AS names")
     places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in APPLICANT_TYPES)
     return named.selectExpr("file_name", "header_id", "size(names) AS width", f"array({places}) AS places")

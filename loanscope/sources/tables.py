@@ -32,7 +32,8 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     Rows of a large table are returned as they are.
     """
     spark, files = rows.sparkSession, rows.inputFiles()
-    is_small = len(files) < task_slots(spark) and sum(Location.of_uri(spark, f).size() for f in files) <= SMALL_TABLE_BYTES
+    sizes = (Location.of_uri(spark, file).size() for file in files)
+    is_small = len(files) < task_slots(spark) and sum(sizes) <= SMALL_TABLE_BYTES
     return rows.repartition(task_slots(spark), key) if is_small else rows
 
 

@@ -20,7 +20,8 @@ def read_arrivals(spark: SparkSession, data_dir: str, table: str, max_files_per_
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     # The file source takes folders and patterns only, so a single file is named by a pattern that only it matches.
-    return reader.parquet(location.path.removesuffix(".parquet") + "[.]parquet" if location.is_file() else location.path)
+    only_this_file = location.path.removesuffix(".parquet") + "[.]parquet"
+    return reader.parquet(only_this_file if location.is_file() else location.path)
 
 
 def first_deliveries(requests: DataFrame) -> DataFrame:

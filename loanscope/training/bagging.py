@@ -14,7 +14,8 @@ from loanscope.models.risk_model import MEAN, RiskModel
 from loanscope.models.trees import LEAF, Trees
 from loanscope.operators.split import SEED
 from loanscope.training.blocks import Block
-from loanscope.training.grove import N_SUMS, SPLIT, Grove, harvest
+from loanscope.training.grove import N_SUMS, SPLIT, harvest
+from loanscope.training.learners import Learner, Question
 from loanscope.training.samples import DescribedSample
 
 # A node's payers and defaulters, each as often as it was drawn, and its distinct rows.
@@ -24,7 +25,7 @@ BALANCED = "balanced"
 BALANCED_PER_TREE = "balanced_subs"
 
 _MIN_GAIN = 1e-9
-_TREES_PER_LEARNER = 19
+_TREES_PER_PART = 19
 _MAX_NODES_PER_PASS = 8192
 _ONE_ROW = 2.0**26
 
@@ -49,10 +50,21 @@ class Forest:
     defaulter_weight: float | str = 1.0
     randomised: bool = True
     seed: int = SEED
+    first_tree: int = 0
+
+    def parts(self) -> list[Forest]:
+        """Small forests that together have exactly the trees of this one."""
+        return [
+            replace(self, first_tree=self.first_tree + done, n_trees=min(_TREES_PER_PART, self.n_trees - done))
+            for done in range(0, self.n_trees, _TREES_PER_PART)
+        ]
+
+    def most_nodes(self, n_rows: int) -> int:
+        """A bound on the size of the forest when fitted on ``n_rows``."""
+        return 2 * self.n_trees * min(n_rows // max(self.min_leaf_rows, 1) + 1, 2 ** (self.max_depth or 64))
 
     def learners(self, sample: DescribedSample) -> list[ForestLearner]:
-        firsts = range(0, self.n_trees, _TREES_PER_LEARNER)
-        return [ForestLearner(self, sample, first, min(_TREES_PER_LEARNER, self.n_trees - first)) for first in firsts]
+        return [ForestLearner(part, sample) for part in self.parts()]
 
     def model(self, name: str, sample: DescribedSample, learners: list[ForestLearner]) -> RiskModel:
         covers = [learner.settle_values() for learner in learners]
@@ -61,7 +73,7 @@ class Forest:
 
 
 @dataclass(frozen=True, eq=False)
-class ClassQuestion:
+class ClassQuestion(Question):
     """Class histograms of the ``asked`` nodes, each over its own ``features``.
 
     ``weights`` is a defaulter's weight at each node; NaN means that the node's own classes are to be balanced.
@@ -81,7 +93,7 @@ class ClassQuestion:
         """Sums, by node, by the node's features, by bin."""
         return N_SUMS, *self.features.shape, self.n_bins
 
-    def count(self, block: Block, margins: np.ndarray | None) -> np.ndarray:
+    def count(self, block: Block, margins: np.ndarray) -> np.ndarray:
         histograms = np.empty(self.shape)
         slot_of_node = np.full(len(self.trees.feature), -1, np.int32)
         slot_of_node[self.asked] = np.arange(len(self.asked)) - np.searchsorted(self.asked_trees, self.asked_trees)
@@ -91,7 +103,7 @@ class ClassQuestion:
         for tree, slots in zip(involved, self.trees.subset(involved).look_up(block.bins, slot_of_node), strict=True):
             nodes = slice(*np.searchsorted(self.asked_trees, [tree, tree + 1]))
             rows, draws = self._drawn(block, tree, slots >= 0)
-            histograms[:, nodes] = self._count_tree(cells, rows, slots.take(rows, mode="wrap"), draws, self.features[nodes])
+            histograms[:, nodes] = self._count_tree(cells, rows, slots, draws, self.features[nodes])
         return histograms
 
     def _drawn(self, block: Block, tree: int, is_asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +118,7 @@ class ClassQuestion:
     def _count_tree(
         self, cells: np.ndarray, rows: np.ndarray, slots: np.ndarray, draws: np.ndarray, features: np.ndarray
     ) -> list[np.ndarray]:
-        slots = slots.astype(np.intp)
+        slots = slots.take(rows, mode="wrap").astype(np.intp)
         starts = slots * (2 * self.n_bins)
         # Each row's draws also carry a one in a higher place, so that the same addition counts the distinct rows.
         amounts = draws + _ONE_ROW
@@ -137,16 +149,15 @@ class ClassQuestion:
         return splits
 
 
-class ForestLearner:
-    """Grows some of a forest's trees."""
+class ForestLearner(Learner):
+    """Grows one part of a forest."""
 
-    def __init__(self, settings: Forest, sample: DescribedSample, first_tree: int, n_trees: int):
+    def __init__(self, settings: Forest, sample: DescribedSample):
+        super().__init__(sample)
         self.settings = settings
-        self.sample = sample
-        self.grove = Grove()
-        self.grove.plant(n_trees)
-        self._random = np.random.default_rng([settings.seed, first_tree])
-        self._tree_seeds = self._random.integers(2**32, size=n_trees, dtype=np.uint32) if settings.randomised else None
+        self.grove.plant(settings.n_trees)
+        self._random = np.random.default_rng([settings.seed, settings.first_tree])
+        self._tree_seeds = self._random.integers(2**32, size=settings.n_trees, dtype=np.uint32)
         self._asked = np.empty(0, np.intp)
 
     def ask(self) -> ClassQuestion | None:
@@ -167,7 +178,7 @@ class ForestLearner:
             min_leaf_rows=self.settings.min_leaf_rows,
             n_bins=int(self.sample.bin_counts.max()),
             trees=replace(self.grove.routes(), value=None),
-            tree_seeds=self._tree_seeds,
+            tree_seeds=self._tree_seeds if self.settings.randomised else None,
             asked=self._asked,
             asked_trees=trees,
             features=features,
@@ -183,9 +194,6 @@ class ForestLearner:
             & (born["sums"][:, :ROWS] > 0).all(axis=1)
         )
 
-    def n_unstored(self) -> int:
-        return 0
-
     def settle_values(self) -> np.ndarray:
         """Give every node, inner ones too, its weighted default rate as value, and return the nodes' weights."""
         nodes = self.grove.nodes

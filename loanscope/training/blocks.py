@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from loanscope.functions.vectors import as_matrix
-from loanscope.models.trees import to_bins
 from loanscope.schema import CLIENT, LABEL
 from loanscope.training.samples import DescribedSample, feature_rows
 
-MAX_BLOCK_ROWS = 131_072
-MIN_BLOCK_ROWS = 2_048
-MAX_LEARNERS_PER_LANE = 32
+MIN_SHARD_ROWS = 2_048
+SHARD_ROWS = 120_000
 SHARDS_PER_SLOT = 2
+MAX_LEARNERS_PER_LANE = 64
+
+MAX_BLOCK_ROWS = 60_000
+# Hashing may overfill a block a little. Beyond this size, up to which the learners' sums are exact, it is cut in two.
+_EXACT_SUM_ROWS = 2**16 - 1
 
 _ARROW_SCHEMA = pa.schema(
     {
@@ -48,19 +51,24 @@ class Layout:
     n_shards: int
     n_lanes: int
 
+    @property
+    def n_partitions(self) -> int:
+        return self.n_shards * self.n_lanes
+
     @classmethod
     def for_work(cls, n_rows: int, n_learners: int, n_slots: int) -> Layout:
-        """Fill the slots with lanes where there are learners enough, as those exchange nothing, and else with shards."""
-        needed = math.ceil(n_rows / MAX_BLOCK_ROWS)
-        n_lanes = min(n_learners, max(n_slots // needed, math.ceil(n_learners / MAX_LEARNERS_PER_LANE)))
-        per_lane = max(n_slots // n_lanes, 1)
-        n_blocks = min(per_lane * math.ceil(needed / per_lane), math.ceil(n_rows / MIN_BLOCK_ROWS))
-        return cls(n_blocks, min(n_blocks, SHARDS_PER_SLOT * per_lane), n_lanes)
+        """Fill the slots with lanes, which exchange nothing, if there are learners enough, and else with shards."""
+        full_shards = math.ceil(n_rows / SHARD_ROWS)
+        n_lanes = min(n_learners, max(n_slots // full_shards, math.ceil(n_learners / MAX_LEARNERS_PER_LANE)))
+        slots_per_lane = max(n_slots // n_lanes, 1)
+        waves = min(math.ceil(full_shards / slots_per_lane), SHARDS_PER_SLOT)
+        n_shards = min(slots_per_lane * waves, math.ceil(n_rows / MIN_SHARD_ROWS))
+        return cls(n_shards * math.ceil(n_rows / n_shards / MAX_BLOCK_ROWS), n_shards, n_lanes)
 
 
 @dataclass(frozen=True, eq=False)
 class Block:
-    """Rows of one sample. ``keys`` are hashes of their client ids; ``margins`` holds each boosting learner's sums so far."""
+    """Rows of one sample. ``keys`` are hashes of their client ids; ``margins`` are each boosting learner's sums."""
 
     sample: int
     shard: int
@@ -73,6 +81,9 @@ class Block:
     def __len__(self) -> int:
         return len(self.labels)
 
+    def margins_of(self, learner: int) -> np.ndarray:
+        return self.margins[learner] if learner in self.margins else np.zeros(len(self))
+
     def lots(self, tree_seed: np.uint32) -> np.ndarray:
         """For each row a uniform 32-bit number that depends only on the tree's seed and the client id."""
         mixed = (self.keys ^ tree_seed) * (tree_seed | np.uint32(1))
@@ -105,24 +116,28 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
 
 
 def pack_blocks(
-    rows: DataFrame, samples: dict[int, DescribedSample], lanes: dict[int, Sequence[int]], layout: Layout
+    rows: DataFrame, samples: Sequence[DescribedSample], lanes: Sequence[Sequence[int]], layout: Layout
 ) -> DataFrame:
-    """Bin the rows of the numbered ``samples`` and give a copy of each block to the ``lanes`` that use its sample."""
-    cuts = {number: sample.cuts for number, sample in samples.items()}
+    """Bin the rows of the ``samples`` and give a copy of each block to the ``lanes`` that use its sample."""
+    cuts = [sample.cuts for sample in samples]
 
     def pack(key: tuple, group: pa.Table) -> pa.Table:
         sample, number = (part.as_py() for part in key)
-        bins = to_bins(as_matrix(group["features"], len(cuts[sample])), cuts[sample])
+        features = zip(cuts[sample], as_matrix(group["features"], len(cuts[sample])), strict=True)
+        bins = np.array([np.searchsorted(own, values, side="right") for own, values in features], np.uint8)
         keys, labels = group["key"].to_numpy().astype(np.uint32), group[LABEL].to_numpy().astype(np.uint8)
-        return pa.Table.from_batches([Block(sample, number % layout.n_shards, 0, keys, labels, bins, {}).as_batch()])
+        parts = (slice(start, start + _EXACT_SUM_ROWS) for start in range(0, len(keys), _EXACT_SUM_ROWS))
+        blocks = (Block(sample, number % layout.n_shards, 0, keys[p], labels[p], bins[:, p], {}) for p in parts)
+        return pa.Table.from_batches([block.as_batch() for block in blocks])
 
-    lanes_of_sample = " ".join(f"WHEN {sample} THEN array({', '.join(map(str, own))})" for sample, own in lanes.items())
+    lanes_of_sample = ", ".join(f"array({', '.join(map(str, own))})" for own in lanes)
     return (
         feature_rows(rows, samples)
-        .selectExpr("sample", f"pmod(hash({CLIENT}), {layout.n_blocks}) AS block", f"xxhash64({CLIENT}) AS key", LABEL, "features")
-        .repartition(layout.n_shards * layout.n_lanes, "sample", "block")
+        .selectExpr("*", f"pmod(hash({CLIENT}), {layout.n_blocks}) AS block", f"xxhash64({CLIENT}) AS key")
+        .drop(CLIENT)
+        .repartition(layout.n_partitions, "sample", "block")
         .groupBy("sample", "block")
         .applyInArrow(pack, BLOCK_SCHEMA)
-        .withColumn("lane", F.expr(f"explode(CASE sample {lanes_of_sample} END)"))
-        .repartitionById(layout.n_shards * layout.n_lanes, F.expr(f"shard * {layout.n_lanes} + lane"))
+        .withColumn("lane", F.expr(f"explode(array({lanes_of_sample})[sample])"))
+        .repartitionById(layout.n_partitions, F.expr(f"shard * {layout.n_lanes} + lane"))
     )

@@ -102,7 +102,7 @@ def _look_into(values: DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
 
 
 def _with_gains(cells: pd.DataFrame, min_leaf_rows: int) -> pd.DataFrame:
-    """Order the cells and add the ``gain`` of cutting after each, its node's ``best``, and whether it ``is_doubtful``."""
+    """Order the cells and add the ``gain`` of cutting after each, its node's ``best``, and if it ``is_doubtful``."""
     cells = cells.sort_values(["node", "feature", "low"], ignore_index=True)
     classes = cells.groupby(["node", "feature"])[["defaulters", "payers"]]
     own = cells[["defaulters", "payers"]].to_numpy()

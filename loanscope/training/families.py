@@ -79,7 +79,8 @@ def forest_grid(n_trees: int = FOREST.n_trees) -> list[Candidate]:
 def boosting_grids(n_trees: int = BOOSTED.n_trees) -> list[Candidate]:
     def candidate(family: str, usual: Boosting, depth: int, rate_pct: int, min_leaf: int, **limits) -> Candidate:
         settings = replace(usual, n_trees=n_trees, max_depth=depth, learning_rate=rate_pct / 100, **limits)
-        return Candidate(family, settings, {"max_depth": depth, "rate_pct": rate_pct, "min_leaf": min_leaf, "n_trees": n_trees})
+        choices = {"max_depth": depth, "rate_pct": rate_pct, "min_leaf": min_leaf, "n_trees": n_trees}
+        return Candidate(family, settings, choices)
 
     by_mass = [
         candidate("boosted", BOOSTED, depth, rate_pct, mass, min_leaf_mass=mass)

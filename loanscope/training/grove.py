@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from loanscope.models.risk_model import require_sendable
 from loanscope.models.trees import LEAF, Trees
 
 N_SUMS = 3
@@ -71,7 +70,6 @@ class Grove:
 
     def _append(self, trees: np.ndarray, depth: np.ndarray | int) -> np.ndarray:
         start, self._size = self._size, self._size + len(trees)
-        require_sendable(self._size)
         if self._size > len(self._buffer):
             self._buffer = np.concatenate([self._buffer, np.zeros(self._size, _NODE)])
         added = self._buffer[start : self._size]

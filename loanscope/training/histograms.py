@@ -16,33 +16,38 @@ _ROWS_AT_ONCE = 8192
 class BinIndex:
     """A block's bins, arranged so that a row adds to few cells.
 
-    Flags and small counts occur in few combinations, so such features share one cell per combination that the block has.
+    Flags and small counts occur in few combinations, so such features share one cell per combination in the block.
     ``by_bin`` turns sums by cell back into sums by the bins of all features side by side.
     """
 
     def __init__(self, bins: np.ndarray, bin_counts: np.ndarray):
         first_bins = np.cumsum(bin_counts) - bin_counts
-        columns, self._bundles, self._n_cells = [], [], 0
+        lines, present, self._bundles, self._n_cells = [], [], [], 0
         for codes, features, combinations in _bundle(bins, bin_counts):
             cells = slice(self._n_cells, self._n_cells + len(combinations))
             own_bins, places = np.unique(combinations + first_bins[features], return_inverse=True)
             membership = np.zeros((len(combinations), len(own_bins)))
             np.put_along_axis(membership, places, 1, axis=1)
-            self._bundles.append((cells, own_bins, membership if len(features) > 1 else None))
-            columns.append(codes + cells.start)
+            self._bundles.append((cells, membership if len(features) > 1 else None))
             self._n_cells = cells.stop
-        self._cells = np.stack(columns, axis=1)
-        self._n_bins = int(bin_counts.sum())
+            lines.append(codes + cells.start)
+            present.extend(own_bins)
+        self._cells = np.stack(lines)
+        # Bins that the block lacks are read from one more place, which holds zero.
+        self._place_of_bin = np.full(bin_counts.sum(), len(present))
+        self._place_of_bin[present] = np.arange(len(present))
 
     def sums(self, amounts: np.ndarray, rows: np.ndarray, slots: np.ndarray, n_slots: int) -> np.ndarray:
         """Each line of ``amounts`` summed over ``rows``, by their slot and by cell."""
         totals = np.zeros((len(amounts), n_slots * self._n_cells))
         for start in range(0, len(rows), _ROWS_AT_ONCE):
             part = rows[start : start + _ROWS_AT_ONCE]
-            cells = self._cells.take(part, axis=0, mode="wrap").ravel()
-            cells += (slots.take(part, mode="wrap") * np.intp(self._n_cells)).repeat(self._cells.shape[1])
+            cells = self._cells.take(part, axis=1, mode="wrap")
+            cells += slots.take(part, mode="wrap") * np.intp(self._n_cells)
+            weights = np.empty(cells.shape)
             for total, amount in zip(totals, amounts, strict=True):
-                total += np.bincount(cells, amount.take(part, mode="wrap").repeat(self._cells.shape[1]), len(total))
+                weights[:] = amount.take(part, mode="wrap")
+                total += np.bincount(cells.ravel(), weights.ravel(), len(total))
         return totals.reshape(len(amounts), n_slots, self._n_cells)
 
     def sums_of_all(self, amounts: np.ndarray, slots: np.ndarray, n_slots: int, whole: np.ndarray) -> np.ndarray:
@@ -53,10 +58,12 @@ class BinIndex:
         return totals
 
     def by_bin(self, by_cell: np.ndarray) -> np.ndarray:
-        totals = np.zeros((*by_cell.shape[:-1], self._n_bins))
-        for cells, own_bins, membership in self._bundles:
-            totals[..., own_bins] = by_cell[..., cells] if membership is None else by_cell[..., cells] @ membership
-        return totals
+        parts = [
+            by_cell[..., cells] if membership is None else by_cell[..., cells] @ membership
+            for cells, membership in self._bundles
+        ]
+        side_by_side = np.concatenate([*parts, np.zeros_like(by_cell[..., :1])], axis=-1)
+        return side_by_side.take(self._place_of_bin, axis=-1, mode="wrap")
 
 
 @lru_cache(maxsize=1)

@@ -61,10 +61,11 @@ def describe_samples(rows: DataFrame, samples: Sequence[Sample], max_bins: int =
         if not summary.n_rows:
             raise ValueError(f"there are no rows to fit on where {sample.where}")
         n_payers = summary.n_rows - summary.n_defaulters
-        described.append(DescribedSample(sample.where, sample.prepare(summary.median_income), [], n_payers, summary.n_defaulters))
+        preparation = sample.prepare(summary.median_income)
+        described.append(DescribedSample(sample.where, preparation, [], n_payers, summary.n_defaulters))
 
     values = (
-        feature_rows(rows, dict(enumerate(described)))
+        feature_rows(rows, described)
         .selectExpr("sample", "posexplode(features) AS (place, value)")
         .selectExpr(f"sample * {_MAX_FEATURES} + place AS series", "value", "1L AS weight")
     )
@@ -80,13 +81,13 @@ def describe_samples(rows: DataFrame, samples: Sequence[Sample], max_bins: int =
     return [completed(number, sample) for number, sample in enumerate(described)]
 
 
-def feature_rows(rows: DataFrame, samples: dict[int, DescribedSample]) -> DataFrame:
-    """The rows of all numbered samples as ``sample``, client id, label and ``features``."""
+def feature_rows(rows: DataFrame, samples: Sequence[DescribedSample]) -> DataFrame:
+    """The rows of all samples as the number of the ``sample``, client id, label and ``features``."""
     parts = (
-        rows.where(sample.where).select(F.lit(number).alias("sample"), CLIENT, LABEL, sample.preparation.vector().alias("features"))
-        for number, sample in samples.items()
+        rows.where(sample.where).select(F.lit(number), CLIENT, LABEL, sample.preparation.vector())
+        for number, sample in enumerate(samples)
     )
-    return reduce(DataFrame.union, parts)
+    return reduce(DataFrame.union, parts).toDF("sample", CLIENT, LABEL, "features")
 
 
 def bin_cuts(cells: Cells, max_bins: int) -> np.ndarray:

@@ -144,7 +144,8 @@ def test_an_explanation_that_does_not_add_up_is_flagged_and_withheld(spark, smal
     model = load_production_model(spark, small_dir)
     assessed = explanations.assess(frame(spark, "credit_requests", [request(1), request(2)]), model)
     # The second request's score is deliberately corrupted for the test.
-    corrupted = explanations.withhold_inconsistent(assessed.withColumn("log_odds", F.expr("log_odds + (request_id - 1) / 100")))
+    shifted = assessed.withColumn("log_odds", F.expr("log_odds + (request_id - 1) / 100"))
+    corrupted = explanations.withhold_inconsistent(shifted)
     sound, broken = corrupted.withColumn("notice", notices.notice_text()).orderBy(REQUEST).collect()
     assert sound.is_consistent and sound.reasons and sound.notice
     assert (broken.is_consistent, broken.reasons, broken.notice) == (False, None, None)

@@ -27,7 +27,8 @@ def test_a_rerun_writes_no_line_twice_and_the_quarantine_keeps_raw_text(spark, a
 
 
 def test_files_on_disk_keep_their_line_order_across_splits(spark, tmp_path):
-    files = {name: [HEADER, "", *(f"{i},0,40,,,0.3,0.4,5,1,0,0,0\r" for i in range(300))] for name in ("a b.csv", "c.csv")}
+    delivery = [HEADER, "", *(f"{i},0,40,,,0.3,0.4,5,1,0,0,0\r" for i in range(300))]
+    files = dict.fromkeys(["a b.csv", "c.csv"], delivery)
     for name, texts in files.items():
         (tmp_path / name).write_bytes("\n".join(texts).encode())
     session = spark.newSession()
@@ -62,6 +63,7 @@ def test_removing_duplicates_twice_removes_nothing_more(spark, awkward_dir):
 
 
 def test_a_table_without_a_declared_column_is_refused(spark, small_dir, tmp_path):
-    read_table(spark, small_dir, "applicants").drop("idade", "dependentes").write.parquet(f"{tmp_path}/applicants.parquet")
+    lacking = read_table(spark, small_dir, "applicants").drop("idade", "dependentes")
+    lacking.write.parquet(f"{tmp_path}/applicants.parquet")
     with pytest.raises(ValueError, match="lacks required columns: idade, dependentes"):
         read_table(spark, tmp_path, "applicants")

@@ -18,7 +18,9 @@ from loanscope.training.blocks import MAX_BLOCK_ROWS, Layout
 from loanscope.training.boosting import Boosting
 from loanscope.training.families import BOOSTED, FOREST, LEAFWISE, PRIOR, TREE
 from loanscope.training.fitting import Fit, fit_models
+from loanscope.training.tuning import cross_validated_scores
 from tests import brute_force
+from tests.comparing import assert_same_rows
 from tests.tables import applicant, frame
 
 TEXTBOOK = Boosting(n_trees=4, max_depth=3, learning_rate=0.3, feature_share=1, l1=2.0, l2=3.0, cohort_step=None)
@@ -84,7 +86,9 @@ def test_models_are_identical_for_every_layout_and_way_of_adding_up(spark, awkwa
     expected = fingerprints(rows, Layout(n_blocks=1, n_shards=1, n_lanes=3))
     assert fingerprints(rows.repartition(5), Layout(n_blocks=7, n_shards=3, n_lanes=2)) == expected
     monkeypatch.setattr(passes, "MAX_FETCHED_BYTES", 0)
+    monkeypatch.setattr(passes, "MAX_TASK_BYTES", 500_000)
     monkeypatch.setattr(passes, "FAN_IN", 2)
+    monkeypatch.setattr(passes, "MIN_PASSES_BETWEEN_CHECKPOINTS", 2)
     monkeypatch.setattr(passes, "REPLAY_BUDGET", 0)
     assert fingerprints(rows, Layout(n_blocks=5, n_shards=5, n_lanes=1)) == expected
 
@@ -97,9 +101,18 @@ def test_a_forest_cut_back_equals_the_forest_grown_to_that_depth(coarse_rows):
     assert len(list(alone.trees.levels())) == 4
 
 
+def test_forests_scored_in_waves_equal_those_scored_whole(coarse_rows):
+    train = coarse_rows.selectExpr("*", f"int({CLIENT} % 5) AS fold")
+    forest = replace(FOREST, n_trees=25, min_leaf_rows=100)
+    settings = {"prior": PRIOR, "shallow": replace(forest, max_depth=2), "deep": replace(forest, max_depth=None)}
+    in_waves = cross_validated_scores(train, settings, nodes_per_wave=1900)
+    assert_same_rows(in_waves, cross_validated_scores(train, settings))
+
+
 def test_bootstrap_samples_differ_and_can_each_be_balanced(coarse_rows):
     settings = replace(FOREST, n_trees=200, max_depth=1, defaulter_weight=1)
-    plain, balanced = fit_models(coarse_rows, [Fit("a", settings), Fit("b", replace(settings, defaulter_weight=BALANCED_PER_TREE))])
+    fits = [Fit("plain", settings), Fit("balanced", replace(settings, defaulter_weight=BALANCED_PER_TREE))]
+    plain, balanced = fit_models(coarse_rows, fits)
     sizes = plain.trees.cover[plain.trees.roots]
     assert sizes.mean() == pytest.approx(1500, rel=0.01)
     assert sizes.std() == pytest.approx(1500**0.5, rel=0.2)

@@ -19,9 +19,10 @@ def test_every_position_is_found_among_any_doubles(spark, numbers):
 
 def test_percentiles_are_exact_when_values_crowd_and_one_fills_a_third(spark):
     random = np.random.default_rng(0)
-    numbers = np.concatenate([1000 + random.random(20_000) * 1e-9, np.full(15_000, 1000.0), random.normal(1000, 3, 10_000)])
+    numbers = 1000 + np.concatenate([random.random(20_000) * 1e-9, np.zeros(15_000), random.normal(0, 3, 10_000)])
     fractions = [0, 0.01, 0.25, 0.5, 0.6180339, 0.99, 1]
-    assert percentiles(values_of(spark, numbers), fractions)["x"] == pytest.approx(np.quantile(numbers, fractions), rel=1e-15)
+    found = percentiles(values_of(spark, numbers), fractions)["x"]
+    assert found == pytest.approx(np.quantile(numbers, fractions), rel=1e-15)
 
 
 def test_nulls_are_skipped_and_a_series_without_values_is_absent(spark):
@@ -30,5 +31,5 @@ def test_nulls_are_skipped_and_a_series_without_values_is_absent(spark):
 
 
 def test_a_weight_counts_as_that_many_rows(spark):
-    rows = small_table(spark, [("a", 1.0, 5), ("a", 2.0, 1), ("a", 9.0, 4)], "series string, value double, weight bigint")
+    rows = small_table(spark, [("a", 1.0, 5), ("a", 2.0, 1), ("a", 9.0, 4)], "series string, value double, weight long")
     assert decile_cuts(rows) == {"a": [1, 1, 1, 1, 1, 2, 9, 9, 9]}
