@@ -28,7 +28,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column operation makes building a plan five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Training runs many short Python tasks whose histograms are a few megabytes each.
     "spark.python.unix.domain.socket.enabled": "true",
+    "spark.task.maxDirectResultSize": "16m",
 }
 
 _setup_lock = threading.RLock()

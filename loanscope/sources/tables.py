@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,8 +23,15 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table and check that it has its declared columns. Extra columns are kept."""
-    return require_columns(spark.read.parquet(table_location(spark, data_dir, name).path), TABLE_TYPES[name], name)
+    """Read an input table, check that it has its declared columns and give them their types. Extra columns are kept."""
+    declared = TABLE_TYPES[name]
+    rows = require_columns(spark.read.parquet(table_location(spark, data_dir, name).path), declared, name)
+    conversions = {
+        column: _converted(column, found, declared[column])
+        for column, found in rows.dtypes
+        if declared.get(column, found) != found
+    }
+    return rows.withColumns(conversions) if conversions else rows
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -66,3 +74,10 @@ def collect_small(rows: DataFrame, limit: int = MAX_SMALL_ROWS) -> pa.Table:
 def computed(report: DataFrame) -> DataFrame:
     """Compute a small report once, in its order, so that writing and returning it do not read the data again."""
     return report.sparkSession.createDataFrame(collect_small(report), report.schema)
+
+
+def _converted(column: str, found: str, declared: str) -> Column:
+    if found == "timestamp_ntz":
+        # A time without a zone is UTC. A cast would take it as the session's local time.
+        return F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', {column}))")
+    return F.col(column).cast(declared)

@@ -21,7 +21,8 @@ from loanscope.functions.vectors import as_matrix
 from loanscope.schema import CLIENT, LABEL
 from loanscope.training.samples import DescribedSample, feature_rows
 
-MIN_SHARD_ROWS = 2_048
+# Sending and adding one shard's histograms takes about as long as counting this many rows.
+ROWS_PER_HISTOGRAM = 3_000
 SHARD_ROWS = 120_000
 SHARDS_PER_SLOT = 2
 MAX_LEARNERS_PER_LANE = 64
@@ -62,7 +63,8 @@ class Layout:
         n_lanes = min(n_learners, max(n_slots // full_shards, math.ceil(n_learners / MAX_LEARNERS_PER_LANE)))
         slots_per_lane = max(n_slots // n_lanes, 1)
         waves = min(math.ceil(full_shards / slots_per_lane), SHARDS_PER_SLOT)
-        n_shards = min(slots_per_lane * waves, math.ceil(n_rows / MIN_SHARD_ROWS))
+        worthwhile = max(math.ceil(math.sqrt(n_rows / ROWS_PER_HISTOGRAM)), full_shards)
+        n_shards = min(slots_per_lane * waves, worthwhile)
         return cls(n_shards * math.ceil(n_rows / n_shards / MAX_BLOCK_ROWS), n_shards, n_lanes)
 
 

@@ -1,3 +1,4 @@
+import pandas as pd
 import pytest
 
 from loanscope.operators.history import without_duplicates
@@ -67,3 +68,12 @@ def test_a_table_without_a_declared_column_is_refused(spark, small_dir, tmp_path
     lacking.write.parquet(f"{tmp_path}/applicants.parquet")
     with pytest.raises(ValueError, match="lacks required columns: idade, dependentes"):
         read_table(spark, tmp_path, "applicants")
+
+
+def test_tables_with_the_types_of_pandas_are_read_as_declared(spark, small_dir, tmp_path):
+    reports = pd.read_parquet(f"{small_dir}/loan_outcomes.parquet")
+    reports["reported_at"] = reports.reported_at.dt.tz_localize(None)
+    reports.to_parquet(tmp_path / "loan_outcomes.parquet")
+    converted, original = (read_table(spark, folder, "loan_outcomes") for folder in (tmp_path, small_dir))
+    assert converted.dtypes == original.dtypes
+    assert_same_rows(converted, original)
