@@ -1,4 +1,4 @@
-"""Judging models by the scores that they gave on a loan book whose outcomes are known."""
+"""Measuring models by the scores that they gave on a loan book whose outcomes are known."""
 
 from __future__ import annotations
 

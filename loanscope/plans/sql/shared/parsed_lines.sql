@@ -15,7 +15,7 @@ cells AS (
         WHERE line_id > header_id AND fields != ['']
     )
 ),
-judged AS (
+checked AS (
     SELECT *, CASE
         WHEN field IS NULL THEN name IN ('renda_mensal', 'dependentes')
         WHEN name IN ('renda_mensal', 'dependentes', 'uso_limite_rotativo', 'razao_divida')
@@ -48,5 +48,5 @@ SELECT line_id, file_name,
     if(status = 'ok', max(field) FILTER (name = 'atrasos_30_59_dias'), NULL)::INTEGER AS atrasos_30_59_dias,
     if(status = 'ok', max(field) FILTER (name = 'atrasos_60_89_dias'), NULL)::INTEGER AS atrasos_60_89_dias,
     if(status = 'ok', max(field) FILTER (name = 'atrasos_90_mais_dias'), NULL)::INTEGER AS atrasos_90_mais_dias
-FROM judged
+FROM checked
 GROUP BY line_id, file_name

@@ -26,6 +26,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation makes building a plan five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Training runs many short Python tasks whose histograms are a few megabytes each.

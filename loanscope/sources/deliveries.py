@@ -68,8 +68,8 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
     )
     typed = texts.selectExpr("*", *(f"{_number(name)} AS {name}" for name in APPLICANT_TYPES))
     readable = " AND ".join(_is_readable(name) for name in APPLICANT_TYPES)
-    judged = typed.selectExpr("*", f"coalesce(shape_problem, if({readable}, '{ACCEPTED}', 'bad_value')) AS status")
-    return judged.selectExpr(
+    checked = typed.selectExpr("*", f"coalesce(shape_problem, if({readable}, '{ACCEPTED}', 'bad_value')) AS status")
+    return checked.selectExpr(
         *("line_id", "file_name", "status"),
         f"if(status = '{ACCEPTED}', NULL, line_text) AS line_text",
         *(f"if(status = '{ACCEPTED}', {name}, NULL) AS {name}" for name in APPLICANT_TYPES),

@@ -14,15 +14,15 @@ _CHANGES = "-changes"
 class KeyedTable:
     """A full version followed by versions that hold changed rows only; for each key the newest row counts.
 
-    An upsert writes only the rows it is given, is invisible until it has finished, and can be repeated safely. After
-    ``max_changes`` of them the next one also writes a full version, which keeps reads short. Keys must not be null,
-    and there must be one writer at a time.
+    An upsert writes only the rows it is given, is invisible until it has finished, and can be repeated safely. Every
+    ``check_every`` upserts, a new full version is written if the changes have reached a tenth of the last one. That
+    keeps reads short without rewriting a large table often. Keys must not be null; use one writer at a time.
     """
 
-    def __init__(self, folder: OutputFolder, name: str, keys: list[str], max_changes: int = 24):
+    def __init__(self, folder: OutputFolder, name: str, keys: list[str], check_every: int = 24):
         self.spark = folder.spark
         self.keys = keys
-        self.max_changes = max_changes
+        self.check_every = check_every
         self._versions = Versions(folder.location / name)
 
     def exists(self) -> bool:
@@ -45,8 +45,11 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, at most one per key, replacing any that have their keys."""
         full, changes = self._layers()
-        self._versions.add(rows.write.format("parquet"), "" if full is None else _CHANGES)
-        if len(changes) >= self.max_changes:
+        if full is None:
+            self._versions.add(rows.write.format("parquet"))
+            return
+        changes.append(self._versions.add(rows.write.format("parquet"), _CHANGES))
+        if len(changes) % self.check_every == 0 and 10 * sum(version.size() for version in changes) >= full.size():
             self._versions.add(self.read().write.format("parquet"))
 
     def _layers(self) -> tuple[Location | None, list[Location]]:

@@ -16,7 +16,8 @@ from loanscope.sources.tables import table_location
 def read_arrivals(spark: SparkSession, data_dir: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of a table, present and future, under its declared schema. The table may be a single file."""
     location = table_location(spark, data_dir, table)
-    reader = spark.readStream.schema(ddl(TABLE_TYPES[table]))
+    # By default the source ignores a file that was last changed a week before the newest one that it has seen.
+    reader = spark.readStream.schema(ddl(TABLE_TYPES[table])).option("maxFileAge", "36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     # The file source takes folders and patterns only, so a single file is named by a pattern that only it matches.

@@ -75,7 +75,9 @@ def tree_rules(points: DataFrame, max_depth: int = 7, min_leaf_rows: int = 50) -
 def _best_splits(placed: DataFrame, min_leaf_rows: int) -> list[tuple]:
     """For each node that has a split, the cell after which the best one cuts."""
     values = placed.selectExpr("node", LABEL, "posexplode(features) AS (feature, value)")
-    values = values.withColumn("cell", logarithmic_cell(CELLS_PER_DOUBLING))
+    # Keys that fit in 64 bits together give the join below its fast path.
+    cell = logarithmic_cell(CELLS_PER_DOUBLING)
+    values = values.withColumns({"feature": F.col("feature").cast("smallint"), "cell": cell.cast("smallint")})
     cells = _with_gains(_count_classes(values.selectExpr("*", "0 AS part")), min_leaf_rows)
     while cells.is_doubtful.any():
         finer = _look_into(values, cells[cells.is_doubtful])
@@ -95,7 +97,7 @@ def _look_into(values: DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
     wanted = small_table(
         values.sparkSession,
         zip(cells.node, cells.feature, cells.cell, cells.low, cells.high, cells.defaulters + cells.payers, strict=True),
-        "node int, feature int, cell int, low double, high double, size bigint",
+        "node int, feature smallint, cell smallint, low double, high double, size bigint",
     )
     inside = values.join(F.broadcast(wanted), ["node", "feature", "cell"]).where("value >= low AND value <= high")
     return _count_classes(inside.withColumn("part", F.struct("low", finer_cell(max(CELLS_PER_PASS // len(cells), 2)))))

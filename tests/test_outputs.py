@@ -46,7 +46,7 @@ def test_reports_keep_order_accents_separators_and_arrays(spark, tmp_path):
 
 
 def test_upserts_replace_by_key_through_repeats_failures_and_compaction(spark, tmp_path):
-    table = KeyedTable(OutputFolder(spark, tmp_path), "letters", ["key"], max_changes=2)
+    table = KeyedTable(OutputFolder(spark, tmp_path), "letters", ["key"], check_every=3)
     table.upsert(pairs(spark, a="1", b="1"))
     table.upsert(pairs(spark, b="2", c="2"))
     with pytest.raises(Exception, match="stopped"):
@@ -55,6 +55,7 @@ def test_upserts_replace_by_key_through_repeats_failures_and_compaction(spark, t
     for _ in range(3):
         table.upsert(pairs(spark, c=None, d="3"))
         assert contents(table.read()) == [("a", "1"), ("b", "2"), ("c", None), ("d", "3")]
+    assert len([version for version in (tmp_path / "letters").iterdir() if "changes" not in version.name]) == 2
 
 
 def test_a_result_that_is_not_small_fails_instead_of_being_cut(spark):

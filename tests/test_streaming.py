@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the order of arrival, the batches and the restarts."""
 
+import os
 import random
+import time
 
 import pytest
 
@@ -16,11 +18,14 @@ N_FILES = 3
 
 
 def deliver(source_dir, target, number):
-    """Add one of ``N_FILES`` files of shuffled rows to each streamed table."""
+    """Add one of ``N_FILES`` files of shuffled rows to each streamed table, each a year older than the last."""
     for table in STREAMED:
         rows = read_rows(source_dir, table)
         random.Random(table).shuffle(rows)
-        write_rows(source_dir, table, rows[number::N_FILES], target / f"{table}.parquet" / f"{number}.parquet")
+        path = target / f"{table}.parquet" / f"{number}.parquet"
+        write_rows(source_dir, table, rows[number::N_FILES], path)
+        changed_at = time.time() - number * 365 * 86_400
+        os.utime(path, (changed_at, changed_at))
 
 
 @pytest.fixture
