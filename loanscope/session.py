@@ -88,6 +88,8 @@ def task_slots(spark: SparkSession) -> int:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions together and return their results in order."""
+    if len(actions) == 1:
+        return [actions[0]()]
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=8) as pool:
         return [pending.result() for pending in [pool.submit(inherit(action)) for action in actions]]
