@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 import tempfile
 import threading
 import uuid
@@ -13,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
+from pathlib import Path
 from typing import Any
 
 from pyspark import SparkContext, inheritable_thread_target
@@ -51,14 +53,13 @@ def work_area(spark: SparkSession) -> Location:
     """
     context = spark.sparkContext
     with _setup_lock:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-            folder = tempfile.mkdtemp(prefix="loanscope-")
-        if not context.getCheckpointDir():
-            context.setCheckpointDir(folder)
-    return Location(spark, folder)
+        configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+        if not (configured or in_use or _is_local(context)):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        area = Location(spark, configured or in_use or tempfile.mkdtemp(prefix="loanscope-"))
+        if not (in_use and in_use.startswith(area.uri)):
+            context.setCheckpointDir(area.path)
+    return area
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> Location:
@@ -101,16 +102,29 @@ def ship_library(spark: SparkSession) -> None:
     with _setup_lock:
         if context in _contexts_with_library:
             return
-        packed = io.BytesIO()
-        with zipfile.ZipFile(packed, "w") as archive:
-            for name, source in _modules(resources.files("loanscope"), "loanscope"):
-                archive.writestr(name, source)
-        location = work_area(spark) / f"loanscope-{uuid.uuid4().hex[:12]}.zip"
-        location.write_bytes(packed.getvalue())
-        context.addPyFile(location.uri)
+        if _is_local(context):
+            folders = str(Path(__file__).resolve().parents[1]), context.environment.get("PYTHONPATH")
+            context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, folders))
+        else:
+            context.addPyFile(write_library(spark).uri)
         _contexts_with_library.add(context)
 
 
+def write_library(spark: SparkSession) -> Location:
+    """Put this package in the work area as a zip file."""
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for name, source in _modules(resources.files("loanscope"), "loanscope"):
+            archive.writestr(name, source)
+    location = work_area(spark) / f"loanscope-{uuid.uuid4().hex[:12]}.zip"
+    location.write_bytes(packed.getvalue())
+    return location
+
+
+def _is_local(context: SparkContext) -> bool:
+    return context.master.startswith("local")
+
+
 def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():

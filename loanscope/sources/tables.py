@@ -39,7 +39,8 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 
     Rows of a large table are returned as they are.
     """
-    spark, files = rows.sparkSession, rows.inputFiles()
+    # The list stays in the JVM, since a large table has millions of files.
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
     sizes = (Location.of_uri(spark, file).size() for file in files)
     is_small = len(files) < task_slots(spark) and sum(sizes) <= SMALL_TABLE_BYTES
     return rows.repartition(task_slots(spark), key) if is_small else rows

@@ -52,6 +52,10 @@ class Forest:
     seed: int = SEED
     first_tree: int = 0
 
+    def __post_init__(self):
+        if min(self.n_trees, self.min_leaf_rows) < 1 or (self.max_depth is not None and self.max_depth < 1):
+            raise ValueError("n_trees, max_depth and min_leaf_rows must be positive")
+
     def parts(self) -> list[Forest]:
         """Small forests that together have exactly the trees of this one."""
         return [
@@ -61,7 +65,7 @@ class Forest:
 
     def most_nodes(self, n_rows: int) -> int:
         """A bound on the size of the forest when fitted on ``n_rows``."""
-        return 2 * self.n_trees * min(n_rows // max(self.min_leaf_rows, 1) + 1, 2 ** (self.max_depth or 64))
+        return 2 * self.n_trees * min(n_rows // self.min_leaf_rows + 1, 2 ** (self.max_depth or 64))
 
     def learners(self, sample: DescribedSample) -> list[ForestLearner]:
         return [ForestLearner(part, sample) for part in self.parts()]
@@ -138,7 +142,7 @@ class ClassQuestion(Question):
         weights = np.where(np.isnan(self.weights[:, None]), _balancing_weight(sums), self.weights[:, None])
 
         gains = _impurity(sums, weights) - _impurity(yes, weights) - _impurity(no, weights)
-        gains *= np.minimum(yes[ROWS], no[ROWS]) >= max(self.min_leaf_rows, 1)
+        gains *= np.minimum(yes[ROWS], no[ROWS]) >= self.min_leaf_rows
         best = gains.argmax(axis=1)
 
         splits = np.zeros(len(nodes), SPLIT)

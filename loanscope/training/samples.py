@@ -87,7 +87,9 @@ def feature_rows(rows: DataFrame, samples: Sequence[DescribedSample]) -> DataFra
         rows.where(sample.where).select(F.lit(number), CLIENT, LABEL, sample.preparation.vector())
         for number, sample in enumerate(samples)
     )
-    return reduce(DataFrame.union, parts).toDF("sample", CLIENT, LABEL, "features")
+    # Every task unpacks the plan of the whole union, so the number of tasks must not grow with the samples too.
+    stacked = reduce(DataFrame.union, parts).coalesce(rows.rdd.getNumPartitions())
+    return stacked.toDF("sample", CLIENT, LABEL, "features")
 
 
 def bin_cuts(cells: Cells, max_bins: int) -> np.ndarray:

@@ -14,6 +14,12 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("work")),
+        "spark.driver.memory": "6g",
+        # The tests run thousands of tiny plans; keep their compiled code, and no history of them.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         # Far from UTC, so that any job that lets the session's zone into its days or months fails.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
     }

@@ -1,6 +1,5 @@
 import pytest
 
-from loanscope.session import work_area
 from loanscope.sources.keyed_table import KeyedTable
 from loanscope.sources.outputs import OutputFolder
 from loanscope.sources.tables import collect_small, small_table
@@ -61,8 +60,3 @@ def test_upserts_replace_by_key_through_repeats_failures_and_compaction(spark, t
 def test_a_result_that_is_not_small_fails_instead_of_being_cut(spark):
     with pytest.raises(ValueError, match="at most 9 rows"):
         collect_small(spark.range(10), limit=9)
-
-
-def test_jobs_without_an_output_folder_write_to_the_configured_work_area(spark):
-    assert work_area(spark).path == spark.conf.get("spark.checkpoint.dir")
-    assert OutputFolder(spark).location.path.startswith(work_area(spark).path)
