@@ -18,6 +18,7 @@ from loanscope.functions.features import Preparation
 from loanscope.operators.preparation import summarise_subsets
 from loanscope.operators.quantiles import Cells, medians, value_cells
 from loanscope.schema import CLIENT, LABEL
+from loanscope.session import task_slots
 
 MAX_BINS = 64
 
@@ -88,8 +89,8 @@ def feature_rows(rows: DataFrame, samples: Sequence[DescribedSample]) -> DataFra
         for number, sample in enumerate(samples)
     )
     # Every task unpacks the plan of the whole union, so the number of tasks must not grow with the samples too.
-    stacked = reduce(DataFrame.union, parts).coalesce(rows.rdd.getNumPartitions())
-    return stacked.toDF("sample", CLIENT, LABEL, "features")
+    n_tasks = max(rows.rdd.getNumPartitions(), task_slots(rows.sparkSession))
+    return reduce(DataFrame.union, parts).coalesce(n_tasks).toDF("sample", CLIENT, LABEL, "features")
 
 
 def bin_cuts(cells: Cells, max_bins: int) -> np.ndarray:
