@@ -26,6 +26,7 @@ PROBE_CASES = (
     ("missing_and_coded", 41, None, None, 0.8, 0.5, 4, 0, 98, 98, 98),
 )
 
+PROVENANCE_TYPES = {"settings": "string", "model_version": "string", "model_fingerprint": "string"}
 CARD_TYPES = {
     MODEL: "string",
     "n_trees": "int",
@@ -42,8 +43,7 @@ CARD_TYPES = {
     "savings_pct": "double",
     "top_features": "array<string>",
     "parity_max_diff": "double",
-    "model_version": "string",
-    "model_fingerprint": "string",
+    **PROVENANCE_TYPES,
 }
 
 
@@ -84,6 +84,7 @@ def export_bundle(
         "savings_pct": money.savings_pct,
         "top_features": top_features,
         "parity_max_diff": difference,
+        "settings": model.settings,
         "model_version": bundle.current("model").name,
         "model_fingerprint": fingerprint(model),
     }

@@ -19,7 +19,7 @@ MAX_NODES = 40_000_000
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Preparation, trees and threshold.
+    """Preparation, trees and threshold and, if known, the ``settings`` that it was fitted with.
 
     The *margin* of a row is its log-odds under link 'logit': ``base_margin`` plus the leaf values that it reaches.
     Under link 'mean' it is the mean of those values, which is the probability itself.
@@ -31,6 +31,7 @@ class RiskModel:
     link: str
     base_margin: float = 0.0
     threshold: float = DEFAULT_THRESHOLD
+    settings: str | None = None
 
     def __post_init__(self):
         if self.link not in (LOGIT, MEAN):

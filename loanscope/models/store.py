@@ -36,6 +36,7 @@ _SAVED_SCHEMA = pa.schema(
         "codigos_sistema": pa.list_(pa.int32()),
         "fill_values": pa.list_(pa.float64()),
         "feature_names": pa.list_(pa.string()),
+        "settings": pa.string(),
         "tree_id": pa.int64(),
     }
 )
@@ -115,8 +116,15 @@ def _assemble(header: Mapping, all_trees: pa.Table) -> RiskModel:
         raise ValueError(f"model {name} has no trees")
     if tuple(header.get("feature_names", FEATURES)) != FEATURES:
         raise ValueError(f"model {name} reads other features, or reads them in another order, than preparation makes")
-    trees = _flatten(own["nodes"].combine_chunks())
-    return RiskModel(name, stored_preparation(header), trees, header["link"], header["base_margin"], header["limiar"])
+    return RiskModel(
+        name=name,
+        preparation=stored_preparation(header),
+        trees=_flatten(own["nodes"].combine_chunks()),
+        link=header["link"],
+        base_margin=header["base_margin"],
+        threshold=header["limiar"],
+        settings=header.get("settings"),
+    )
 
 
 def _as_table(model: RiskModel) -> pa.Table:
@@ -132,6 +140,7 @@ def _as_table(model: RiskModel) -> pa.Table:
         "codigos_sistema": preparation.system_codes,
         "fill_values": preparation.fill_values,
         "feature_names": model.feature_names,
+        "settings": model.settings,
     }
     table = pa.Table.from_pylist([{**header, "tree_id": i} for i in range(len(model.trees))], _SAVED_SCHEMA)
     return table.append_column("nodes", _nest(model.trees, model.feature_names))

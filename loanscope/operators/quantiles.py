@@ -1,7 +1,7 @@
 """Exact percentiles without sorting the data or gathering its values in one place.
 
 Values are counted in cells on a logarithmic scale. The counts tell which cell holds a wanted rank, and the next pass
-looks into that cell only, until it holds a single value. Two passes settle millions of rows and four settle trillions.
+looks into that cell only, until it holds a single value. Two passes settle millions of rows, and four trillions.
 Every pass is a plain aggregation with a small result, and a value that fills a third of the rows is just one count.
 
 The functions take a *value table*: rows of ``series`` (a column's name, a month, a fold), ``value`` and ``weight``,
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loanscope.sources.tables import collect_small, small_table
 
 CELLS_PER_DOUBLING = 64
-CELLS_PER_REFINEMENT = 4096
+CELLS_PER_PASS = 500_000
 
 
 def value_table(rows: DataFrame, series: Sequence[str] | Mapping[str, str], *carried: str) -> DataFrame:
@@ -67,8 +67,12 @@ def logarithmic_cell(cells_per_doubling: int) -> Column:
     return F.expr(f"int(if(value = 0, 0, signum(value) * (log2(abs(value)) + 1100) * {cells_per_doubling}))")
 
 
-def finer_cell(n_cells: int) -> Column:
-    """Divides the ``size`` values from ``low`` to ``high`` into equal spans, or into single values if they are few."""
+def finer_cell(n_ranges: int) -> Column:
+    """Divides the ``size`` values from ``low`` to ``high`` into equal spans, or into single values if they are few.
+
+    The ``n_ranges`` that a pass looks into share its cells.
+    """
+    n_cells = max(CELLS_PER_PASS // n_ranges, 2)
     return F.expr(f"if(size <= {n_cells}, value, floor((value - low) / (high - low) * {n_cells}))")
 
 
@@ -130,7 +134,7 @@ def _look_into(values: DataFrame, ranges: list[tuple]) -> dict[tuple[Hashable, f
     schema = f"range_id int, series {dict(values.dtypes)['series']}, low double, high double, size bigint"
     wanted = small_table(values.sparkSession, [(i, *found) for i, found in enumerate(ranges)], schema)
     inside = values.join(F.broadcast(wanted), "series").where("value >= low AND value <= high")
-    counted = _count_cells(inside, "range_id", finer_cell(CELLS_PER_REFINEMENT))
+    counted = _count_cells(inside, "range_id", finer_cell(len(ranges)))
     return {ranges[i][:2]: cells for i, cells in counted.items()}
 
 

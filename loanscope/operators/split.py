@@ -18,13 +18,17 @@ from loanscope.functions.arithmetic import percent, ratio
 from loanscope.operators.reports import including_empty
 from loanscope.operators.running import RANGE, running_sums
 from loanscope.schema import CLIENT, HOLDOUT, LABEL, SPLIT, TRAIN, require_columns
+from loanscope.sources.tables import collect_small
 
 SEED = 42
 HOLDOUT_SHARE = 0.25
 N_FOLDS = 5
 
+# Hex digits of the draws that the first pass looks at, and that each later one adds.
+FIRST_DIGITS = 3
+DIGITS_PER_PASS = 4
+
 _DRAW_LENGTH = 32
-_DIGITS_PER_PASS = 3
 _ROWS_PER_RANGE = 2_000_000
 
 
@@ -81,12 +85,12 @@ class Split:
 def find_split(applicants: DataFrame, holdout_share: float = HOLDOUT_SHARE, seed: int = SEED) -> Split:
     """Find each label's last holdout draw by counting ever longer prefixes of the draws.
 
-    A pass reads two columns and returns at most 4,096 counts per label; two passes settle a million rows.
+    A pass reads two columns and returns at most 65,536 counts per label; two passes settle 250 million rows.
     """
     require_columns(applicants, [CLIENT, LABEL], "applicants")
     draws = applicants.selectExpr(LABEL, f"{_draw_sql(seed)} AS draw")
 
-    counts = _count_prefixes(draws, "substring(draw, 1, 2)")
+    counts = _count_prefixes(draws, f"left(draw, {FIRST_DIGITS})")
     sizes = {label: sum(found.values()) for label, found in counts.items()}
     if not sizes.keys() <= {0, 1}:
         raise ValueError(f"{LABEL} must be 0 or 1 in every row")
@@ -102,7 +106,7 @@ def find_split(applicants: DataFrame, holdout_share: float = HOLDOUT_SHARE, seed
                 last_draws[label] = prefix
                 del ranks[label]
             else:
-                length = _DRAW_LENGTH if size <= 16**_DIGITS_PER_PASS else len(prefix) + _DIGITS_PER_PASS
+                length = _DRAW_LENGTH if size <= 16**DIGITS_PER_PASS else len(prefix) + DIGITS_PER_PASS
                 longer.append(f"WHEN {LABEL} = {label} AND startswith(draw, '{prefix}') THEN left(draw, {length})")
         if longer:
             counts = _count_prefixes(draws, f"CASE {' '.join(longer)} END")
@@ -141,8 +145,8 @@ def _draw_sql(seed: int) -> str:
 def _count_prefixes(draws: DataFrame, prefix_sql: str) -> dict[int, dict[str, int]]:
     prefixes = draws.selectExpr(LABEL, f"{prefix_sql} AS prefix").where("prefix IS NOT NULL")
     counts = defaultdict(dict)
-    for label, prefix, count in prefixes.groupBy(LABEL, "prefix").count().collect():
-        counts[label][prefix] = count
+    for found in collect_small(prefixes.groupBy(LABEL, "prefix").count()).to_pylist():
+        counts[found[LABEL]][found["prefix"]] = found["count"]
     return counts
 
 

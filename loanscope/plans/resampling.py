@@ -18,6 +18,6 @@ def edited_neighbours_undersample(spark: SparkSession, data_dir: str) -> DataFra
     return edited_neighbours(train_points(spark, data_dir))
 
 
-def approx_edited_neighbours(spark: SparkSession, data_dir: str, slack: float = 0.5) -> DataFrame:
-    """The same cleaning with neighbours up to 1 + ``slack`` times too far, so that fewer rows change partition."""
+def approx_edited_neighbours(spark: SparkSession, data_dir: str, slack: float = 1.0) -> DataFrame:
+    """The same cleaning with neighbours up to 1 + ``slack`` times too far, which moves and compares fewer rows."""
     return edited_neighbours(train_points(spark, data_dir), slack=slack)

@@ -23,7 +23,6 @@ from loanscope.sources.tables import collect_small, small_table
 
 GAIN_TOLERANCE = 1e-12
 CELLS_PER_DOUBLING = 8
-CELLS_PER_PASS = 500_000
 
 
 @dataclass
@@ -100,7 +99,7 @@ def _look_into(values: DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
         "node int, feature smallint, cell smallint, low double, high double, size bigint",
     )
     inside = values.join(F.broadcast(wanted), ["node", "feature", "cell"]).where("value >= low AND value <= high")
-    return _count_classes(inside.withColumn("part", F.struct("low", finer_cell(max(CELLS_PER_PASS // len(cells), 2)))))
+    return _count_classes(inside.withColumn("part", F.struct("low", finer_cell(len(cells)))))
 
 
 def _with_gains(cells: pd.DataFrame, min_leaf_rows: int) -> pd.DataFrame:

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from loanscope.schema import APPLICANT_TYPES, CLIENT, DELAYS, INPUTS, LABEL, REQUEST, TABLE_TYPES, ddl
+from loanscope.schema import APPLICANT_TYPES, CLIENT, DELAYS, FEATURES, INPUTS, LABEL, REQUEST, TABLE_TYPES, ddl
 from loanscope.sources.tables import small_table
 
 SAFE = dict(zip(INPUTS, (58, 8500.0, 1.0, 0.03, 0.2, 7, 1, 0, 0, 0), strict=True))
@@ -170,3 +170,20 @@ def _awkward_scores() -> list[dict]:
         *scores("holdout_only", ("holdout",), lambda i: 1 - i / 1e4),
         *scores("failed", both, lambda i: None),
     ]
+
+
+def random_tree(random, depth: int) -> list[dict]:
+    """A made-up tree on four features, so that they repeat along its paths."""
+    nodes = []
+
+    def grow(levels: int) -> int:
+        place = len(nodes)
+        nodes.append({"feature": None, "leaf_value": random.normal(), "cover": float(random.integers(1, 90))})
+        if levels and (levels > depth - 2 or random.random() < 0.8):
+            yes, no = grow(levels - 1), grow(levels - 1)
+            split = {"feature": FEATURES[random.integers(4)], "cut": float(random.integers(5))}
+            nodes[place] = {**split, "yes_node": yes, "no_node": no, "cover": nodes[yes]["cover"] + nodes[no]["cover"]}
+        return place
+
+    grow(depth)
+    return nodes

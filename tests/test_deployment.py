@@ -63,6 +63,7 @@ def test_a_stopped_cycle_resumes_and_gives_the_rows_of_an_unbroken_one(spark, me
         monkeypatch.setattr(RetrainingCycle, finished, stop)
     assert_same_rows(retrain_and_deploy(spark, medium_dir, tmp_path, n_trees=40), unbroken)
 
+    assert "n_trees=40" in bundle.load_bundle(OutputFolder(spark, tmp_path / "bundle")).settings
     decisions = unbroken.toPandas()
     assert ((decisions.proba >= decisions.threshold) == (decisions.decision == "RECUSAR")).all()
     assert set(decisions.threshold) == {float(read_report(tmp_path, "blind_validation")[0]["threshold"])}

@@ -13,24 +13,7 @@ from loanscope.schema import CLIENT, FEATURES, LABEL, REQUEST
 from loanscope.sources.outputs import OutputFolder
 from tests import brute_force
 from tests.comparing import read_report, run_statement
-from tests.tables import RISKY, frame, read_rows, request, write_tables
-
-
-def random_tree(random, depth: int) -> list[dict]:
-    """A made-up tree on four features, so that they repeat along its paths."""
-    nodes = []
-
-    def grow(levels: int) -> int:
-        place = len(nodes)
-        nodes.append({"feature": None, "leaf_value": random.normal(), "cover": float(random.integers(1, 90))})
-        if levels and (levels > depth - 2 or random.random() < 0.8):
-            yes, no = grow(levels - 1), grow(levels - 1)
-            split = {"feature": FEATURES[random.integers(4)], "cut": float(random.integers(5))}
-            nodes[place] = {**split, "yes_node": yes, "no_node": no, "cover": nodes[yes]["cover"] + nodes[no]["cover"]}
-        return place
-
-    grow(depth)
-    return nodes
+from tests.tables import RISKY, frame, random_tree, read_rows, request, write_tables
 
 
 @pytest.fixture(scope="module")

@@ -54,9 +54,11 @@ def test_near_miss_matches_brute_force(spark, awkward_dir):
     assert dict(found) == pytest.approx(expected | dict.fromkeys(defaulters[CLIENT]))
 
 
-def test_approximate_cleaning_drops_nearly_the_same_payers(spark, medium_dir):
+@pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
+def test_approximate_cleaning_drops_nearly_the_same_payers(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
     exact, approximate = (
-        {row[CLIENT] for row in job(spark, medium_dir).where("NOT is_kept").collect()}
+        {row[CLIENT] for row in job(spark, data_dir).where("NOT is_kept").collect()}
         for job in (resampling.edited_neighbours_undersample, resampling.approx_edited_neighbours)
     )
     assert len(exact & approximate) >= 0.95 * max(len(exact), len(approximate))

@@ -3,6 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loanscope.operators import quantiles
 from loanscope.operators.quantiles import decile_cuts, medians, order_statistics, percentiles, value_table
 from loanscope.sources.tables import small_table
 
@@ -17,7 +18,9 @@ def test_every_position_is_found_among_any_doubles(spark, numbers):
     assert order_statistics(values_of(spark, numbers), range)["x"] == sorted(numbers)
 
 
-def test_percentiles_are_exact_when_values_crowd_and_one_fills_a_third(spark):
+@pytest.mark.parametrize("cells_per_pass", [2000, quantiles.CELLS_PER_PASS])
+def test_percentiles_are_exact_when_values_crowd_and_one_fills_a_third(spark, monkeypatch, cells_per_pass):
+    monkeypatch.setattr(quantiles, "CELLS_PER_PASS", cells_per_pass)
     random = np.random.default_rng(0)
     numbers = 1000 + np.concatenate([random.random(20_000) * 1e-9, np.zeros(15_000), random.normal(0, 3, 10_000)])
     fractions = [0, 0.01, 0.25, 0.5, 0.6180339, 0.99, 1]

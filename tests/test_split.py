@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from loanscope.operators import split
 from loanscope.operators.split import find_split, positive_weight
 from loanscope.schema import CLIENT, LABEL
 from tests.comparing import assert_same_rows
@@ -23,7 +24,9 @@ def test_shares_are_exact_for_each_label(spark, n_rows):
         assert max(folds[fold] for fold in range(5)) - min(folds[fold] for fold in range(5)) <= 1
 
 
-def test_the_cut_is_exact_when_it_takes_a_third_pass(spark):
+@pytest.mark.parametrize("digits", [1, split.DIGITS_PER_PASS])
+def test_the_cut_is_exact_however_many_passes_it_takes(spark, monkeypatch, digits):
+    monkeypatch.setattr(split, "DIGITS_PER_PASS", digits)
     n_rows = 1_200_000
     rows = spark.range(n_rows).selectExpr(f"id AS {CLIENT}", f"0 AS {LABEL}")
     draws = sorted(hashlib.md5(f"42:{client}".encode()).hexdigest() for client in range(n_rows))
