@@ -1,6 +1,6 @@
 """Scoring rows of raw inputs. Features and the link are Spark expressions; only the walk through the trees is Python.
 
-As nested CASE expressions, a few thousand nodes exceed what the JVM compiles into one method, so the trees are
+Models have thousands to millions of nodes, too many to put in a plan as nested CASE expressions, so the trees are
 broadcast instead and applied to Arrow batches.
 """
 

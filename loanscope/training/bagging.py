@@ -6,6 +6,7 @@ The trees do not depend on each other, so every pass deepens all of them by one
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -27,7 +28,7 @@ BALANCED_PER_TREE = "balanced_subs"
 _MIN_GAIN = 1e-9
 _TREES_PER_PART = 19
 _MAX_NODES_PER_PASS = 8192
-_ONE_ROW = 2.0**26
+_DRAW_BITS = 26
 
 # How often a bootstrap draws a row, Poisson with mean 1, for each of the equally likely lots.
 _LOT_BITS = 12
@@ -107,7 +108,9 @@ class ClassQuestion(Question):
         for tree, slots in zip(involved, self.trees.subset(involved).look_up(block.bins, slot_of_node), strict=True):
             nodes = slice(*np.searchsorted(self.asked_trees, [tree, tree + 1]))
             rows, draws = self._drawn(block, tree, slots >= 0)
-            histograms[:, nodes] = self._count_tree(cells, rows, slots, draws, self.features[nodes])
+            for place, sums in enumerate(self._count_tree(cells, rows, slots, draws, self.features[nodes])):
+                for histogram, counted in zip(histograms, sums, strict=True):
+                    histogram[nodes, place] = counted
         return histograms
 
     def _drawn(self, block: Block, tree: int, is_asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,18 +124,17 @@ class ClassQuestion(Question):
 
     def _count_tree(
         self, cells: np.ndarray, rows: np.ndarray, slots: np.ndarray, draws: np.ndarray, features: np.ndarray
-    ) -> list[np.ndarray]:
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For the first feature of each node, then the second and so on: the three sums by node and bin."""
         slots = slots.take(rows, mode="wrap").astype(np.intp)
         starts = slots * (2 * self.n_bins)
         # Each row's draws also carry a one in a higher place, so that the same addition counts the distinct rows.
-        amounts = draws + _ONE_ROW
-        marked = np.empty((*features.shape, 2, self.n_bins))
-        for place, lines in enumerate(features.T * np.intp(cells.shape[1])):
+        amounts = draws + 2**_DRAW_BITS
+        for lines in features.T * np.intp(cells.shape[1]):
             own = starts + cells.take(lines.take(slots, mode="wrap") + rows, mode="wrap")
-            marked[:, place] = np.bincount(own, amounts, marked[:, place].size).reshape(-1, 2, self.n_bins)
-        distinct = np.floor(marked / _ONE_ROW)
-        marked -= distinct * _ONE_ROW
-        return [marked[:, :, 0], marked[:, :, 1], distinct[:, :, 0] + distinct[:, :, 1]]
+            marked = np.bincount(own, amounts, len(features) * 2 * self.n_bins).astype(np.int64)
+            payers, defaulters = marked.reshape(-1, 2, self.n_bins).swapaxes(0, 1)
+            yield payers & (2**_DRAW_BITS - 1), defaulters & (2**_DRAW_BITS - 1), (payers + defaulters) >> _DRAW_BITS
 
     def choose(self, histograms: np.ndarray) -> np.ndarray:
         nodes = np.arange(len(self.asked))

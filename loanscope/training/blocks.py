@@ -23,7 +23,8 @@ from loanscope.training.samples import DescribedSample, feature_rows
 
 # Sending and adding one shard's histograms takes about as long as counting this many rows.
 ROWS_PER_HISTOGRAM = 3_000
-SHARD_ROWS = 120_000
+# From this many rows per shard on, exchanging histograms costs less than copying the blocks to more lanes.
+SHARD_ROWS = 500_000
 SHARDS_PER_SLOT = 2
 MAX_LEARNERS_PER_LANE = 64
 
