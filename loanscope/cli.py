@@ -43,7 +43,11 @@ JOB_MODULES = (
     streaming_jobs,
 )
 
-_TREE_COUNTS = ("n_trees", "n_forest_trees", "n_boosted_trees")
+_OPTION_HELP = {
+    "bundle": "folder of an exported model, to be used instead of the stored one",
+    "max_bins": "most bins per feature, from 2 to 256",
+    "nodes_at_once": "most tree nodes of forests to hold in memory",
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -60,7 +64,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     job = jobs()[options.job]
     parameters = inspect.signature(job).parameters
-    given = {name: value for name, value in vars(options).items() if name in ("output", *_TREE_COUNTS)}
+    given = dict(vars(options))
     if "pace" in parameters:
         given["pace"] = Pace(options.interval, options.max_files_per_batch)
 
@@ -86,8 +90,15 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="Spark master, if not given to spark-submit")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
         parameters = inspect.signature(job).parameters
-        for count in set(_TREE_COUNTS) & set(parameters):
-            command.add_argument(f"--{count.replace('_', '-')}", type=int, default=parameters[count].default)
+        for option in list(parameters.values())[2:]:
+            if option.name not in ("output", "pace"):
+                command.add_argument(
+                    f"--{option.name.replace('_', '-')}",
+                    type=int if isinstance(option.default, int) else str,
+                    default=option.default,
+                    required=option.default is option.empty,
+                    help=_OPTION_HELP.get(option.name),
+                )
         if "pace" in parameters:
             command.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
             command.add_argument("--max-files-per-batch", type=int)

@@ -13,8 +13,9 @@ from loanscope.models.trees import LEAF, Trees
 LOGIT = "logit"
 MEAN = "mean"
 
-# Models are sent whole to every executor, at about 35 bytes a node.
-MAX_NODES = 40_000_000
+# Trees are sent to every executor, at about 35 bytes a node. Larger forests are fitted, saved and scored in parts.
+NODES_AT_ONCE = 20_000_000
+MAX_SENT_NODES = 2 * NODES_AT_ONCE
 
 
 @dataclass(frozen=True)
@@ -66,5 +67,5 @@ class RiskModel:
 
 def require_sendable(n_nodes: int) -> None:
     """Fail if trees of this size are too large to send to the executors."""
-    if n_nodes > MAX_NODES:
-        raise ValueError(f"{n_nodes:,} tree nodes exceed the limit of {MAX_NODES:,}; use fewer or shallower trees")
+    if n_nodes > MAX_SENT_NODES:
+        raise ValueError(f"{n_nodes:,} tree nodes are too many to send at once; use load_in_parts and score_in_parts")

@@ -6,28 +6,28 @@ broadcast instead and applied to Arrow batches.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanscope.functions.decisions import decision
 from loanscope.functions.vectors import as_matrix, as_vectors
 from loanscope.models.risk_model import LOGIT, RiskModel, require_sendable
+from loanscope.models.trees import Trees
 from loanscope.operators.preparation import require_raw, with_stated_income
-from loanscope.schema import INCOME, MODEL
-from loanscope.session import ship_library
+from loanscope.schema import INCOME, INPUTS, MODEL
+from loanscope.session import checkpointed, ship_library
 
 
 def margins(spark: SparkSession, models: Sequence[RiskModel]) -> Column:
     """An array with each row's margin under each of ``models``, which must share one preparation."""
-    require_sendable(sum({id(model.trees.cut): len(model.trees.cut) for model in models}.values()))
-    ship_library(spark)
-    shared = spark.sparkContext.broadcast(list(models))
-    width = len(models[0].feature_names)
+    shared, width = _sent(spark, models), len(models[0].feature_names)
 
     @F.arrow_udf("array<double>")
     def tree_margins(vectors: pa.Array) -> pa.Array:
@@ -49,27 +49,75 @@ def score(rows: DataFrame, model: RiskModel, name: str = "proba") -> DataFrame:
 
 def score_with_each(rows: DataFrame, models: Iterable[RiskModel], kept: Sequence[str]) -> DataFrame:
     """One row for each row and model, in one scan: the ``kept`` columns, ``modelo``, ``threshold`` and ``proba``."""
-    by_preparation = defaultdict(list)
-    for model in models:
-        by_preparation[model.preparation].append(model)
-    ordered = [model for group in by_preparation.values() for model in group]
-    all_margins = F.concat(*(margins(rows.sparkSession, group) for group in by_preparation.values()))
-
-    def of_model(values: list) -> Column:
-        return F.lit(values)[F.col("place")]
-
-    is_logit = of_model([model.link == LOGIT for model in ordered])
-    return (
-        require_raw(rows)
-        .select(*kept, all_margins.alias("margins"))
-        .select(*kept, F.posexplode("margins").alias("place", "margin"))
-        .select(
-            *kept,
-            of_model([model.name for model in ordered]).alias(MODEL),
-            of_model([model.threshold for model in ordered]).alias("threshold"),
-            F.when(is_logit, probability(F.col("margin"), LOGIT)).otherwise(F.col("margin")).alias("proba"),
+    return score_in_parts(rows, [list(models)], kept)
+
+
+def score_in_parts(rows: DataFrame, waves: Iterable[Sequence[RiskModel]], kept: Sequence[str]) -> DataFrame:
+    """``score_with_each`` for models that come in ``waves``, each with the next trees of some of them."""
+    running = RunningScores(rows, kept)
+    for parts in waves:
+        running.add(parts)
+    return running.scores()
+
+
+class RunningScores:
+    """Each row's sum of leaf values under models whose trees arrive in parts, of which one wave is held at a time.
+
+    Values are added tree by tree, so the scores equal those of the whole models to the last bit.
+    """
+
+    def __init__(self, rows: DataFrame, kept: Sequence[str]):
+        self._kept = list(kept)
+        self._rows = require_raw(rows).select(*dict.fromkeys([*kept, *INPUTS]))
+        self._headers: dict[str, RiskModel] = {}
+        self._n_trees: Counter[str] = Counter()
+        self._in_use: list[Broadcast] = []
+
+    def add(self, parts: Sequence[RiskModel]) -> None:
+        """Add the trees of ``parts`` to the models of the same names."""
+        if self._in_use:
+            self._rows = checkpointed(self._rows)
+            while self._in_use:
+                self._in_use.pop().destroy()
+        sums = {name: f"leaf_sums[{place}]" for place, name in enumerate(self._headers)}
+        by_preparation, added = defaultdict(list), {}
+        for part in parts:
+            by_preparation[part.preparation].append(part)
+            self._headers[part.name] = replace(part, trees=Trees.constant(0))
+            self._n_trees[part.name] += len(part.trees)
+        for number, group in enumerate(by_preparation.values()):
+            added[f"leaf_sums_{number}"] = self._continued(group, [sums.get(part.name, "0D") for part in group])
+            sums |= {part.name: f"leaf_sums_{number}[{place}]" for place, part in enumerate(group)}
+        in_order = F.expr(f"array({', '.join(sums[name] for name in self._headers)})")
+        self._rows = self._rows.withColumns(added).withColumn("leaf_sums", in_order).drop(*added)
+
+    def scores(self) -> DataFrame:
+        """One row for each row and model: the kept columns, ``modelo``, ``threshold`` and ``proba``."""
+
+        def of_model(value: Callable[[RiskModel], object]) -> Column:
+            return F.lit([value(model) for model in self._headers.values()])[F.col("place")]
+
+        log_odds = of_model(lambda model: model.base_margin) + F.col("leaf_sum")
+        mean = F.col("leaf_sum") / of_model(lambda model: self._n_trees[model.name])
+        is_logit = of_model(lambda model: model.link == LOGIT)
+        return self._rows.select(*self._kept, F.posexplode("leaf_sums").alias("place", "leaf_sum")).select(
+            *self._kept,
+            of_model(lambda model: model.name).alias(MODEL),
+            of_model(lambda model: model.threshold).alias("threshold"),
+            F.when(is_logit, probability(log_odds, LOGIT)).otherwise(mean).alias("proba"),
         )
-    )
+
+    def _continued(self, parts: Sequence[RiskModel], sums_so_far: Sequence[str]) -> Column:
+        shared, width = _sent(self._rows.sparkSession, parts), len(parts[0].feature_names)
+        self._in_use.append(shared)
+
+        @F.arrow_udf("array<double>")
+        def leaf_sums(vectors: pa.Array, earlier: pa.Array) -> pa.Array:
+            matrix, starts = as_matrix(vectors, width), as_matrix(earlier, len(shared.value))
+            pairs = zip(shared.value, starts, strict=True)
+            return as_vectors(np.stack([part.trees.add_leaf_values(matrix, start) for part, start in pairs]))
+
+        return leaf_sums.asNondeterministic()(parts[0].preparation.vector(), F.expr(f"array({', '.join(sums_so_far)})"))
 
 
 def decide_requests(requests: DataFrame, model: RiskModel) -> DataFrame:
@@ -77,3 +125,9 @@ def decide_requests(requests: DataFrame, model: RiskModel) -> DataFrame:
     stated = with_stated_income(requests.withColumn("raw_income", F.col(INCOME)))
     decided = score(stated, model).withColumns({INCOME: F.col("raw_income"), "decision": decision(model.threshold)})
     return decided.drop("raw_income")
+
+
+def _sent(spark: SparkSession, models: Sequence[RiskModel]) -> Broadcast:
+    require_sendable(sum({id(model.trees.cut): len(model.trees.cut) for model in models}.values()))
+    ship_library(spark)
+    return spark.sparkContext.broadcast(list(models))

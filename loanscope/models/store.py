@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanscope.functions.features import Preparation
-from loanscope.models.risk_model import RiskModel
+from loanscope.models.risk_model import NODES_AT_ONCE, RiskModel
 from loanscope.models.trees import LEAF, Trees
 from loanscope.operators.preparation import stored_preparation
 from loanscope.schema import FEATURES, MODEL, TABLE_TYPES, ddl
@@ -69,14 +72,36 @@ def load_stored_preparation(spark: SparkSession, data_dir: str, name: str = PROD
 
 def save_models(folder: OutputFolder, name: str, models: Iterable[RiskModel]) -> None:
     """Write models, each with its preparation and threshold, as one table with a row per tree."""
-    folder.write_table(name, folder.spark.createDataFrame(pa.concat_tables(_as_table(model) for model in models)))
+    save_in_parts(folder, name, [list(models)])
+
+
+def save_in_parts(folder: OutputFolder, name: str, waves: Iterable[Sequence[RiskModel]]) -> None:
+    """``save_models`` for models that come in ``waves``, each with the next trees of some of them."""
+
+    def tables() -> Iterator[DataFrame]:
+        n_saved = Counter()
+        for parts in waves:
+            yield folder.spark.createDataFrame(pa.concat_tables(_as_table(part, n_saved[part.name]) for part in parts))
+            n_saved.update({part.name: len(part.trees) for part in parts})
+
+    folder.write_table_in_parts(name, tables())
 
 
 def load_models(location: Location) -> dict[str, RiskModel]:
     """The models of one version of a table that ``save_models`` wrote."""
-    table = location.spark.read.parquet(_checked(location)).toArrow()
-    headers = table.filter(pc.field("tree_id") == 0).drop_columns("nodes").to_pylist()
-    return {header[MODEL]: _assemble(header, table) for header in headers}
+    return _assemble_all(location.spark.read.parquet(_checked(location)).toArrow())
+
+
+def load_in_parts(location: Location, nodes_at_once: int = NODES_AT_ONCE) -> Iterator[list[RiskModel]]:
+    """Saved models of any size, as waves of their trees with about ``nodes_at_once`` nodes each."""
+    trees = location.spark.read.parquet(location.path)
+    waves, n_nodes = {}, 0
+    for name, tree_id, size in sorted(trees.select(MODEL, "tree_id", F.size("nodes.cover")).collect()):
+        waves.setdefault(n_nodes // nodes_at_once, {}).setdefault(name, []).append(tree_id)
+        n_nodes += size
+    for wave in waves.values():
+        own = ((F.col(MODEL) == name) & F.col("tree_id").between(ids[0], ids[-1]) for name, ids in wave.items())
+        yield list(_assemble_all(trees.where(reduce(or_, own)).toArrow()).values())
 
 
 def save_and_reload(folder: OutputFolder, name: str, models: Sequence[RiskModel]) -> list[RiskModel]:
@@ -100,7 +125,7 @@ def fingerprint(model: RiskModel) -> str:
 
 def _checked(location: Location) -> str:
     if (size := location.size()) > MAX_MODEL_BYTES:
-        raise ValueError(f"{location} has {size:,} bytes; models of more than {MAX_MODEL_BYTES:,} are not loaded")
+        raise ValueError(f"{location} has {size:,} bytes, too many to load at once; use load_in_parts")
     return location.path
 
 
@@ -109,6 +134,11 @@ def _fetch_stored(spark: SparkSession, data_dir: str, table: str, names: Sequenc
     return (rows if names is None else rows.where(F.col(MODEL).isin(*names))).toArrow()
 
 
+def _assemble_all(trees: pa.Table) -> dict[str, RiskModel]:
+    headers = {header[MODEL]: header for header in trees.drop_columns("nodes").to_pylist()}
+    return {name: _assemble(header, trees) for name, header in headers.items()}
+
+
 def _assemble(header: Mapping, all_trees: pa.Table) -> RiskModel:
     name = header[MODEL]
     own = all_trees.filter(pc.field(MODEL) == name).sort_by("tree_id")
@@ -127,7 +157,7 @@ def _assemble(header: Mapping, all_trees: pa.Table) -> RiskModel:
     )
 
 
-def _as_table(model: RiskModel) -> pa.Table:
+def _as_table(model: RiskModel, first_tree: int) -> pa.Table:
     preparation = model.preparation
     header = {
         MODEL: model.name,
@@ -142,7 +172,8 @@ def _as_table(model: RiskModel) -> pa.Table:
         "feature_names": model.feature_names,
         "settings": model.settings,
     }
-    table = pa.Table.from_pylist([{**header, "tree_id": i} for i in range(len(model.trees))], _SAVED_SCHEMA)
+    tree_ids = range(first_tree, first_tree + len(model.trees))
+    table = pa.Table.from_pylist([{**header, "tree_id": tree_id} for tree_id in tree_ids], _SAVED_SCHEMA)
     return table.append_column("nodes", _nest(model.trees, model.feature_names))
 
 

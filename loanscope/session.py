@@ -17,10 +17,10 @@ from importlib.resources.abc import Traversable
 from pathlib import Path
 from typing import Any
 
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import RDD, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscope.sources.files import Location
+from loanscope.sources.files import Location, OwnFolder
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -73,6 +73,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def release(superseded: RDD) -> None:
+    """Free the storage of an RDD that nothing reads any more, and the checkpoint that was written for it."""
+    superseded.unpersist()
+    if written := superseded.getCheckpointFile():
+        OwnFolder(SparkSession.active(), written).remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in executor storage for the actions inside the block."""

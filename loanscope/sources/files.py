@@ -66,3 +66,18 @@ class Location:
             stream.write(content)
         finally:
             stream.close()
+
+    def read_bytes(self) -> bytes:
+        """The content of this small file."""
+        stream = self._file_system.open(self._handle)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+
+class OwnFolder(Location):
+    """A folder that this run made for its own use, and may therefore remove."""
+
+    def remove(self) -> None:
+        self._file_system.delete(self._handle, True)

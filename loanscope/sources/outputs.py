@@ -8,7 +8,7 @@ ever deleted: how long old versions are kept is for the owner of the storage to
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import TYPE_CHECKING
 
@@ -22,6 +22,7 @@ if TYPE_CHECKING:
     from pyspark.ml.util import MLWritable
 
 _FINISHED = "_SUCCESS"
+_MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _VERSION_NAME = re.compile(r"v(\d{6,})(-[a-z]+)?")
 
 
@@ -50,7 +51,7 @@ class Versions:
     def add(self, writer: DataFrameWriter, suffix: str = "") -> Location:
         """Save through ``writer`` as the next version."""
         target = self.next(suffix)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(target.path)
+        writer.option(_MARK_FINISHED, True).save(target.path)
         return target
 
 
@@ -80,6 +81,13 @@ class OutputFolder:
         target = Versions(self.location / name).add(rows.write.format("parquet").partitionBy(*partition_by))
         return self.spark.read.schema(rows.schema).parquet(target.path).select(*rows.columns)
 
+    def write_table_in_parts(self, name: str, parts: Iterable[DataFrame]) -> None:
+        """Write one Parquet table from ``parts`` that are made one after another. It counts once the last is in."""
+        target = Versions(self.location / name).next()
+        for rows in parts:
+            rows.write.mode("append").option(_MARK_FINISHED, False).parquet(target.path)
+        (target / _FINISHED).write_bytes(b"")
+
     def read_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current(name).path)
 

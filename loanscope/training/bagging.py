@@ -6,7 +6,6 @@ The trees do not depend on each other, so every pass deepens all of them by one
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,7 +14,7 @@ from loanscope.models.risk_model import MEAN, RiskModel
 from loanscope.models.trees import LEAF, Trees
 from loanscope.operators.split import SEED
 from loanscope.training.blocks import Block
-from loanscope.training.grove import N_SUMS, SPLIT, harvest
+from loanscope.training.grove import N_SUMS, SPLIT, Grove, derived_keys, harvest
 from loanscope.training.learners import Learner, Question
 from loanscope.training.samples import DescribedSample
 
@@ -26,7 +25,7 @@ BALANCED = "balanced"
 BALANCED_PER_TREE = "balanced_subs"
 
 _MIN_GAIN = 1e-9
-_TREES_PER_PART = 19
+_TREES_PER_LEARNER = 19
 _MAX_NODES_PER_PASS = 8192
 _DRAW_BITS = 26
 
@@ -57,11 +56,11 @@ class Forest:
         if min(self.n_trees, self.min_leaf_rows) < 1 or (self.max_depth is not None and self.max_depth < 1):
             raise ValueError("n_trees, max_depth and min_leaf_rows must be positive")
 
-    def parts(self) -> list[Forest]:
-        """Small forests that together have exactly the trees of this one."""
+    def parts(self, n_trees: int) -> list[Forest]:
+        """Forests of at most ``n_trees`` that together have exactly the trees of this one."""
         return [
-            replace(self, first_tree=self.first_tree + done, n_trees=min(_TREES_PER_PART, self.n_trees - done))
-            for done in range(0, self.n_trees, _TREES_PER_PART)
+            replace(self, first_tree=self.first_tree + done, n_trees=min(n_trees, self.n_trees - done))
+            for done in range(0, self.n_trees, n_trees)
         ]
 
     def most_nodes(self, n_rows: int) -> int:
@@ -69,7 +68,7 @@ class Forest:
         return 2 * self.n_trees * min(n_rows // self.min_leaf_rows + 1, 2 ** (self.max_depth or 64))
 
     def learners(self, sample: DescribedSample) -> list[ForestLearner]:
-        return [ForestLearner(part, sample) for part in self.parts()]
+        return [ForestLearner(part, sample) for part in self.parts(_TREES_PER_LEARNER)]
 
     def model(self, name: str, sample: DescribedSample, learners: list[ForestLearner]) -> RiskModel:
         covers = [learner.settle_values() for learner in learners]
@@ -85,7 +84,7 @@ class ClassQuestion(Question):
     """
 
     min_leaf_rows: int
-    n_bins: int
+    bin_counts: np.ndarray
     trees: Trees
     tree_seeds: np.ndarray | None
     asked: np.ndarray
@@ -94,23 +93,37 @@ class ClassQuestion(Question):
     weights: np.ndarray
 
     @property
-    def shape(self) -> tuple[int, int, int, int]:
-        """Sums, by node, by the node's features, by bin."""
-        return N_SUMS, *self.features.shape, self.n_bins
+    def shape(self) -> tuple[int, int]:
+        """Sums by cell. The cells are the bins of each node's features, all side by side."""
+        return N_SUMS, int(self.bin_counts[self.features].sum())
+
+    @property
+    def _first_cells(self) -> np.ndarray:
+        """Where the cells of each node's each feature begin."""
+        widths = self.bin_counts[self.features]
+        return widths.cumsum().reshape(widths.shape) - widths
 
     def count(self, block: Block, margins: np.ndarray) -> np.ndarray:
-        histograms = np.empty(self.shape)
+        histograms, first_cells = np.empty(self.shape), self._first_cells
+        node_cells = np.append(first_cells[:, 0], histograms.shape[1])
         slot_of_node = np.full(len(self.trees.feature), -1, np.int32)
         slot_of_node[self.asked] = np.arange(len(self.asked)) - np.searchsorted(self.asked_trees, self.asked_trees)
-        # A row's class and bin in one number.
-        cells = block.bins + block.labels * np.uint16(self.n_bins)
+        # A row's bin and class in one number.
+        codes = block.bins * np.uint16(2) + block.labels
         involved = np.unique(self.asked_trees)
         for tree, slots in zip(involved, self.trees.subset(involved).look_up(block.bins, slot_of_node), strict=True):
             nodes = slice(*np.searchsorted(self.asked_trees, [tree, tree + 1]))
+            own = histograms[:, node_cells[nodes.start] : node_cells[nodes.stop]]
             rows, draws = self._drawn(block, tree, slots >= 0)
-            for place, sums in enumerate(self._count_tree(cells, rows, slots, draws, self.features[nodes])):
-                for histogram, counted in zip(histograms, sums, strict=True):
-                    histogram[nodes, place] = counted
+            slots = slots.take(rows, mode="wrap").astype(np.intp)
+            lines = (self.features[nodes].T * np.intp(len(block))).take(slots, axis=1, mode="wrap")
+            lines += rows
+            cells = (2 * (first_cells[nodes].T - node_cells[nodes.start])).take(slots, axis=1, mode="wrap")
+            cells += codes.take(lines, mode="wrap")
+            # Each row's draws also carry a one in a higher place, so that the same addition counts the distinct rows.
+            amounts = np.tile(draws + 2**_DRAW_BITS, len(cells))
+            marked = np.bincount(cells.ravel(), amounts, 2 * own.shape[1]).astype(np.int64).reshape(-1, 2).T
+            own[:ROWS], own[ROWS] = marked & (2**_DRAW_BITS - 1), (marked[PAYERS] + marked[DEFAULTERS]) >> _DRAW_BITS
         return histograms
 
     def _drawn(self, block: Block, tree: int, is_asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,36 +135,34 @@ class ClassQuestion(Question):
         rows = np.flatnonzero(is_asked & (lots >= _FIRST_DRAWING_LOT))
         return rows, _DRAWS.take(lots.take(rows, mode="wrap"), mode="wrap")
 
-    def _count_tree(
-        self, cells: np.ndarray, rows: np.ndarray, slots: np.ndarray, draws: np.ndarray, features: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For the first feature of each node, then the second and so on: the three sums by node and bin."""
-        slots = slots.take(rows, mode="wrap").astype(np.intp)
-        starts = slots * (2 * self.n_bins)
-        # Each row's draws also carry a one in a higher place, so that the same addition counts the distinct rows.
-        amounts = draws + 2**_DRAW_BITS
-        for lines in features.T * np.intp(cells.shape[1]):
-            own = starts + cells.take(lines.take(slots, mode="wrap") + rows, mode="wrap")
-            marked = np.bincount(own, amounts, len(features) * 2 * self.n_bins).astype(np.int64)
-            payers, defaulters = marked.reshape(-1, 2, self.n_bins).swapaxes(0, 1)
-            yield payers & (2**_DRAW_BITS - 1), defaulters & (2**_DRAW_BITS - 1), (payers + defaulters) >> _DRAW_BITS
-
     def choose(self, histograms: np.ndarray) -> np.ndarray:
-        nodes = np.arange(len(self.asked))
-        yes = histograms.cumsum(axis=3).reshape(N_SUMS, len(nodes), -1)
-        sums = yes[:, :, -1:]
-        no = sums - yes
-        weights = np.where(np.isnan(self.weights[:, None]), _balancing_weight(sums), self.weights[:, None])
-
-        gains = _impurity(sums, weights) - _impurity(yes, weights) - _impurity(no, weights)
+        """Deep nodes fill few of their cells, so only the cuts after filled ones are tried."""
+        first_cells, n_places = self._first_cells.ravel(), self.features.shape[1]
+        is_tried = histograms[ROWS] > 0
+        is_tried[first_cells] = True
+        filled = np.flatnonzero(is_tried)
+        starts = np.searchsorted(filled, first_cells)
+        running = histograms.take(filled, axis=1, mode="wrap").cumsum(axis=1)
+        before = running[:, starts] - histograms[:, first_cells]
+        yes = running - before.repeat(np.diff(starts, append=len(filled)), axis=1)
+
+        node_starts = starts[::n_places]
+        sizes = np.diff(node_starts, append=len(filled))
+        sums = yes[:, node_starts + sizes - 1]
+        no = sums.repeat(sizes, axis=1) - yes
+        weights = np.where(np.isnan(self.weights), _balancing_weight(sums), self.weights)
+        spread = weights.repeat(sizes)
+        gains = _impurity(sums, weights).repeat(sizes) - _impurity(yes, spread) - _impurity(no, spread)
         gains *= np.minimum(yes[ROWS], no[ROWS]) >= self.min_leaf_rows
-        best = gains.argmax(axis=1)
-
-        splits = np.zeros(len(nodes), SPLIT)
-        splits["gain"] = gains[nodes, best]
-        splits["feature"] = np.where(splits["gain"] > _MIN_GAIN, self.features[nodes, best // self.n_bins], LEAF)
-        splits["cut"] = best % self.n_bins + 1
-        splits["sums"], splits["yes_sums"] = sums[:, :, 0].T, yes[:, nodes, best].T
+        highest = np.flatnonzero(gains == np.maximum.reduceat(gains, node_starts).repeat(sizes))
+        best = highest[np.searchsorted(highest, node_starts)]
+        place = np.searchsorted(starts, best, side="right") - 1
+
+        splits = np.zeros(len(best), SPLIT)
+        splits["gain"] = gains[best]
+        splits["feature"] = np.where(splits["gain"] > _MIN_GAIN, self.features.ravel()[place], LEAF)
+        splits["cut"] = filled[best] - first_cells[place] + 1
+        splits["sums"], splits["yes_sums"] = sums.T, yes[:, best].T
         return splits
 
 
@@ -161,9 +172,9 @@ class ForestLearner(Learner):
     def __init__(self, settings: Forest, sample: DescribedSample):
         super().__init__(sample)
         self.settings = settings
-        self.grove.plant(settings.n_trees)
-        self._random = np.random.default_rng([settings.seed, settings.first_tree])
-        self._tree_seeds = self._random.integers(2**32, size=settings.n_trees, dtype=np.uint32)
+        (keys,) = derived_keys(np.array([settings.seed], np.uint64), settings.first_tree + settings.n_trees)
+        self.grove = Grove(keys[settings.first_tree :])
+        self._tree_seeds = keys[settings.first_tree :].astype(np.uint32)
         self._asked = np.empty(0, np.intp)
 
     def ask(self) -> ClassQuestion | None:
@@ -171,19 +182,19 @@ class ForestLearner(Learner):
         waiting = np.flatnonzero(nodes["is_open"])
         if not len(waiting):
             return None
-        # Level by level, so that a forest cut back to a depth equals the forest grown to that depth.
-        asked = waiting[nodes["depth"][waiting] == nodes["depth"][waiting[0]]][:_MAX_NODES_PER_PASS]
+        asked = waiting[:_MAX_NODES_PER_PASS]
         self._asked = asked[np.argsort(nodes["tree"][asked], kind="stable")]
         trees = nodes["tree"][self._asked]
 
         n_features = len(self.sample.cuts)
         features = np.tile(np.arange(n_features, dtype=np.int8), (len(asked), 1))
         if self.settings.randomised:
-            features = self._random.permuted(features, axis=1)[:, : math.ceil(math.sqrt(n_features))]
+            shuffled = derived_keys(~nodes["key"][self._asked], n_features).argsort(axis=1)
+            features = shuffled[:, : math.ceil(math.sqrt(n_features))].astype(np.int8)
         return ClassQuestion(
             min_leaf_rows=self.settings.min_leaf_rows,
-            n_bins=int(self.sample.bin_counts.max()),
-            trees=replace(self.grove.routes(), value=None),
+            bin_counts=self.sample.bin_counts,
+            trees=self.grove.routes(),
             tree_seeds=self._tree_seeds if self.settings.randomised else None,
             asked=self._asked,
             asked_trees=trees,

@@ -1,4 +1,4 @@
-"""Training rows as a DataFrame of *blocks*: bounded groups of rows, binned to one byte per feature.
+"""Training rows as *blocks*: bounded groups of rows, binned to one byte per feature.
 
 The work of a pass is divided two ways. Rows are hashed into blocks and blocks into *shards*; learners are dealt into
 *lanes*. A partition holds one shard for one lane. One model thus spreads its rows over all cores, a grid of models
@@ -8,17 +8,19 @@ spreads its models too, and more data means more blocks, never larger ones.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from loanscope.functions.vectors import as_matrix
 from loanscope.schema import CLIENT, LABEL
+from loanscope.session import checkpointed, ship_library
+from loanscope.training.histograms import BinIndex
 from loanscope.training.samples import DescribedSample, feature_rows
 
 # Sending and adding one shard's histograms takes about as long as counting this many rows.
@@ -32,20 +34,6 @@ MAX_BLOCK_ROWS = 60_000
 # Hashing may overfill a block a little. Beyond this size, up to which the learners' sums are exact, it is cut in two.
 _EXACT_SUM_ROWS = 2**16 - 1
 
-_ARROW_SCHEMA = pa.schema(
-    {
-        "sample": pa.int32(),
-        "shard": pa.int32(),
-        "lane": pa.int32(),
-        "keys": pa.binary(),
-        "labels": pa.binary(),
-        "bins": pa.binary(),
-        "margin_owners": pa.list_(pa.int32()),
-        "margins": pa.binary(),
-    }
-)
-BLOCK_SCHEMA = from_arrow_schema(_ARROW_SCHEMA)
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -79,7 +67,8 @@ class Block:
     keys: np.ndarray
     labels: np.ndarray
     bins: np.ndarray
-    margins: dict[int, np.ndarray]
+    index: BinIndex
+    margins: dict[int, np.ndarray] = field(default_factory=dict)
 
     def __len__(self) -> int:
         return len(self.labels)
@@ -92,55 +81,47 @@ class Block:
         mixed = (self.keys ^ tree_seed) * (tree_seed | np.uint32(1))
         return (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x9E3779B1)
 
-    def as_batch(self) -> pa.RecordBatch:
-        record = {
-            **{name: getattr(self, name) for name in ("sample", "shard", "lane")},
-            **{name: getattr(self, name).tobytes() for name in ("keys", "labels", "bins")},
-            "margin_owners": list(self.margins),
-            "margins": b"".join(margins.tobytes() for margins in self.margins.values()),
-        }
-        return pa.RecordBatch.from_pylist([record], _ARROW_SCHEMA)
-
-
-def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    for batch in batches:
-        for record in batch.to_pylist():
-            n_rows = len(record["labels"])
-            margins = np.frombuffer(record["margins"]).reshape(-1, n_rows)
-            yield Block(
-                sample=record["sample"],
-                shard=record["shard"],
-                lane=record["lane"],
-                keys=np.frombuffer(record["keys"], np.uint32),
-                labels=np.frombuffer(record["labels"], np.uint8),
-                bins=np.frombuffer(record["bins"], np.uint8).reshape(-1, n_rows),
-                margins=dict(zip(record["margin_owners"], margins, strict=True)),
-            )
-
-
-def pack_blocks(
-    rows: DataFrame, samples: Sequence[DescribedSample], lanes: Sequence[Sequence[int]], layout: Layout
-) -> DataFrame:
-    """Bin the rows of the ``samples`` and give a copy of each block to the ``lanes`` that use its sample."""
-    cuts = [sample.cuts for sample in samples]
-
-    def pack(key: tuple, group: pa.Table) -> pa.Table:
-        sample, number = (part.as_py() for part in key)
-        features = zip(cuts[sample], as_matrix(group["features"], len(cuts[sample])), strict=True)
-        bins = np.array([np.searchsorted(own, values, side="right") for own, values in features], np.uint8)
-        keys, labels = group["key"].to_numpy().astype(np.uint32), group[LABEL].to_numpy().astype(np.uint8)
-        parts = (slice(start, start + _EXACT_SUM_ROWS) for start in range(0, len(keys), _EXACT_SUM_ROWS))
-        blocks = (Block(sample, number % layout.n_shards, 0, keys[p], labels[p], bins[:, p], {}) for p in parts)
-        return pa.Table.from_batches([block.as_batch() for block in blocks])
-
-    lanes_of_sample = ", ".join(f"array({', '.join(map(str, own))})" for own in lanes)
-    return (
-        feature_rows(rows, samples)
-        .selectExpr("*", f"pmod(hash({CLIENT}), {layout.n_blocks}) AS block", f"xxhash64({CLIENT}) AS key")
-        .drop(CLIENT)
-        .repartition(layout.n_partitions, "sample", "block")
-        .groupBy("sample", "block")
-        .applyInArrow(pack, BLOCK_SCHEMA)
-        .withColumn("lane", F.expr(f"explode(array({lanes_of_sample})[sample])"))
-        .repartitionById(layout.n_partitions, F.expr(f"shard * {layout.n_lanes} + lane"))
-    )
+
+class PackedRows:
+    """The rows of some samples, binned and checkpointed once for any number of fits."""
+
+    def __init__(self, rows: DataFrame, samples: Sequence[DescribedSample], layout: Layout):
+        self.samples, self.layout = list(samples), layout
+        cuts = [sample.cuts for sample in samples]
+
+        def pack(key: tuple, group: pa.Table) -> pa.Table:
+            sample, number = (part.as_py() for part in key)
+            features = zip(cuts[sample], as_matrix(group["features"], len(cuts[sample])), strict=True)
+            columns = {
+                "keys": group["key"].to_numpy().astype(np.uint32),
+                "labels": group[LABEL].to_numpy().astype(np.uint8),
+                "bins": np.array([np.searchsorted(own, values, side="right") for own, values in features], np.uint8),
+            }
+            home = {"sample": sample, "shard": number % layout.n_shards}
+            parts = (slice(start, start + _EXACT_SUM_ROWS) for start in range(0, len(group), _EXACT_SUM_ROWS))
+            blocks = [home | {name: values[..., part].tobytes() for name, values in columns.items()} for part in parts]
+            return pa.Table.from_pylist(blocks)
+
+        ship_library(rows.sparkSession)
+        self._blocks = checkpointed(
+            feature_rows(rows, samples)
+            .selectExpr("*", f"pmod(hash({CLIENT}), {layout.n_blocks}) AS block", f"xxhash64({CLIENT}) AS key")
+            .drop(CLIENT)
+            .repartition(layout.n_partitions, "sample", "block")
+            .groupBy("sample", "block")
+            .applyInArrow(pack, "sample long, shard long, keys binary, labels binary, bins binary")
+        )
+
+    def deal(self, lanes: Sequence[Sequence[int]]) -> RDD[Block]:
+        """A copy of each block for each of the ``lanes`` that use its sample."""
+        bin_counts = [sample.bin_counts for sample in self.samples]
+
+        def unpack(row: Row) -> Block:
+            keys, labels = np.frombuffer(row["keys"], np.uint32), np.frombuffer(row.labels, np.uint8)
+            bins = np.frombuffer(row.bins, np.uint8).reshape(-1, len(labels))
+            return Block(row.sample, row.shard, row.lane, keys, labels, bins, BinIndex(bins, bin_counts[row.sample]))
+
+        lanes_of_sample = ", ".join(f"array({', '.join(map(str, own))})" for own in lanes)
+        partition = F.expr(f"int(shard * {self.layout.n_lanes} + lane)")
+        copies = self._blocks.withColumn("lane", F.expr(f"explode(array({lanes_of_sample})[sample])"))
+        return copies.repartitionById(self.layout.n_partitions, partition).rdd.map(unpack)

@@ -17,6 +17,7 @@ _NODE = np.dtype(
     [
         ("tree", "i4"),
         ("depth", "i4"),
+        ("key", "u8"),
         ("is_open", "?"),
         ("feature", "i1"),
         ("cut", "u1"),
@@ -30,22 +31,20 @@ _NODE = np.dtype(
 
 
 class Grove:
-    """All nodes of one learner's trees. A node ``is_open`` while it is a leaf that may yet be split."""
+    """All nodes of some trees. A node ``is_open`` while it is a leaf that may yet be split.
 
-    def __init__(self):
-        self.roots = np.empty(0, np.int32)
+    Its ``key`` is a random number that depends only on the key of its tree and the way down from the root.
+    """
+
+    def __init__(self, tree_keys: np.ndarray):
         self._buffer = np.zeros(1024, _NODE)
         self._size = 0
+        self.roots = self._append(np.arange(len(tree_keys)), 0, tree_keys)
 
     @property
     def nodes(self) -> np.ndarray:
         return self._buffer[: self._size]
 
-    def plant(self, n_trees: int) -> None:
-        """Start ``n_trees`` more trees, each as one open node."""
-        roots = self._append(np.arange(len(self.roots), len(self.roots) + n_trees), depth=0)
-        self.roots = np.concatenate([self.roots, roots])
-
     def split(self, asked: np.ndarray, splits: np.ndarray) -> np.ndarray:
         """Close the ``asked`` nodes, give open children to those that have a split, and return the children."""
         for field in ("feature", "cut", "gain", "sums"):
@@ -55,28 +54,42 @@ class Grove:
         has_split = splits["feature"] != LEAF
         parents, splits = asked[has_split], splits[has_split]
         trees, depths = self.nodes["tree"][parents], self.nodes["depth"][parents] + 1
-        yes, no = self._append(trees, depths), self._append(trees, depths)
+        yes, no = (self._append(trees, depths, keys) for keys in derived_keys(self.nodes["key"][parents], 2).T)
         nodes = self.nodes
         nodes["yes"][parents], nodes["no"][parents] = yes, no
         nodes["sums"][yes], nodes["sums"][no] = splits["yes_sums"], splits["sums"] - splits["yes_sums"]
         return np.concatenate([yes, no])
 
-    def routes(self, first_tree: int = 0) -> Trees:
-        """The trees from ``first_tree`` on, for binned rows. Node numbers count from that tree's root."""
-        start = self.roots[first_tree]
-        nodes = self.nodes[start:]
-        feature, cut, value = (np.ascontiguousarray(nodes[field]) for field in ("feature", "cut", "value"))
-        return Trees(self.roots[first_tree:] - start, feature, cut, nodes["yes"] - start, nodes["no"] - start, value)
+    def routes(self) -> Trees:
+        """The trees so far, for binned rows."""
+        return Trees(self.roots, *(self.nodes[field].copy() for field in ("feature", "cut", "yes", "no")))
 
-    def _append(self, trees: np.ndarray, depth: np.ndarray | int) -> np.ndarray:
+    def _append(self, trees: np.ndarray, depth: np.ndarray | int, keys: np.ndarray) -> np.ndarray:
         start, self._size = self._size, self._size + len(trees)
         if self._size > len(self._buffer):
             self._buffer = np.concatenate([self._buffer, np.zeros(self._size, _NODE)])
         added = self._buffer[start : self._size]
-        added["tree"], added["depth"], added["is_open"], added["feature"] = trees, depth, True, LEAF
+        added["tree"], added["depth"], added["key"] = trees, depth, keys
+        added["is_open"], added["feature"] = True, LEAF
         return np.arange(start, self._size, dtype=np.int32)
 
 
+def derived_keys(keys: np.ndarray, n: int) -> np.ndarray:
+    """``n`` further random numbers for each of ``keys``, by the SplitMix64 generator."""
+    mixed = keys[:, None] + np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ mixed >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ mixed >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ mixed >> np.uint64(31)
+
+
+def cut_values(feature: np.ndarray, bins: np.ndarray, cuts: Sequence[np.ndarray]) -> np.ndarray:
+    """The feature value at which each node's bin begins; 0 for leaves."""
+    values = np.zeros(len(feature))
+    for number, own in enumerate(cuts):
+        values[feature == number] = own[bins[feature == number] - 1]
+    return values
+
+
 def harvest(groves: Sequence[Grove], cuts: Sequence[np.ndarray], covers: Sequence[np.ndarray]) -> Trees:
     """The trees of all ``groves`` as one ensemble over feature values, given the cover of each grove's nodes."""
     sizes = [len(grove.nodes) for grove in groves]
@@ -85,14 +98,10 @@ def harvest(groves: Sequence[Grove], cuts: Sequence[np.ndarray], covers: Sequenc
     def joined(field: str) -> np.ndarray:
         return np.concatenate([grove.nodes[field] for grove in groves])
 
-    feature, bins = joined("feature"), joined("cut")
-    cut = np.zeros(len(feature))
-    for number, own in enumerate(cuts):
-        cut[feature == number] = own[bins[feature == number] - 1]
     return Trees(
         roots=np.concatenate([grove.roots + start for grove, start in zip(groves, starts, strict=True)]),
-        feature=feature,
-        cut=cut,
+        feature=joined("feature"),
+        cut=cut_values(joined("feature"), joined("cut"), cuts),
         yes=joined("yes") + starts.repeat(sizes),
         no=joined("no") + starts.repeat(sizes),
         value=joined("value"),

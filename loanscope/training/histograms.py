@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from loanscope.training.blocks import Block
-
 _ROWS_PER_JOINT_CELL = 24
 _ROWS_AT_ONCE = 8192
 
@@ -17,7 +14,6 @@ class BinIndex:
     """A block's bins, arranged so that a row adds to few cells.
 
     Flags and small counts occur in few combinations, so such features share one cell per combination in the block.
-    ``by_bin`` turns sums by cell back into sums by the bins of all features side by side.
     """
 
     def __init__(self, bins: np.ndarray, bin_counts: np.ndarray):
@@ -26,50 +22,36 @@ class BinIndex:
         for codes, features, combinations in _bundle(bins, bin_counts):
             cells = slice(self._n_cells, self._n_cells + len(combinations))
             own_bins, places = np.unique(combinations + first_bins[features], return_inverse=True)
-            membership = np.zeros((len(combinations), len(own_bins)))
+            membership = np.zeros((len(combinations), len(own_bins)), np.uint8)
             np.put_along_axis(membership, places, 1, axis=1)
             self._bundles.append((cells, membership if len(features) > 1 else None))
             self._n_cells = cells.stop
             lines.append(codes + cells.start)
             present.extend(own_bins)
-        self._cells = np.stack(lines)
+        self._cells = np.stack(lines).astype(np.min_scalar_type(self._n_cells))
         # Bins that the block lacks are read from one more place, which holds zero.
         self._place_of_bin = np.full(bin_counts.sum(), len(present))
         self._place_of_bin[present] = np.arange(len(present))
 
-    def sums(self, amounts: np.ndarray, rows: np.ndarray, slots: np.ndarray, n_slots: int) -> np.ndarray:
-        """Each line of ``amounts`` summed over ``rows``, by their slot and by cell."""
+    def sums(self, amounts: Sequence[np.ndarray], rows: np.ndarray, slots: np.ndarray, n_slots: int) -> np.ndarray:
+        """Each of the ``amounts`` of some ``rows`` summed by their slot, and by the bins of all features side by side."""
         totals = np.zeros((len(amounts), n_slots * self._n_cells))
         for start in range(0, len(rows), _ROWS_AT_ONCE):
-            part = rows[start : start + _ROWS_AT_ONCE]
-            cells = self._cells.take(part, axis=1, mode="wrap")
-            cells += slots.take(part, mode="wrap") * np.intp(self._n_cells)
+            part = slice(start, start + _ROWS_AT_ONCE)
+            cells = self._cells.take(rows[part], axis=1, mode="wrap") + slots[part] * np.intp(self._n_cells)
             weights = np.empty(cells.shape)
             for total, amount in zip(totals, amounts, strict=True):
-                weights[:] = amount.take(part, mode="wrap")
+                weights[:] = amount[part]
                 total += np.bincount(cells.ravel(), weights.ravel(), len(total))
-        return totals.reshape(len(amounts), n_slots, self._n_cells)
-
-    def sums_of_all(self, amounts: np.ndarray, slots: np.ndarray, n_slots: int, whole: np.ndarray) -> np.ndarray:
-        """The ``sums`` of all rows. The fullest slot is not counted: it is what the others leave of the ``whole``."""
-        fullest = int(np.bincount(slots[::16]).argmax())
-        totals = self.sums(amounts, np.flatnonzero(slots != fullest), slots, n_slots)
-        totals[:, fullest] = whole[:, 0] - totals.sum(axis=1)
-        return totals
+        return self._by_bin(totals.reshape(-1, self._n_cells)).reshape(len(amounts), n_slots, -1)
 
-    def by_bin(self, by_cell: np.ndarray) -> np.ndarray:
+    def _by_bin(self, by_cell: np.ndarray) -> np.ndarray:
         parts = [
-            by_cell[..., cells] if membership is None else by_cell[..., cells] @ membership
+            by_cell[:, cells] if membership is None else by_cell[:, cells] @ membership
             for cells, membership in self._bundles
         ]
-        side_by_side = np.concatenate([*parts, np.zeros_like(by_cell[..., :1])], axis=-1)
-        return side_by_side.take(self._place_of_bin, axis=-1, mode="wrap")
-
-
-@lru_cache(maxsize=1)
-def bin_index(block: Block, bin_counts: tuple[int, ...]) -> BinIndex:
-    """The index of a block, which all learners that count it in a row share."""
-    return BinIndex(block.bins, np.array(bin_counts))
+        side_by_side = np.concatenate([*parts, np.zeros((len(by_cell), 1))], axis=1)
+        return side_by_side.take(self._place_of_bin, axis=1, mode="wrap")
 
 
 def _bundle(bins: np.ndarray, bin_counts: np.ndarray) -> Iterator[tuple[np.ndarray, list[int], np.ndarray]]:

@@ -4,15 +4,57 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
-from loanscope.models.trees import Trees
 from loanscope.training.blocks import Block
-from loanscope.training.grove import Grove
 from loanscope.training.samples import DescribedSample
 
 
+class BinnedTree(NamedTuple):
+    """A small tree over bins, cheap to send. It starts as leaf 0.
+
+    Split i moves the rows of ``leaves[i]`` whose bin of ``features[i]`` is ``cuts[i]`` or more to the new leaf i + 1.
+    """
+
+    leaves: list[int]
+    features: list[int]
+    cuts: list[int]
+    values: list[float]
+
+    @classmethod
+    def root(cls) -> BinnedTree:
+        return cls([], [], [], [])
+
+    def split(self, leaf: int, feature: int, cut: int) -> int:
+        """Add a split and return the new leaf."""
+        self.leaves.append(leaf)
+        self.features.append(feature)
+        self.cuts.append(cut)
+        return len(self.cuts)
+
+    def place_among(self, leaves: list[int] | slice, bins: np.ndarray) -> np.ndarray:
+        """For each row the place of its leaf among ``leaves``, from 1, or else 0."""
+        members = np.ones((len(self.cuts) + 1, bins.shape[1]), bool)
+        np.greater_equal(bins[self.features], np.array(self.cuts, np.uint8)[:, None], out=members[1:])
+        lines = list(members)
+        for leaf, moved in zip(self.leaves, lines[1:], strict=True):
+            moved &= lines[leaf]
+            lines[leaf] ^= moved
+        chosen = members[leaves].view(np.uint8)
+        places = np.arange(1, len(chosen) + 1, dtype=np.min_scalar_type(len(chosen)))
+        return np.bitwise_or.reduce(chosen * places[:, None])
+
+
+def add_leaf_values(trees: Sequence[BinnedTree], bins: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """``margins`` plus the leaf values of each row, added tree by tree so that storing them never changes a sum."""
+    for tree in trees:
+        margins = margins + np.array(tree.values).take(tree.place_among(slice(1, None), bins), mode="wrap")
+    return margins
+
+
 class Question(ABC):
     """What a learner needs to know about its open nodes. It is sent to the tasks."""
 
@@ -39,7 +81,6 @@ class Learner(ABC):
 
     def __init__(self, sample: DescribedSample):
         self.sample = sample
-        self.grove = Grove()
 
     @abstractmethod
     def ask(self) -> Question | None:
@@ -49,10 +90,6 @@ class Learner(ABC):
     def accept(self, splits: np.ndarray) -> None:
         """Take the answer to the last question."""
 
-    def n_unstored(self) -> int:
-        """How many finished trees further growth builds on that the margins in the blocks do not include yet."""
-        return 0
-
-    def take_unstored(self) -> Trees:
-        """Those trees, which count as stored from now on."""
-        return self.grove.routes().subset(slice(0))
+    def take_unstored(self) -> list[BinnedTree]:
+        """The finished trees that further growth builds on and the blocks' margins lack; they then count as stored."""
+        return []

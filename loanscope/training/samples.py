@@ -20,14 +20,17 @@ from loanscope.operators.quantiles import Cells, medians, value_cells
 from loanscope.schema import CLIENT, LABEL
 from loanscope.session import task_slots
 
-MAX_BINS = 64
+MAX_BINS = 256
 
 _MAX_FEATURES = 128
 
 
 @dataclass(frozen=True)
 class Sample:
-    """The rows that meet the SQL condition ``where``, and how a median income becomes their preparation."""
+    """The rows that meet the SQL condition ``where``, and how a median income becomes their preparation.
+
+    A preparation without fill values gets the medians of these rows.
+    """
 
     where: str = "true"
     prepare: Callable[[float | None], Preparation] = Preparation
@@ -75,7 +78,8 @@ def describe_samples(rows: DataFrame, samples: Sequence[Sample], max_bins: int =
 
     def completed(number: int, sample: DescribedSample) -> DescribedSample:
         own = [number * _MAX_FEATURES + place for place in range(len(sample.preparation.feature_sql()))]
-        preparation = replace(sample.preparation, fill_values=tuple(middles.get(series) for series in own))
+        fill_values = sample.preparation.fill_values or tuple(middles.get(series) for series in own)
+        preparation = replace(sample.preparation, fill_values=fill_values)
         cuts = [bin_cuts(cells[series], max_bins) if series in cells else np.empty(0) for series in own]
         return replace(sample, preparation=preparation, cuts=cuts)
 

@@ -1,6 +1,7 @@
 """The learners against textbook versions, and their independence of how the work is divided."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from loanscope.models.store import fingerprint
 from loanscope.models.trees import LEAF
 from loanscope.operators.split import positive_weight
 from loanscope.schema import CLIENT, LABEL
-from loanscope.session import checkpointed
+from loanscope.session import checkpointed, work_area
 from loanscope.sources.tables import read_table
 from loanscope.training import passes
 from loanscope.training.bagging import BALANCED_PER_TREE
@@ -23,7 +24,7 @@ from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.tables import applicant, frame
 
-TEXTBOOK = Boosting(n_trees=4, max_depth=3, learning_rate=0.3, feature_share=1, l1=2.0, l2=3.0, cohort_step=None)
+TEXTBOOK = Boosting(n_trees=4, max_depth=3, learning_rate=0.3, feature_share=1, l1=2.0, l2=3.0)
 
 
 @pytest.fixture(scope="module")
@@ -56,12 +57,19 @@ def test_sequential_boosting_equals_the_textbook(coarse_rows, limits):
     assert found == pytest.approx(brute_force.boosted_margins(x, y, settings, weight), abs=1e-5)
 
 
-def test_overlapping_trees_stay_close_to_the_textbook(coarse_rows):
-    settings = replace(TEXTBOOK, n_trees=150, learning_rate=0.03, min_leaf_mass=25, cohort_step=BOOSTED.cohort_step)
+@pytest.mark.parametrize("usual", [BOOSTED, LEAFWISE])
+def test_every_tree_of_the_usual_settings_sees_all_earlier_ones(coarse_rows, usual):
+    settings = replace(usual, n_trees=40, row_share=1, feature_share=1)
     x, y, found = as_arrays(coarse_rows, *fit_models(coarse_rows, [Fit("boosted", settings)]))
-    expected = brute_force.boosted_margins(x, y, settings, positive_weight(int((y == 0).sum()), int(y.sum())))
-    assert np.abs(1 / (1 + np.exp(-found)) - 1 / (1 + np.exp(-expected))).mean() < 0.02
-    assert brute_force.auc(y, found) == pytest.approx(brute_force.auc(y, expected), abs=0.003)
+    weight = positive_weight(int((y == 0).sum()), int(y.sum()))
+    assert found == pytest.approx(brute_force.boosted_margins(x, y, settings, weight), abs=1e-5)
+
+
+def test_superseded_checkpoints_are_removed(spark, coarse_rows, monkeypatch):
+    monkeypatch.setattr(passes, "PASSES_PER_CHECKPOINT", 1)
+    before = set(Path(work_area(spark).path).glob("*/rdd-*"))
+    fit_models(coarse_rows, [Fit("boosted", TEXTBOOK)])
+    assert len(set(Path(work_area(spark).path).glob("*/rdd-*")) - before) <= 1
 
 
 def test_the_binned_tree_equals_the_exact_one_where_bins_lose_nothing(coarse_rows):
@@ -88,8 +96,7 @@ def test_models_are_identical_for_every_layout_and_way_of_adding_up(spark, awkwa
     monkeypatch.setattr(passes, "MAX_FETCHED_BYTES", 0)
     monkeypatch.setattr(passes, "MAX_TASK_BYTES", 500_000)
     monkeypatch.setattr(passes, "FAN_IN", 2)
-    monkeypatch.setattr(passes, "MIN_PASSES_BETWEEN_CHECKPOINTS", 2)
-    monkeypatch.setattr(passes, "REPLAY_BUDGET", 0)
+    monkeypatch.setattr(passes, "PASSES_PER_CHECKPOINT", 3)
     assert fingerprints(rows, Layout(n_blocks=5, n_shards=5, n_lanes=1)) == expected
 
 
@@ -105,7 +112,7 @@ def test_forests_scored_in_waves_equal_those_scored_whole(coarse_rows):
     train = coarse_rows.selectExpr("*", f"int({CLIENT} % 5) AS fold")
     forest = replace(FOREST, n_trees=25, min_leaf_rows=100)
     settings = {"prior": PRIOR, "shallow": replace(forest, max_depth=2), "deep": replace(forest, max_depth=None)}
-    in_waves = cross_validated_scores(train, settings, nodes_per_wave=1900)
+    in_waves = cross_validated_scores(train, settings, nodes_at_once=500)
     assert_same_rows(in_waves, cross_validated_scores(train, settings))
 
 

@@ -37,8 +37,8 @@ def test_saved_models_score_as_before(spark, awkward_dir, tmp_path):
 
 
 def test_a_model_too_large_to_broadcast_is_refused(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(risk_model, "MAX_NODES", 100)
-    with pytest.raises(ValueError, match="exceed the limit"):
+    monkeypatch.setattr(risk_model, "MAX_SENT_NODES", 100)
+    with pytest.raises(ValueError, match="too many to send at once"):
         score(read_table(spark, small_dir, "applicants"), load_production_model(spark, small_dir))
 
 
