@@ -2,60 +2,103 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanscope.sources.files import Location
-from loanscope.sources.outputs import OutputFolder, Versions
+from loanscope.sources.outputs import OutputFolder
+from loanscope.sources.versions import Versions, is_finished, save_finished
 
 _CHANGES = "-changes"
+_SINCE = "-since-"
+
+
+@dataclass(frozen=True)
+class _Layer:
+    """A finished version, which stands for all versions from number ``since`` up to itself."""
+
+    location: Location
+    since: int
+
+    @cached_property
+    def size(self) -> int:
+        return self.location.size()
 
 
 class KeyedTable:
     """A full version followed by versions that hold changed rows only; for each key the newest row counts.
 
-    An upsert writes only the rows it is given, is invisible until it has finished, and can be repeated safely. Every
-    ``check_every`` upserts, a new full version is written if the changes have reached a tenth of the last one. That
-    keeps reads short without rewriting a large table often. Keys must not be null; use one writer at a time.
+    An upsert writes only the rows it is given, is invisible until it has finished, and can be repeated safely. When
+    ``max_layers`` versions of changes have gathered, the newest of them are merged into one or, once they have reached
+    a tenth of the full version, into a new full version. So neither reads nor upserts slow down with the table's age.
+
+    The folder is listed once, when the table is opened. Keys must not be null; use one writer at a time.
     """
 
-    def __init__(self, folder: OutputFolder, name: str, keys: list[str], check_every: int = 24):
+    def __init__(self, folder: OutputFolder, name: str, keys: list[str], max_layers: int = 24):
         self.spark = folder.spark
         self.keys = keys
-        self.check_every = check_every
+        self.max_layers = max(max_layers, 2)
         self._versions = Versions(folder.location / name)
+        started = self._versions.started()
+        self._last_number = max(started, default=0)
+        self._layers: list[_Layer] = []
+        for number, version in started.items():
+            if (not self._layers or number < self._layers[0].since) and is_finished(version):
+                since = int(version.name.partition(_SINCE)[2] or number) if _CHANGES in version.name else 0
+                self._layers.insert(0, _Layer(version, since))
 
     def exists(self) -> bool:
-        return self._versions.newest() is not None
+        return bool(self._layers)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        full, changes = self._layers()
-        if full is None:
+        if not self._layers:
             raise FileNotFoundError(f"{self._versions.location} has not been written yet")
-        rows = self.spark.read.parquet(full.path)
+        full, *changes = self._layers
+        rows = self.spark.read.parquet(full.location.path)
         if not changes:
             return rows
-        changed = self.spark.read.schema(rows.schema).parquet(*(version.path for version in changes))
-        version = F.regexp_extract("_metadata.file_path", rf"/v(\d+){_CHANGES}/[^/]+$", 1).cast("bigint")
-        newest = changed.groupBy(*self.keys).agg(F.max_by(F.struct(*rows.columns), version).alias("row"))
-        untouched = rows.join(changed.select(*self.keys), self.keys, "left_anti")
-        return newest.select("row.*").unionByName(untouched)
+        newest = self._newest_rows(changes).to(rows.schema)
+        return newest.unionByName(rows.join(newest.select(*self.keys), self.keys, "left_anti"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, at most one per key, replacing any that have their keys."""
-        full, changes = self._layers()
-        if full is None:
-            self._versions.add(rows.write.format("parquet"))
+        self._replace_layers(len(self._layers), rows)
+        if len(self._layers) <= self.max_layers:
+            return
+        sizes = [layer.size for layer in self._layers]
+        if 10 * sum(sizes[1:]) >= sizes[0]:
+            self._replace_layers(0, self.read())
             return
-        changes.append(self._versions.add(rows.write.format("parquet"), _CHANGES))
-        if len(changes) % self.check_every == 0 and 10 * sum(version.size() for version in changes) >= full.size():
-            self._versions.add(self.read().write.format("parquet"))
-
-    def _layers(self) -> tuple[Location | None, list[Location]]:
-        changes = []
-        for version in self._versions.newest_first():
-            if not version.name.endswith(_CHANGES):
-                return version, changes
-            changes.append(version)
-        return None, changes
+        # A layer is rewritten only together with at least as many newer bytes, so a row is rewritten rarely.
+        small = (place for place in range(1, len(sizes) - 1) if sizes[place] <= sum(sizes[place + 1 :]))
+        first = next(small, len(sizes) - 2)
+        self._replace_layers(first, self._newest_rows(self._layers[first:]))
+
+    def expired(self) -> list[Location]:
+        """The versions that no read needs any more, which the owner of the storage may remove."""
+        live = {layer.location.name for layer in self._layers}
+        older = (version for number, version in self._versions.started().items() if number < self._last_number)
+        return [version for version in older if version.name not in live]
+
+    def _newest_rows(self, changes: list[_Layer]) -> DataFrame:
+        changed = self.spark.read.parquet(*(layer.location.path for layer in changes))
+        version = F.regexp_extract("_metadata.file_path", rf"/v(\d+){_CHANGES}[^/]*/[^/]+$", 1).cast("bigint")
+        newest = changed.groupBy(*self.keys).agg(F.max_by(F.struct(*changed.columns), version).alias("row"))
+        return newest.select("row.*")
+
+    def _replace_layers(self, first: int, rows: DataFrame) -> None:
+        """Write ``rows`` as the version that takes the place of the layers from ``first`` on."""
+        self._last_number += 1
+        if first == 0:
+            since, suffix = 0, ""
+        elif first == len(self._layers):
+            since, suffix = self._last_number, _CHANGES
+        else:
+            since, suffix = self._layers[first].since, f"{_CHANGES}{_SINCE}{self._layers[first].since}"
+        version = save_finished(rows.write.format("parquet"), self._versions.numbered(self._last_number, suffix))
+        self._layers[first:] = [_Layer(version, since)]

@@ -7,53 +7,20 @@ ever deleted: how long old versions are kept is for the owner of the storage to
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loanscope.session import concurrently, new_work_folder
 from loanscope.sources.files import Location
 from loanscope.sources.tables import computed
+from loanscope.sources.versions import MARK_FINISHED, Versions, mark_finished
 
 if TYPE_CHECKING:
     from pyspark.ml.util import MLWritable
 
-_FINISHED = "_SUCCESS"
-_MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_VERSION_NAME = re.compile(r"v(\d{6,})(-[a-z]+)?")
-
-
-class Versions:
-    """The numbered folders of one table or report."""
-
-    def __init__(self, location: Location):
-        self.location = location
-
-    def _started(self) -> dict[int, Location]:
-        matches = ((_VERSION_NAME.fullmatch(child.name), child) for child in self.location.children())
-        return {int(match[1]): child for match, child in matches if match}
-
-    def newest_first(self) -> Iterator[Location]:
-        """Iterate over the finished versions."""
-        started = self._started()
-        return (started[n] for n in sorted(started, reverse=True) if (started[n] / _FINISHED).exists())
-
-    def newest(self) -> Location | None:
-        return next(self.newest_first(), None)
-
-    def next(self, suffix: str = "") -> Location:
-        """A folder that no write, finished or not, has used."""
-        return self.location / f"v{max(self._started(), default=0) + 1:06d}{suffix}"
-
-    def add(self, writer: DataFrameWriter, suffix: str = "") -> Location:
-        """Save through ``writer`` as the next version."""
-        target = self.next(suffix)
-        writer.option(_MARK_FINISHED, True).save(target.path)
-        return target
-
 
 class OutputFolder:
     """The named tables and reports of one job."""
@@ -76,6 +43,16 @@ class OutputFolder:
             raise FileNotFoundError(f"{self.location} holds no finished {name}")
         return newest
 
+    def pin(self, name: str, value: str) -> None:
+        """Record what the work in this folder rests on; fail if an earlier run recorded something else."""
+        versions = Versions(self.location / name)
+        if (earlier := versions.newest()) is None:
+            target = versions.next()
+            (target / "value.txt").write_bytes(value.encode())
+            mark_finished(target)
+        elif (pinned := (earlier / "value.txt").read_bytes().decode()) != value:
+            raise ValueError(f"{self.location} was begun with the {name} {pinned}, not {value}; use a new folder")
+
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` as Parquet and return them as read from there."""
         target = Versions(self.location / name).add(rows.write.format("parquet").partitionBy(*partition_by))
@@ -85,8 +62,8 @@ class OutputFolder:
         """Write one Parquet table from ``parts`` that are made one after another. It counts once the last is in."""
         target = Versions(self.location / name).next()
         for rows in parts:
-            rows.write.mode("append").option(_MARK_FINISHED, False).parquet(target.path)
-        (target / _FINISHED).write_bytes(b"")
+            rows.write.mode("append").option(MARK_FINISHED, False).parquet(target.path)
+        mark_finished(target)
 
     def read_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current(name).path)
@@ -117,7 +94,7 @@ class OutputFolder:
         """Save a Spark ML model and return the folder to load it from."""
         target = Versions(self.location / name).next()
         model.save(target.path)
-        (target / _FINISHED).write_bytes(b"")
+        mark_finished(target)
         return target
 
     def write_json(self, name: str, records: DataFrame) -> DataFrame:

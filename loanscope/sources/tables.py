@@ -13,13 +13,16 @@ from pyspark.sql.types import StructType
 from loanscope.schema import INPUTS, TABLE_TYPES, ddl, require_columns
 from loanscope.session import task_slots
 from loanscope.sources.files import Location
+from loanscope.sources.versions import Versions
 
 MAX_SMALL_ROWS = 2_000_000
 SMALL_TABLE_BYTES = 64 << 20
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
-    return Location(spark, data_dir) / f"{name}.parquet"
+    """``<name>.parquet`` in the data folder or, failing that, the newest ``name`` that a job has written there."""
+    given = Location(spark, data_dir) / f"{name}.parquet"
+    return given if given.exists() else Versions(Location(spark, data_dir) / name).newest() or given
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,7 +45,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     # The list stays in the JVM, since a large table has millions of files.
     spark, files = rows.sparkSession, rows._jdf.inputFiles()
     sizes = (Location.of_uri(spark, file).size() for file in files)
-    is_small = len(files) < task_slots(spark) and sum(sizes) <= SMALL_TABLE_BYTES
+    is_small = 0 < len(files) < task_slots(spark) and sum(sizes) <= SMALL_TABLE_BYTES
     return rows.repartition(task_slots(spark), key) if is_small else rows
 
 

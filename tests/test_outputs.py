@@ -1,5 +1,6 @@
 import pytest
 
+from loanscope.sources.files import Location
 from loanscope.sources.keyed_table import KeyedTable
 from loanscope.sources.outputs import OutputFolder
 from loanscope.sources.tables import collect_small, small_table
@@ -45,7 +46,7 @@ def test_reports_keep_order_accents_separators_and_arrays(spark, tmp_path):
 
 
 def test_upserts_replace_by_key_through_repeats_failures_and_compaction(spark, tmp_path):
-    table = KeyedTable(OutputFolder(spark, tmp_path), "letters", ["key"], check_every=3)
+    table = KeyedTable(OutputFolder(spark, tmp_path), "letters", ["key"], max_layers=3)
     table.upsert(pairs(spark, a="1", b="1"))
     table.upsert(pairs(spark, b="2", c="2"))
     with pytest.raises(Exception, match="stopped"):
@@ -57,6 +58,25 @@ def test_upserts_replace_by_key_through_repeats_failures_and_compaction(spark, t
     assert len([version for version in (tmp_path / "letters").iterdir() if "changes" not in version.name]) == 2
 
 
+def test_upserts_and_reads_do_not_slow_down_with_age(spark, tmp_path, monkeypatch):
+    def opened():
+        return KeyedTable(OutputFolder(spark, tmp_path), "letters", ["key"], max_layers=4)
+
+    table, expected = opened(), {}
+    table.upsert(spark.range(1000, 30_000, 1, 1).selectExpr("id AS key", "sha1(string(id)) AS value"))
+    with monkeypatch.context() as patch:
+        patch.setattr(Location, "children", lambda folder: pytest.fail(f"{folder} was listed"))
+        for step in range(30):
+            change = {chr(ord("a") + step * step % 11): str(step)}
+            table.upsert(pairs(spark, **change))
+            expected |= change
+            assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 4
+    assert contents(opened().read().where("key < 1000")) == sorted(expected.items())
+    assert opened().read().count() == 29_000 + len(expected)
+    in_use = {path.split("/")[-2] for path in opened().read().inputFiles()}
+    assert {old.name for old in table.expired()} == {path.name for path in (tmp_path / "letters").iterdir()} - in_use
+
+
 def test_a_result_that_is_not_small_fails_instead_of_being_cut(spark):
     with pytest.raises(ValueError, match="at most 9 rows"):
         collect_small(spark.range(10), limit=9)
