@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 from loanscope.session import checkpointed
 
 MAX_BROADCAST_ROWS = 500_000
-MAX_HOT_KEYS = 1000
-HOT_KEY_SALTS = 512
+# The most rows of one key that go to one task. In a smaller table, a thousandth of the rows is the limit.
+MAX_KEY_ROWS = 1_000_000
+MAX_KEY_SHARE = 0.001
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` that hold more than a thousandth of the rows, and hence number under a thousand."""
-    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    return [found[key] for found in sizes.where(F.col("count") > max(rows.count() / MAX_HOT_KEYS, 1)).collect()]
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that have too many rows for one task, and the ``n_parts`` that they should be cut into."""
+    budget = max(min(rows.count() * MAX_KEY_SHARE, MAX_KEY_ROWS), 1)
+    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > budget)
+    return broadcast_if_small(sizes.select(key, F.ceil(F.col("count") / budget).alias("n_parts")))
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Checkpoint and count a narrow table, and mark it for broadcast only if it is small."""
+    lookup = checkpointed(lookup)
+    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
 
 
 def join_lookup(
@@ -30,7 +38,7 @@ def join_lookup(
     if lookup.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(lookup), key)
 
-    salts = F.when(F.col(key).isin(hot_keys(rows, key)), HOT_KEY_SALTS).otherwise(1)
-    salted_rows = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
-    salted_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(salted_lookup, [key, "salt"]).drop("salt")
+    hot, salts = hot_keys(rows, key), F.coalesce("n_parts", F.lit(1))
+    salted_rows = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
+    salted_lookup = lookup.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted_rows.join(salted_lookup, [key, "salt"]).drop("salt", "n_parts")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanscope.functions.validation import input_problems, is_valid
 from loanscope.operators.joins import hot_keys
-from loanscope.operators.running import RANGE, with_range
+from loanscope.operators.running import RANGE, in_ranges
 from loanscope.schema import CLIENT, INPUTS, REQUEST
 
 
@@ -37,10 +37,8 @@ def input_changes(requests: DataFrame) -> DataFrame:
     known = requests.where(f"{CLIENT} IS NOT NULL")
     submissions = known.selectExpr(CLIENT, REQUEST, "usuario", "unix_micros(submitted_at) AS micros", *INPUTS)
     hot_clients = hot_keys(submissions, CLIENT)
-    is_hot = F.col(CLIENT).isin(hot_clients)
-    sequences = submissions.where(~is_hot).withColumns({RANGE: F.lit(0), "is_carried": F.lit(False)})
-    if hot_clients:
-        sequences = sequences.unionByName(_in_periods(submissions.where(is_hot)))
+    whole = submissions.join(hot_clients, CLIENT, "left_anti").selectExpr("*", f"0 AS {RANGE}", "false AS is_carried")
+    sequences = whole.unionByName(_in_periods(submissions.join(hot_clients, CLIENT, "left_semi")))
 
     in_order = Window.partitionBy(CLIENT, RANGE).orderBy("micros", REQUEST)
     pairs = sequences.withColumn("previous", F.lag(F.struct(REQUEST, "micros", *INPUTS)).over(in_order))
@@ -63,8 +61,11 @@ def input_changes(requests: DataFrame) -> DataFrame:
 
 
 def _in_periods(submissions: DataFrame) -> DataFrame:
-    """Number periods of about equal traffic, and carry each client's last request of one into its next."""
-    ranged = with_range(submissions, "micros")
+    """Number periods of about equal traffic, and carry each client's last request of one into its next.
+
+    A period may end between two requests of the same instant.
+    """
+    ranged = in_ranges(distinct_requests(submissions), CLIENT, "micros", REQUEST)
     last = F.max_by(F.struct(*submissions.columns), F.struct("micros", REQUEST)).alias("last")
     next_period = F.lead(RANGE).over(Window.partitionBy(CLIENT).orderBy(RANGE))
     carried = (
@@ -74,4 +75,4 @@ def _in_periods(submissions: DataFrame) -> DataFrame:
         .where(f"{RANGE} IS NOT NULL")
         .selectExpr("last.*", RANGE, "true AS is_carried")
     )
-    return distinct_requests(ranged).withColumn("is_carried", F.lit(False)).unionByName(carried)
+    return ranged.withColumn("is_carried", F.lit(False)).unionByName(carried)

@@ -5,11 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanscope.operators.quantiles import order_statistics, value_table
-from loanscope.session import task_slots
+from loanscope.session import checkpointed, task_slots
 from loanscope.sources.tables import collect_small
 
 RANGE = "range_id"
@@ -24,9 +24,7 @@ def range_bounds(rows: DataFrame, column: str) -> list[float]:
 
     Like those of a range partitioner, they are read off a sample of bounded size.
     """
-    spark = rows.sparkSession
-    n_partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_slots(spark))
-    n_ranges = min(RANGES_PER_PARTITION * n_partitions, MAX_RANGES)
+    n_ranges = min(RANGES_PER_PARTITION * _n_partitions(rows), MAX_RANGES)
     values = rows.selectExpr(f"double({column}) AS value").where("value IS NOT NULL")
     fraction = min(n_ranges * _DRAWS_PER_RANGE / max(values.count(), 1), 1.0)
     drawn = sorted(collect_small(values.sample(fraction, seed=0))["value"].to_pylist())
@@ -48,6 +46,15 @@ def with_range(rows: DataFrame, column: str, bounds: Sequence[float] | None = No
     return ranged.withColumn(RANGE, F.expr(f"coalesce(int({RANGE}), 0)"))
 
 
+def in_ranges(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """Like ``with_range`` for any ``order``, so that later columns can divide the ties of earlier ones.
+
+    The rows are checkpointed, since Spark would draw other bounds each time that they are read.
+    """
+    ranged = rows.repartitionByRange(min(2 * _n_partitions(rows), MAX_RANGES), *order)
+    return checkpointed(ranged.withColumn(RANGE, F.spark_partition_id()))
+
+
 def running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """For each amount add ``<amount>_before``, its sum over the group's earlier rows, and ``<amount>_total``.
 
@@ -94,3 +101,7 @@ def take_largest(rows: DataFrame, n: int, value: str, tie_breaker: str) -> DataF
         ranked = running_sums(ranged, [value], [tie_breaker], ["tie"])
         tied = ranked.where(F.col("tie_before") < n - n_above).select(*rows.columns)
     return above.unionByName(tied)
+
+
+def _n_partitions(rows: DataFrame) -> int:
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), task_slots(rows.sparkSession))

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from loanscope.operators import neighbours, subdivisions
 from loanscope.operators.neighbours import nearest_neighbours
 from loanscope.plans import resampling
 from loanscope.schema import CLIENT, FEATURES, LABEL
@@ -32,6 +33,27 @@ def test_neighbours_are_exact_however_the_work_is_divided(spark, n_pool, region_
     assert [row[1] for row in rows] == squared[:, :4].tolist()
 
 
+def test_regions_are_divided_again_beyond_the_limit_and_the_work_stays_linear(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_REGIONS", 6)
+    monkeypatch.setattr(subdivisions, "ROWS_PER_TASK", 300)
+    shuffled, search = [], neighbours._search
+
+    def counting(visitors, located, *others):
+        assert not located.parts
+        shuffled[-1] += visitors.rows.count() + located.rows.count()
+        return search(visitors, located, *others)
+
+    monkeypatch.setattr(neighbours, "_search", counting)
+    for n_rows in (750, 3000):
+        pool = np.zeros((n_rows, len(FEATURES)))
+        pool[:, :2] = np.random.default_rng(0).integers(0, 200, (n_rows, 2))
+        shuffled.append(0)
+        found = nearest_neighbours(points(spark, pool), points(spark, pool), 3, region_rows=25).orderBy(CLIENT)
+        expected = brute_force.nearest(pool, pool)[0][:, :3].tolist()
+        assert [row[0] for row in found.select(f"neighbours.{CLIENT}").collect()] == expected
+    assert shuffled[1] < 4.6 * shuffled[0]
+
+
 def test_edited_neighbours_match_brute_force(spark, awkward_dir):
     train = brute_force.filled_train(awkward_dir)
     x, labels = train[list(FEATURES)].to_numpy(float), train[LABEL].to_numpy()

@@ -5,6 +5,9 @@ import re
 import pytest
 
 from loanscope.cli import jobs
+from loanscope.operators import joins
+from loanscope.operators.requests import input_changes
+from tests.tables import frame, request
 
 
 def final_plan(spark, data_dir, name) -> str:
@@ -36,3 +39,18 @@ def test_the_history_of_a_hot_client_is_shared_between_tasks(spark, awkward_dir)
     changes = jobs()["input_change_history"](session, awkward_dir).selectExpr("*", "spark_partition_id() AS task")
     sizes = changes.toPandas().query("cliente_id == 7").task.value_counts(normalize=True)
     assert sizes.max() < 0.35
+
+
+def test_one_client_at_one_instant_is_shared_between_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    requests = frame(session, "credit_requests", [request(number, idade=20 + number % 2) for number in range(4000)])
+    changes = input_changes(requests).selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert len(changes) == 3999 and (changes.previous_request_id == changes.request_id - 1).all()
+    assert changes.task.value_counts(normalize=True).max() < 0.35
+
+
+def test_a_key_is_hot_by_its_rows_however_small_its_share(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_KEY_ROWS", 10)
+    rows = spark.range(100_000).selectExpr("greatest(id, 34) AS key")
+    assert joins.hot_keys(rows, "key").collect() == [(34, 4)]
