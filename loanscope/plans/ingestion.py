@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from loanscope.operators import history
 from loanscope.schema import APPLICANT_TYPES, CLIENT
 from loanscope.session import cached, concurrently
-from loanscope.sources.deliveries import ACCEPTED, accepted_rows, parse_deliveries, rejected_lines
+from loanscope.sources.deliveries import (
+    ACCEPTED,
+    accepted_rows,
+    parse_deliveries,
+    parse_history,
+    read_delivery_lines,
+    rejected_lines,
+)
 from loanscope.sources.keyed_table import KeyedTable
 from loanscope.sources.outputs import OutputFolder
 from loanscope.sources.tables import read_table, spread
@@ -25,18 +32,34 @@ def ingest_lines(lines: DataFrame, folder: OutputFolder) -> tuple[DataFrame, Dat
     return accepted, quarantine
 
 
-def ingest_applicant_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_applicant_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: str | None = None
+) -> DataFrame:
     """Read CSV deliveries into a typed table, and quarantine the lines that cannot be read.
 
-    Returns every data line with its status and, where that is 'ok', its values.
+    They are the files in the folder ``deliveries``, or else the table of their lines. Returns every data line with its
+    status and, where that is 'ok', its values.
     """
-    lines = read_table(spark, data_dir, "applicant_lines")
-    accepted, quarantine = ingest_lines(lines, OutputFolder(spark, output))
+    accepted, quarantine = ingest_lines(_delivered_lines(spark, data_dir, deliveries), OutputFolder(spark, output))
     everything = accepted.withColumn("status", F.lit(ACCEPTED)).unionByName(quarantine, allowMissingColumns=True)
     return everything.select("line_id", "file_name", "status", *APPLICANT_TYPES)
 
 
-def applicants_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_history_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Turn a CSV file or folder of labelled history without ids into the keyed table ``applicants``.
+
+    Ids count the data lines from 1, by file name and place in the file, so a rerun gives the same. Lines that cannot be
+    read go to ``quarantine``. The output folder can serve as the data folder of the other jobs.
+    """
+    folder = OutputFolder(spark, output)
+    with cached(parse_history(read_delivery_lines(spark, str(data_dir)))) as parsed:
+        folder.write_table("quarantine", rejected_lines(parsed))
+        return folder.write_table("applicants", accepted_rows(parsed).select(*APPLICANT_TYPES))
+
+
+def applicants_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: str | None = None
+) -> DataFrame:
     """Merge accepted deliveries into the keyed table ``history``: new clients are added, restated ones replaced.
 
     The first run starts the history from the applicants. Returns the history, with how each row compares to them.
@@ -46,7 +69,7 @@ def applicants_upsert(spark: SparkSession, data_dir: str, output: str | None = N
     table = KeyedTable(folder, "history", [CLIENT])
     (accepted, _), _ = concurrently(
         spark,
-        lambda: ingest_lines(read_table(spark, data_dir, "applicant_lines"), folder),
+        lambda: ingest_lines(_delivered_lines(spark, data_dir, deliveries), folder),
         lambda: history.start_history(table, applicants),
     )
     history.merge_deliveries(table, accepted)
@@ -56,3 +79,7 @@ def applicants_upsert(spark: SparkSession, data_dir: str, output: str | None = N
 def drop_duplicate_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with one row, that of the lowest id, for each group of applicants with equal label and inputs."""
     return history.without_duplicates(read_table(spark, data_dir, "applicants"))
+
+
+def _delivered_lines(spark: SparkSession, data_dir: str, deliveries: str | None) -> DataFrame:
+    return read_delivery_lines(spark, deliveries) if deliveries else read_table(spark, data_dir, "applicant_lines")

@@ -6,16 +6,22 @@ Lines are independent rows, which lets one very long file be parsed by many task
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanscope.operators.joins import join_lookup
-from loanscope.schema import APPLICANT_TYPES, LABEL, OPTIONAL_INPUTS, TABLE_TYPES, ddl, require_columns
+from loanscope.operators.running import in_ranges, running_sums
+from loanscope.schema import APPLICANT_TYPES, CLIENT, INPUTS, LABEL, OPTIONAL_INPUTS, TABLE_TYPES, ddl, require_columns
 
 ACCEPTED = "ok"
+HISTORY_COLUMNS = (LABEL, *INPUTS)
 
 # Space, carriage return and byte-order mark, as an SQL literal.
 _PADDING = "' \\r\N{ZERO WIDTH NO-BREAK SPACE}'"
+# A field and the comma that ends it, where commas between quotes end nothing.
+_QUOTED_FIELD = r"""r'((?:"[^"]*+"|[^,"]++|")*+),'"""
 _INTEGER = r"r'\A-?[0-9]+\z'"
 _DECIMAL = r"r'\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z'"
 
@@ -32,15 +38,16 @@ def read_delivery_lines(spark: SparkSession, path: str) -> DataFrame:
     plus its place in that split, so ids rise in delivery order without any task seeing a whole file. The files must
     not be compressed.
     """
+    file_name = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_name")
     lines = spark.read.option("lineSep", "\n").text(path)
     lines = lines.select(
-        F.col("_metadata.file_path").alias("file_name"),
+        file_name,
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
-    files = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("file_name"), "length")
-    starts = files.selectExpr("file_name", "sum(length) OVER (ORDER BY file_name) - length AS start")
+    files = in_ranges(spark.read.format("binaryFile").load(path).select(file_name, "length"), "file_name")
+    starts = running_sums(files, [], ["file_name"], ["length"]).selectExpr("file_name", "length_before AS start")
     in_split = Window.partitionBy("file_name", "split_start").orderBy("read_order")
     placed = lines.withColumn("place", F.col("split_start") + F.row_number().over(in_split))
     return join_lookup(placed, starts, "file_name", spread_by="place").selectExpr(
@@ -48,7 +55,24 @@ def read_delivery_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_deliveries(lines: DataFrame) -> DataFrame:
+def parse_history(lines: DataFrame) -> DataFrame:
+    """Like ``parse_deliveries`` for files without ids, whose fields may be quoted.
+
+    A line's client id is its position among all data lines. Fails if a header lacks the label or an input.
+    """
+    lines = in_ranges(lines.where(f"btrim(line_text, {_PADDING}) != ''"), "line_id")
+    incomplete = _file_layouts(lines, HISTORY_COLUMNS, is_quoted=True).where("array_contains(places, -1)")
+    if layout := incomplete.orderBy("file_name").first():
+        missing = [name for name, place in zip(HISTORY_COLUMNS, layout.places, strict=True) if place < 0]
+        raise ValueError(f"{layout.file_name} lacks the columns {', '.join(missing)}")
+    parsed = in_ranges(parse_deliveries(lines, HISTORY_COLUMNS, is_quoted=True).selectExpr("*", "1L AS n"), "line_id")
+    numbered = running_sums(parsed, [], ["line_id"], ["n"]).withColumn(CLIENT, F.col("n_before") + 1)
+    return numbered.select("line_id", "file_name", "status", "line_text", *APPLICANT_TYPES)
+
+
+def parse_deliveries(
+    lines: DataFrame, columns: Sequence[str] = tuple(APPLICANT_TYPES), is_quoted: bool = False
+) -> DataFrame:
     """Give every non-blank line after its file's header a ``status``, and its typed values or else its raw text.
 
     The status is the first of these that applies: 'missing_column' (the header lacks an applicant column),
@@ -56,23 +80,23 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
     """
     require_columns(lines, TABLE_TYPES["applicant_lines"], "delivery lines")
     records = (
-        join_lookup(lines, _file_layouts(lines), "file_name", spread_by="line_id")
+        join_lookup(lines, _file_layouts(lines, columns, is_quoted), "file_name", spread_by="line_id")
         .where(f"line_id > header_id AND btrim(line_text, {_PADDING}) != ''")
-        .selectExpr("line_id", "file_name", "line_text", "width", "places", "split(line_text, ',') AS fields")
+        .selectExpr("line_id", "file_name", "line_text", "width", "places", f"{_fields('line_text', is_quoted)} fields")
     )
     texts = records.selectExpr(
         *("line_id", "file_name", "line_text"),
         "CASE WHEN array_contains(places, -1) THEN 'missing_column'"
         "     WHEN size(fields) != width THEN 'field_count' END AS shape_problem",
-        *(f"btrim(get(fields, places[{i}]), {_PADDING}) AS {name}_text" for i, name in enumerate(APPLICANT_TYPES)),
+        *(f"{_bare(f'get(fields, places[{i}])', is_quoted)} AS {name}_text" for i, name in enumerate(columns)),
     )
-    typed = texts.selectExpr("*", *(f"{_number(name)} AS {name}" for name in APPLICANT_TYPES))
-    readable = " AND ".join(_is_readable(name) for name in APPLICANT_TYPES)
+    typed = texts.selectExpr("*", *(f"{_number(name)} AS {name}" for name in columns))
+    readable = " AND ".join(_is_readable(name) for name in columns)
     checked = typed.selectExpr("*", f"coalesce(shape_problem, if({readable}, '{ACCEPTED}', 'bad_value')) AS status")
     return checked.selectExpr(
         *("line_id", "file_name", "status"),
         f"if(status = '{ACCEPTED}', NULL, line_text) AS line_text",
-        *(f"if(status = '{ACCEPTED}', {name}, NULL) AS {name}" for name in APPLICANT_TYPES),
+        *(f"if(status = '{ACCEPTED}', {name}, NULL) AS {name}" for name in columns),
     )
 
 
@@ -84,16 +108,26 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != ACCEPTED).select("line_id", "file_name", "status", "line_text")
 
 
-def _file_layouts(lines: DataFrame) -> DataFrame:
+def _file_layouts(lines: DataFrame, columns: Sequence[str], is_quoted: bool) -> DataFrame:
     """Per file: the id of its header, its number of fields, and the place of each applicant column or -1."""
     headers = lines.groupBy("file_name").agg(
         F.expr("min(line_id) AS header_id"), F.expr("min_by(line_text, line_id) AS header")
     )
-    named = headers.selectExpr("*", f"transform(split(header, ','), name -> btrim(name, {_PADDING})) AS names")
-    places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in APPLICANT_TYPES)
+    names = f"transform({_fields('header', is_quoted)}, name -> {_bare('name', is_quoted)})"
+    named = headers.selectExpr("*", f"{names} AS names")
+    places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in columns)
     return named.selectExpr("file_name", "header_id", "size(names) AS width", f"array({places}) AS places")
 
 
+def _fields(line: str, is_quoted: bool) -> str:
+    plain, quoted = f"split({line}, ',')", f"regexp_extract_all({line} || ',', {_QUOTED_FIELD})"
+    return f"""if(contains({line}, '"'), {quoted}, {plain})""" if is_quoted else plain
+
+
+def _bare(field: str, is_quoted: bool) -> str:
+    return f"""btrim({field}, {_PADDING} || '"')""" if is_quoted else f"btrim({field}, {_PADDING})"
+
+
 def _number(name: str) -> str:
     sql_type = APPLICANT_TYPES[name]
     pattern = _DECIMAL if sql_type == "double" else _INTEGER
