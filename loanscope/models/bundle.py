@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanscope.functions.decisions import MONEY, confusion_counts, confusion_figures
+from loanscope.functions.decisions import APPROVE, MONEY, REFUSE, confusion_counts, confusion_figures
+from loanscope.models.explanations import assess, main_features
 from loanscope.models.risk_model import RiskModel
 from loanscope.models.scoring import decide_requests, score
 from loanscope.models.store import fingerprint, load_models, save_models
@@ -16,14 +17,15 @@ from loanscope.schema import INPUT_TYPES, INPUTS, MODEL, ddl
 from loanscope.session import concurrently
 from loanscope.sources.outputs import OutputFolder
 from loanscope.sources.tables import small_table
+from loanscope.sources.versions import is_finished
 
 MAX_RELOAD_DIFFERENCE = 1e-5
 
-# Invented applicants that every export is tried on: a name, then the ten inputs in order.
+# Invented applicants that every bundle is tried on: a name, the decision expected, then the ten inputs in order.
 PROBE_CASES = (
-    ("low_risk", 60, 9000.0, 0.0, 0.04, 0.2, 6, 1, 0, 0, 0),
-    ("high_risk", 28, 1900.0, 3.0, 1.1, 0.9, 9, 0, 3, 1, 1),
-    ("missing_and_coded", 41, None, None, 0.8, 0.5, 4, 0, 98, 98, 98),
+    ("approve", APPROVE, 65, 8000.0, 1.0, 0.05, 0.15, 3, 1, 0, 0, 0),
+    ("refuse", REFUSE, 32, 2300.0, 4.0, 1.25, 0.85, 12, 0, 2, 1, 0),
+    ("missing_and_code", REFUSE, 45, None, None, 0.75, 0.55, 8, 2, 98, 98, 98),
 )
 
 PROVENANCE_TYPES = {"settings": "string", "model_version": "string", "model_fingerprint": "string"}
@@ -59,7 +61,7 @@ def export_bundle(
     The card is written last and names the saved model, so a model that fails the reload check is never served.
     """
     spark = bundle.spark
-    probes = small_table(spark, PROBE_CASES, ddl({"case_name": "string", **INPUT_TYPES}))
+    probes = _probes(spark)
     everyone = applicants.select(*INPUTS).unionByName(probes.select(*INPUTS))
     decided = scored_holdout.agg(*confusion_counts(f"proba >= {model.threshold!r}D"))
     difference, money, quality = concurrently(
@@ -68,39 +70,74 @@ def export_bundle(
         decided.select(*confusion_figures("n_rows", "savings_pct")).first,
         lambda: score_metrics(scored_holdout.withColumn(MODEL, F.lit(model.name)), [MODEL]).first(),
     )
-    card = {
-        MODEL: model.name,
-        "n_trees": len(model.trees),
-        "limiar": model.threshold,
-        "mediana_renda_mensal": model.preparation.median_income,
-        "cost_fn": MONEY.fn,
-        "cost_fp": MONEY.fp,
-        "input_names": INPUTS,
-        "feature_names": model.feature_names,
-        "base_log_odds": model.expected_margin(),
+    figures = {
         "n_holdout": money.n_rows,
         "auc": quality.auc if quality else None,
         "average_precision": quality.average_precision if quality else 0.0,
         "savings_pct": money.savings_pct,
         "top_features": top_features,
         "parity_max_diff": difference,
-        "settings": model.settings,
-        "model_version": bundle.current("model").name,
-        "model_fingerprint": fingerprint(model),
     }
     bundle.write_report("probe_cases", decide_requests(probes, model))
-    return bundle.write_json("model_card", small_table(spark, [[card[name] for name in CARD_TYPES]], ddl(CARD_TYPES)))
+    return _write_card(bundle, model, figures)
+
+
+def export_unmeasured(bundle: OutputFolder, model: RiskModel) -> DataFrame:
+    """``export_bundle`` without a history: the reload check uses the probe cases, and the card has no figures."""
+    return _write_card(bundle, model, {"parity_max_diff": _save_and_compare(bundle, model, _probes(bundle.spark))})
 
 
 def load_bundle(bundle: OutputFolder) -> RiskModel:
     """The model that the bundle's newest card describes. Nothing outside the folder is read."""
     card = bundle.spark.read.schema(ddl(CARD_TYPES)).json(bundle.current("model_card").path).first()
-    model = load_models(bundle.location / "model" / card.model_version)[card[MODEL]]
-    if card.feature_names != model.feature_names or card.model_fingerprint != fingerprint(model):
+    if not (card and is_finished(saved := bundle.location / "model" / str(card.model_version))):
+        raise FileNotFoundError(f"{bundle.location} lacks the model that its card describes")
+    model = load_models(saved).get(card[MODEL])
+    if not model or card.feature_names != model.feature_names or card.model_fingerprint != fingerprint(model):
         raise ValueError(f"the model in {bundle.location} is not the one that its card describes")
     return model
 
 
+def release_report(bundle: OutputFolder) -> DataFrame:
+    """Try a bundle on the probe cases, and write and return its ``release_check``.
+
+    A case has ``passed`` if it is decided as expected and its explanation ``adds_up`` to its score.
+    """
+    assessed = assess(_probes(bundle.spark), load_bundle(bundle))
+    passed = F.col("is_consistent") & (F.col("decision") == F.col("expected"))
+    report = assessed.select(
+        *(MODEL, "case_name", "proba", "decision", "expected"),
+        main_features().alias("reason_features"),
+        F.col("is_consistent").alias("adds_up"),
+        passed.alias("passed"),
+        F.bool_and(passed).over(Window.partitionBy(MODEL)).alias("is_released"),
+    )
+    return bundle.write_report("release_check", report)
+
+
+def _probes(spark: SparkSession) -> DataFrame:
+    return small_table(spark, PROBE_CASES, ddl({"case_name": "string", "expected": "string", **INPUT_TYPES}))
+
+
+def _write_card(bundle: OutputFolder, model: RiskModel, figures: Mapping[str, object]) -> DataFrame:
+    card = {
+        MODEL: model.name,
+        "n_trees": len(model.trees),
+        "limiar": model.threshold,
+        "mediana_renda_mensal": model.preparation.median_income,
+        "cost_fn": MONEY.fn,
+        "cost_fp": MONEY.fp,
+        "input_names": INPUTS,
+        "feature_names": model.feature_names,
+        "base_log_odds": model.expected_margin(),
+        "settings": model.settings,
+        "model_version": bundle.current("model").name,
+        "model_fingerprint": fingerprint(model),
+        **figures,
+    }
+    return bundle.write_json("model_card", small_table(bundle.spark, [[*map(card.get, CARD_TYPES)]], ddl(CARD_TYPES)))
+
+
 def _save_and_compare(bundle: OutputFolder, model: RiskModel, rows: DataFrame) -> float:
     """Save the model, load it again, and fail unless it scores ``rows`` as before. Returns the largest difference."""
     save_models(bundle, "model", [model])

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscope.functions.decisions import decision
+from loanscope.functions.decisions import APPROVE, REFUSE, decision
 from loanscope.functions.vectors import as_matrix, as_vectors
 from loanscope.models.risk_model import LOGIT, RiskModel, require_sendable
 from loanscope.models.trees import Trees
@@ -42,6 +42,11 @@ def probability(margin: Column, link: str) -> Column:
     return 1 / (1 + F.exp(-margin)) if link == LOGIT else margin
 
 
+def decision_of(spark: SparkSession, model: RiskModel) -> Column:
+    """What the model decides for a row of raw inputs."""
+    return F.when(probability(margins(spark, [model])[0], model.link) >= model.threshold, REFUSE).otherwise(APPROVE)
+
+
 def score(rows: DataFrame, model: RiskModel, name: str = "proba") -> DataFrame:
     """Add the model's probability of default."""
     return require_raw(rows).withColumn(name, probability(margins(rows.sparkSession, [model])[0], model.link))

@@ -114,8 +114,8 @@ def save_and_reload(folder: OutputFolder, name: str, models: Sequence[RiskModel]
 
 
 def fingerprint(model: RiskModel) -> str:
-    """A digest of all that determines a model's scores and explanations. Saving and loading do not change it."""
-    digest = hashlib.sha256(repr((model.link, model.base_margin, model.preparation)).encode())
+    """A digest of all that determines a model's scores, reasons and decisions. Saving and loading keep it."""
+    digest = hashlib.sha256(repr((model.link, model.base_margin, model.preparation, model.threshold)).encode())
     nodes = _nest(model.trees, model.feature_names).flatten()
     numbers = [nodes.field(field) for field in ("cut", "yes_node", "no_node", "leaf_value", "cover")]
     for values in (pc.index_in(nodes.field("feature"), pa.array(model.feature_names)), *numbers):

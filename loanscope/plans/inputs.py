@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from loanscope.models.bundle import load_bundle
 from loanscope.models.risk_model import RiskModel
 from loanscope.models.store import load_production_model
 from loanscope.operators.preparation import as_points, fit_preparation
 from loanscope.operators.split import Split, find_split
 from loanscope.schema import CLIENT
 from loanscope.session import checkpointed, concurrently
+from loanscope.sources.outputs import OutputFolder
 from loanscope.sources.tables import read_input_fields, read_table, spread
 
 
@@ -47,12 +49,19 @@ def applicants_and_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return spread(applicants, CLIENT), split, model
 
 
-def requests_and_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Row], RiskModel]:
-    """The request log, the form's rules and the production model."""
+def serving_model(spark: SparkSession, data_dir: str, bundle: str | None) -> RiskModel:
+    """The model in the folder ``bundle``, or else the stored production model."""
+    return load_bundle(OutputFolder(spark, bundle)) if bundle else load_production_model(spark, data_dir)
+
+
+def requests_and_model(
+    spark: SparkSession, data_dir: str, bundle: str | None = None
+) -> tuple[DataFrame, list[Row], RiskModel]:
+    """The request log, the form's rules and the model that serves."""
     requests, fields, model = concurrently(
         spark,
         lambda: read_table(spark, data_dir, "credit_requests"),
         lambda: read_input_fields(spark, data_dir),
-        lambda: load_production_model(spark, data_dir),
+        lambda: serving_model(spark, data_dir, bundle),
     )
     return requests, fields, model

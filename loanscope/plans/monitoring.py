@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanscope.models.risk_model import RiskModel
-from loanscope.models.scoring import decide_requests, score
+from loanscope.models.scoring import decide_requests, decision_of, score
+from loanscope.models.store import PRODUCTION_MODEL, load_stored_models
 from loanscope.operators import monitoring
 from loanscope.operators.outcomes import merge_reports, with_outcomes
 from loanscope.operators.preparation import with_stated_income
 from loanscope.operators.requests import input_changes, valid_requests
+from loanscope.operators.swap_sets import swap_sets
 from loanscope.plans.inputs import requests_and_model
-from loanscope.schema import CLIENT, INPUTS, REQUEST
+from loanscope.schema import CLIENT, INPUTS, LABEL, REQUEST
 from loanscope.session import checkpointed, concurrently
 from loanscope.sources.keyed_table import KeyedTable
 from loanscope.sources.outputs import OutputFolder
@@ -40,22 +43,31 @@ def feature_stability_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.monthly_stability(requests, baseline).drop("bins")
 
 
-def score_stability_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_stability_monthly(spark: SparkSession, data_dir: str, bundle: str | None = None) -> DataFrame:
     """Which deciles of the production score gain or lose requests each month, and the resulting stability index."""
-    requests, fields, model = requests_and_model(spark, data_dir)
+    requests, fields, model = requests_and_model(spark, data_dir, bundle)
     baseline = score_baseline(read_table(spark, data_dir, "applicants"), model)
     months = monitoring.monthly_stability(decide_requests(valid_requests(requests, fields), model), baseline)
     return months.selectExpr("month_id", "inline(bins)", "psi").where(f"bin != {monitoring.NULL_BIN}")
 
 
-def fairness_report_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def fairness_report_monthly(spark: SparkSession, data_dir: str, bundle: str | None = None) -> DataFrame:
     """Each month's refusal rates, overall and among payers and defaulters, by age band, income decile and state."""
-    return monitoring.monthly_fairness(_decided_with_outcomes(spark, data_dir))
+    return monitoring.monthly_fairness(_decided_with_outcomes(spark, data_dir, bundle))
 
 
-def performance_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def performance_monthly(spark: SparkSession, data_dir: str, bundle: str | None = None) -> DataFrame:
     """The production model against real outcomes: AUC, calibration and savings per month of submission."""
-    return monitoring.monthly_performance(_decided_with_outcomes(spark, data_dir))
+    return monitoring.monthly_performance(_decided_with_outcomes(spark, data_dir, bundle))
+
+
+def challenger_swap_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which requests each other stored model would decide otherwise than production, and what switching would cost."""
+    models = load_stored_models(spark, data_dir)
+    requests = with_outcomes(_valid_requests(spark, data_dir), read_table(spark, data_dir, "loan_outcomes"))
+    production, *others = (decision_of(spark, model) for model in (models.pop(PRODUCTION_MODEL), *models.values()))
+    decided = with_stated_income(requests).select(LABEL, production, F.array(*others).cast("array<string>"))
+    return swap_sets(decided.toDF(LABEL, "production_decision", "challenger_decisions"), list(models))
 
 
 def score_baseline(applicants: DataFrame, model: RiskModel) -> monitoring.Baseline:
@@ -68,7 +80,7 @@ def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_requests(read_table(spark, data_dir, "credit_requests"), read_input_fields(spark, data_dir))
 
 
-def _decided_with_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests, fields, model = requests_and_model(spark, data_dir)
+def _decided_with_outcomes(spark: SparkSession, data_dir: str, bundle: str | None) -> DataFrame:
+    requests, fields, model = requests_and_model(spark, data_dir, bundle)
     labelled = with_outcomes(valid_requests(requests, fields), read_table(spark, data_dir, "loan_outcomes"))
     return decide_requests(labelled, model)

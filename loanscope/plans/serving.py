@@ -1,7 +1,12 @@
-"""Deciding credit requests in batch with the stored models. Nothing is learned from the requests."""
+"""Deciding credit requests in batch. Nothing is learned from the requests.
+
+Jobs use the stored production model or, given a ``bundle``, the model that was exported to that folder.
+"""
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +17,11 @@ from loanscope.models.explanations import assess
 from loanscope.models.scoring import decide_requests, score_with_each
 from loanscope.models.store import load_stored_models
 from loanscope.operators.requests import distinct_requests, invalid_requests, valid_requests
+from loanscope.operators.reviews import merge_verdicts
 from loanscope.plans.inputs import requests_and_model
 from loanscope.schema import CLIENT, MODEL, REQUEST
 from loanscope.session import concurrently
+from loanscope.sources.append_only_table import append_new
 from loanscope.sources.outputs import OutputFolder
 from loanscope.sources.tables import read_input_fields, read_table, spread
 
@@ -45,9 +52,11 @@ def validate_requests(spark: SparkSession, data_dir: str, output: str | None = N
     return quarantine.select(REQUEST, F.inline("reasons"))
 
 
-def score_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def score_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None, bundle: str | None = None
+) -> DataFrame:
     """Decide every distinct request with the production model and write the ``decisions``; invalid ones get none."""
-    requests, fields, model = requests_and_model(spark, data_dir)
+    requests, fields, model = requests_and_model(spark, data_dir, bundle)
     decided = decide_requests(distinct_requests(requests).withColumn("is_valid", is_valid(fields)), model)
     decisions = decided.selectExpr(
         REQUEST, CLIENT, "is_valid", "if(is_valid, proba, NULL) AS proba", "if(is_valid, decision, NULL) AS decision"
@@ -55,9 +64,9 @@ def score_requests(spark: SparkSession, data_dir: str, output: str | None = None
     return OutputFolder(spark, output).write_table("decisions", decisions)
 
 
-def manual_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def manual_review_queue(spark: SparkSession, data_dir: str, bundle: str | None = None) -> DataFrame:
     """The borderline requests that a person must look at before the decision stands."""
-    requests, fields, model = requests_and_model(spark, data_dir)
+    requests, fields, model = requests_and_model(spark, data_dir, bundle)
     return (
         decide_requests(valid_requests(requests, fields), model)
         .where(needs_review())
@@ -69,37 +78,67 @@ def manual_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def assess_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def assess_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None, bundle: str | None = None
+) -> DataFrame:
     """Validate, score, decide and explain every request; returns the five main reasons of each decision.
 
     Writes the ``decisions`` with their reasons, and the invalid requests as ``quarantine``.
     """
-    folder = OutputFolder(spark, output)
-    requests, fields, model = requests_and_model(spark, data_dir)
-    assessed = assess(valid_requests(requests, fields), model).select(REQUEST, CLIENT, *_ASSESSMENT)
-    decisions, _ = concurrently(
-        spark,
-        lambda: folder.write_table("decisions", assessed),
-        lambda: folder.write_table("quarantine", invalid_requests(requests, fields)),
-    )
+    decisions = _write_assessments(spark, data_dir, output, bundle)
     return decisions.select(REQUEST, "proba", "decision", F.inline("reasons")).select(
         REQUEST, "ranking", "proba", "decision", "feature", "feature_value", "contribution", "direction"
     )
 
 
-def decision_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per decision with all that is needed to retrace it: who, when, inputs, features, model and reasons."""
-    requests, fields, model = requests_and_model(spark, data_dir)
-    assessed = assess(valid_requests(requests, fields), model)
-    return assessed.select(REQUEST, CLIENT, "usuario", "submitted_at", "raw_inputs", "features", *_ASSESSMENT)
+def decision_audit_trail(
+    spark: SparkSession, data_dir: str, output: str | None = None, bundle: str | None = None
+) -> DataFrame:
+    """One record per decision with all that is needed to retrace it: who, when, inputs, features, model and reasons.
+
+    The table ``audit_trail`` is append-only and partitioned by the UTC day of the decision. A request is recorded once,
+    so neither a rerun nor a new model changes the past.
+    """
+    requests, fields, model = requests_and_model(spark, data_dir, bundle)
+    now = datetime.now(UTC)
+    records = assess(valid_requests(requests, fields), model).select(
+        *(REQUEST, CLIENT, "usuario", "submitted_at", "raw_inputs", "features", *_ASSESSMENT),
+        F.lit(now).alias("decided_at"),
+        F.lit(now.date()).alias("decided_on"),
+    )
+    return append_new(OutputFolder(spark, output), "audit_trail", records, REQUEST, partition_by="decided_on")
+
+
+def serve_bundle(spark: SparkSession, data_dir: str, bundle: str, output: str | None = None) -> DataFrame:
+    """Decide and explain every valid request from an exported bundle alone, whichever model it holds.
+
+    Writes the ``decisions`` with their reasons and the model's fingerprint, and invalid requests as ``quarantine``.
+    """
+    return _write_assessments(spark, data_dir, output, bundle).selectExpr(
+        REQUEST, MODEL, "model_fingerprint", "proba", "threshold limiar", "decision", "reasons.feature reason_features"
+    )
+
+
+def review_decisions(
+    spark: SparkSession, data_dir: str, verdicts: str, output: str | None = None, bundle: str | None = None
+) -> DataFrame:
+    """Merge reviewers' verdicts into the model's decisions; borderline requests wait until a person has decided.
+
+    ``verdicts`` is a Parquet table of ``request_id``, ``verdict`` and ``reviewed_at``.
+    """
+    requests, fields, model = requests_and_model(spark, data_dir, bundle)
+    decided = decide_requests(valid_requests(requests, fields), model)
+    return merge_verdicts(OutputFolder(spark, output), decided, spark.read.parquet(str(verdicts)))
 
 
-def customer_decision_notices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def customer_decision_notices(
+    spark: SparkSession, data_dir: str, output: str | None = None, bundle: str | None = None
+) -> DataFrame:
     """Write a plain-language notice of each valid request's decision and its three main factors.
 
     Where the explanation fails its consistency check, the notice ``is_withheld`` for an analyst to take over.
     """
-    requests, fields, model = requests_and_model(spark, data_dir)
+    requests, fields, model = requests_and_model(spark, data_dir, bundle)
     written = assess(valid_requests(requests, fields), model, notices.N_FACTORS).select(
         *(REQUEST, CLIENT, "submitted_at", "decision"),
         needs_review().alias("needs_review"),
@@ -108,3 +147,15 @@ def customer_decision_notices(spark: SparkSession, data_dir: str, output: str |
         notices.notice_text().alias("notice"),
     )
     return OutputFolder(spark, output).write_table("notices", written)
+
+
+def _write_assessments(spark: SparkSession, data_dir: str, output: str | None, bundle: str | None) -> DataFrame:
+    folder = OutputFolder(spark, output)
+    requests, fields, model = requests_and_model(spark, data_dir, bundle)
+    assessed = assess(valid_requests(requests, fields), model).select(REQUEST, CLIENT, *_ASSESSMENT)
+    decisions, _ = concurrently(
+        spark,
+        lambda: folder.write_table("decisions", assessed),
+        lambda: folder.write_table("quarantine", invalid_requests(requests, fields)),
+    )
+    return decisions

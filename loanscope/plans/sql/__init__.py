@@ -19,7 +19,11 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """The complete SQL for the job ``name``."""
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    return expanded((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def expanded(text: str) -> str:
+    """``text`` with the shared queries that it draws on."""
     if tables := _common_tables(text):
         definitions = ",\n".join(f"{alias} AS (\n{query})" for alias, query in tables.items())
         text = f"WITH {definitions}\nSELECT * FROM (\n{text})"

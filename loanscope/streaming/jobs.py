@@ -2,6 +2,8 @@
 
 Each reads the request files that it has not seen yet, brings its table in ``output`` up to date and returns it. Neither
 batch boundaries, arrival order nor restarts change the result, and no row is dropped for being late.
+
+A stream uses the stored production model or the one in the folder ``bundle``, and refuses to resume with another.
 """
 
 from __future__ import annotations
@@ -12,8 +14,9 @@ from pyspark.sql import functions as F
 from loanscope.functions.validation import input_problems, is_valid
 from loanscope.models.risk_model import RiskModel
 from loanscope.models.scoring import decide_requests
-from loanscope.models.store import load_production_model
+from loanscope.models.store import fingerprint
 from loanscope.operators.monitoring import Baseline, monthly_stability
+from loanscope.plans.inputs import serving_model
 from loanscope.plans.monitoring import score_baseline
 from loanscope.schema import CLIENT, INPUTS, REQUEST
 from loanscope.session import concurrently
@@ -27,14 +30,15 @@ CATCH_UP = Pace()
 
 
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP, bundle: str | None = None
 ) -> DataFrame:
     """Decide each request exactly once as it arrives, with the same result as in batch.
 
     The table ``requests`` has two partitions, which one commit fills together: the decisions, and a quarantine that
     holds invalid requests unchanged with their reasons.
     """
-    requests, fields, model = _open(spark, data_dir, pace)
+    folder = OutputFolder(spark, output)
+    requests, fields, model = _open(folder, data_dir, pace, bundle)
     valid = F.col("is_valid")
     outcomes = decide_requests(first_deliveries(requests).withColumn("is_valid", is_valid(fields)), model).select(
         *(REQUEST, CLIENT, "submitted_at"),
@@ -44,37 +48,39 @@ def stream_score_requests(
         F.when(~valid, input_problems(fields)).alias("reasons"),
         F.when(valid, "decided").otherwise("quarantined").alias("status"),
     )
-    table = append_to(OutputFolder(spark, output), "requests", outcomes, pace, partition_by=["status"])
+    table = append_to(folder, "requests", outcomes, pace, partition_by=["status"])
     return table.where("status = 'decided'").select(REQUEST, CLIENT, "submitted_at", "proba", "decision")
 
 
 def stream_latest_decisions(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP, bundle: str | None = None
 ) -> DataFrame:
     """Keep each client's current decision up to date; a late, older request never replaces a newer one."""
-    latest = views.latest_decisions(_decide_valid(*_open(spark, data_dir, pace), CLIENT, "submitted_at"))
-    return keep_current(OutputFolder(spark, output), "latest_decisions", latest, [CLIENT], pace)
+    folder = OutputFolder(spark, output)
+    latest = views.latest_decisions(_decide_valid(*_open(folder, data_dir, pace, bundle), CLIENT, "submitted_at"))
+    return keep_current(folder, "latest_decisions", latest, [CLIENT], pace)
 
 
 def stream_daily_decisions(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP, bundle: str | None = None
 ) -> DataFrame:
     """Keep daily counts of requests, late arrivals, invalid inputs, refusals and review cases current."""
-    requests, fields, model = _open(spark, data_dir, pace)
+    folder = OutputFolder(spark, output)
+    requests, fields, model = _open(folder, data_dir, pace, bundle)
     distinct = first_deliveries(requests.select(REQUEST, "submitted_at", "received_at", *INPUTS))
     days = views.daily_counts(decide_requests(distinct.withColumn("is_valid", is_valid(fields)), model))
-    return keep_current(OutputFolder(spark, output), "daily_decisions", days, ["submitted_on"], pace)
+    return keep_current(folder, "daily_decisions", days, ["submitted_on"], pace)
 
 
 def stream_score_stability(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP, bundle: str | None = None
 ) -> DataFrame:
     """Keep each month's stability index of the production score current.
 
     The first run saves the baseline, so that after a restart requests still fall into the same bins.
     """
     folder = OutputFolder(spark, output)
-    requests, fields, model = _open(spark, data_dir, pace)
+    requests, fields, model = _open(folder, data_dir, pace, bundle)
     if not folder.has("baseline"):
         fitted = score_baseline(read_table(spark, data_dir, "applicants"), model)
         schema = "cuts map<string, array<double>>, shares map<string, array<double>>"
@@ -85,27 +91,34 @@ def stream_score_stability(
 
 
 def stream_outcome_costs(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP, bundle: str | None = None
 ) -> DataFrame:
     """Match arriving outcome reports with arriving requests, and keep the realised cost of each decision current."""
-    requests, fields, model = _open(spark, data_dir, pace)
+    folder = OutputFolder(spark, output)
+    requests, fields, model = _open(folder, data_dir, pace, bundle)
     reports = read_arrivals(spark, data_dir, "loan_outcomes", pace.max_files_per_batch)
     costs = views.realised_costs(decide_requests(requests.where(is_valid(fields)), model), reports)
-    return keep_current(OutputFolder(spark, output), "outcome_costs", costs, [REQUEST], pace)
+    return keep_current(folder, "outcome_costs", costs, [REQUEST], pace)
 
 
 def stream_decision_flips(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP, bundle: str | None = None
 ) -> DataFrame:
     """Alert on possible gaming: an analyst resubmits a refused client on the same day until the model approves."""
-    flips = views.decision_flips(_decide_valid(*_open(spark, data_dir, pace), CLIENT, "usuario", "submitted_at"))
-    return keep_current(OutputFolder(spark, output), "decision_flips", flips, [CLIENT, "usuario", "submitted_on"], pace)
+    folder = OutputFolder(spark, output)
+    decided = _decide_valid(*_open(folder, data_dir, pace, bundle), CLIENT, "usuario", "submitted_at")
+    flips = views.decision_flips(decided)
+    return keep_current(folder, "decision_flips", flips, [CLIENT, "usuario", "submitted_on"], pace)
 
 
-def _open(spark: SparkSession, data_dir: str, pace: Pace) -> tuple[DataFrame, list[Row], RiskModel]:
+def _open(
+    folder: OutputFolder, data_dir: str, pace: Pace, bundle: str | None
+) -> tuple[DataFrame, list[Row], RiskModel]:
+    spark = folder.spark
     fields, model = concurrently(
-        spark, lambda: read_input_fields(spark, data_dir), lambda: load_production_model(spark, data_dir)
+        spark, lambda: read_input_fields(spark, data_dir), lambda: serving_model(spark, data_dir, bundle)
     )
+    folder.pin("model_fingerprint", fingerprint(model))
     return read_arrivals(spark, data_dir, "credit_requests", pace.max_files_per_batch), fields, model
 
 

@@ -5,9 +5,17 @@ import pytest
 
 from loanscope.models import bundle
 from loanscope.models.store import fingerprint, load_models, load_production_model, save_models
-from loanscope.plans.deployment import RetrainingCycle, export_model_bundle, retrain_and_deploy
+from loanscope.plans.deployment import (
+    RetrainingCycle,
+    bundle_release_check,
+    check_bundle,
+    export_model_bundle,
+    retrain_and_deploy,
+)
+from loanscope.plans.serving import score_requests, serve_bundle
 from loanscope.schema import CLIENT, FEATURES, INPUTS, LABEL, REQUEST
 from loanscope.sources.outputs import OutputFolder
+from loanscope.streaming.jobs import stream_score_requests
 from tests import brute_force
 from tests.comparing import assert_same_rows, read_report, run_statement
 
@@ -25,7 +33,7 @@ def test_the_bundle_describes_the_stored_model_and_loads_from_anywhere(spark, aw
     assert card.savings_pct == pytest.approx(100 * (1 - cost / (5000 * defaulted.sum())))
 
     probes = {row["case_name"]: row["decision"] for row in read_report(tmp_path / "bundle", "probe_cases")}
-    assert probes == {"low_risk": "APROVAR", "high_risk": "RECUSAR", "missing_and_coded": "RECUSAR"}
+    assert probes == {"approve": "APROVAR", "refuse": "RECUSAR", "missing_and_code": "RECUSAR"}
     loaded = bundle.load_bundle(OutputFolder(spark, shutil.copytree(tmp_path / "bundle", tmp_path / "elsewhere")))
     stored = load_production_model(spark, awkward_dir)
     assert (fingerprint(loaded), loaded.threshold) == (fingerprint(stored), stored.threshold)
@@ -69,3 +77,35 @@ def test_a_stopped_cycle_resumes_and_gives_the_rows_of_an_unbroken_one(spark, me
     assert set(decisions.threshold) == {float(read_report(tmp_path, "blind_validation")[0]["threshold"])}
     labelled = run_statement("labelled_requests_merge", medium_dir).to_pandas().merge(decisions, on=REQUEST)
     assert brute_force.auc(labelled[LABEL], labelled.proba) >= 0.80
+
+    with pytest.raises(ValueError, match="begun with the settings"):
+        retrain_and_deploy(spark, medium_dir, tmp_path, n_trees=41)
+    for job in (score_requests, serve_bundle, stream_score_requests):
+        served = job(spark, medium_dir, bundle=tmp_path / "bundle").where("proba IS NOT NULL")
+        assert_same_rows(served.select(REQUEST, "proba", "decision"), unbroken.drop("threshold"))
+
+
+def test_a_stream_refuses_to_resume_with_another_threshold(spark, small_dir, tmp_path):
+    stricter = replace(load_production_model(spark, small_dir), threshold=0.1)
+    bundle.export_unmeasured(OutputFolder(spark, tmp_path / "bundle"), stricter)
+    stream_score_requests(spark, small_dir, tmp_path / "live")
+    with pytest.raises(ValueError, match="begun with the model_fingerprint"):
+        stream_score_requests(spark, small_dir, tmp_path / "live", bundle=tmp_path / "bundle")
+
+
+def test_an_incomplete_bundle_is_not_served(spark, small_dir, tmp_path):
+    bundle.export_unmeasured(OutputFolder(spark, tmp_path / "whole"), load_production_model(spark, small_dir))
+    shutil.copytree(tmp_path / "whole", tmp_path / "part", ignore=shutil.ignore_patterns("model"))
+    with pytest.raises(FileNotFoundError, match="lacks the model"):
+        serve_bundle(spark, small_dir, tmp_path / "part")
+
+
+def test_the_release_gate_stops_a_model_that_approves_everyone(spark, small_dir, tmp_path):
+    report = bundle_release_check(spark, small_dir, tmp_path).toPandas()
+    assert len(report) == 15 and report.adds_up.all() and (report.passed == (report.decision == report.expected)).all()
+    assert (report.groupby("modelo").passed.transform("all") == report.is_released).all()
+    assert list(report[report.modelo == "prior"].reason_features.iloc[0]) == list(FEATURES[:5])
+    assert check_bundle(spark, tmp_path / "boosted").count() == 3
+    with pytest.raises(ValueError, match="fails the cases refuse, missing_and_code"):
+        check_bundle(spark, tmp_path / "prior")
+    assert [row["passed"] for row in read_report(tmp_path / "prior", "release_check")] == ["true", "false", "false"]
