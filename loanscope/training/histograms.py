@@ -34,7 +34,7 @@ class BinIndex:
         self._place_of_bin[present] = np.arange(len(present))
 
     def sums(self, amounts: Sequence[np.ndarray], rows: np.ndarray, slots: np.ndarray, n_slots: int) -> np.ndarray:
-        """Each of the ``amounts`` of some ``rows`` summed by their slot, and by the bins of all features side by side."""
+        """The ``amounts`` of some ``rows`` summed by their slot, and by the bins of all features side by side."""
         totals = np.zeros((len(amounts), n_slots * self._n_cells))
         for start in range(0, len(rows), _ROWS_AT_ONCE):
             part = slice(start, start + _ROWS_AT_ONCE)
