@@ -52,12 +52,14 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 @dataclass(eq=False, slots=True)
 class TagPath:
-    """A sequence of block elements from the root, with totals over all the blocks at its end."""
+    """A sequence of block elements from the root, with totals over all the blocks at its end.
+
+    ``is_named_furniture`` says whether the class, id or role of its last element sets that apart from the article.
+    """
 
     tag: str
     parent: TagPath | None
-    is_furniture: bool = False
-    in_article: bool = False
+    is_named_furniture: bool = False
     n_blocks: int = 0
     n_chars: int = 0
     n_link_chars: int = 0
@@ -141,12 +143,7 @@ class _BlockReader(HTMLParser):
         parent = self._stack[-1].path
         step = (tag, style, is_named_furniture)
         if step not in parent.children:
-            is_headline = tag == "h1" and parent.tag == "header" and parent.in_article
-            if tag in ("html", "body", "main") or (is_headline and not parent.parent.is_furniture):
-                is_furniture = False
-            else:
-                is_furniture = parent.is_furniture or tag in FURNITURE or (is_named_furniture and tag not in HEADINGS)
-            parent.children[step] = TagPath(tag, parent, is_furniture, parent.in_article or tag in ("article", "main"))
+            parent.children[step] = TagPath(tag, parent, is_named_furniture)
             self.paths.append(parent.children[step])
         return parent.children[step]
 

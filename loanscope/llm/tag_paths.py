@@ -11,14 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from loanscope.llm.batches import utf8, with_computed
-from loanscope.llm.page_blocks import HEADINGS, PROSE, TagPath, read_blocks
+from loanscope.llm.page_blocks import FURNITURE, HEADINGS, PROSE, TagPath, read_blocks
 
 # The part of a container's ratios that reaches prose one container further in.
 INHERITED_SHARE = 0.75
-# What text outside <article> and <main> counts for, on a page that has text inside them.
-OUTSIDE_ARTICLE_WEIGHT = 0.05
+# Text counts this many times for each landmark around it: <main>, <article> and the container of the headline.
+LANDMARK_WEIGHT = 4
 MAX_LINK_SHARE = 0.6
 
+_WHOLE_PAGE = ("html", "body")
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
 
 
@@ -51,7 +52,7 @@ def main_text(html: str, threshold: float = 0.5) -> str:
         path.n_link_chars += n_link_chars
         path.n_marks += len(_PUNCTUATION.findall(text))
 
-    weights = _weights([path for path in paths if _may_be_content(path)])
+    weights = _weights(_outside_furniture(paths))
     lengths = _smoothed(paths, weights, lambda path: path.n_chars - path.n_link_chars)
     marks = _smoothed(paths, weights, lambda path: path.n_marks + 1)
     fused = {path: math.sqrt(lengths[path] * marks[path]) for path in weights}
@@ -59,15 +60,37 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     return "\n".join(text for path, text, _ in blocks if path in fused and fused[path] >= least)
 
 
-def _may_be_content(path: TagPath) -> bool:
-    is_links = path.n_link_chars > MAX_LINK_SHARE * path.n_chars and not (path.tag == "h1" and path.in_article)
-    return path.n_blocks > 0 and not path.is_furniture and not is_links
-
-
-def _weights(candidates: list[TagPath]) -> dict[TagPath, float]:
-    """What turns a path's total into its ratio: the geometric mean of the total and the mean per block."""
-    outside = OUTSIDE_ARTICLE_WEIGHT if any(path.in_article for path in candidates) else 1.0
-    return {path: (1.0 if path.in_article else outside) / math.sqrt(path.n_blocks) for path in candidates}
+def _outside_furniture(paths: list[TagPath]) -> list[TagPath]:
+    """The paths that pass through no furniture. What holds a headline and most of the page's text is only a wrapper."""
+    n_chars, has_headline = defaultdict(int), defaultdict(bool)
+    for path in reversed(paths):
+        n_chars[path] += 0 if path.tag in HEADINGS else path.n_chars - path.n_link_chars
+        n_chars[path.parent] += n_chars[path]
+        has_headline[path.parent] |= has_headline[path] or path.tag == "h1"
+
+    outside = {paths[0]: True}
+    for path in paths[1:]:
+        is_wrapper = path.tag in (*_WHOLE_PAGE, "main") or (has_headline[path] and 2 * n_chars[path] > n_chars[None])
+        is_marked = path.tag == "form" or (path.is_named_furniture and path.tag != "h1")
+        is_furniture = not is_wrapper if is_marked else path.tag in FURNITURE
+        above = path.parent
+        if path.tag == "h1" and above.tag == "header" and above.parent.tag == "article":
+            above = above.parent
+        outside[path] = path.tag == "main" or (outside[above] and not is_furniture)
+    return [path for path in paths if outside[path]]
+
+
+def _weights(paths: list[TagPath]) -> dict[TagPath, float]:
+    """For paths that may be content, what turns a total into a ratio: its geometric mean with the mean per block."""
+    landmarks, weights = defaultdict(frozenset), {}
+    for path in paths:
+        has_headline = any(child.tag == "h1" for child in path.children.values())
+        own = {path.tag, "headline" if has_headline else ""} & {"main", "article", "headline"}
+        landmarks[path] = landmarks[path.parent] | own
+        is_links = path.n_link_chars > MAX_LINK_SHARE * path.n_chars
+        if path.n_blocks and (not is_links or (path.tag == "h1" and "article" in landmarks[path])):
+            weights[path] = LANDMARK_WEIGHT ** len(landmarks[path]) / math.sqrt(path.n_blocks)
+    return weights
 
 
 def _smoothed(
@@ -76,7 +99,7 @@ def _smoothed(
     """Ratios shared along the tree, so that headings, lists and short paragraphs stand or fall with their article.
 
     Paths in one container pool their ratios, and prose gets a part of what the containers around it have. Headings and
-    ``<article>`` elements get the best pool inside their container.
+    ``<article>`` elements get the best pool inside their container, and prose that of paragraphs written as ``<div>``.
     """
     container: dict[TagPath, TagPath] = {}
     pooled, inherited, best_inside = defaultdict(float), defaultdict(float), defaultdict(float)
@@ -88,9 +111,10 @@ def _smoothed(
         best_inside[path] = max(best_inside[path], pooled[path])
         best_inside[path.parent] = max(best_inside[path.parent], best_inside[path])
     for path in paths:
-        if container[path] is path and path.tag not in ("html", "body"):
+        if container[path] is path and path.tag not in _WHOLE_PAGE:
             own = best_inside[path] if path.tag == "article" else pooled[path]
-            inherited[path] = max(own, INHERITED_SHARE * inherited[container[path.parent]])
+            beside = (pooled[child] for child in path.children.values() if child.n_blocks > 1)
+            inherited[path] = max(own, INHERITED_SHARE * inherited[container[path.parent]], *beside)
 
     def ratio(path: TagPath) -> float:
         around = container[path]

@@ -30,6 +30,11 @@ LAYOUTS = {
     "unnamed": f"""<div class="qx"><ul>{LINKS}</ul></div><div class="zt">{BLURB}</div><div class="w"><div class="k">
         <h1>Title</h1>{STORY}<div class="j">{BLURB}</div></div><div class="r"><h3>More</h3><p>{BLURB}<p>{BLURB}</div>
         <div class="u">{f"<div class='v'><b>someone</b><p>{BLURB}</div>" * 6}</div></div><div>© 2020, Site.</div>""",
+    "wrapped": f"""<form id="page"><div class="content-sidebar-wrap"><article class="comments-open"><h1>Title</h1>
+        {STORY}</article><div class="sidebar"><p>{BLURB}</div></div><div id="footer">{BLURB}</div></form>""",
+    "talkative": f"""<div class="a"><h1>Title</h1>{STORY}</div><div class="b">{f"<div><p>{THIRD}</div>" * 4}</div>""",
+    "divs": f"""<div class="x">{BLURB}</div><div class="y"><h1>Title</h1><div>{FIRST}</div><div>{SECOND}</div>
+        <h2>Part two</h2><ul><li>one<li>two</ul><div>So.</div><div>{THIRD}</div></div><p>{BLURB}""",
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td class="a"><h1>Title</h1>{STORY}<td class="b"><p>{BLURB}
         <tr><td>{BLURB}</table>""",
 }
