@@ -96,5 +96,5 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     """Pack with the production tokenizer, from ``tokenizer_dir`` or else the folder that ``TOKENIZER_DIR`` names."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = pack_by_retrieval(docs, tokenizer_file, END_OF_DOCUMENT, window=2048)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "instance", "ids")
+    in_document = "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+    return pieces.select(*in_document, "sequence_id", "offset", "instance", "ids")

@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 
 from loanscope.session import checkpointed, new_work_folder
-from loanscope.sources.files import Location
+from loanscope.sources.files import OwnFolder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A row of a working table can weigh megabytes, so the writer must look at the size of its row group often.
@@ -28,8 +28,8 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
-        self._folder = _OwnFolder(spark, new_work_folder(spark, purpose).path)
-        self._tables: dict[str, _OwnFolder] = {}
+        self._folder = OwnFolder(spark, new_work_folder(spark, purpose).path)
+        self._tables: dict[str, OwnFolder] = {}
         self._serial = count()
 
     def __enter__(self) -> Scratch:
@@ -40,7 +40,7 @@ class Scratch:
 
     def save(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write ``rows`` and read them back. They replace the table saved as ``name`` before, which they may read."""
-        table = _OwnFolder(self._spark, f"{self._folder}/{name}-{next(self._serial)}")
+        table = OwnFolder(self._spark, f"{self._folder}/{name}-{next(self._serial)}")
         with _releasing_shuffles(self._spark):
             rows.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by).parquet(table.path)
         if name in self._tables:
@@ -49,11 +49,6 @@ class Scratch:
         return self._spark.read.schema(rows.schema).parquet(table.path)
 
 
-class _OwnFolder(Location):
-    def remove(self) -> None:
-        self._file_system.delete(self._handle, True)
-
-
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_RELEASE_SHUFFLES)

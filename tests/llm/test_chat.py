@@ -25,7 +25,8 @@ def expected_digest(turns):
 
 
 def digests(turns):
-    return {row[0]: row[1:5] for row in digest_conversations(expand_prefix_targets(turns, keep_unanswered=True)).collect()}
+    examples = expand_prefix_targets(turns, keep_unanswered=True)
+    return {row[0]: row[1:5] for row in digest_conversations(examples).collect()}
 
 
 def test_each_reply_is_an_example_in_which_only_it_is_trainable(spark):
