@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import io
 import os
+import shutil
 import tempfile
 import threading
 import uuid
@@ -49,14 +51,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def work_area(spark: SparkSession) -> Location:
     """The folder that all executors share for checkpoints and working tables, from ``spark.checkpoint.dir``.
 
-    Only a local session may leave that unset; it then gets a temporary folder.
+    Only a local session may leave that unset; it then gets a temporary folder, which goes when Python exits.
     """
     context = spark.sparkContext
     with _setup_lock:
         configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
         if not (configured or in_use or _is_local(context)):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        area = Location(spark, configured or in_use or tempfile.mkdtemp(prefix="loanscope-"))
+        area = Location(spark, configured or in_use or _temporary_folder())
         if not (in_use and in_use.startswith(area.uri)):
             context.setCheckpointDir(area.path)
     return area
@@ -128,6 +130,12 @@ def write_library(spark: SparkSession) -> Location:
     return location
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="loanscope-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def _is_local(context: SparkContext) -> bool:
     return context.master.startswith("local")
 
