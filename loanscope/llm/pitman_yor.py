@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanscope.llm.batches import offsets_of
-from loanscope.llm.parcels import Block, of_kind, per_block, per_parcel, shard_of, stable_order
+from loanscope.llm.parcels import Block, inverse, of_kind, per_block, per_parcel, shard_of, stable_order
 from loanscope.llm.seating import Restaurant
 from loanscope.llm.staging import Scratch, materialized
 from loanscope.llm.token_corpus import DOCUMENT_FIGURES, END, TokenCorpus, document_figures, n_grams
@@ -135,7 +135,7 @@ class _Franchise:
             lower_keys, lower_grams, link = _distinct(contexts_then_dishes, 2 * len(keys))
             lower = shard_of(lower_keys, self.n_shards)
             sent = stable_order(lower)
-            yield shard.keep("links", *np.argsort(sent)[link].reshape(2, -1))
+            yield shard.keep("links", *inverse(sent)[link].reshape(2, -1))
             yield shard.keep("lower", lower[sent])
             yield shard.send("grams", lower, *lower_grams, np.zeros_like(lower))
 
@@ -186,24 +186,24 @@ class _Franchise:
             yield shard.send(f"answers-{level}-{sample}", askers, *(np.append(column, 0)[entry] for column in seats))
 
     def score(self, chunk: Block) -> Iterator[pa.RecordBatch]:
-        tokens = _with_empty_text(chunk.column("tokens"))
-        asked = [_distinct(n_grams(tokens, level), len(tokens))[::2] for level in range(self.order + 1)]
-        figures = document_figures(chunk)
+        """Work out the probability of each distinct n-gram of the chunk, level by level and for every sample."""
+        tokens, figures = _with_empty_text(chunk.column("tokens")), document_figures(chunk)
         starts = offsets_of(figures["n_tokens"])[:-1]
-
-        total = np.zeros(len(tokens))
-        for sample in range(self.n_samples):
-            probability, of_context = 1 / self.vocabulary_size, None
-            for level, (keys, entry) in enumerate(asked):
-                kind, shards = f"answers-{level}-{sample}", shard_of(keys, self.n_shards)
-                customers, tables, *as_restaurant = chunk.answers(kind, self._seat_width(level), shards)
-                if level:
-                    probability = self.restaurant.predict(customers[entry], tables[entry], *of_context, probability)
-                context = np.roll(entry, 1)
-                context[starts] = entry[-1]
-                of_context = [column[context] for column in as_restaurant]
-            total += probability
-        yield pa.record_batch({**figures, "score": np.add.reduceat(np.log10(total[:-1] / self.n_samples), starts)})
+        entry, uniform = np.zeros(len(tokens), np.int64), np.array([1 / self.vocabulary_size])
+        samples = [(uniform, *chunk.columns(f"answers-0-{sample}", 4)[2:]) for sample in range(self.n_samples)]
+        for level in range(1, self.order + 1):
+            keys, (example,), own_entry = _distinct(n_grams(tokens, level), len(tokens), [np.arange(len(tokens))])
+            answered = stable_order(shard_of(keys, self.n_shards))
+            preceding = np.roll(entry, 1)
+            preceding[starts] = preceding[-1] = entry[-1]
+            dish, context = entry[example[answered]], preceding[example[answered]]
+            entry = inverse(answered)[own_entry]
+            for sample, (lower, guests, occupied) in enumerate(samples):
+                customers, tables, *as_restaurant = chunk.columns(f"answers-{level}-{sample}", self._seat_width(level))
+                predicted = self.restaurant.predict(customers, tables, guests[context], occupied[context], lower[dish])
+                samples[sample] = predicted, *as_restaurant
+        logs = np.log10(sum(predicted for (predicted,) in samples) / self.n_samples)
+        yield pa.record_batch({**figures, "score": np.add.reduceat(logs[entry[:-1]], starts)})
 
     def _tallied(self, level: int, shard: Block) -> list[np.ndarray]:
         """Each n-gram's customers as a dish and, below the top level, its guests and tables as a restaurant."""
@@ -224,14 +224,16 @@ def _with_empty_text(tokens: np.ndarray) -> np.ndarray:
     return np.append(tokens, END)
 
 
-def _distinct(grams: Sequence[np.ndarray], n_rows: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """The sorted hashes of the distinct rows, their columns in that order, and each row's place among them."""
+def _distinct(
+    grams: Sequence[np.ndarray], n_rows: int, carried: Sequence[np.ndarray] = ()
+) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """The sorted hashes of the distinct rows, their ``carried`` columns or else their own, and each row's place."""
     if not grams:
         return hash_columns([], min(n_rows, 1)), [], np.zeros(n_rows, np.int64)
     keys, index = np.unique(hash_columns(grams, n_rows), return_inverse=True)
     example = np.empty(len(keys), np.int64)
     example[index] = np.arange(n_rows)
-    return keys, [column[example] for column in grams], index
+    return keys, [column[example] for column in carried or grams], index
 
 
 def _sums(index: np.ndarray, amounts: np.ndarray, n_sums: int = 0) -> np.ndarray:
