@@ -28,6 +28,8 @@ from loanscope.llm.staging import Scratch, materialized
 from loanscope.llm.token_corpus import DOCUMENT_FIGURES, END, TokenCorpus, document_figures, n_grams
 from loanscope.llm.words import hash_columns
 
+_DROPPED_BITS = 10
+
 
 def score_documents(
     docs: DataFrame,
@@ -58,7 +60,7 @@ def score_documents(
         model = _Franchise(order, restaurant, corpus.n_shards, corpus.n_distinct_tokens + 1, n_samples, seed)
         tokens = of_kind(corpus.parcels, "tokens")
         answers = []
-        for level, stored in _fit(model, of_kind(corpus.parcels, "training"), burn_in, scratch).items():
+        for level, stored in _fit(model, corpus.training_tokens, burn_in, scratch).items():
             questions = per_parcel(partial(model.ask, level), tokens)
             answers.append(scratch.save(f"answers-{level}", per_block(partial(model.answer, level), stored, questions)))
         inputs = of_kind(corpus.parcels, "documents", "tokens"), *answers
@@ -117,7 +119,7 @@ class _Franchise:
     seed: int
 
     def count(self, chunk: Block) -> Iterator[pa.RecordBatch]:
-        tokens = chunk.column("training")
+        tokens = chunk.column("tokens")
         keys, grams, index = _distinct(n_grams(tokens, self.order), len(tokens))
         yield chunk.send("grams", shard_of(keys, self.n_shards), *grams, np.bincount(index))
 
@@ -143,7 +145,7 @@ class _Franchise:
         if level:
             customers, tables, guests, occupied = shard.columns("seats", 4)
             context, dish = shard.columns("links", 2)
-            lower_guests, lower_occupied, lower_probability, _ = shard.columns("offers", 4)
+            lower_probability, _, lower_guests, lower_occupied = shard.columns("offers", 4)
             probability = self.restaurant.predict(
                 customers, tables, lower_guests[context], lower_occupied[context], _real(lower_probability)[dish]
             )
@@ -152,14 +154,14 @@ class _Franchise:
             probability = np.array([1 / self.vocabulary_size])
         opening = self.restaurant.draw_opening(occupied, self._random(0, level, sweep, shard))
         entry = shard.column("routes")
-        offers = guests, occupied, _bits(probability), _bits(opening)
+        offers = [_bits(probability), _bits(opening), guests, occupied][: self._width(level + 1)]
         yield shard.send("offers", shard.senders("tallies"), *(column[entry] for column in offers))
 
     def seat(self, level: int, sweep: int, shard: Block) -> Iterator[pa.RecordBatch]:
         customers, *as_restaurant = self._tallied(level, shard)
         context, dish = shard.columns("links", 2)
         if level and sweep:
-            probability, opening = map(_real, shard.columns("offers", 4)[2:])
+            probability, opening = map(_real, shard.columns("offers", self._width(level))[:2])
             weights = opening[context] * probability[dish]
             tables = self.restaurant.draw_tables(customers, weights, self._random(1, level, sweep, shard))
         else:
@@ -182,15 +184,22 @@ class _Franchise:
         entry = np.searchsorted(keys, asked)
         entry = np.where(np.append(keys, np.uint64(0))[entry] == asked, entry, len(keys))[question]
         for sample in range(self.n_samples):
-            seats = shard.columns(f"sample-{sample}", self._seat_width(level))
-            yield shard.send(f"answers-{level}-{sample}", askers, *(np.append(column, 0)[entry] for column in seats))
+            seats = shard.columns(f"sample-{sample}", self._width(level))
+            customers, *others = (np.append(column, 0)[entry] for column in seats)
+            if level < self.order:
+                yield shard.send(f"answers-{level}-{sample}", askers, customers, *others)
+                continue
+            # The top level has the same customers in every sample, and most of its dishes have only one.
+            if not sample:
+                yield shard.send("customers", askers, customers)
+            yield shard.send(f"answers-{level}-{sample}", askers[customers > 1], others[0][customers > 1])
 
     def score(self, chunk: Block) -> Iterator[pa.RecordBatch]:
         """Work out the probability of each distinct n-gram of the chunk, level by level and for every sample."""
         tokens, figures = _with_empty_text(chunk.column("tokens")), document_figures(chunk)
         starts = offsets_of(figures["n_tokens"])[:-1]
         entry, uniform = np.zeros(len(tokens), np.int64), np.array([1 / self.vocabulary_size])
-        samples = [(uniform, *chunk.columns(f"answers-0-{sample}", 4)[2:]) for sample in range(self.n_samples)]
+        samples = [(uniform, *self._answered(0, sample, chunk)[2:]) for sample in range(self.n_samples)]
         for level in range(1, self.order + 1):
             keys, (example,), own_entry = _distinct(n_grams(tokens, level), len(tokens), [np.arange(len(tokens))])
             answered = stable_order(shard_of(keys, self.n_shards))
@@ -199,12 +208,19 @@ class _Franchise:
             dish, context = entry[example[answered]], preceding[example[answered]]
             entry = inverse(answered)[own_entry]
             for sample, (lower, guests, occupied) in enumerate(samples):
-                customers, tables, *as_restaurant = chunk.columns(f"answers-{level}-{sample}", self._seat_width(level))
+                customers, tables, *as_restaurant = self._answered(level, sample, chunk)
                 predicted = self.restaurant.predict(customers, tables, guests[context], occupied[context], lower[dish])
                 samples[sample] = predicted, *as_restaurant
         logs = np.log10(sum(predicted for (predicted,) in samples) / self.n_samples)
         yield pa.record_batch({**figures, "score": np.add.reduceat(logs[entry[:-1]], starts)})
 
+    def _answered(self, level: int, sample: int, chunk: Block) -> Sequence[np.ndarray]:
+        if level < self.order:
+            return chunk.columns(f"answers-{level}-{sample}", 4)
+        tables = (customers := chunk.column("customers")).copy()
+        tables[customers > 1] = chunk.column(f"answers-{level}-{sample}")
+        return customers, tables
+
     def _tallied(self, level: int, shard: Block) -> list[np.ndarray]:
         """Each n-gram's customers as a dish and, below the top level, its guests and tables as a restaurant."""
         if level == self.order:
@@ -212,7 +228,8 @@ class _Franchise:
         entry = shard.column("routes")
         return [_sums(entry, column) for column in shard.columns("tallies", 3)]
 
-    def _seat_width(self, level: int) -> int:
+    def _width(self, level: int) -> int:
+        """The columns of a level's seats, and of the offers to it. The top level has no restaurants."""
         return 2 if level == self.order else 4
 
     def _random(self, step: int, level: int, sweep: int, shard: Block) -> np.random.Generator:
@@ -241,8 +258,9 @@ def _sums(index: np.ndarray, amounts: np.ndarray, n_sums: int = 0) -> np.ndarray
 
 
 def _bits(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.float32).view(np.uint32)
+    """Positive numbers to four digits, which is ample for a table's weight, as integers that pack into three bytes."""
+    return values.astype(np.float32).view(np.uint32) >> _DROPPED_BITS
 
 
 def _real(bits: np.ndarray) -> np.ndarray:
-    return bits.astype(np.uint32).view(np.float32).astype(np.float64)
+    return (bits << _DROPPED_BITS).astype(np.uint32).view(np.float32).astype(np.float64)

@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanscope.llm.batches import in_chunks, offsets_of, owners, utf8
+from loanscope.llm.batches import in_chunks, offsets_of, utf8
 from loanscope.llm.parcels import PARCELS, Block, of_kind, per_block, shard_of
 from loanscope.llm.staging import Scratch
 from loanscope.llm.words import Words
@@ -27,13 +27,17 @@ DOCUMENT_FIGURES = "doc_id long, held_out boolean, n_tokens long, n_known long,
 
 @dataclass(frozen=True)
 class TokenCorpus:
-    """Parcels of three kinds per chunk: all ``tokens``, the ``training`` tokens, and figures of its ``documents``."""
+    """Two parcels per chunk, its ``tokens`` and figures of its ``documents``. Odd chunks are the held-out ones."""
 
     parcels: DataFrame
     n_shards: int
     n_training_tokens: int
     n_distinct_tokens: int
 
+    @property
+    def training_tokens(self) -> DataFrame:
+        return of_kind(self.parcels, "tokens").where("block % 2 = 0")
+
     @classmethod
     def encode(cls, docs: DataFrame, held_out: Column, scratch: Scratch) -> TokenCorpus:
         """Number the training words, frequent ones low; other words become ``UNKNOWN``, and ``END`` closes a text."""
@@ -112,6 +116,8 @@ def _relabel(chunk: Block, n_ends: int, base_total: float) -> Iterator[pa.Record
     starts = offsets_of(n_words + 1)[:-1]
     n_known = np.add.reduceat((counts > 0)[local], starts, dtype=np.int64)
     base_score = np.add.reduceat(np.log10((counts + 0.5) / base_total)[local], starts)
-    yield chunk.keep("documents", doc_id, has_id, held_out, n_words + 1, n_known, base_score.view(np.int64))
-    yield chunk.keep("tokens", ids[local])
-    yield chunk.keep("training", ids[local[held_out[owners(n_words + 1)] == 0]])
+    figures = np.array([doc_id, has_id, held_out, n_words + 1, n_known, base_score.view(np.int64)])
+    for side in np.unique(held_out):
+        half, is_own = Block(2 * chunk.number + side), held_out == side
+        yield half.keep("documents", *figures[:, is_own])
+        yield half.keep("tokens", ids[local[is_own.repeat(n_words + 1)]])
