@@ -21,7 +21,7 @@ from loanscope.operators.reviews import merge_verdicts
 from loanscope.plans.inputs import requests_and_model
 from loanscope.schema import CLIENT, MODEL, REQUEST
 from loanscope.session import concurrently
-from loanscope.sources.append_only_table import append_new
+from loanscope.sources.append_only_table import AppendOnlyTable
 from loanscope.sources.outputs import OutputFolder
 from loanscope.sources.tables import read_input_fields, read_table, spread
 
@@ -100,13 +100,13 @@ def decision_audit_trail(
     so neither a rerun nor a new model changes the past.
     """
     requests, fields, model = requests_and_model(spark, data_dir, bundle)
-    now = datetime.now(UTC)
-    records = assess(valid_requests(requests, fields), model).select(
+    trail, now = AppendOnlyTable(OutputFolder(spark, output), "audit_trail", "decided_on"), datetime.now(UTC)
+    records = assess(trail.unseen(valid_requests(requests, fields), REQUEST), model).select(
         *(REQUEST, CLIENT, "usuario", "submitted_at", "raw_inputs", "features", *_ASSESSMENT),
         F.lit(now).alias("decided_at"),
         F.lit(now.date()).alias("decided_on"),
     )
-    return append_new(OutputFolder(spark, output), "audit_trail", records, REQUEST, partition_by="decided_on")
+    return trail.append(records)
 
 
 def serve_bundle(spark: SparkSession, data_dir: str, bundle: str, output: str | None = None) -> DataFrame:

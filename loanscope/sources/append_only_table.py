@@ -11,21 +11,29 @@ from loanscope.sources.versions import is_finished, save_finished
 _RUN = "run"
 
 
-def append_new(folder: OutputFolder, name: str, rows: DataFrame, key: str, partition_by: str) -> DataFrame:
-    """Add those of ``rows`` whose ``key`` the table lacks, and return the whole table.
+class AppendOnlyTable:
+    """Each append writes ``run=<number>/<partition_by>=<value>``, which counts only once it has finished.
 
-    Each call writes ``run=<number>/<partition_by>=<value>``, which counts only once it has finished. So a stopped call
-    adds nothing, and a repeated one nothing twice. Use one writer at a time.
+    So a stopped append adds nothing. Use one writer at a time.
     """
-    table = folder.location / name
-    runs = [child for child in table.children() if child.name.startswith(f"{_RUN}=")]
-    finished = [run.path for run in runs if is_finished(run)]
-
-    def read(schema: StructType) -> DataFrame:
-        return folder.spark.read.schema(schema).option("basePath", table.path).parquet(*finished).select(*schema.names)
-
-    unseen = rows.join(read(rows.select(key).schema), key, "left_anti") if finished else rows
-    number = max((int(run.name.partition("=")[2]) for run in runs), default=0) + 1
-    written = save_finished(unseen.write.format("parquet").partitionBy(partition_by), table / f"{_RUN}={number}")
-    finished.append(written.path)
-    return read(rows.schema)
+
+    def __init__(self, folder: OutputFolder, name: str, partition_by: str):
+        self._location, self._partition_by = folder.location / name, partition_by
+        runs = [child for child in self._location.children() if child.name.startswith(f"{_RUN}=")]
+        self._last_number = max((int(run.name.partition("=")[2]) for run in runs), default=0)
+        self._finished = [run.path for run in runs if is_finished(run)]
+
+    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
+        """Those of ``rows`` whose ``key`` the table does not have yet."""
+        return rows.join(self._read(rows.select(key).schema), key, "left_anti") if self._finished else rows
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` and return the whole table."""
+        self._last_number += 1
+        run = self._location / f"{_RUN}={self._last_number}"
+        self._finished.append(save_finished(rows.write.format("parquet").partitionBy(self._partition_by), run).path)
+        return self._read(rows.schema)
+
+    def _read(self, schema: StructType) -> DataFrame:
+        reader = self._location.spark.read.schema(schema).option("basePath", self._location.path)
+        return reader.parquet(*self._finished).select(*schema.names)

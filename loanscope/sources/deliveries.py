@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loanscope.operators.joins import join_lookup
 from loanscope.operators.running import in_ranges, running_sums
 from loanscope.schema import APPLICANT_TYPES, CLIENT, INPUTS, LABEL, OPTIONAL_INPUTS, TABLE_TYPES, ddl, require_columns
+from loanscope.session import checkpointed
 
 ACCEPTED = "ok"
 HISTORY_COLUMNS = (LABEL, *INPUTS)
@@ -60,7 +61,7 @@ def parse_history(lines: DataFrame) -> DataFrame:
 
     A line's client id is its position among all data lines. Fails if a header lacks the label or an input.
     """
-    lines = in_ranges(lines.where(f"btrim(line_text, {_PADDING}) != ''"), "line_id")
+    lines = checkpointed(lines.where(f"btrim(line_text, {_PADDING}) != ''"))
     incomplete = _file_layouts(lines, HISTORY_COLUMNS, is_quoted=True).where("array_contains(places, -1)")
     if layout := incomplete.orderBy("file_name").first():
         missing = [name for name, place in zip(HISTORY_COLUMNS, layout.places, strict=True) if place < 0]
