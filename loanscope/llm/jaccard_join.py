@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loanscope.llm.batches import list_array, offsets_of, utf8, with_computed
 from loanscope.llm.components import connected_components
-from loanscope.llm.staging import materialized
+from loanscope.llm.staging import Scratch, materialized
 from loanscope.llm.words import Words, window_hashes
 
 # Filing a set under a key takes shuffles, and costs as much as looking at this many entries of a list.
@@ -61,17 +61,19 @@ class JaccardJoin:
         least = Fraction(threshold).limit_denominator(10_000)
         texts = docs.select(F.col("doc_id").cast("long"), "text")
 
-        screened = materialized(_shingled(texts, n_words, SCREEN_MARGIN * (1 - least)))
-        members = screened.select("doc_id", "n_shingles", "fingerprint")
-        sets = screened.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")
-        sets = sets.agg(F.min("doc_id").alias("first_doc"), F.first("shingles").alias("shingles"))
-        sets = materialized(sets.withColumn("set_id", F.monotonically_increasing_id()))
-
-        suspects = materialized(_suspects(sets, least))
-        ranked = materialized(_shared_shingles(_whole_sets(texts, suspects, n_words), least))
+        with Scratch(docs.sparkSession, "shingles") as scratch:
+            screened = scratch.save("shingles", _shingled(texts, n_words, SCREEN_MARGIN * (1 - least)))
+            members = materialized(screened.drop("shingles"))
+            distinct = screened.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")
+            distinct = distinct.agg(F.min("doc_id").alias("first_doc"), F.first("shingles").alias("shingles"))
+            distinct = scratch.save("shingles", distinct.withColumn("set_id", F.monotonically_increasing_id()))
+            sets = materialized(distinct.select("fingerprint", "set_id", "first_doc"))
+            suspects = scratch.save("shingles", _suspects(distinct, least))
+            whole = scratch.save("shingles", _whole_sets(texts, suspects, n_words)).where("fingerprint = wanted")
+            ranked = materialized(_shared_shingles(whole.dropDuplicates(["set_id"]), least))
         boundary = _cheapest_boundary(ranked) if boundary is None else boundary
         entries = materialized(_with_hubs(_filed(ranked, boundary, least), least))
-        return cls(least, members, sets.select("fingerprint", "set_id", "first_doc"), ranked, entries)
+        return cls(least, members, sets, ranked, entries)
 
     def components(self) -> DataFrame:
         """Per document ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to.
@@ -171,9 +173,9 @@ def _suspects(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _whole_sets(texts: DataFrame, suspects: DataFrame, n_words: int) -> DataFrame:
+    """All shingles of the rows with a suspect's id; those with the ``wanted`` fingerprint hold the suspect's set."""
     wanted = suspects.select("set_id", "first_doc", F.col("fingerprint").alias("wanted")).hint("shuffle_hash")
-    found = _shingled(texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_doc"))), n_words, Fraction(1))
-    return materialized(found).where("fingerprint = wanted").dropDuplicates(["set_id"])
+    return _shingled(texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_doc"))), n_words, Fraction(1))
 
 
 def _shared_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
