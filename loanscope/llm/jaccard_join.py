@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from loanscope.llm.batches import list_array, offsets_of, utf8, with_computed
 from loanscope.llm.components import connected_components
+from loanscope.llm.overlap_tiles import spanning_links
 from loanscope.llm.staging import Scratch, materialized
 from loanscope.llm.words import Words, window_hashes
 
@@ -28,6 +29,8 @@ from loanscope.llm.words import Words, window_hashes
 FILING_COST = 100
 # A long list is mostly settled by comparing its members with one of them, so its cost per member levels off.
 MAX_SCAN_COST = 1000
+# The most members of a list that are paired with all the others.
+MAX_PAIRED = 16
 # The screen counts this many times the share of a set's shingles that must be its own to rule it out.
 SCREEN_MARGIN = Fraction(5, 3)
 
@@ -79,18 +82,15 @@ class JaccardJoin:
         """Per document ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to.
 
         Each list's members are first compared with its hub alone, which connects a group of near copies in linear
-        time. Of the other pairs only those that are not connected by then remain to be compared.
+        time. Only members that are still apart from the hub must then meet the rest of their list: a few of them pair
+        by pair, a crowd of them in tiles.
         """
         to_hub = self.entries.where(_may_link("reach", "n_shingles", "hub.reach", "hub.n_shingles", self.threshold))
         spokes = materialized(self._verified(to_hub.select("set_id", "hub.set_id")))
         groups = connected_components(spokes)
-
-        entries = _with_group(_with_group(self.entries, groups, "set_id", "group"), groups, "hub.set_id", "hub_group")
-        entries = materialized(entries.drop("hub"))
-        apart = self._meeting(entries.where("group != hub_group"), entries).where("x.group != y.group")
-        bridges = materialized(self._verified(apart.select("x.set_id", "y.set_id")))
+        bridges = materialized(self._bridges(groups))
         if not bridges.isEmpty():
-            groups = connected_components(bridges.select("a", "b").union(groups))
+            groups = connected_components(bridges.union(groups))
 
         sets = materialized(_with_group(self.sets, groups, "set_id", "group"))
         names = sets.groupBy("group").agg(F.min("first_doc").alias("component_id"))
@@ -110,6 +110,22 @@ class JaccardJoin:
         named = self.members.join(self.sets, "fingerprint", "left")
         return named.select("doc_id", F.coalesce("first_doc", "doc_id").alias("representative"))
 
+    def _bridges(self, groups: DataFrame) -> DataFrame:
+        """Links that make the remaining connections between ``groups``."""
+        entries = _with_group(_with_group(self.entries, groups, "set_id", "group"), groups, "hub.set_id", "hub_group")
+        entries = entries.withColumns({"is_apart": F.expr("group != hub_group"), "crowd": F.col("hub.set_id")})
+        entries = materialized(entries.drop("hub", "hub_group"))
+        unsettled = materialized(entries.join(entries.where("is_apart").groupBy("key").count(), "key"))
+
+        few = unsettled.where(F.col("count") <= MAX_PAIRED)
+        pairs = self._meeting(few.where("is_apart"), few).where("x.group != y.group").select("x.set_id", "y.set_id")
+        bridges = self._verified(pairs).select("a", "b")
+        crowds = unsettled.where(F.col("count") > MAX_PAIRED).select("crowd", "set_id", "group", "is_apart")
+        if not crowds.count():
+            return bridges
+        crowds = materialized(crowds.distinct().join(self.ranked, "set_id"))
+        return bridges.union(spanning_links(crowds, self.threshold))
+
     def _meeting(self, left: DataFrame, right: DataFrame) -> DataFrame:
         met = left.alias("x").join(right.alias("y"), "key")
         return met.where(_may_link("x.reach", "x.n_shingles", "y.reach", "y.n_shingles", self.threshold))

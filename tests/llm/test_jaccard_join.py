@@ -5,6 +5,7 @@ from fractions import Fraction
 import duckdb
 import pytest
 
+from loanscope.llm import jaccard_join, overlap_tiles
 from loanscope.llm.components import connected_components
 from loanscope.llm.jaccard_join import JaccardJoin, _cheapest_boundary, drop_near_duplicates
 from loanscope.llm.queries import near_duplicate_components
@@ -68,9 +69,8 @@ def test_a_tie_with_the_threshold_links(spark):
     assert sorted(join.representatives().collect()) == [(0, 0), (1, 1), (2, 0), (3, 3)]
 
 
-def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
-    base = prose(random.Random(0), 200).split()
-    texts = [" ".join([*base[: i % 200], f"edit{i}", *base[i % 200 :]]) for i in range(1500)]
+@pytest.fixture
+def compared(monkeypatch):
     compared, verify = [], JaccardJoin._verified
 
     def counting(join, candidates):
@@ -78,10 +78,35 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
         return verify(join, candidates)
 
     monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    return compared
+
+
+def test_a_large_group_of_near_copies_takes_few_comparisons(spark, compared):
+    base = prose(random.Random(0), 200).split()
+    texts = [" ".join([*base[: i % 200], f"edit{i}", *base[i % 200 :]]) for i in range(1500)]
     assert {row.component_id for row in JaccardJoin.build(documents(spark, texts)).components().collect()} == {0}
     assert sum(compared) < 10 * len(texts)
 
 
+def test_a_large_group_just_short_of_linking_is_compared_in_tiles(spark, compared, monkeypatch):
+    monkeypatch.setattr(overlap_tiles, "TILE_SHINGLES", 50_000)
+    rng = random.Random(0)
+    base, edits = prose(rng, 150).split(), [rng.sample(range(4, 146), 2) for _ in range(300)]
+    texts = [" ".join(f"edit{i}" if at in own else word for at, word in enumerate(base)) for i, own in enumerate(edits)]
+    found = JaccardJoin.build(documents(spark, texts), 4, 0.88).components()
+    expected, _ = brute_force(texts, 4, 0.88)
+    assert sorted(found.collect()) == expected and 5 < len({row[2] for row in expected}) < len(texts) - 5
+    assert sum(compared) < 20 * len(texts)
+
+
+def test_tiles_alone_find_every_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MAX_PAIRED", 0)
+    monkeypatch.setattr(overlap_tiles, "TILE_SHINGLES", 1000)
+    texts = edited_families(0)
+    found = JaccardJoin.build(documents(spark, texts), 4, 0.85).components()
+    assert sorted(found.collect()) == brute_force(texts, 4, 0.85)[0]
+
+
 def test_the_boundary_follows_the_cost(spark):
     schema = "n_shingles long, prefix int, scan_cost long"
     assert _cheapest_boundary(small_table(spark, [(20, 3, 3000), (50, 8, 8000), (900, 140, 9000)], schema)) == 51
