@@ -17,26 +17,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     with Scratch(links.sparkSession, "components") as scratch:
         edges = scratch.save("edges", _edges(links.select(F.greatest("a", "b"), F.least("a", "b"))))
         while not _are_stars(edges):
-            edges = scratch.save("edges", _small_star(_large_star(edges)))
+            for contract in (_large_star, _small_star):
+                # Stored, the minima reach the join through a shuffle of their own, which lets Spark split a hot node.
+                least = scratch.save("least", edges.groupBy("high").agg(F.min("low").alias("least")))
+                edges = scratch.save("edges", contract(edges, least))
         return materialized(edges.toDF("node", "component"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Move the larger neighbours of every node to the least of its neighbourhood."""
-    least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return _edges(edges.join(least, "low", "left").select("high", F.coalesce("least", "low")))
+    return _edges(edges.join(least.toDF("low", "least"), "low", "left").select("high", F.coalesce("least", "low")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Move every node and its smaller neighbours to the least of them."""
-    least = _least_neighbours(edges)
     return _edges(edges.join(least, "high").select("low", "least").union(least))
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
-
-
 def _edges(pairs: DataFrame) -> DataFrame:
     return pairs.toDF("high", "low").where("high != low").distinct()
 

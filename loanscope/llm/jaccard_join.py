@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from loanscope.llm.batches import list_array, offsets_of, utf8, with_computed
 from loanscope.llm.components import connected_components
 from loanscope.llm.overlap_tiles import spanning_links
-from loanscope.llm.staging import Scratch, materialized
+from loanscope.llm.staging import Scratch, join_totals, materialized
 from loanscope.llm.words import Words, window_hashes
 
 # Filing a set under a key takes shuffles, and costs as much as looking at this many entries of a list.
@@ -94,7 +94,7 @@ class JaccardJoin:
 
         sets = materialized(_with_group(self.sets, groups, "set_id", "group"))
         names = sets.groupBy("group").agg(F.min("first_doc").alias("component_id"))
-        named = self.members.join(sets.join(names, "group"), "fingerprint", "left")
+        named = self.members.join(join_totals(sets, names, "group"), "fingerprint", "left")
         return named.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
     def links(self) -> DataFrame:
@@ -115,7 +115,7 @@ class JaccardJoin:
         entries = _with_group(_with_group(self.entries, groups, "set_id", "group"), groups, "hub.set_id", "hub_group")
         entries = entries.withColumns({"is_apart": F.expr("group != hub_group"), "crowd": F.col("hub.set_id")})
         entries = materialized(entries.drop("hub", "hub_group"))
-        unsettled = materialized(entries.join(entries.where("is_apart").groupBy("key").count(), "key"))
+        unsettled = materialized(join_totals(entries, entries.where("is_apart").groupBy("key").count(), "key"))
 
         few = unsettled.where(F.col("count") <= MAX_PAIRED)
         pairs = self._meeting(few.where("is_apart"), few).where("x.group != y.group").select("x.set_id", "y.set_id")
@@ -199,7 +199,7 @@ def _shared_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     held = sets.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
     counts = held.groupBy("shingle").count().where("count > 1")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("by_rarity")
-    ranked = held.join(counts.hint("shuffle_hash"), "shingle").groupBy("set_id", "n_shingles").agg(by_rarity)
+    ranked = join_totals(held, counts, "shingle").groupBy("set_id", "n_shingles").agg(by_rarity)
     prefix = (F.size("by_rarity") - _least_overlap(threshold) + 1).cast("int")
     lengths = F.slice("by_rarity.count", 1, F.col("prefix"))
     scan_cost = F.aggregate(lengths, F.lit(0).cast("long"), lambda cost, n: cost + F.least(n, F.lit(MAX_SCAN_COST)))
@@ -244,7 +244,7 @@ def _with_hubs(entries: DataFrame, threshold: Fraction) -> DataFrame:
         F.max(F.struct((reach / size).alias("share"), "set_id", "n_shingles", "reach")).alias("hub"),
         F.min(F.when(_is_enough(reach, 2 * size, threshold), size)).alias("smallest"),
     )
-    joined = entries.join(lists.where("length > 1"), "key")
+    joined = join_totals(entries, lists.where("length > 1"), "key")
     return joined.where(_is_enough(reach, size + F.col("smallest"), threshold)).drop("length", "smallest")
 
 

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanscope.llm.staging import join_totals
+
 # One side of a tile holds about this many shingles, where every set counts for at least the second number.
 TILE_SHINGLES = 500_000
 SET_SHINGLES = 500
@@ -27,7 +29,7 @@ def spanning_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     cuts = sets.groupBy("crowd").agg(
         F.ceil(F.sum(F.when(F.col("is_apart"), load))).alias("row"), F.ceil(F.sum(load)).alias("column")
     )
-    cut = sets.join(cuts, "crowd")
+    cut = join_totals(sets, cuts, "crowd")
 
     def tiled(own_sets: DataFrame, own: str, other: str):
         dealt = own_sets.withColumn(own, F.pmod(F.xxhash64("set_id"), F.col(own)))

@@ -23,6 +23,14 @@ def materialized(rows: DataFrame) -> DataFrame:
         return checkpointed(rows.select("*"))
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` with an aggregate by ``key``.
+
+    Spark splits a hot key between tasks only if both sides come straight from a shuffle, so the aggregate is stored.
+    """
+    return rows.join(materialized(totals).hint("shuffle_hash"), key)
+
+
 class Scratch:
     """Working tables of an iterative job, in a new folder that is removed when the ``with`` block ends."""
 
