@@ -8,7 +8,9 @@ frequencies, and tokenizes every distinct word of the corpus once.
 
 from __future__ import annotations
 
+import os
 import string
+from array import array
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -38,6 +40,7 @@ PIECES = (
 _DRAWS_PER_RANGE = 32
 _MIN_VOCABULARY_SHARDS = 8
 _SERIAL_BITS = 32
+_WORDS_AT_ONCE = 512
 _SPACING_PROBE = "Two  words,\tit's 42\nÉcu (x) ."
 
 
@@ -172,14 +175,26 @@ def _look_up(vocabulary: Block, tokenizer: Broadcast[Tokenizer]) -> Iterator[pa.
     word, askers = asked.indices.to_numpy(), vocabulary.senders("words")
     term = _terms(asked.dictionary.view(pa.string())).indices.to_numpy()[word]
 
-    spellings = [spelling.decode(errors="replace") for spelling in asked.dictionary.to_numpy(zero_copy_only=False)]
-    encoded = [each.ids for each in tokenizer.value.encode_batch_fast(spellings, add_special_tokens=False)]
-    n_ids, ids = np.fromiter(map(len, encoded), np.int64), np.fromiter(chain.from_iterable(encoded), np.int64)
+    n_ids, ids = _encode_words(tokenizer.value, asked.dictionary)
     yield vocabulary.send("entries", askers, n_ids[word], np.bincount(term, frequencies).astype(np.int64)[term])
     yield vocabulary.send("ids", np.repeat(askers, n_ids[word]), ids[ranges(offsets_of(n_ids)[word], n_ids[word])])
     yield vocabulary.send("totals", np.array([0]), *vocabulary.columns("totals", 2).sum(axis=1, keepdims=True))
 
 
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of ids of each word, and all the ids. An encoding takes a kilobyte, so few are held at a time."""
+    # A task has one core, and the tokenizer would start a thread for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    n_ids, ids = array("q"), array("q")
+    for first in range(0, len(words), _WORDS_AT_ONCE):
+        batch = words.slice(first, _WORDS_AT_ONCE).to_numpy(zero_copy_only=False)
+        spellings = [spelling.decode(errors="replace") for spelling in batch]
+        for encoding in tokenizer.encode_batch_fast(spellings, add_special_tokens=False):
+            n_ids.append(len(encoding))
+            ids.fromlist(encoding.ids)
+    return np.array(n_ids), np.array(ids)
+
+
 def _add_up(block: Block) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch(list(block.columns("totals", 2).sum(axis=1, keepdims=True)), ["n_documents", "n_words"])
 
