@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanscope.llm.batches import binary_array, bytes_of, utf8, with_computed
+from loanscope.llm.bounded import draw_sample, first_rows
 from loanscope.llm.logistic import Logistic, sigmoid, softened
 from loanscope.llm.quality_views import N_CONTENT, N_METADATA, content_view, metadata_view
 from loanscope.llm.staging import Scratch
@@ -68,7 +69,7 @@ def fit_quality_model(
     holds more than ``max_labelled + n_rounds * growth`` rows.
 
     Null labels, and labels or documents without an id, count as unlabelled. Of conflicting labels the lower counts, and
-    repeated documents count each time. Without any bad example nothing is learned to be bad, and no labels at all give
+    a repeated row is taught once. Without any bad example nothing is learned to be bad, and no labels at all give
     every document 0.5. Columns other than ``doc_id``, ``text``, ``source``, ``lang`` and ``n_chars`` are ignored.
     """
 
@@ -83,7 +84,7 @@ def fit_quality_model(
     with Scratch(docs.sparkSession, "cotraining") as scratch:
         joined = described.join(known.hint("shuffle_hash"), "doc_id", "left")
         pool = scratch.save("pool", joined.select("features", "label", draw))
-        features, is_good = _arrays(pool.where("label IS NOT NULL").orderBy("draw").limit(max_labelled).toArrow())
+        features, is_good = _arrays(draw_sample(pool.where("label IS NOT NULL"), F.col("draw"), max_labelled).toArrow())
         is_spared = _spared_for_calibration(is_good)
         own = features[~is_spared], is_good[~is_spared]
         views = {name: _fit_view(name, own) for name in VIEWS}
@@ -110,15 +111,17 @@ def _most_confident(pool: DataFrame, views: dict[str, Logistic], n: int, good_sh
         return dict(zip(VIEWS, _log_odds(views, _unpacked(features)).T, strict=True))
 
     both_say_good = sum(F.col(name) - _logit(good_share) for name in VIEWS) >= 0
-    with cached(with_computed(pool, judge, "content double, metadata double", F.col("features"))) as scored:
+    judged = with_computed(pool, judge, "content double, metadata double", F.col("features"))
+    with cached(judged.select("draw", *VIEWS)) as scored:
         picks = []
         for name in VIEWS:
             for label, share in ((True, good_share), (False, 1 - good_share)):
                 sureness = F.col(name) if label else -F.col(name)
                 sure = scored.where((sureness >= _logit(least)) & (both_say_good == label))
-                surest = sure.orderBy(-sureness, "draw").limit(int(n * share))
-                picks.append(surest.select("features", F.lit(label).alias("label"), F.lit(name).alias("teacher")))
-        return reduce(DataFrame.union, picks).toArrow()
+                surest = first_rows(sure, int(n * share), -sureness, "draw")
+                picks.append(surest.select("draw", F.lit(label).alias("label"), F.lit(name).alias("teacher")))
+        picked = F.broadcast(reduce(DataFrame.union, picks).distinct())
+        return pool.drop("label").join(picked, "draw").distinct().toArrow().sort_by("draw")
 
 
 def _logit(probability: float) -> float:

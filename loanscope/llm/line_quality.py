@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanscope.llm.batches import binary_array, bytes_of, list_array, offsets_of, owners, utf8, with_computed
+from loanscope.llm.bounded import draw_sample
 from loanscope.llm.crf import ChainField
 from loanscope.llm.words import ByteClass, Words, byte_classes, count_pairs, hash_columns, histograms, window_hashes
 
@@ -41,7 +42,7 @@ def fit_line_labeller(
 
     known = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("is_content")).dropna()
     draw = F.xxhash64(F.lit(seed), "doc_id")
-    chosen = known.join(docs.select("doc_id"), "doc_id", "semi").orderBy(draw).limit(max_documents)
+    chosen = draw_sample(known.join(docs.select("doc_id"), "doc_id", "semi"), draw, max_documents)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     described = with_computed(examples, describe, "lines binary", utf8("text")).drop("text")
     sample = described.orderBy(draw, "lines").limit(max_documents).toArrow()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from loanscope.llm.batches import list_array, offsets_of, run_offsets
+from loanscope.llm.bounded import draw_sample
 from loanscope.llm.stable_hashing import HashFamily
 from loanscope.llm.staging import materialized
 from loanscope.llm.words import count_pairs
@@ -63,11 +64,11 @@ def nearest_neighbours(
         return _ranked(rows.sparkSession.createDataFrame([], _FOUND))
 
     exhaustive = HashFamily(max(row_dimensions, query_dimensions), largest_norm, seed=seed)
-    in_drawn_order = F.xxhash64("vec_id", F.lit(seed))
-    trial = materialized(queries.orderBy(in_drawn_order).limit(n_trial_queries))
+    draw = F.xxhash64("vec_id", F.lit(seed))
+    trial = materialized(draw_sample(queries, draw, n_trial_queries))
     truth = _ranked(_search(trial, rows, exhaustive, k))
     pairs = rows.join(F.broadcast(truth), "vec_id").join(F.broadcast(trial.toDF("query_id", "query")), "query_id")
-    sample = rows.orderBy(in_drawn_order).limit(n_trial_rows).toArrow()
+    sample = draw_sample(rows, draw, n_trial_rows).toArrow()
     family = _fitted(replace(exhaustive, n_tables=n_tables, n_probes=n_probes), pairs.toArrow(), sample, recall)
 
     found = materialized(_search(queries, rows, family, k)).where(F.size("found") == k)
