@@ -86,7 +86,7 @@ class PackedRows:
     """The rows of some samples, binned and checkpointed once for any number of fits."""
 
     def __init__(self, rows: DataFrame, samples: Sequence[DescribedSample], layout: Layout):
-        self.samples, self.layout = list(samples), layout
+        self.spark, self.samples, self.layout = rows.sparkSession, list(samples), layout
         cuts = [sample.cuts for sample in samples]
 
         def pack(key: tuple, group: pa.Table) -> pa.Table:
@@ -102,7 +102,7 @@ class PackedRows:
             blocks = [home | {name: values[..., part].tobytes() for name, values in columns.items()} for part in parts]
             return pa.Table.from_pylist(blocks)
 
-        ship_library(rows.sparkSession)
+        ship_library(self.spark)
         self._blocks = checkpointed(
             feature_rows(rows, samples)
             .selectExpr("*", f"pmod(hash({CLIENT}), {layout.n_blocks}) AS block", f"xxhash64({CLIENT}) AS key")
