@@ -29,6 +29,6 @@ def test_take_largest_breaks_ties_by_the_lower_id(spark, n):
 def test_lookup_join_is_the_same_whether_broadcast_or_salted(spark):
     rows = spark.range(6000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     lookup = spark.range(5000).selectExpr("id AS key", "-id AS found")
-    assert hot_keys(rows, "key") == [0]
+    assert [hot.key for hot in hot_keys(rows, "key").collect()] == [0]
     for limit in (0, 10_000):
         assert_same_rows(join_lookup(rows, lookup, "key", "id", max_broadcast_rows=limit), rows.join(lookup, "key"))
