@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,22 +125,33 @@ class _Franchise:
         yield chunk.send("grams", shard_of(keys, self.n_shards), *grams, np.bincount(index))
 
     def index(self, level: int, shard: Block) -> Iterator[pa.RecordBatch]:
-        """Store the shard's n-grams with the ways to the levels above and below, so that sweeps send no keys."""
-        *received, counts = shard.columns("grams", level + 1)
-        keys, grams, entry = _distinct(received, len(counts))
-        yield shard.send("entries", np.full(len(keys), shard.number), *grams)
+        """Store the shard's n-grams with the ways to the levels above and below, so that sweeps send no keys.
+
+        A top-level dish with one customer has one table whatever is drawn. Its tallies are sent now, once for all.
+        """
+        received = shard.columns("grams", level + (1 if level == self.order else 3))
+        keys, grams, entry = _distinct(list(received[:level]), received.shape[1], in_order=True)
+        counts = _sums(entry, received[level])
+        yield shard.keep("entries", *grams, counts)
         if level == self.order:
-            yield shard.keep("counts", _sums(entry, counts))
+            is_drawn = counts > 1
+            yield shard.keep("counts", counts[is_drawn])
         else:
-            yield shard.keep("routes", entry)
-        if level:
-            contexts_then_dishes = [np.concatenate(pair) for pair in zip(grams[:-1], grams[1:], strict=True)]
-            lower_keys, lower_grams, link = _distinct(contexts_then_dishes, 2 * len(keys))
-            lower = shard_of(lower_keys, self.n_shards)
-            sent = stable_order(lower)
-            yield shard.keep("links", *inverse(sent)[link].reshape(2, -1))
-            yield shard.keep("lower", lower[sent])
-            yield shard.send("grams", lower, *lower_grams, np.zeros_like(lower))
+            is_drawn, (as_context, is_linked) = np.ones(len(keys), bool), received[-2:]
+            yield shard.keep("counts", counts, _sums(entry, as_context))
+            yield shard.keep("routes", entry[is_linked > 0])
+        if not level:
+            return
+
+        contexts_then_dishes = [np.concatenate(pair) for pair in zip(grams[:-1], grams[1:], strict=True)]
+        lower_keys, lower_grams, link = _distinct(contexts_then_dishes, 2 * len(keys))
+        lower, links = shard_of(lower_keys, self.n_shards), link.reshape(2, -1)
+        is_linked = np.bincount(links[:, is_drawn].ravel(), minlength=len(lower)) > 0
+        sent = stable_order(lower[is_linked])
+        yield shard.keep("links", *inverse(sent)[np.cumsum(is_linked)[links[:, is_drawn]] - 1])
+        yield shard.keep("lower", lower[is_linked][sent])
+        as_context, as_dish = (np.bincount(own[~is_drawn], minlength=len(lower)) for own in links)
+        yield shard.send("grams", lower, *lower_grams, as_dish, as_context, is_linked)
 
     def offer(self, level: int, sweep: int, shard: Block) -> Iterator[pa.RecordBatch]:
         if level:
@@ -178,21 +190,17 @@ class _Franchise:
         yield chunk.send("questions", shard_of(keys, self.n_shards), *grams)
 
     def answer(self, level: int, shard: Block) -> Iterator[pa.RecordBatch]:
-        grams, askers = shard.columns("entries", level), shard.senders("questions")
-        keys = hash_columns(grams, grams.shape[1])
-        asked, question = np.unique(hash_columns(shard.columns("questions", level), len(askers)), return_inverse=True)
-        entry = np.searchsorted(keys, asked)
-        entry = np.where(np.append(keys, np.uint64(0))[entry] == asked, entry, len(keys))[question]
+        (*grams, counts), askers = shard.columns("entries", level + 1), shard.senders("questions")
+        asked = hash_columns(shard.columns("questions", level), len(askers))
+        # An unknown n-gram gets the place -1, and with it the zero that is appended to each column.
+        entry = pd.Index(hash_columns(grams, len(counts))).get_indexer(asked)
+        if level == self.order:
+            customers = np.append(counts, 0)[entry]
+            yield shard.send("customers", askers, customers)
+            askers, entry = askers[customers > 1], np.cumsum(counts > 1)[entry[customers > 1]] - 1
         for sample in range(self.n_samples):
-            seats = shard.columns(f"sample-{sample}", self._width(level))
-            customers, *others = (np.append(column, 0)[entry] for column in seats)
-            if level < self.order:
-                yield shard.send(f"answers-{level}-{sample}", askers, customers, *others)
-                continue
-            # The top level has the same customers in every sample, and most of its dishes have only one.
-            if not sample:
-                yield shard.send("customers", askers, customers)
-            yield shard.send(f"answers-{level}-{sample}", askers[customers > 1], others[0][customers > 1])
+            seats = shard.columns(f"sample-{sample}", self._width(level))[1 if level == self.order else 0 :]
+            yield shard.send(f"answers-{level}-{sample}", askers, *(np.append(column, 0)[entry] for column in seats))
 
     def score(self, chunk: Block) -> Iterator[pa.RecordBatch]:
         """Work out the probability of each distinct n-gram of the chunk, level by level and for every sample."""
@@ -225,8 +233,9 @@ class _Franchise:
         """Each n-gram's customers as a dish and, below the top level, its guests and tables as a restaurant."""
         if level == self.order:
             return [shard.column("counts")]
-        entry = shard.column("routes")
-        return [_sums(entry, column) for column in shard.columns("tallies", 3)]
+        entry, (as_dish, as_context) = shard.column("routes"), shard.columns("counts", 2)
+        parts = zip((as_dish, as_context, as_context), shard.columns("tallies", 3), strict=True)
+        return [fixed + _sums(entry, drawn, len(fixed)) for fixed, drawn in parts]
 
     def _width(self, level: int) -> int:
         """The columns of a level's seats, and of the offers to it. The top level has no restaurants."""
@@ -242,12 +251,12 @@ def _with_empty_text(tokens: np.ndarray) -> np.ndarray:
 
 
 def _distinct(
-    grams: Sequence[np.ndarray], n_rows: int, carried: Sequence[np.ndarray] = ()
+    grams: Sequence[np.ndarray], n_rows: int, carried: Sequence[np.ndarray] = (), in_order: bool = False
 ) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """The sorted hashes of the distinct rows, their ``carried`` columns or else their own, and each row's place."""
+    """The hashes of the distinct rows, their ``carried`` columns or else their own, and each row's place among them."""
     if not grams:
         return hash_columns([], min(n_rows, 1)), [], np.zeros(n_rows, np.int64)
-    keys, index = np.unique(hash_columns(grams, n_rows), return_inverse=True)
+    index, keys = pd.factorize(hash_columns(grams, n_rows), sort=in_order)
     example = np.empty(len(keys), np.int64)
     example[index] = np.arange(n_rows)
     return keys, [column[example] for column in carried or grams], index
