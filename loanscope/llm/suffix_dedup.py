@@ -11,7 +11,7 @@ places of a passage that a third of the corpus shares.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -66,12 +66,12 @@ def remove_repeats(
         F.col("text").isNotNull().alias("has_text"),
         F.struct(*(F.struct("*")[name].alias(name) for name in others)).alias("others"),
     )
-    n_windows = F.length("data") - (min_length - 1)
+    not_single = _gaps(F.col("singles"), F.length("data") - (min_length - 1))
+    covered = F.transform(not_single, lambda gap: _range(gap["start"], gap["stop"] + (min_length - 1)))
 
     lonely = materialized(_lonely_windows(rows, min_length, anchor_length))
-    regions = _with_singles(rows, lonely).select(*_ROW, "data", F.inline(_gaps(F.col("singles"), n_windows)))
-    region_bytes = _cut_out(F.col("start"), F.col("stop") + (min_length - 1))
-    regions = regions.select(*_ROW, "start", F.lit(1).cast("long").alias("copies"), region_bytes.alias("data"))
+    suspects = _with_singles(rows, lonely).withColumn("covered", covered)
+    regions = suspects.select(*_ROW, F.lit(1).cast("long").alias("copies"), F.inline(_from_data(_regions, "covered")))
     pieces = materialized(_pieces(regions, min_length, anchor_length))
     pieces = _uncrowded(pieces, min_length, longer_anchors, max_pieces_per_anchor)
 
@@ -81,17 +81,14 @@ def remove_repeats(
     sorted_out = shards.applyInArrow(lambda shard: _single_windows(shard, min_length), _RANGES)
     singles = _ranges_by_row(sorted_out.unionByName(lonely.select(*_ROW, F.inline("singles"))))
 
-    repeated = _gaps(F.col("singles"), n_windows)
-    covered = F.transform(repeated, lambda gap: _range(gap["start"], gap["stop"] + (min_length - 1)))
     judged = _with_singles(rows, singles).withColumn("covered", covered)
     judged = judged.withColumn("kept", _gaps(F.col("covered"), F.length("data")))
-    whole_characters = F.transform("kept", lambda kept: _range(_snap(kept["start"], 1), _snap(kept["stop"], -1)))
     cleaned = judged.select(
         "others",
-        F.when(F.col("has_text"), _concatenated(whole_characters)).alias("text"),
+        F.when(F.col("has_text"), _from_data(_whole_characters, "kept")).alias("text"),
         F.length("data").cast("long").alias("n_bytes"),
         _gaps(F.col("kept"), F.length("data")).alias("removed"),
-        _concatenated(F.col("kept")).cast("binary").alias("kept_bytes"),
+        _from_data(_concatenated, "kept").cast("binary").alias("kept_bytes"),
     )
     return cleaned.select("others.*", *_ADDED)
 
@@ -258,16 +255,33 @@ def _gaps(sorted_ranges: Column, end: Column) -> Column:
     return F.filter(gaps, lambda gap: gap["start"] < gap["stop"])
 
 
-def _cut_out(start: Column, stop: Column) -> Column:
-    return F.substring("data", start + 1, stop - start)
+def _from_data(cut: Callable[[Column, Column], Column], parts: str) -> Column:
+    """``cut`` applied to ``data`` and some of its ranges.
+
+    Spark copies a binary column whenever it reads it, once for each range. A lambda's variable is read in place.
+    """
+    return F.transform(F.array("data"), lambda data: cut(data, F.col(parts)))[0]
+
+
+def _regions(data: Column, parts: Column) -> Column:
+    return F.transform(parts, lambda part: F.struct(part["start"].alias("start"), _cut_out(data, part).alias("data")))
+
+
+def _concatenated(data: Column, parts: Column) -> Column:
+    return F.array_join(F.transform(parts, lambda part: _cut_out(data, part).cast("string")), "")
+
+
+def _whole_characters(data: Column, parts: Column) -> Column:
+    narrowed = F.transform(parts, lambda part: _range(_snap(data, part["start"], 1), _snap(data, part["stop"], -1)))
+    return _concatenated(data, narrowed)
 
 
-def _concatenated(kept: Column) -> Column:
-    return F.array_join(F.transform(kept, lambda part: _cut_out(part["start"], part["stop"]).cast("string")), "")
+def _cut_out(data: Column, part: Column) -> Column:
+    return F.substring(data, part["start"] + 1, part["stop"] - part["start"])
 
 
-def _snap(position: Column, direction: int) -> Column:
+def _snap(data: Column, position: Column, direction: int) -> Column:
     """The nearest position in ``direction`` that is not inside a character."""
     steps = [position + direction * step for step in range(4)]
-    is_inside = [_cut_out(step, step + 1).between(F.lit(b"\x80"), F.lit(b"\xbf")) for step in steps]
+    is_inside = [F.substring(data, step + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf")) for step in steps]
     return F.coalesce(*(F.when(~inside, step) for inside, step in zip(is_inside, steps, strict=True)), position)

@@ -72,6 +72,13 @@ def test_very_long_texts(spark):
     assert_exact(spark, [long + long[65_000:66_000], long[-500:] + "a" * 100_000], 200)
 
 
+def test_a_text_with_thousands_of_repeats(spark):
+    rng = random.Random(0)
+    refrain = "é" * 15
+    verses = ["".join(rng.choices("abcdefgh", k=40)) + rng.choice("éè") for _ in range(5000)]
+    assert_exact(spark, [refrain.join(verses), prose(rng, 40), refrain], 25)
+
+
 def test_odd_rows(spark):
     rng = random.Random(0)
     twice, first, second = (prose(rng, 80) for _ in range(3))
