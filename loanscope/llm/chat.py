@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanscope.operators.joins import broadcast_if_small
+
 # A turn is written as <turn>role<text>what is said</turn> and a line feed.
 TURN_START = "<turn>"
 TEXT_START = "<text>"
 TURN_END = "</turn>\n"
 
+TURNS_PER_TASK = 512
+
 _CONTROL_TAIL = r"\\*+(?:/?turn|text)>"
 
 
@@ -23,7 +27,12 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"<\\(?={_CONTROL_TAIL})", "<")
 
 
-def expand_prefix_targets(turns: DataFrame, target_role: str = "assistant", keep_unanswered: bool = False) -> DataFrame:
+def expand_prefix_targets(
+    turns: DataFrame,
+    target_role: str = "assistant",
+    keep_unanswered: bool = False,
+    turns_per_task: int = TURNS_PER_TASK,
+) -> DataFrame:
     """Make an example of every turn of ``target_role``: all earlier turns as context, and only that reply trainable.
 
     Takes rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Returns ``conv_id``,
@@ -31,17 +40,22 @@ def expand_prefix_targets(turns: DataFrame, target_role: str = "assistant", keep
     ``loss_length``. With ``keep_unanswered``, a conversation that does not end in a reply gives one more example, with
     all its turns and an empty mask, so that the output loses nothing.
 
+    The examples of a conversation grow with the square of its length, so a long one is divided between tasks in
+    sections of ``turns_per_task`` turns. That never changes the result.
+
     A null role or text is empty, and a null ``conv_id`` names one conversation. Rows go by turn, null turns last, then
     by role and text; a repeated row is said twice. No rows give no rows. Nothing is cut: the last example holds its
     whole conversation, which must therefore fit in one Spark row.
     """
-    role, text = (F.coalesce(F.col(name), F.lit("")) for name in ("role", "text"))
-    said = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), escape(text).alias("body"))
+    role, text = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text"))
+    said, keys = _by_section(turns.select("conv_id", "turn", role, text), turns_per_task)
     formatted = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(TEXT_START), "body", F.lit(TURN_END))
+    said = said.withColumn("body", escape(F.col("text"))).withColumn("formatted", formatted)
 
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    placed = said.withColumn("formatted", formatted).select(
+    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("turn"), "role", "text")
+    placed = said.select(
         "conv_id",
+        "section",
         "role",
         "formatted",
         F.row_number().over(in_order).cast("long").alias("n_turns"),
@@ -50,13 +64,16 @@ def expand_prefix_targets(turns: DataFrame, target_role: str = "assistant", keep
         F.lead("role").over(in_order).isNull().alias("is_last"),
     )
 
+    own_section = F.floor((F.col("n_turns") - 1) / turns_per_task)
     is_reply = F.col("role") == target_role
+    is_target = (is_reply | (F.col("is_last") & keep_unanswered)) & (own_section == F.col("section"))
     cut = F.struct("n_turns", "end", F.when(is_reply, F.col("body_length")).otherwise(0).alias("loss_length"))
-    conversations = placed.groupBy("conv_id").agg(
+    needed = placed.where(own_section <= F.col("section"))
+    sections = needed.groupBy(*keys).agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "formatted")))["formatted"], "").alias("whole"),
-        F.collect_list(F.when(is_reply | (F.col("is_last") & keep_unanswered), cut)).alias("cuts"),
+        F.collect_list(F.when(is_target, cut)).alias("cuts"),
     )
-    return conversations.select("conv_id", "whole", F.inline("cuts")).select(
+    return sections.select("conv_id", "whole", F.inline("cuts")).select(
         "conv_id",
         "n_turns",
         F.left("whole", F.col("end").cast("int")).alias("text"),
@@ -65,6 +82,20 @@ def expand_prefix_targets(turns: DataFrame, target_role: str = "assistant", keep
     )
 
 
+def _by_section(turns: DataFrame, length: int) -> tuple[DataFrame, list[str]]:
+    """A copy of each conversation for each ``section`` of ``length`` turns, and the columns that tell copies apart.
+
+    Where all are short, that is ``conv_id`` alone, and later work by conversation needs no further shuffle.
+    """
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.ceil(F.count("*") / length).alias("n_sections"))
+    long = broadcast_if_small(sizes.where("n_sections > 1"))
+    if not long.count():
+        return turns.withColumn("section", F.lit(0)), ["conv_id"]
+    sized = turns.join(long, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
+    section = F.explode(F.sequence(F.lit(0), F.coalesce("n_sections", F.lit(1)) - 1))
+    return sized.select(*turns.columns, section.alias("section")), ["conv_id", "section"]
+
+
 def parse_turns(text: Column) -> Column:
     """Read a formatted text back as an array of ``role`` and ``text``, both unescaped."""
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -54,6 +55,18 @@ def test_the_given_conversations_survive_the_round_trip(spark, medium_dir):
     assert digests(turns) == {key: expected_digest([(row.role, row.text) for row in rows]) for key, rows in grouped}
 
 
+def test_a_long_conversation_is_shared_between_tasks_and_gives_the_same_examples(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    lengths = {1: 601, 2: 10, 3: 11, None: 40}
+    rows = [(key, i // 3, ("user", "assistant")[i % 2], f"é {i % 5}") for key, n in lengths.items() for i in range(n)]
+    turns = conversations(session, rows)
+    whole, divided = (expand_prefix_targets(turns, keep_unanswered=True, turns_per_task=n) for n in (1000, 10))
+    assert Counter(divided.collect()) == Counter(whole.collect())
+    tasks = divided.selectExpr("conv_id", "spark_partition_id() AS task").toPandas().query("conv_id == 1").task
+    assert tasks.value_counts(normalize=True).max() < 0.35
+
+
 def test_odd_rows(spark):
     long = "on and " * 300_000
     rows = [(1, None, "user", "last"), (1, 2, "assistant", "b"), (1, 2, "assistant", "a"), (1, 2, "assistant", "a")]
