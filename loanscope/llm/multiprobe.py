@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import replace
@@ -22,10 +23,12 @@ from loanscope.session import ship_library, task_slots
 
 TILE_ROWS = 1024
 GROUP_ENTRIES = 50_000
+# The most lists of one query's candidates that are merged at once.
+FAN_IN = 1024
 HASH_COUNTS = (4, 6, 8, 12, 16, 24)
 SLOT_WIDTHS = np.geomspace(0.02, 40, 128).tolist()
 
-_FOUND = "query_id long, found array<struct<loss double, vec_id long>>"
+_FOUND = "query_id long, group long, found array<struct<loss double, vec_id long>>"
 
 
 def nearest_neighbours(
@@ -140,9 +143,18 @@ def _search(queries: DataFrame, rows: DataFrame, family: HashFamily, k: int) ->
     answering = placed(filed, rows, "row_parts", "query_parts")
     groups = asking.groupBy("group").cogroup(answering.groupBy("group"))
     reranked = groups.applyInArrow(lambda left, right: _rerank(left, right, family, k), _FOUND)
-    merged = reranked.groupBy("query_id").agg(F.sort_array(F.flatten(F.collect_list("found"))).alias("found"))
+    return _merged(reranked, n_groups, k)
+
+
+def _merged(lists: DataFrame, n_groups: int, k: int) -> DataFrame:
+    """The ``k`` best distinct candidates of each query, merged level by level, since it may have met every group."""
+    together = F.sort_array(F.flatten(F.collect_list("found"))).alias("found")
     distinct = F.filter("found", lambda one, place: ~one.eqNullSafe(F.get("found", place - 1)))
-    return merged.select("query_id", F.slice(distinct, 1, k).alias("found"))
+    while n_groups > 1:
+        n_groups = math.ceil(n_groups / FAN_IN)
+        lists = lists.groupBy("query_id", (F.col("group") % n_groups).alias("group")).agg(together)
+        lists = lists.withColumn("found", F.slice(distinct, 1, k))
+    return lists.drop("group")
 
 
 def _keyed(vectors: DataFrame, family: HashFamily, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -177,7 +189,8 @@ def _rerank(queries: pa.Table, rows: pa.Table, family: HashFamily, k: int) -> pa
     counts = np.bincount(query[order], minlength=len(queries))
     best = order[np.arange(len(order)) - offsets_of(counts)[query[order]] < k]
     found = pa.StructArray.from_arrays([loss[best], row_ids[row[best]]], ["loss", "vec_id"])
-    return pa.table({"query_id": query_ids, "found": list_array(found, np.minimum(counts, k))})
+    lists = list_array(found, np.minimum(counts, k))
+    return pa.table({"query_id": query_ids, "group": queries["group"], "found": lists})
 
 
 def _tile_members(vectors: pa.Table) -> dict[int, np.ndarray]:

@@ -53,6 +53,13 @@ def test_recall_holds_beyond_the_trial_with_uneven_norms_a_hot_vector_and_small_
     assert len(found) == 600 and recall(found, vectors, 10) >= 0.9
 
 
+def test_merging_candidates_level_by_level_changes_nothing(spark, monkeypatch):
+    rows = table(spark, enumerate(np.random.default_rng(2).integers(1, 5, (600, 6)).astype(float).tolist()))
+    at_once = neighbours(nearest_neighbours(rows.where("vec_id % 5 = 0"), rows, 10))
+    monkeypatch.setattr(multiprobe, "FAN_IN", 3)
+    assert neighbours(nearest_neighbours(rows.where("vec_id % 5 = 0"), rows, 10)) == at_once
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(5, [1.0, 0.0]), (3, [1.0, 0.0]), (3, [1.0, 0.0]), (4, [1.0]), (9, [-2.0, 1.0]), (9, [7.0, 7.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
