@@ -14,8 +14,9 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset(
     "p pre blockquote ul ol li dl dt dd table caption thead tbody tfoot tr th td figure figcaption hgroup".split()
 )
-FURNITURE = frozenset("nav header footer aside form menu dialog address fieldset".split())
-CONTAINERS = FURNITURE | frozenset("html body main article section div center details summary".split())
+FURNITURE = frozenset("nav header footer aside form search menu dialog address fieldset".split())
+LANDMARKS = frozenset("main article".split())
+CONTAINERS = FURNITURE | LANDMARKS | frozenset("html body section div center details summary".split())
 BLOCKS = PROSE | CONTAINERS
 UNREADABLE = frozenset(
     "title script style noscript template svg canvas iframe object audio video button select textarea label".split()
@@ -34,7 +35,7 @@ IMPLIED_ENDS = {
 # Words in a class, id or role by which publishers mark what is not the article.
 FURNITURE_NAMES = frozenset(
     """
-    nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar
+    nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar search
     header masthead banner footer contentinfo copyright
     sidebar aside complementary widget related recommended trending share sharing social
     notice alert cookie cookies consent gdpr popup modal dialog disclaimer newsletter subscribe signup login
@@ -54,16 +55,16 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 class TagPath:
     """A sequence of block elements from the root, with totals over all the blocks at its end.
 
-    ``is_named_furniture`` says whether the class, id or role of its last element sets that apart from the article.
+    ``marks`` are the words in the class, id or role of its last element that set it apart from the article.
     """
 
     tag: str
     parent: TagPath | None
-    is_named_furniture: bool = False
+    marks: frozenset[str] = frozenset()
     n_blocks: int = 0
     n_chars: int = 0
     n_link_chars: int = 0
-    n_marks: int = 0
+    n_punctuation: int = 0
     children: dict[tuple, TagPath] = field(default_factory=dict)
 
 
@@ -105,13 +106,16 @@ class _BlockReader(HTMLParser):
             return
         if tag in IMPLIED_ENDS:
             self._end_implied(*IMPLIED_ENDS[tag])
-        style, is_named_furniture, is_hidden = _describe(dict(attrs)) if attrs else ("", False, False)
+        named = dict(attrs)
+        style, marks, is_hidden = _describe(tag, named) if named else ("", frozenset(), False)
         if tag in BLOCKS:
             self._end_block()
             self.handle_endtag("p")
-            path = self._path_to(tag, style, is_named_furniture)
+            path = self._path_to(named["role"] if named.get("role") in LANDMARKS else tag, style, marks)
         else:
-            path, is_hidden = self._stack[-1].path, is_hidden or is_named_furniture or tag in UNREADABLE
+            # Highlighted source code has spans such as "comment", which are part of the text.
+            is_marked = bool(marks) and not (self._n_open["pre"] or self._n_open["code"])
+            path, is_hidden = self._stack[-1].path, is_hidden or is_marked or tag in UNREADABLE
         self._stack.append(_Open(tag, path, is_hidden or self._stack[-1].is_unread))
         self._n_open[tag] += 1
 
@@ -139,11 +143,11 @@ class _BlockReader(HTMLParser):
         super().close()
         self._end_block()
 
-    def _path_to(self, tag: str, style: str, is_named_furniture: bool) -> TagPath:
+    def _path_to(self, tag: str, style: str, marks: frozenset[str]) -> TagPath:
         parent = self._stack[-1].path
-        step = (tag, style, is_named_furniture)
+        step = (tag, style, marks)
         if step not in parent.children:
-            parent.children[step] = TagPath(tag, parent, is_named_furniture)
+            parent.children[step] = TagPath(tag, parent, marks)
             self.paths.append(parent.children[step])
         return parent.children[step]
 
@@ -162,16 +166,18 @@ class _BlockReader(HTMLParser):
             self._parts, self._n_link_chars = [], 0
 
 
-def _describe(attrs: dict[str, str | None]) -> tuple[str, bool, bool]:
-    """An element's classes without their numbers, whether its names mark it as furniture, and whether it is hidden."""
-    style, is_furniture = _read_names(attrs.get("class") or "")
-    is_furniture = is_furniture or any(_read_names(attrs[key])[1] for key in ("id", "role") if attrs.get(key))
+def _describe(tag: str, attrs: dict[str, str | None]) -> tuple[str, frozenset[str], bool]:
+    """An element's classes without their numbers, the words that mark it as furniture, and whether it is hidden."""
+    style, marks = _read_names(attrs.get("class") or "")
+    # The id of a heading is made from its text, and says nothing of its part in the page.
+    for key in ("role",) if tag in HEADINGS else ("id", "role"):
+        marks |= _read_names(attrs.get(key) or "")[1]
     is_hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true"
-    return style, is_furniture, is_hidden or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
+    return style, marks, is_hidden or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
 
 
 @lru_cache(maxsize=4096)
-def _read_names(names: str) -> tuple[str, bool]:
+def _read_names(names: str) -> tuple[str, frozenset[str]]:
     words = [[word.lower() for word in _NAME_WORDS.findall(name)] for name in names.split()]
-    is_furniture = any(not FURNITURE_NAMES.isdisjoint(name) and DESCRIBING_NAMES.isdisjoint(name) for name in words)
-    return " ".join("-".join(name) for name in words), is_furniture
+    marks = FURNITURE_NAMES & {word for name in words if DESCRIBING_NAMES.isdisjoint(name) for word in name}
+    return " ".join("-".join(name) for name in words), marks

@@ -11,15 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from loanscope.llm.batches import utf8, with_computed
-from loanscope.llm.page_blocks import FURNITURE, HEADINGS, PROSE, TagPath, read_blocks
+from loanscope.llm.page_blocks import FURNITURE, HEADINGS, LANDMARKS, PROSE, TagPath, read_blocks
 
 # The part of a container's ratios that reaches prose one container further in.
 INHERITED_SHARE = 0.75
-# Text counts this many times for each landmark around it: <main>, <article> and the container of the headline.
-LANDMARK_WEIGHT = 4
+# How many times text counts inside <main>, an <article>, the headline's container and the <article> with the headline.
+LANDMARK_WEIGHTS = {"main": 4, "article": 4, "headline": 4, "lead article": 32}
 MAX_LINK_SHARE = 0.6
 
 _WHOLE_PAGE = ("html", "body")
+_SUBHEADINGS = HEADINGS - {"h1"}
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
 
 
@@ -50,51 +51,88 @@ def main_text(html: str, threshold: float = 0.5) -> str:
         path.n_blocks += 1
         path.n_chars += len(text)
         path.n_link_chars += n_link_chars
-        path.n_marks += len(_PUNCTUATION.findall(text))
+        path.n_punctuation += len(_PUNCTUATION.findall(text))
 
-    weights = _weights(_outside_furniture(paths))
-    lengths = _smoothed(paths, weights, lambda path: path.n_chars - path.n_link_chars)
-    marks = _smoothed(paths, weights, lambda path: path.n_marks + 1)
-    fused = {path: math.sqrt(lengths[path] * marks[path]) for path in weights}
+    headers = _article_headers(paths)
+    weights = _weights(paths, _outside_furniture(paths, headers))
+    lengths = _smoothed(paths, headers, weights, lambda path: path.n_chars - path.n_link_chars)
+    punctuation = _smoothed(paths, headers, weights, lambda path: path.n_punctuation + 1)
+    fused = {path: math.sqrt(lengths[path] * punctuation[path]) for path in weights}
     least = threshold * max(fused.values(), default=0.0)
     return "\n".join(text for path, text, _ in blocks if path in fused and fused[path] >= least)
 
 
-def _outside_furniture(paths: list[TagPath]) -> list[TagPath]:
-    """The paths that pass through no furniture. What holds a headline and most of the page's text is only a wrapper."""
-    n_chars, has_headline = defaultdict(int), defaultdict(bool)
+def _totals_below(paths: list[TagPath], amount: Callable[[TagPath], int]) -> dict[TagPath | None, int]:
+    """Each path's ``amount`` together with that of all paths that continue it; under ``None``, the page's total."""
+    totals = defaultdict(int)
     for path in reversed(paths):
-        n_chars[path] += 0 if path.tag in HEADINGS else path.n_chars - path.n_link_chars
-        n_chars[path.parent] += n_chars[path]
-        has_headline[path.parent] |= has_headline[path] or path.tag == "h1"
+        totals[path] += amount(path)
+        totals[path.parent] += totals[path]
+    return totals
 
-    outside = {paths[0]: True}
+
+def _article_headers(paths: list[TagPath]) -> set[TagPath]:
+    """The containers of a header that belongs to an article, and so holds its title and not the site's."""
+    in_landmark, headers = set(), set()
+    for path in paths:
+        if path.tag in LANDMARKS or path.parent in in_landmark:
+            in_landmark.add(path)
+            parts = path.marks | (FURNITURE & {path.tag})
+            is_plain = not parts and path.tag not in LANDMARKS
+            if parts == {"header"} or (is_plain and path.parent in headers):
+                headers.add(path)
+    return headers
+
+
+def _outside_furniture(paths: list[TagPath], headers: set[TagPath]) -> set[TagPath]:
+    """The paths that pass through no furniture, and the titles in ``headers``.
+
+    What holds a headline and most of the page's text is only a wrapper. An article within the one that has the
+    headline is a comment on it.
+    """
+    n_chars = _totals_below(paths, lambda path: 0 if path.tag in HEADINGS else path.n_chars - path.n_link_chars)
+    n_headlines = _totals_below(paths, lambda path: path.tag == "h1")
+
+    outside, open_headers, in_lead = {paths[0]}, set(), set()
     for path in paths[1:]:
-        is_wrapper = path.tag in (*_WHOLE_PAGE, "main") or (has_headline[path] and 2 * n_chars[path] > n_chars[None])
-        is_marked = path.tag == "form" or (path.is_named_furniture and path.tag != "h1")
-        is_furniture = not is_wrapper if is_marked else path.tag in FURNITURE
-        above = path.parent
-        if path.tag == "h1" and above.tag == "header" and above.parent.tag == "article":
-            above = above.parent
-        outside[path] = path.tag == "main" or (outside[above] and not is_furniture)
-    return [path for path in paths if outside[path]]
-
-
-def _weights(paths: list[TagPath]) -> dict[TagPath, float]:
-    """For paths that may be content, what turns a total into a ratio: its geometric mean with the mean per block."""
+        if path.parent in in_lead or (path.tag == "article" and n_headlines[path]):
+            in_lead.add(path)
+        if path in headers and (path.parent in outside or path.parent in open_headers):
+            open_headers.add(path)
+        is_wrapper = path.tag in (*_WHOLE_PAGE, "main") or (n_headlines[path] and 2 * n_chars[path] > n_chars[None])
+        is_marked = path.tag == "form" or (path.marks and path.tag != "h1")
+        is_comment = path.tag == "article" and path.parent in in_lead and not n_headlines[path]
+        is_furniture = not is_wrapper if is_marked else path.tag in FURNITURE or is_comment
+        is_title = path in open_headers and path.tag in HEADINGS
+        if path.tag == "main" or is_title or (path.parent in outside and not is_furniture):
+            outside.add(path)
+    return outside
+
+
+def _weights(paths: list[TagPath], outside: set[TagPath]) -> dict[TagPath, float]:
+    """For paths that may be content, what turns a total into a ratio: its geometric mean with the mean per block.
+
+    Links may not, nor may a subheading over nothing but links and furniture.
+    """
+    n_headlines = _totals_below(paths, lambda path: path.tag == "h1")
     landmarks, weights = defaultdict(frozenset), {}
     for path in paths:
         has_headline = any(child.tag == "h1" for child in path.children.values())
-        own = {path.tag, "headline" if has_headline else ""} & {"main", "article", "headline"}
-        landmarks[path] = landmarks[path.parent] | own
+        is_lead = path.tag == "article" and n_headlines[path]
+        own = {path.tag, "headline" if has_headline else "", "lead article" if is_lead else ""}
+        landmarks[path] = landmarks[path.parent] | (own & LANDMARK_WEIGHTS.keys())
         is_links = path.n_link_chars > MAX_LINK_SHARE * path.n_chars
-        if path.n_blocks and (not is_links or (path.tag == "h1" and "article" in landmarks[path])):
-            weights[path] = LANDMARK_WEIGHT ** len(landmarks[path]) / math.sqrt(path.n_blocks)
-    return weights
+        if path.n_blocks and path in outside and (not is_links or (path.tag == "h1" and "article" in landmarks[path])):
+            weights[path] = math.prod(map(LANDMARK_WEIGHTS.get, landmarks[path])) / math.sqrt(path.n_blocks)
+
+    n_texts = _totals_below(paths, lambda path: path.n_blocks and path.tag not in HEADINGS)
+    n_weighed = _totals_below(paths, lambda path: path in weights and path.tag not in _SUBHEADINGS)
+    emptied = {path for path in outside if n_texts[path] and not n_weighed[path]}
+    return {path: weight for path, weight in weights.items() if path.parent not in emptied}
 
 
 def _smoothed(
-    paths: list[TagPath], weights: dict[TagPath, float], total: Callable[[TagPath], int]
+    paths: list[TagPath], headers: set[TagPath], weights: dict[TagPath, float], total: Callable[[TagPath], int]
 ) -> dict[TagPath, float]:
     """Ratios shared along the tree, so that headings, lists and short paragraphs stand or fall with their article.
 
@@ -105,7 +143,8 @@ def _smoothed(
     pooled, inherited, best_inside = defaultdict(float), defaultdict(float), defaultdict(float)
     for path in paths:
         is_layout_cell = path.tag == "td" and path.children
-        container[path] = container[path.parent] if path.tag in PROSE and not is_layout_cell else path
+        is_part = path in headers or (path.tag in PROSE and not is_layout_cell)
+        container[path] = container[path.parent] if is_part else path
         pooled[container[path]] += weights.get(path, 0.0) * total(path)
     for path in reversed(paths):
         best_inside[path] = max(best_inside[path], pooled[path])

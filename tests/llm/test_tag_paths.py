@@ -35,6 +35,17 @@ LAYOUTS = {
     "talkative": f"""<div class="a"><h1>Title</h1>{STORY}</div><div class="b">{f"<div><p>{THIRD}</div>" * 4}</div>""",
     "divs": f"""<div class="x">{BLURB}</div><div class="y"><h1>Title</h1><div>{FIRST}</div><div>{SECOND}</div>
         <h2>Part two</h2><ul><li>one<li>two</ul><div>So.</div><div>{THIRD}</div></div><p>{BLURB}""",
+    "header in main": f"<header><h1>Site</h1></header><main><header><h1>Title</h1></header>{STORY}</main>",
+    "named header": f"""<article><div class="entry-header"><div><div><h1>Title</h1></div></div><p>By A. Writer</div>
+        <div class="entry-content">{STORY}</div></article>""",
+    "lesser title": f"<article><header><h2>Title</h2></header>{STORY}<aside><header><h2>Also</h2></header></aside>",
+    "nested comments": f"""<article><h1>Title</h1>{STORY}<section><h2>Readers say</h2>
+        {f"<article><header><h3>Someone</h3></header><p>{RANT}</article>" * 3}</section></article>""",
+    "teasers": f"""<main><article><h1>Title</h1>{STORY}</article><div><h2>Read on</h2>
+        {f"<article><p>{RANT}</article>" * 9}</div></main>""",
+    "roles": f"""<div role="main"><h2>Title</h2>{STORY}<div role="search"><p>{BLURB}</div></div>
+        <div class="z"><p>{THIRD}<p>{THIRD}</div>""",
+    "box of links": f'<div><h1>Title</h1>{STORY}<div class="k"><h3>More</h3><ul>{LINKS}</ul></div></div>',
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td class="a"><h1>Title</h1>{STORY}<td class="b"><p>{BLURB}
         <tr><td>{BLURB}</table>""",
 }
@@ -46,6 +57,15 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(head + LAYOUTS[layout]) == EXPECTED
 
 
+def test_an_article_of_one_word_outweighs_long_text_around_it():
+    assert main_text(f"<div>{FIRST}</div><article><h1>Title</h1><p>Yes</article><div><p>{RANT}</div>") == "Title\nYes"
+
+
+def test_heading_anchors_and_highlighted_code_are_not_furniture():
+    page = f'<p>{FIRST}<h2 id="social-history">Past</h2><pre>x = 1 <span class="comment"># one</span></pre>'
+    assert main_text(page) == f"{FIRST}\nPast\nx = 1 # one"
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> a&amp;b\n\t<b>bo</b>ld &lt;p&gt;&#x1F600;&nbsp;x <!-- no --><i hidden>no</i><a href=x>link</a> <br>next"
     assert main_text(page + '<a href="cut of') == "a&b bold <p>😀 x link\nnext"
