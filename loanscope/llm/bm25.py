@@ -29,9 +29,9 @@ class Bm25:
 class InvertedIndex:
     """Posting lists over documents 0, 1, ..., each of which can be used as a query."""
 
-    def __init__(self, terms: np.ndarray, lengths: np.ndarray, frequencies: np.ndarray, bm25: Bm25, query_terms: int):
-        """``terms`` holds the documents end to end. A query consists of the ``query_terms`` weightiest shared terms."""
-        self._n_documents, self._query_terms = len(lengths), query_terms
+    def __init__(self, terms: np.ndarray, lengths: np.ndarray, frequencies: np.ndarray, bm25: Bm25):
+        """``terms`` holds the documents end to end. A query consists of all terms that its document shares."""
+        self._n_documents = len(lengths)
         term, document, counts = count_pairs(terms, np.repeat(np.arange(len(lengths)), lengths))
         is_shared = np.bincount(term)[term] > 1
         self._term, self._document = term[is_shared], document[is_shared]
@@ -44,7 +44,7 @@ class InvertedIndex:
     def neighbours(self, document: int, is_wanted: np.ndarray) -> np.ndarray:
         """The wanted documents that match the query of ``document``, best first and the lower number first on ties."""
         own = self._by_document[self._document_start[document] : self._document_start[document + 1]]
-        query = self._term[own[np.argsort(-self._weight[own], kind="stable")[: self._query_terms]]]
+        query = self._term[own]
         postings = ranges(self._list_start[query], self._list_length[query])
         scores = np.bincount(self._document[postings], self._weight[postings], self._n_documents)
         matching = np.flatnonzero((scores > 0) & is_wanted)

@@ -49,7 +49,6 @@ def pack_by_retrieval(
     tokenizer_file: str,
     end_id: int,
     window: int = 2048,
-    query_terms: int = 32,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Pack the token ids of all documents, each closed by ``end_id``, into sequences of ``window`` ids.
@@ -83,7 +82,7 @@ def pack_by_retrieval(
     totals = per_block(_add_up, of_kind(entries, "totals"), schema="n_documents long, n_words long").collect()
     n_documents, n_words = totals[0] if totals else (1, 0)
     bm25 = Bm25(n_documents, n_words / n_documents)
-    pack = partial(_pack, bm25=bm25, query_terms=query_terms, window=window, end_id=end_id)
+    pack = partial(_pack, bm25=bm25, window=window, end_id=end_id)
     inputs = of_kind(shards, "documents", "text", "vocabulary"), of_kind(entries, "entries", "ids")
     return per_block(pack, *inputs, schema=PIECES)
 
@@ -199,14 +198,14 @@ def _add_up(block: Block) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch(list(block.columns("totals", 2).sum(axis=1, keepdims=True)), ["n_documents", "n_words"])
 
 
-def _pack(shard: Block, bm25: Bm25, query_terms: int, window: int, end_id: int) -> Iterator[pa.RecordBatch]:
+def _pack(shard: Block, bm25: Bm25, window: int, end_id: int) -> Iterator[pa.RecordBatch]:
     doc_ids, has_id, n_words = shard.columns("documents", 3)
     words, (term_of, asked) = shard.column("text"), shard.columns("vocabulary", 2)
     answer_of = np.argsort(stable_order(asked))
     n_ids, frequencies = shard.columns("entries", 2)
     term_frequencies = np.zeros(len(term_of))
     term_frequencies[term_of] = frequencies[answer_of]
-    index = InvertedIndex(term_of[words], n_words, term_frequencies, bm25, query_terms)
+    index = InvertedIndex(term_of[words], n_words, term_frequencies, bm25)
 
     # The end of a text is treated as one more word, with one id.
     known_ids, n_ids = np.append(shard.column("ids"), end_id).astype("<u4"), np.append(n_ids, 1)

@@ -1,6 +1,7 @@
 import math
 import os
 import random
+import string
 import zlib
 from collections import Counter
 
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 from loanscope.llm.bm25 import Bm25, InvertedIndex
 from loanscope.llm.queries import TOKENIZER_FILE, packed_pieces, read_corpus_table
 from loanscope.llm.retrieval_packing import pack_by_retrieval
-from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +32,56 @@ def sequence_lengths(pieces):
     return ordered.groupby("sequence_id").length.sum()
 
 
+def brute_force_scores(texts):
+    """BM25 of every text (column) for all terms of every text (row)."""
+    counts = [Counter(word.strip(string.punctuation) for word in words(text, True)) for text in texts]
+    frequencies = Counter(term for own in counts for term in own)
+    rarity = {term: math.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for term, n in frequencies.items()}
+    mean_length = np.mean([own.total() for own in counts])
+
+    def column(own):
+        saturation = 1.2 * (0.25 + 0.75 * own.total() / mean_length)
+        weights = {term: rarity[term] * n * 2.2 / (n + saturation) for term, n in own.items()}
+        return [sum(weights[term] for term in query.keys() & own.keys()) for query in counts]
+
+    return np.array([column(own) for own in counts]).T
+
+
+def misplaced(pieces, texts, ids):
+    """The number of pieces that no order of filling explains as the best unused neighbour of their seed."""
+    scores, row = brute_force_scores(texts), {doc_id: i for i, doc_id in enumerate(ids)}
+    unused = {p.instance: p.doc_id for p in pieces.itertuples() if p.offset and not p.start}
+    sequences = [list(own.itertuples()) for _, own in pieces.sort_values("offset").groupby("sequence_id")]
+    n_explained, before = [1] * len(sequences), None
+
+    def is_best(piece, earlier):
+        present, own = {p.doc_id for p in earlier}, scores[row[earlier[0].doc_id]]
+        others = [own[row[doc_id]] for doc_id in unused.values() if doc_id not in present]
+        return not others or (piece.doc_id not in present and own[row[piece.doc_id]] >= max(others) * (1 - 1e-6))
+
+    while n_explained != before:
+        before = list(n_explained)
+        for i, own in enumerate(sequences):
+            while own[0].instance not in unused and (n := n_explained[i]) < len(own) and is_best(own[n], own[:n]):
+                if not own[n].start:
+                    del unused[own[n].instance]
+                n_explained[i] += 1
+    return len(pieces) - sum(n_explained)
+
+
+def mixed_rows(spark, folder, n_documents):
+    """Texts and ids, with every sixth document three times."""
+    rows = read_corpus_table(spark, folder, "documents").orderBy("doc_id").limit(n_documents).collect()
+    rows += rows[::6] * 2
+    return [row.text for row in rows], [row.doc_id for row in rows]
+
+
+def test_seeds_are_searched_with_all_their_terms(spark, medium_dir, tokenizer_file):
+    texts, ids = mixed_rows(spark, medium_dir, 240)
+    pieces = pack_by_retrieval(documents(spark, texts, ids), tokenizer_file, 1).toPandas()
+    assert misplaced(pieces, texts, ids) == 0
+
+
 def test_the_job_places_every_id_once_in_full_sequences(spark, medium_dir, encode):
     pieces = packed_pieces(spark, medium_dir).toPandas()
     ids = {row.doc_id: encode(row.text) for row in read_corpus_table(spark, medium_dir, "documents").collect()}
@@ -61,7 +112,7 @@ def test_the_index_ranks_by_bm25():
     rng = np.random.default_rng(0)
     docs = [rng.zipf(1.5, rng.integers(1, 40)) % 60 for _ in range(50)]
     frequencies, lengths = rng.integers(50, 900, 60), np.array([len(doc) for doc in docs])
-    index = InvertedIndex(np.concatenate(docs), lengths, frequencies, Bm25(1000, 25.0), query_terms=60)
+    index = InvertedIndex(np.concatenate(docs), lengths, frequencies, Bm25(1000, 25.0))
 
     def score(doc):
         counts = Counter(doc)
