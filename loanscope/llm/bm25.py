@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
-from loanscope.llm.batches import offsets_of, ranges
+from loanscope.llm.batches import offsets_of, owners, ranges, run_offsets
 from loanscope.llm.words import count_pairs
 
+# Weights are multiples of this, so their sums are exact in any order and equal documents get equal scores.
+_WEIGHT_UNIT = 2.0**-30
+# Following a posting costs about as much as this many cells of a matrix product.
+_CELLS_PER_POSTING = 150
+_MATRIX_CELLS = 1 << 22
+_SCORES_AT_ONCE = 1 << 19
+_POSTINGS_AT_ONCE = 1 << 15
+
 
 @dataclass(frozen=True)
 class Bm25:
@@ -26,26 +36,93 @@ class Bm25:
         return rarity * counts * (self.k1 + 1) / (counts + saturation)
 
 
+@dataclass(frozen=True)
+class Queries:
+    """Sets of terms end to end: ``terms`` index the ascending ``vocabulary``, and query i has ``lengths[i]``."""
+
+    vocabulary: np.ndarray
+    terms: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, term_ids: list[np.ndarray]) -> Queries:
+        vocabulary, terms = np.unique(np.concatenate(term_ids), return_inverse=True)
+        return cls(vocabulary.astype(np.int64), _narrow(terms), np.array([len(own) for own in term_ids]))
+
+
 class InvertedIndex:
-    """Posting lists over documents 0, 1, ..., each of which can be used as a query."""
-
-    def __init__(self, terms: np.ndarray, lengths: np.ndarray, frequencies: np.ndarray, bm25: Bm25):
-        """``terms`` holds the documents end to end. A query consists of all terms that its document shares."""
-        self._n_documents = len(lengths)
-        term, document, counts = count_pairs(terms, np.repeat(np.arange(len(lengths)), lengths))
-        is_shared = np.bincount(term)[term] > 1
-        self._term, self._document = term[is_shared], document[is_shared]
-        self._weight = bm25.weights(counts[is_shared], lengths[self._document], frequencies[self._term])
-        self._list_length = np.bincount(self._term)
-        self._list_start = offsets_of(self._list_length)
-        self._by_document = np.argsort(self._document.astype(np.min_scalar_type(len(lengths))), kind="stable")
-        self._document_start = offsets_of(np.bincount(self._document, minlength=len(lengths)))
-
-    def neighbours(self, document: int, is_wanted: np.ndarray) -> np.ndarray:
-        """The wanted documents that match the query of ``document``, best first and the lower number first on ties."""
-        own = self._by_document[self._document_start[document] : self._document_start[document + 1]]
-        query = self._term[own]
-        postings = ranges(self._list_start[query], self._list_length[query])
-        scores = np.bincount(self._document[postings], self._weight[postings], self._n_documents)
-        matching = np.flatnonzero((scores > 0) & is_wanted)
-        return matching[np.argsort(-scores[matching], kind="stable")]
+    """Posting lists over documents 0, 1, ..., which answer queries from any shard."""
+
+    def __init__(
+        self, terms: np.ndarray, lengths: np.ndarray, frequencies: np.ndarray, term_ids: np.ndarray, bm25: Bm25
+    ):
+        """``terms`` holds the documents end to end, and indexes the corpus-wide ``frequencies`` and ``term_ids``."""
+        # A term of one document in the whole corpus can match no other.
+        shared = np.flatnonzero(frequencies > 1)
+        shared = shared[np.argsort(term_ids[shared])]
+        rank = np.full(len(term_ids), -1)
+        rank[shared] = np.arange(len(shared))
+        terms = rank[terms]
+        term, document, counts = count_pairs(terms[terms >= 0], owners(lengths)[terms >= 0])
+        self._bm25, self._lengths = bm25, np.array(lengths)
+        self._term_ids, self._frequencies = _narrow(term_ids[shared]), _narrow(frequencies[shared])
+        self._list_length = _narrow(np.bincount(term, minlength=len(shared)))
+        self._document, self._counts = _narrow(document), _narrow(counts)
+
+    def terms_of(self, documents: np.ndarray) -> list[np.ndarray]:
+        """The ids of all shared terms of each of the ascending ``documents``."""
+        postings = np.flatnonzero(np.isin(np.arange(len(self._lengths)), documents)[self._document])
+        document, term, _ = count_pairs(self._document[postings], owners(self._list_length)[postings])
+        return np.split(self._term_ids[term], document.searchsorted(documents[1:]))
+
+    def scores(self, queries: Queries, is_wanted: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Runs of queries, each with its scores: a row for each query and a column for each wanted document.
+
+        Terms that many queries and documents share are added by a matrix product, the others along their lists.
+        """
+        n_queries, n_wanted = len(queries.lengths), np.count_nonzero(is_wanted)
+        asker, asked = self._known_terms(queries)
+        demand = np.bincount(asked, minlength=len(self._term_ids))
+        list_length, column, weight = self._lists(demand > 0, is_wanted)
+        list_start, matches = offsets_of(list_length), demand * list_length
+
+        common = np.flatnonzero(matches * _CELLS_PER_POSTING > n_queries * n_wanted)
+        common = common[np.argsort(-matches[common])[: _MATRIX_CELLS // n_wanted]]
+        matrix, row = np.zeros((len(common), n_wanted)), np.full(len(demand), len(common))
+        postings = ranges(list_start[common], list_length[common])
+        matrix[owners(list_length[common]), column[postings]] = weight[postings]
+        row[common], list_length[common] = np.arange(len(common)), 0
+
+        step = max(_SCORES_AT_ONCE // max(n_wanted, len(common)), 1)
+        for first, stop in pairwise([*range(0, n_queries, step), n_queries]):
+            own = slice(*asker.searchsorted([first, stop]))
+            query, term = asker[own] - first, asked[own]
+            has_term = np.zeros((stop - first, len(common) + 1))
+            has_term[query, row[term]] = 1
+            scores = has_term[:, :-1] @ matrix
+            cells, starts, lengths = query * n_wanted, list_start[term], list_length[term]
+            for a, b in pairwise(run_offsets(np.cumsum(lengths) // _POSTINGS_AT_ONCE)):
+                postings = ranges(starts[a:b], lengths[a:b])
+                np.add.at(scores.reshape(-1), cells[a:b].repeat(lengths[a:b]) + column[postings], weight[postings])
+            yield slice(first, stop), scores
+
+    def _known_terms(self, queries: Queries) -> tuple[np.ndarray, np.ndarray]:
+        """The query and the list of each query term that has a list here."""
+        term_ids = self._term_ids.astype(np.int64)
+        at = term_ids.searchsorted(queries.vocabulary)
+        known = np.flatnonzero((np.append(term_ids, -1)[at] == queries.vocabulary)[queries.terms])
+        return owners(np.diff(known.searchsorted(offsets_of(queries.lengths)))), at[queries.terms[known]]
+
+    def _lists(self, is_asked: np.ndarray, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The lists of the asked terms over the wanted documents: lengths, places among the wanted, and weights."""
+        term = owners(self._list_length)
+        postings = np.flatnonzero(is_asked[term] & is_wanted[self._document])
+        term, document = term[postings], self._document[postings]
+        frequencies = self._frequencies[term].astype(np.int64)
+        weight = self._bm25.weights(self._counts[postings], self._lengths[document], frequencies)
+        weight = np.ceil(weight / _WEIGHT_UNIT) * _WEIGHT_UNIT
+        return np.bincount(term, minlength=len(is_asked)), offsets_of(is_wanted)[document], weight
+
+
+def _narrow(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max(initial=0)))

@@ -1,9 +1,9 @@
 """Packing documents into training sequences with their lexical neighbours (after Staniszewski et al., 2023).
 
 Documents are sorted by the least hash of their words, which brings those with common words together, and cut into
-shards of bounded size. Each shard has a BM25 index, weighted by the statistics of the whole corpus, and hands out its
-own documents, so "unused" needs no agreement between tasks. The vocabulary is sharded too: it adds up document
-frequencies, and tokenizes every distinct word of the corpus once.
+shards of bounded size. Each shard has a BM25 index, weighted by the statistics of the whole corpus. Every seed is
+searched in all of them, so the work grows with seeds times documents. The vocabulary is sharded too: it numbers the
+terms, adds up document frequencies, and tokenizes every distinct word of the corpus once.
 """
 
 from __future__ import annotations
@@ -13,20 +13,22 @@ import string
 from array import array
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loanscope.llm.batches import ROW_BYTES, binary_array, by_key, bytes_of, in_chunks, offsets_of, ranges, utf8
 from loanscope.llm.bm25 import Bm25, InvertedIndex
+from loanscope.llm.corpus_search import SHARDS, CorpusSearch, Shard
 from loanscope.llm.parcels import PARCELS, Block, of_kind, per_block, shard_of, stable_order
-from loanscope.llm.staging import materialized
+from loanscope.llm.staging import Scratch, materialized
+from loanscope.llm.window_filling import SERIAL_BITS, WindowFiller
 from loanscope.llm.words import Words, count_pairs, hash_strings
 from loanscope.operators.running import MAX_RANGES, RANGE, with_range
 from loanscope.session import ship_library
@@ -39,7 +41,7 @@ PIECES = (
 
 _DRAWS_PER_RANGE = 32
 _MIN_VOCABULARY_SHARDS = 8
-_SERIAL_BITS = 32
+_PIECES_AT_ONCE = 1 << 19
 _WORDS_AT_ONCE = 512
 _SPACING_PROBE = "Two  words,\tit's 42\nÉcu (x) ."
 
@@ -53,8 +55,10 @@ def pack_by_retrieval(
 ) -> DataFrame:
     """Pack the token ids of all documents, each closed by ``end_id``, into sequences of ``window`` ids.
 
-    A sequence starts with a seed document. Its unused neighbours in the shard follow, best first, then other unused
-    documents. The one that overflows is cut, and its rest is the next seed, so only a shard's last sequence is short.
+    A sequence starts with a seed document. Its unused neighbours in the whole corpus follow, best first by all of its
+    terms, and other documents only when no term matches. The one that overflows is cut, and its rest is the next seed.
+    Many sequences grow side by side. As documents run out, fewer do, and the spare rests are handed out like unused
+    documents, so at most as many sequences are short as there are shards.
     The tokenizer, a ``tokenizers`` file that this process can read, must drop white space between words.
 
     Returns one row per piece: ``doc_id``, ``start`` (ids of the document before it), ``length``, ``doc_tokens``,
@@ -74,7 +78,8 @@ def pack_by_retrieval(
 
     bounds = _range_bounds(texts, size / max(n_bytes, 1), min(n_bytes // shard_bytes + 1, MAX_RANGES))
     ranged = with_range(texts.withColumn("place", _place()), "place", bounds).repartition(RANGE)
-    split = partial(_split, max_bytes=2 * shard_bytes, n_shards=max(n_bytes // SHARD_BYTES, _MIN_VOCABULARY_SHARDS))
+    n_shards = max(n_bytes // SHARD_BYTES, _MIN_VOCABULARY_SHARDS)
+    split = partial(_split, max_bytes=2 * shard_bytes, n_shards=n_shards)
     shards = materialized(ranged.sortWithinPartitions(RANGE, "place", "doc_id", "text").mapInArrow(split, PARCELS))
 
     look_up = partial(_look_up, tokenizer=tokenizer)
@@ -82,37 +87,30 @@ def pack_by_retrieval(
     totals = per_block(_add_up, of_kind(entries, "totals"), schema="n_documents long, n_words long").collect()
     n_documents, n_words = totals[0] if totals else (1, 0)
     bm25 = Bm25(n_documents, n_words / n_documents)
-    pack = partial(_pack, bm25=bm25, window=window, end_id=end_id)
-    inputs = of_kind(shards, "documents", "text", "vocabulary"), of_kind(entries, "entries", "ids")
-    return per_block(pack, *inputs, schema=PIECES)
-
-
-def fill_windows(index: InvertedIndex, sizes: np.ndarray, labels: list, window: int) -> Iterator[tuple[int, int, int]]:
-    """Pieces as (document, start, length), in an order in which they fill one window after the other."""
-    is_unused = np.ones(len(sizes), bool)
-
-    def any_unused() -> Iterator[int]:
-        yield from np.flatnonzero(is_unused)
-
-    def candidates(seed: int) -> Iterator[int]:
-        present = {labels[seed]}
-        for document in chain(index.neighbours(seed, is_unused), any_unused()):
-            if labels[document] not in present:
-                present.add(labels[document])
-                yield document
-        yield from any_unused()
-
-    room, fillers = window, iter(())
-    for _ in range(len(sizes)):
-        document = is_unused.argmax() if room == window else next(fillers)
-        is_unused[document] = False
-        start = 0
-        while start < sizes[document]:
-            if room == window:
-                fillers = candidates(document)
-            length = min(sizes[document] - start, room)
-            yield document, start, length
-            start, room = start + length, room - length or window
+    own = of_kind(shards, "documents", "text", "vocabulary")
+    index = partial(_index, bm25=bm25, n_shards=n_shards, window=window)
+    with Scratch(spark, "packing") as scratch:
+        indexes = scratch.save("indexes", per_block(index, own, of_kind(entries, "entries", "terms"), schema=SHARDS))
+        pieces = list(_choose_pieces(spark, CorpusSearch(indexes), window))
+    return per_block(partial(_pack, end_id=end_id), own, of_kind(entries, "entries", "ids"), *pieces, schema=PIECES)
+
+
+def _choose_pieces(spark: SparkSession, search: CorpusSearch, window: int) -> Iterator[DataFrame]:
+    """Stored parcels that tell each shard where the pieces of its documents go."""
+
+    def store(sender: int, passes: list[np.ndarray]) -> DataFrame:
+        numbers, *places = np.concatenate(passes).T
+        parcels = Block(sender).send("pieces", *search.locate(numbers), *places)
+        return materialized(spark.createDataFrame(pa.Table.from_batches([parcels]), PARCELS))
+
+    held, senders = [], count()
+    for pieces in WindowFiller(search, window).passes():
+        held.append(pieces)
+        if sum(map(len, held)) >= _PIECES_AT_ONCE:
+            yield store(next(senders), held)
+            held = []
+    if held:
+        yield store(next(senders), held)
 
 
 def _word_tokenizer(path: str) -> Tokenizer:
@@ -175,7 +173,8 @@ def _look_up(vocabulary: Block, tokenizer: Broadcast[Tokenizer]) -> Iterator[pa.
     term = _terms(asked.dictionary.view(pa.string())).indices.to_numpy()[word]
 
     n_ids, ids = _encode_words(tokenizer.value, asked.dictionary)
-    yield vocabulary.send("entries", askers, n_ids[word], np.bincount(term, frequencies).astype(np.int64)[term])
+    yield vocabulary.send("entries", askers, n_ids[word])
+    yield vocabulary.send("terms", askers, term, np.bincount(term, frequencies).astype(np.int64)[term])
     yield vocabulary.send("ids", np.repeat(askers, n_ids[word]), ids[ranges(offsets_of(n_ids)[word], n_ids[word])])
     yield vocabulary.send("totals", np.array([0]), *vocabulary.columns("totals", 2).sum(axis=1, keepdims=True))
 
@@ -198,14 +197,21 @@ def _add_up(block: Block) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch(list(block.columns("totals", 2).sum(axis=1, keepdims=True)), ["n_documents", "n_words"])
 
 
-def _pack(shard: Block, bm25: Bm25, window: int, end_id: int) -> Iterator[pa.RecordBatch]:
+def _index(shard: Block, bm25: Bm25, n_shards: int, window: int) -> Iterator[pa.RecordBatch]:
     doc_ids, has_id, n_words = shard.columns("documents", 3)
     words, (term_of, asked) = shard.column("text"), shard.columns("vocabulary", 2)
-    answer_of = np.argsort(stable_order(asked))
-    n_ids, frequencies = shard.columns("entries", 2)
-    term_frequencies = np.zeros(len(term_of))
-    term_frequencies[term_of] = frequencies[answer_of]
-    index = InvertedIndex(term_of[words], n_words, term_frequencies, bm25)
+    (n_ids,), (serials, frequencies) = shard.answers("entries", 1, asked), shard.answers("terms", 2, asked)
+    term_ids, term_frequencies = np.zeros((2, len(term_of)), np.int64)
+    term_ids[term_of], term_frequencies[term_of] = serials * n_shards + asked, frequencies
+    index = InvertedIndex(term_of[words], n_words, term_frequencies, term_ids, bm25)
+    sizes = np.diff(offsets_of(n_ids[words])[offsets_of(n_words)]) + 1
+    yield Shard(index, np.column_stack([sizes, doc_ids, has_id])).as_row(shard.number, window)
+
+
+def _pack(shard: Block, end_id: int) -> Iterator[pa.RecordBatch]:
+    doc_ids, has_id, n_words = shard.columns("documents", 3)
+    words, (_, asked) = shard.column("text"), shard.columns("vocabulary", 2)
+    answer_of, n_ids = np.argsort(stable_order(asked)), shard.column("entries")
 
     # The end of a text is treated as one more word, with one id.
     known_ids, n_ids = np.append(shard.column("ids"), end_id).astype("<u4"), np.append(n_ids, 1)
@@ -213,8 +219,7 @@ def _pack(shard: Block, bm25: Bm25, window: int, end_id: int) -> Iterator[pa.Rec
     ids = known_ids[ranges(offsets_of(n_ids)[words], n_ids[words])]
     sizes = np.add.reduceat(n_ids[words], offsets_of(n_words + 1)[:-1])
 
-    labels = [doc_id if known else object() for doc_id, known in zip(doc_ids.tolist(), has_id, strict=True)]
-    document, start, length = np.array(list(fill_windows(index, sizes, labels, window))).T
+    document, start, length, sequence_id, offset = np.ascontiguousarray(shard.columns("pieces", 5))
     positions = offsets_of(length)
     packed = ids[ranges(offsets_of(sizes)[document] + start, length)]
     yield pa.record_batch(
@@ -223,9 +228,9 @@ def _pack(shard: Block, bm25: Bm25, window: int, end_id: int) -> Iterator[pa.Rec
             "start": start,
             "length": length,
             "doc_tokens": sizes[document],
-            "sequence_id": (shard.number << _SERIAL_BITS) + positions[:-1] // window,
-            "offset": positions[:-1] % window,
-            "instance": (shard.number << _SERIAL_BITS) + document,
+            "sequence_id": sequence_id,
+            "offset": offset,
+            "instance": (shard.number << SERIAL_BITS) + document,
             "ids": binary_array(packed.view(np.uint8), packed.itemsize * positions),
         }
     )

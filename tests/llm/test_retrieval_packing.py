@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from loanscope.llm.bm25 import Bm25, InvertedIndex
+from loanscope.llm import corpus_search, retrieval_packing, window_filling
+from loanscope.llm.bm25 import Bm25, InvertedIndex, Queries
 from loanscope.llm.queries import TOKENIZER_FILE, packed_pieces, read_corpus_table
 from loanscope.llm.retrieval_packing import pack_by_retrieval
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words
@@ -82,6 +83,28 @@ def test_seeds_are_searched_with_all_their_terms(spark, medium_dir, tokenizer_fi
     assert misplaced(pieces, texts, ids) == 0
 
 
+def test_neighbours_come_from_every_shard(spark, medium_dir, tokenizer_file):
+    texts, ids = mixed_rows(spark, medium_dir, 240)
+    pieces = pack_by_retrieval(documents(spark, texts, ids), tokenizer_file, 1, shard_bytes=100_000).toPandas()
+    assert (pieces.instance // 2**32).nunique() > 5
+    assert misplaced(pieces, texts, ids) == 0
+
+
+def test_seeds_ask_again_when_their_candidates_are_taken(spark, medium_dir, tokenizer_file, encode, monkeypatch):
+    monkeypatch.setattr(window_filling, "_RANKS_PER_PASS", 12)
+    monkeypatch.setattr(corpus_search, "_MERGED_AT_ONCE", 2)
+    monkeypatch.setattr(retrieval_packing, "_PIECES_AT_ONCE", 20)
+    texts, ids = mixed_rows(spark, medium_dir, 30)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pieces = pack_by_retrieval(documents(spark, texts, ids), tokenizer_file, 1, shard_bytes=30_000).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert misplaced(pieces, texts, ids) == 0
+    rebuilt = pieces.sort_values("start").groupby("instance").ids.apply(b"".join)
+    assert sorted(rebuilt) == sorted(encode(text).tobytes() for text in texts)
+
+
 def test_the_job_places_every_id_once_in_full_sequences(spark, medium_dir, encode):
     pieces = packed_pieces(spark, medium_dir).toPandas()
     ids = {row.doc_id: encode(row.text) for row in read_corpus_table(spark, medium_dir, "documents").collect()}
@@ -112,7 +135,7 @@ def test_the_index_ranks_by_bm25():
     rng = np.random.default_rng(0)
     docs = [rng.zipf(1.5, rng.integers(1, 40)) % 60 for _ in range(50)]
     frequencies, lengths = rng.integers(50, 900, 60), np.array([len(doc) for doc in docs])
-    index = InvertedIndex(np.concatenate(docs), lengths, frequencies, Bm25(1000, 25.0))
+    index = InvertedIndex(np.concatenate(docs), lengths, frequencies, np.arange(60), Bm25(1000, 25.0))
 
     def score(doc):
         counts = Counter(doc)
@@ -120,7 +143,9 @@ def test_the_index_ranks_by_bm25():
         return sum(r * counts[t] * 2.2 / (counts[t] + 1.2 * (0.25 + 0.75 * len(doc) / 25)) for t, r in rarity.items())
 
     expected = sorted((i for i in range(1, 50, 2) if score(docs[i])), key=lambda i: -score(docs[i]))
-    assert index.neighbours(0, np.arange(50) % 2 == 1).tolist() == expected
+    ((_, (scores,)),) = index.scores(Queries.of(index.terms_of(np.array([0]))), np.arange(50) % 2 == 1)
+    assert [2 * i + 1 for i in np.argsort(-scores, kind="stable") if scores[i]] == expected
+    assert scores == pytest.approx([score(doc) for doc in docs[1::2]])
 
 
 def test_copies_of_a_document_go_to_different_sequences(spark, tokenizer_file):
