@@ -169,3 +169,9 @@ def test_odd_rows(spark, tokenizer_file, encode):
 def test_a_tokenizer_that_encodes_white_space_is_refused(spark):
     with pytest.raises(ValueError, match="white space"):
         pack_by_retrieval(documents(spark, ["a"]), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 1)
+
+
+def test_the_search_starts_no_second_set_of_python_workers(spark, tokenizer_file, monkeypatch):
+    docs = documents(spark, [prose(random.Random(seed), 200) for seed in range(20)])
+    monkeypatch.setattr(type(docs), "rdd", property(lambda _: pytest.fail("RDD jobs have Python workers of their own")))
+    assert pack_by_retrieval(docs, tokenizer_file, 1).select("doc_id").distinct().count() == 20
