@@ -175,3 +175,16 @@ def test_the_search_starts_no_second_set_of_python_workers(spark, tokenizer_file
     docs = documents(spark, [prose(random.Random(seed), 200) for seed in range(20)])
     monkeypatch.setattr(type(docs), "rdd", property(lambda _: pytest.fail("RDD jobs have Python workers of their own")))
     assert pack_by_retrieval(docs, tokenizer_file, 1).select("doc_id").distinct().count() == 20
+
+
+def test_one_merged_ranking_is_fetched_for_each_seed(spark, tokenizer_file, monkeypatch):
+    tables, fetch = [], corpus_search.fetched
+    monkeypatch.setattr(corpus_search, "fetched", lambda rows: tables.append(fetch(rows)) or tables[-1])
+    texts = [prose(random.Random(seed), 200) for seed in range(30)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pieces = pack_by_retrieval(documents(spark, texts), tokenizer_file, 1, shard_bytes=10_000).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert (pieces.instance // 2**32).nunique() > 1 and misplaced(pieces, texts, range(30)) == 0
+    assert tables and all(len(table["query"].unique()) == len(table) for table in tables)
