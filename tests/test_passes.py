@@ -47,6 +47,14 @@ def varied_rows(spark):
     return checkpointed(frame(spark, "applicants", rows))
 
 
+def test_a_block_carries_its_bins_once_and_sums_them_exactly(block):
+    assert len(pickle.dumps(block)) < 21 * len(block)
+    slots, amounts = block.labels + np.uint8(1), block.keys % 1000 - 500.0 + 1j
+    expected = np.zeros((3, 15, 256), complex)
+    np.add.at(expected, (slots, np.arange(15)[:, None], block.bins), np.tile(amounts, (15, 1)))
+    assert (block.index.sums(amounts, slice(None), slots, 3) == expected.reshape(3, -1)).all()
+
+
 def grown(learner, block):
     """Each question of the learner with the histograms that a task sends for it."""
     while question := learner.ask():
