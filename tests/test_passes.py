@@ -47,6 +47,19 @@ def varied_rows(spark):
     return checkpointed(frame(spark, "applicants", rows))
 
 
+def test_boosted_models_are_spread_evenly_beside_forests(spark, sample, monkeypatch):
+    samples, lanes = [replace(sample) for _ in range(5)], Counter()
+
+    def dealing(rows, team):
+        homes = passes._homes([samples.index(learner.sample) for learner in team], rows.layout.n_lanes)
+        lanes.update(home.lane for home, own in zip(homes, team, strict=True) if own.settings in (BOOSTED, LEAFWISE))
+
+    monkeypatch.setattr(passes, "_grow_team", dealing)
+    learners = [learner for own in samples for kind in (FOREST, BOOSTED, LEAFWISE) for learner in kind.learners(own)]
+    passes.grow(SimpleNamespace(spark=spark, layout=Layout(1, 1, 12)), learners)
+    assert list(lanes.values()) == [1] * 10
+
+
 def test_a_block_carries_its_bins_once_and_sums_them_exactly(block):
     assert len(pickle.dumps(block)) < 21 * len(block)
     slots, amounts = block.labels + np.uint8(1), block.keys % 1000 - 500.0 + 1j
