@@ -68,6 +68,27 @@ def test_a_block_carries_its_bins_once_and_sums_them_exactly(block):
     assert (block.index.sums(amounts, slice(None), slots, 3) == expected.reshape(3, -1)).all()
 
 
+@pytest.fixture
+def fetched_per_tree(varied_rows, monkeypatch):
+    """The bytes that the passes of a fit bring to the caller, for each tree."""
+    sizes, collect = [], RDD.collect
+
+    def recording(self):
+        sizes.append(len(pickle.dumps(found := collect(self))))
+        return found
+
+    def measure(settings, samples, layout):
+        fit_models(varied_rows, [Fit("model", replace(settings, n_trees=2), own) for own in samples], layout=layout)
+        return sum(sizes) / 2
+
+    monkeypatch.setattr(RDD, "collect", recording)
+    return measure
+
+
+def test_boosted_histograms_of_many_shards_stay_on_the_executors(fetched_per_tree):
+    assert fetched_per_tree(BOOSTED, [Sample()], Layout(16, 16, 1)) < 10_000
+
+
 def grown(learner, block):
     """Each question of the learner with the histograms that a task sends for it."""
     while question := learner.ask():
