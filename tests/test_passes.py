@@ -68,6 +68,14 @@ def test_a_block_carries_its_bins_once_and_sums_them_exactly(block):
     assert (block.index.sums(amounts, slice(None), slots, 3) == expected.reshape(3, -1)).all()
 
 
+def test_passes_free_their_shuffle_files(varied_rows, monkeypatch):
+    freed, clean = [], RDD.cleanShuffleDependencies
+    monkeypatch.setattr(RDD, "cleanShuffleDependencies", lambda self: freed.append(clean(self)))
+    monkeypatch.setattr(passes, "MAX_FETCHED_BYTES", 0)
+    fit_models(varied_rows, [Fit("boosted", replace(BOOSTED, n_trees=3, max_depth=1))], layout=Layout(2, 2, 1))
+    assert len(freed) == 3
+
+
 @pytest.fixture
 def fetched_per_tree(varied_rows, monkeypatch):
     """The bytes that the passes of a fit bring to the caller, for each tree."""
@@ -85,6 +93,11 @@ def fetched_per_tree(varied_rows, monkeypatch):
     return measure
 
 
+def test_histograms_of_folds_are_added_up_on_the_executors(fetched_per_tree):
+    samples = [Sample(), *(Sample(f"cliente_id % 5 != {fold}") for fold in range(5))]
+    assert fetched_per_tree(BOOSTED, samples, Layout(4, 4, 2)) < 50_000
+
+
 def test_boosted_histograms_of_many_shards_stay_on_the_executors(fetched_per_tree):
     assert fetched_per_tree(BOOSTED, [Sample()], Layout(16, 16, 1)) < 10_000
 
