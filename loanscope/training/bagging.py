@@ -27,7 +27,9 @@ BALANCED_PER_TREE = "balanced_subs"
 
 _MIN_GAIN = 1e-9
 _TREES_PER_LEARNER = 19
+# Open nodes beyond these limits wait for a later pass.
 _MAX_NODES_PER_PASS = 8192
+_MAX_CELLS_PER_PASS = 1 << 20
 
 # How often a bootstrap draws a row, Poisson with mean 1, for each of the equally likely lots.
 _LOT_BITS = 12
@@ -188,15 +190,18 @@ class ForestLearner(Learner):
         waiting = np.flatnonzero(nodes["is_open"])
         if not len(waiting):
             return None
-        asked = waiting[:_MAX_NODES_PER_PASS]
-        self._asked = asked[np.argsort(nodes["tree"][asked], kind="stable")]
-        trees = nodes["tree"][self._asked]
+        # Taking them tree by tree routes the rows through few trees in each pass.
+        asked = waiting[np.lexsort((nodes["tree"][waiting], nodes["depth"][waiting]))[:_MAX_NODES_PER_PASS]]
 
         n_features = len(self.sample.cuts)
         features = np.tile(np.arange(n_features, dtype=np.int8), (len(asked), 1))
         if self.settings.randomised:
-            shuffled = derived_keys(~nodes["key"][self._asked], n_features).argsort(axis=1)
+            shuffled = derived_keys(~nodes["key"][asked], n_features).argsort(axis=1)
             features = shuffled[:, : math.ceil(math.sqrt(n_features))].astype(np.int8)
+        asked = asked[: max(self.sample.bin_counts[features].sum(axis=1).cumsum().searchsorted(_MAX_CELLS_PER_PASS), 1)]
+        by_tree = np.argsort(nodes["tree"][asked], kind="stable")
+        self._asked, features = asked[by_tree], features[by_tree]
+        trees = nodes["tree"][self._asked]
         return ClassQuestion(
             min_leaf_rows=self.settings.min_leaf_rows,
             bin_counts=self.sample.bin_counts,

@@ -115,3 +115,17 @@ def test_forest_histograms_are_sent_as_small_integers(sample, block):
     for question, histograms in grown(learner, block):
         assert histograms.nbytes <= question.n_bytes / 4
         assert question.choose(histograms).tobytes() == question.choose(histograms.astype(float)).tobytes()
+
+
+def test_wide_levels_are_counted_in_bounded_parts_and_give_the_same_tree(sample, block, monkeypatch):
+    def largest_question_and_scores():
+        settings = replace(TREE, max_depth=12, min_leaf_rows=3)
+        learners = settings.learners(sample)
+        largest = max(question.n_bytes for question, _ in grown(*learners, block))
+        return largest, settings.model("", sample, learners).trees.add_leaf_values(block.bins, np.zeros(len(block)))
+
+    in_parts, scores = largest_question_and_scores()
+    assert in_parts <= 24 << 20
+    monkeypatch.setattr(bagging, "_MAX_CELLS_PER_PASS", 1 << 30)
+    at_once, expected = largest_question_and_scores()
+    assert at_once > 24 << 20 and (scores == expected).all()
