@@ -47,6 +47,15 @@ def varied_rows(spark):
     return checkpointed(frame(spark, "applicants", rows))
 
 
+def peak_bytes(action):
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_boosted_models_are_spread_evenly_beside_forests(spark, sample, monkeypatch):
     samples, lanes = [replace(sample) for _ in range(5)], Counter()
 
@@ -68,6 +77,15 @@ def test_a_block_carries_its_bins_once_and_sums_them_exactly(block):
     assert (block.index.sums(amounts, slice(None), slots, 3) == expected.reshape(3, -1)).all()
 
 
+def test_rows_find_their_leaves_with_a_bit_for_each(block):
+    tree, expected = BinnedTree.root(), np.zeros(len(block), int)
+    for number in range(300):
+        leaf, feature = number // 2, number % 15
+        expected[(expected == leaf) & (block.bins[feature] >= 100)] = tree.split(leaf, feature, 100)
+    assert (tree.place_among(slice(1, None), block.bins) == expected).all()
+    assert peak_bytes(lambda: tree.place_among(slice(1, None), block.bins)) < 150 * len(block)
+
+
 def test_passes_free_their_shuffle_files(varied_rows, monkeypatch):
     freed, clean = [], RDD.cleanShuffleDependencies
     monkeypatch.setattr(RDD, "cleanShuffleDependencies", lambda self: freed.append(clean(self)))
