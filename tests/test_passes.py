@@ -116,6 +116,10 @@ def test_histograms_of_folds_are_added_up_on_the_executors(fetched_per_tree):
     assert fetched_per_tree(BOOSTED, samples, Layout(4, 4, 2)) < 50_000
 
 
+def test_leafwise_histograms_of_many_shards_stay_on_the_executors(fetched_per_tree):
+    assert fetched_per_tree(LEAFWISE, [Sample()], Layout(12, 12, 1)) < 10_000
+
+
 def test_boosted_histograms_of_many_shards_stay_on_the_executors(fetched_per_tree):
     assert fetched_per_tree(BOOSTED, [Sample()], Layout(16, 16, 1)) < 10_000
 
