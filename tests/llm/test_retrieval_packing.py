@@ -188,3 +188,16 @@ def test_one_merged_ranking_is_fetched_for_each_seed(spark, tokenizer_file, monk
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert (pieces.instance // 2**32).nunique() > 1 and misplaced(pieces, texts, range(30)) == 0
     assert tables and all(len(table["query"].unique()) == len(table) for table in tables)
+
+
+def test_only_scores_that_may_enter_a_ranking_are_ranked():
+    rng = np.random.default_rng(0)
+    # Few distinct scores give many ties, and the shards come with falling numbers, so that late ones win them.
+    scores, numbers = rng.integers(-1, 60, (30, 4000)).astype(float), np.arange(4000)
+    best, widths = np.full((30, 20), corpus_search._NO_RANK), []
+    for shard in np.split(numbers, 4)[::-1]:
+        contenders = corpus_search._contenders(scores[:, shard], shard, best.min(axis=1))
+        best = corpus_search._best(best, contenders)
+        widths.append(contenders.shape[1])
+    assert (~np.sort(best)[:, ::-1] % 2**32 == np.argsort(-scores, kind="stable")[:, :20]).all()
+    assert widths[0] == 1000 and max(widths[1:]) < 100
