@@ -10,6 +10,8 @@ import numpy as np
 import pytest
 from pyspark import RDD
 
+from loanscope.functions.features import Preparation
+from loanscope.operators.quantiles import value_cells
 from loanscope.session import checkpointed
 from loanscope.training import bagging, passes
 from loanscope.training.blocks import Block, Layout
@@ -17,7 +19,7 @@ from loanscope.training.families import BOOSTED, FOREST, LEAFWISE, TREE
 from loanscope.training.fitting import Fit, fit_models
 from loanscope.training.histograms import BinIndex
 from loanscope.training.learners import BinnedTree
-from loanscope.training.samples import DescribedSample, Sample
+from loanscope.training.samples import DescribedSample, Sample, describe_samples
 from tests.tables import applicant, frame
 
 
@@ -151,3 +153,16 @@ def test_wide_levels_are_counted_in_bounded_parts_and_give_the_same_tree(sample,
     monkeypatch.setattr(bagging, "_MAX_CELLS_PER_PASS", 1 << 30)
     at_once, expected = largest_question_and_scores()
     assert at_once > 24 << 20 and (scores == expected).all()
+
+
+def test_features_that_samples_share_are_outlined_once(varied_rows, monkeypatch):
+    capped = Sample(prepare=lambda median_income: Preparation(median_income, income_cap=5000))
+    samples, counts = [Sample(), Sample("cliente_id % 3 = 0"), capped], []
+    expected = [describe_samples(varied_rows, [own])[0] for own in samples]
+    monkeypatch.setattr(
+        "loanscope.training.samples.value_cells", lambda values: counts.append(values.count()) or value_cells(values)
+    )
+    for found, alone in zip(describe_samples(varied_rows, samples), expected, strict=True):
+        assert found.preparation == alone.preparation
+        assert list(map(list, found.cuts)) == list(map(list, alone.cuts))
+    assert counts == [(15 + 3) * 3000 + 15 * 1000]
