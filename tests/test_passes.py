@@ -11,6 +11,7 @@ import pytest
 from pyspark import RDD
 
 from loanscope.functions.features import Preparation
+from loanscope.models.store import fingerprint
 from loanscope.operators.quantiles import value_cells
 from loanscope.session import checkpointed
 from loanscope.training import bagging, passes
@@ -166,3 +167,22 @@ def test_features_that_samples_share_are_outlined_once(varied_rows, monkeypatch)
         assert found.preparation == alone.preparation
         assert list(map(list, found.cuts)) == list(map(list, alone.cuts))
     assert counts == [(15 + 3) * 3000 + 15 * 1000]
+
+
+def test_margins_stored_between_checkpoints_survive_the_loss_of_the_cache(varied_rows, monkeypatch):
+    fits, stores, store = [Fit("model", replace(LEAFWISE, n_trees=8, max_depth=2))], [], passes._Generations.store
+    (expected,) = fit_models(varied_rows, fits, layout=Layout(1, 1, 1))
+
+    def store_and_lose(self, finished, as_checkpoint):
+        older = self.newest
+        store(self, finished, as_checkpoint)
+        older.unpersist(blocking=True)
+        stores.append(as_checkpoint)
+
+    monkeypatch.setattr(passes._Generations, "store", store_and_lose)
+    monkeypatch.setattr(passes, "SPLITS_PER_STORE", 1)
+    monkeypatch.setattr(passes, "SPLITS_PER_STORED_BLOCK", 0)
+    monkeypatch.setattr(passes, "PASSES_PER_CHECKPOINT", 6)
+    (found,) = fit_models(varied_rows, fits, layout=Layout(2, 2, 1))
+    assert fingerprint(found) == fingerprint(expected)
+    assert stores == [False, False, True, False, False, True, False]
