@@ -186,3 +186,30 @@ def test_margins_stored_between_checkpoints_survive_the_loss_of_the_cache(varied
     (found,) = fit_models(varied_rows, fits, layout=Layout(2, 2, 1))
     assert fingerprint(found) == fingerprint(expected)
     assert stores == [False, False, True, False, False, True, False]
+
+
+@pytest.mark.parametrize("usual", [BOOSTED, LEAFWISE])
+def test_counting_the_smaller_children_gives_the_histograms_of_all(sample, block, usual):
+    def counted(question):
+        question.count(block, np.zeros(len(block)), tally := question.new_tally())
+        return tally
+
+    (learner,) = usual.learners(sample)
+    for _ in range(3):
+        question, levels = learner.ask(), []
+        while question:
+            n_rows = np.count_nonzero(question.growing.place_among(question.asked, block.bins))
+            assert not levels or n_rows < 0.51 * len(block)
+            levels.append(counted(question))
+            assert (question.of_open_nodes(levels) == counted(learner.ask())).all()
+            learner.accept(question.choose(question.of_open_nodes(levels)))
+            question = learner.follow_up()
+        assert len(levels) == usual.max_depth
+
+
+def test_a_tree_may_build_on_both_fetched_and_shuffled_histograms(varied_rows, monkeypatch):
+    fits = [Fit(str(depth), replace(LEAFWISE, n_trees=3, max_depth=depth, min_leaf_rows=10)) for depth in (2, 6)]
+    expected = fit_models(varied_rows, fits, layout=Layout(1, 1, 1))
+    monkeypatch.setattr(passes, "MAX_FETCHED_BYTES", 150_000)
+    found = fit_models(varied_rows, fits, layout=Layout(4, 2, 2))
+    assert list(map(fingerprint, found)) == list(map(fingerprint, expected))
