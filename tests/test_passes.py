@@ -213,3 +213,20 @@ def test_a_tree_may_build_on_both_fetched_and_shuffled_histograms(varied_rows, m
     monkeypatch.setattr(passes, "MAX_FETCHED_BYTES", 150_000)
     found = fit_models(varied_rows, fits, layout=Layout(4, 2, 2))
     assert list(map(fingerprint, found)) == list(map(fingerprint, expected))
+
+
+def test_finished_trees_are_applied_only_to_the_counted_rows(sample, block, monkeypatch):
+    (learner,) = LEAFWISE.learners(sample)
+    question = next(own for own, _ in grown(learner, block) if own.unstored and len(own.asked) == 4)
+    question.count(block, np.zeros(len(block)), expected := question.new_tally())
+    sizes, place_among = [], BinnedTree.place_among
+
+    def recording(tree, leaves, bins):
+        sizes.append(bins.shape[1])
+        return place_among(tree, leaves, bins)
+
+    monkeypatch.setattr(BinnedTree, "place_among", recording)
+    narrow = replace(question, asked=question.asked[:1])
+    narrow.count(block, np.zeros(len(block)), found := narrow.new_tally())
+    assert (found == expected[:, :1]).all()
+    assert sizes == [len(block), found[-1, 0, :256].sum()]
