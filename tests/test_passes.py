@@ -230,3 +230,7 @@ def test_finished_trees_are_applied_only_to_the_counted_rows(sample, block, monk
     narrow.count(block, np.zeros(len(block)), found := narrow.new_tally())
     assert (found == expected[:, :1]).all()
     assert sizes == [len(block), found[-1, 0, :256].sum()]
+
+
+def test_all_levels_of_a_tree_share_one_allowance_of_fetched_bytes(fetched_per_tree):
+    assert fetched_per_tree(replace(BOOSTED, min_leaf_mass=5), [Sample()], Layout(2, 2, 1)) < 200_000
