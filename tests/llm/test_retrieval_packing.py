@@ -2,10 +2,12 @@ import math
 import os
 import random
 import string
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -13,6 +15,7 @@ from loanscope.llm import corpus_search, retrieval_packing, window_filling
 from loanscope.llm.bm25 import Bm25, InvertedIndex, Queries
 from loanscope.llm.queries import TOKENIZER_FILE, packed_pieces, read_corpus_table
 from loanscope.llm.retrieval_packing import pack_by_retrieval
+from loanscope.session import ship_library
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words
 
 
@@ -201,3 +204,26 @@ def test_only_scores_that_may_enter_a_ranking_are_ranked():
         widths.append(contenders.shape[1])
     assert (~np.sort(best)[:, ::-1] % 2**32 == np.argsort(-scores, kind="stable")[:, :20]).all()
     assert widths[0] == 1000 and max(widths[1:]) < 100
+
+
+def test_the_driver_holds_a_few_bytes_for_each_term_of_the_seeds(spark):
+    # Documents 2i and 2i + 1 have the same terms, which no other has.
+    n_documents, length = 400, 2000
+    term_ids = np.arange(n_documents // 2 * length)
+    terms, lengths = term_ids.reshape(-1, length).repeat(2, axis=0).ravel(), np.full(n_documents // 8, length)
+    fields = np.column_stack([lengths, 0 * lengths, 0 * lengths])
+    statistics = np.full(len(term_ids), 2), term_ids, Bm25(n_documents, length)
+    indexes = [InvertedIndex(own, lengths, *statistics) for own in np.split(terms, 8)]
+    rows = [corpus_search.Shard(index, fields).as_row(number, 2048) for number, index in enumerate(indexes)]
+    ship_library(spark)
+    search = corpus_search.CorpusSearch(spark.createDataFrame(pa.Table.from_batches(rows), corpus_search.SHARDS))
+    seeds, is_unused = list(range(0, n_documents, 2))[::-1], np.arange(n_documents) % 2 == 1
+    search.describe(np.array([0]))
+    tracemalloc.start()
+    try:
+        rankings = search.rank(seeds, [()] * len(seeds), is_unused, 3)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [next(rankings.of(query, is_unused))[0].number - 1 for query in range(len(seeds))] == seeds
+    assert peak < 12 * len(seeds) * length
