@@ -5,6 +5,7 @@ import string
 import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -227,3 +228,29 @@ def test_the_driver_holds_a_few_bytes_for_each_term_of_the_seeds(spark):
         tracemalloc.stop()
     assert [next(rankings.of(query, is_unused))[0].number - 1 for query in range(len(seeds))] == seeds
     assert peak < 12 * len(seeds) * length
+
+
+@pytest.mark.parametrize(("block_documents", "widths"), [(4096, [150] * 4), (60, [60] * 8 + [30] * 4)])
+def test_documents_of_one_family_are_scored_together_across_shards(monkeypatch, block_documents, widths):
+    # Two made-up languages in turn, which have a few words in common.
+    rng, numbers = np.random.default_rng(0), np.arange(300)
+    docs = [rng.integers(0, 100, rng.integers(60, 400)) + 90 * (number % 2) for number in numbers]
+    lengths, frequencies = np.array(list(map(len, docs))), np.bincount(np.concatenate(list(map(np.unique, docs))))
+    fields, rows = np.column_stack([lengths, numbers, np.ones(300, int)]), []
+    for shard, own in enumerate(np.split(numbers, 10)):
+        terms = np.concatenate([docs[number] for number in own])
+        index = InvertedIndex(terms, lengths[own], frequencies, np.arange(190), Bm25(300, lengths.mean()))
+        rows.append((30 * shard, corpus_search.Shard(index, fields[own]).as_row(shard, 2048).to_struct_array()[0]))
+    seeds, scored, contenders = numbers[::7], [], corpus_search._contenders
+    terms = pa.Table.from_batches(corpus_search._terms(rows, seeds))["terms"]
+    request = SimpleNamespace(value=(seeds, terms, np.array([np.arange(len(seeds)), seeds]), np.packbits(numbers >= 0)))
+    monkeypatch.setattr(corpus_search, "_BLOCK_DOCUMENTS", block_documents, raising=False)
+    monkeypatch.setattr(corpus_search, "_contenders", lambda *given: scored.append(len(given[1])) or contenders(*given))
+
+    (found,) = corpus_search._search(rows, request, 300)
+    ranked = ~np.sort(found["ranks"].to_pylist())[:, ::-1] % 2**32
+    expected = brute_force_scores([" ".join(map(str, doc)) for doc in docs])[seeds]
+    expected[np.arange(len(seeds)), seeds] = -1
+    assert (np.sort(ranked) == numbers).all()
+    assert np.take_along_axis(expected, ranked, axis=1) == pytest.approx(-np.sort(-expected))
+    assert scored == widths
