@@ -254,3 +254,49 @@ def test_documents_of_one_family_are_scored_together_across_shards(monkeypatch,
     assert (np.sort(ranked) == numbers).all()
     assert np.take_along_axis(expected, ranked, axis=1) == pytest.approx(-np.sort(-expected))
     assert scored == widths
+
+
+def test_placed_documents_leave_the_index_and_the_pieces_stay_the_same(spark, tokenizer_file, monkeypatch):
+    texts = [None, "", *(prose(random.Random(seed), 20 + 3 * seed) for seed in range(60))]
+    ids = [None, *range(1, len(texts))]
+    docs = documents(spark, texts + texts[::6], ids + ids[::6])
+    index_bytes, rank = [], corpus_search.CorpusSearch.rank
+
+    def measured_rank(search, *request):
+        index_bytes.append(search._shards.selectExpr("sum(length(content))").first()[0])
+        return rank(search, *request)
+
+    def pack():
+        return Counter(pack_by_retrieval(docs, tokenizer_file, 1, window=512, shard_bytes=8_000).collect())
+
+    monkeypatch.setattr(corpus_search.CorpusSearch, "rank", measured_rank)
+    pieces = pack()
+    assert len(set(index_bytes)) > 2 and index_bytes == sorted(index_bytes, reverse=True)
+    monkeypatch.undo()
+    monkeypatch.setattr(corpus_search.CorpusSearch, "retain", lambda *_: None)
+    assert pieces == pack()
+
+
+@pytest.mark.parametrize("kept", [[], [7], [0, 3, 4, 19]])
+def test_retained_documents_keep_their_terms_and_weights(kept):
+    rng, vocabulary, lengths = np.random.default_rng(0), np.arange(200), np.full(20, 30)
+    index = InvertedIndex(rng.integers(0, 200, 600), lengths, rng.integers(1, 90, 200), vocabulary, Bm25(100, 25.0))
+    is_kept = np.isin(np.arange(20), kept)
+    terms, before = index.terms_of(np.arange(20)), index.postings(vocabulary, is_kept)
+    index.retain(is_kept)
+    after = index.postings(vocabulary, np.ones(20, bool))
+    assert after.document.tolist() == [kept[document] for document in before.document]
+    assert (after.term.tolist(), after.weight.tolist()) == (before.term.tolist(), before.weight.tolist())
+    expected = [own.tolist() if number in kept else [] for number, own in enumerate(terms)]
+    assert [own.tolist() for own in index.terms_of(np.arange(20))] == expected
+
+
+def test_a_task_sends_no_more_ranks_than_it_has_unused_documents():
+    numbers, lengths = np.arange(5), np.full(5, 2)
+    index = InvertedIndex(np.arange(10) % 3, lengths, np.full(3, 3), np.arange(3), Bm25(5, 2.0))
+    shard = corpus_search.Shard(index, np.column_stack([lengths, numbers, np.ones(5, int)]))
+    rows = [(0, shard.as_row(0, 2048).to_struct_array()[0])]
+    terms = pa.Table.from_batches(corpus_search._terms(rows, numbers[:2]))["terms"]
+    request = SimpleNamespace(value=([0, 1], terms, np.empty((2, 0), int), np.packbits(numbers >= 2)))
+    (found,) = corpus_search._search(rows, request, 100)
+    assert [sorted(~rank % 2**32 for rank in own) for own in found["ranks"].to_pylist()] == [[2, 3, 4]] * 2
